@@ -123,9 +123,9 @@ def greatest_element(ids: Column, results: Column, shop_no: Column) -> Column:
     return F.when(F.array_contains(ids, shop_no), F.array_max(own))
 
 
-def lists_another(ids: Column, shop_no: Column) -> Column:
-    """Whether a list holds anything but the shop, be it only an unreadable element."""
-    return F.size(F.array_remove(ids, shop_no)) > 0
+def lists_only(ids: Column, shop_no: Column) -> Column:
+    """Whether a list holds the shop and nothing else, not even an unreadable element."""
+    return (list_length(ids) > 0) & (list_length(F.array_remove(ids, shop_no)) == 0)
 
 
 def closures() -> Column:

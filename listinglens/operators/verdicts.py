@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listinglens.functions.documents import greatest_element, last_position, lists_another
+from listinglens.functions.documents import greatest_element, last_position, lists_only
 from listinglens.vocabulary import NO_RANK, NOT_SHOWN, SHOWN
 
 
@@ -66,10 +66,10 @@ def absences(pairs: DataFrame, merge_lists: bool = True) -> DataFrame:
 
 
 def pairs_listing_others(pairs: DataFrame, merge_lists: bool = True) -> DataFrame:
-    """The pairs whose list holds anything other than the shop, marked as not shown.
+    """The pairs whose list is anything but the shop alone, marked as not shown.
 
     This is the rule of the established not-shown reports. It over-reports: a list with the shop
     *and* another one counts as a miss. :func:`absences` gives the true misses.
     """
-    rows = pairs.where(lists_another(F.col("shop_ids"), F.col("shop_no"))).drop("shop_ids")
+    rows = pairs.where(~lists_only(F.col("shop_ids"), F.col("shop_no"))).drop("shop_ids")
     return (rows.distinct() if merge_lists else rows).withColumn("shown", F.lit(NOT_SHOWN))

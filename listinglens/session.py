@@ -19,6 +19,12 @@ _COMMON_SETTINGS = {
 
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "12g",
+    # Batch jobs care for throughput, not for short pauses.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms4g -Xmn2g"
+        " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.showConsoleProgress": "false",
     # The log compresses about fifteen-fold, so even a small file is worth spreading over cores.
     "spark.sql.files.openCostInBytes": "512k",

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -19,9 +20,14 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, headings: Mapping[str, str]) -> None:
-    """Write one file per partition to a new folder. Null is an empty cell, empty text ``""``."""
-    rows.withColumnsRenamed(dict(headings)).write.options(**_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None) -> None:
+    """Write one file per partition to a new folder.
+
+    Null is an empty cell and empty text is ``""``. Lists and maps are written as JSON.
+    """
+    nested = {name: F.to_json(name) for name, kind in rows.dtypes if kind.endswith(">")}
+    cells = rows.withColumns(nested).withColumnsRenamed(dict(headings or {}))
+    cells.write.options(**_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

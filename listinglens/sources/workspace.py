@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listinglens.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -27,7 +30,9 @@ def job_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """Where a job keeps its tables: under ``out_dir``, or in a new folder for a one-off run."""
     if out_dir is None:
         out_dir = filesystem.join(shared_dir(spark), f"listinglens-{uuid.uuid4().hex}")
-    return filesystem.join(out_dir, job)
+    folder = filesystem.join(out_dir, job)
+    logger.info("Output goes to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

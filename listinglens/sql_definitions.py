@@ -20,8 +20,11 @@ def names() -> list[str]:
 
 def definition(name: str) -> str:
     """One self-contained statement over views that are named like the input tables."""
-    terms = _COMMON_TERMS.read_text(encoding="utf-8")
-    return f"WITH\n{terms}SELECT * FROM (\n{_with_dependencies(name)})"
+    return with_common_terms(_with_dependencies(name))
+
+
+def with_common_terms(query: str) -> str:
+    return f"WITH\n{_COMMON_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
 
 
 def _with_dependencies(name: str) -> str:
