@@ -72,7 +72,7 @@ def _add_options(group, function: Callable) -> None:
 
 
 def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, object]:
-    """The given options as keyword arguments. A form or the like is put together from its fields."""
+    """The given options as keyword arguments. A form is put together from its fields."""
     arguments = {}
     for name, kind, _ in _parameters(function):
         if kind not in _VALUE_TYPES and dataclasses.is_dataclass(kind):

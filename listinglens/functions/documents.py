@@ -117,10 +117,15 @@ def last_position(ids: Column, shop_no: Column) -> Column:
     return F.when(F.array_contains(ids, shop_no), F.size(ids) - from_end + 1)
 
 
-def greatest_element(ids: Column, results: Column, shop_no: Column) -> Column:
-    """The greatest of the element texts that name the shop; null if there is none."""
-    own = F.zip_with(ids, results, lambda listed, element: F.when(listed == shop_no, element))
-    return F.when(F.array_contains(ids, shop_no), F.array_max(own))
+def greatest_elements(ids: Column, results: Column) -> Column:
+    """The list with each element replaced by the greatest text among those of the same shop."""
+
+    def greatest_of(shop_no: Column) -> Column:
+        own = F.zip_with(ids, results, lambda listed, element: F.when(listed == shop_no, element))
+        return F.array_max(own)
+
+    has_repeats = F.size(F.array_distinct(ids)) < F.size(ids)
+    return F.when(has_repeats, F.transform(ids, greatest_of)).otherwise(results)
 
 
 def lists_only(ids: Column, shop_no: Column) -> Column:

@@ -78,20 +78,22 @@ class Document:
 
     def fields(self, text: Column, *names: str) -> Column:
         """A struct of the named fields of ``text``."""
+        return bind(self.captures(text, names), lambda parts: self.assemble(parts, text, names))
+
+    def captures(self, text: Column, names: Sequence[str]) -> Column:
+        """The first half of :meth:`fields`: "{" if the layout matched, then the fields' texts."""
         layout, groups = self._layout(capturing=names)
-        # Any text is replaced by tab-separated captures. The first is "{" if the layout matched.
-        references = (
+        backreferences = (
             "".join(f"${number}" for number, group in enumerate(groups, 2) if group == name)
             for name in names
         )
         pattern = rf"\A(?:(\{{){layout}\}}\z|(?s:.*))"
-        captures = F.split(F.regexp_replace(text, pattern, "\t".join(("$1", *references))), "\t")
-
-        def choose(parts: Column) -> Column:
-            usual = (F.when(parts[i] != "", parts[i]).alias(n) for i, n in enumerate(names, 1))
-            return F.when(parts[0] == "{", F.struct(*usual)).otherwise(self._parse(text, names))
+        return F.split(F.regexp_replace(text, pattern, "\t".join(("$1", *backreferences))), "\t")
 
-        return bind(captures, choose)
+    def assemble(self, parts: Column, text: Column, names: Sequence[str]) -> Column:
+        """The second half: the struct from the :meth:`captures`, or else from the parser."""
+        usual = (F.when(parts[i] != "", parts[i]).alias(name) for i, name in enumerate(names, 1))
+        return F.when(parts[0] == "{", F.struct(*usual)).otherwise(self._parse(text, names))
 
     def _layout(self, capturing: Sequence[str]) -> tuple[str, list[str]]:
         """The layout's pattern, and the field that each of its capturing groups holds."""

@@ -23,7 +23,7 @@ DAY = 86_400
 DAY_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_PATTERN = DAY_PATTERN + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{3})?"
 
-# No time lies before the origin, so integer division always rounds down.
+# No time lies before the origin, so integer division never goes up.
 _ORIGIN = datetime.min
 _LABEL_LENGTHS = {DAY: 10, MINUTE: 16, SECOND: 19}
 

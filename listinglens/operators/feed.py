@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from listinglens.functions.json_text import parse_object
 from listinglens.functions.labels import first_that_applies
 from listinglens.functions.times import local_time, parse_time
+from listinglens.operators.joins import small_side
 from listinglens.operators.requests import with_struct_fields
 from listinglens.operators.scans import day_span, on_days, timed_on
 from listinglens.sources.schemas import RECORD_COLUMNS
@@ -77,7 +78,7 @@ def append_new_records(log: PartitionedTable, records: DataFrame, misfiled: bool
     if log.exists():
         days = day_span(records, "log_dt")
         nearby = timed_on(log.read() if misfiled else on_days(log.read(), days), days)
-        same_time = nearby.join(records.select("log_date").distinct(), "log_date", "left_semi")
+        same_time = nearby.join(small_side(records.select("log_date")), "log_date", "left_semi")
         held = same_time.select(*(F.col(name).alias(f"held_{name}") for name in RECORD_COLUMNS))
         equal = [F.col(name).eqNullSafe(F.col(f"held_{name}")) for name in RECORD_COLUMNS]
         records = records.join(held.distinct(), equal, "left_anti")

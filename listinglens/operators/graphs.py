@@ -10,9 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from listinglens.operators.joins import small_side
 from listinglens.sources.workspace import materialize
 
-# Arrow batches, of 10,000 edges by default, that a task contracts at a time.
+# Arrow batches, of 10,000 edges by default, that a task shrinks at a time.
 _BATCHES_PER_CHUNK = 200
 
 # PageRank counts its nodes, and broadcasts their values only up to this many.
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = parents.pop()
     while parents:
-        onward = labels.toDF("component", "final")
+        onward = small_side(labels.toDF("component", "final"))
         joined = parents.pop().join(onward, "component", "left")
         labels = joined.select("node", F.coalesce("final", "component").alias("component"))
     return labels
@@ -48,7 +49,7 @@ def _local_stars(edges: DataFrame, salt: int) -> DataFrame:
     """``node, root``: within each chunk of edges, the linked node with the least hash."""
 
     # Defined in here so that it travels with the task, and executors need not import this package.
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frames in batched(batches, _BATCHES_PER_CHUNK):
             chunk = pd.concat(frames)
             ends, nodes = pd.factorize(pd.concat([chunk["source"], chunk["target"]]))
@@ -66,7 +67,7 @@ def _local_stars(edges: DataFrame, salt: int) -> DataFrame:
 
     hashes = {f"{end}_hash": F.xxhash64(end, F.lit(salt)) for end in ("source", "target")}
     spread = edges.hint("rebalance", "target").withColumns(hashes)
-    return spread.mapInPandas(contract, "node STRING, root STRING")
+    return spread.mapInPandas(to_stars, "node STRING, root STRING")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

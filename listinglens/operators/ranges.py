@@ -1,4 +1,4 @@
-"""Counting a shop's sightings within many time ranges, without a range join."""
+"""Counting the events of a key within many time ranges, without a range join."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ from listinglens.operators.ordering import Running, with_running
 from listinglens.sources.workspace import materialize
 
 
-def count_in_ranges(sightings: DataFrame, ranges: DataFrame, with_first: bool = False) -> DataFrame:
-    """Add to each range the ``requests`` that listed its shop from ``start`` up to before ``stop``.
+def count_in_ranges(
+    sightings: DataFrame, ranges: DataFrame, key: str = "shop_no", with_first: bool = False
+) -> DataFrame:
+    """Add to each range the ``requests`` of its key from ``start`` up to before ``stop``.
 
-    ``sightings`` has ``shop_no``, ``time`` and ``requests``. ``with_first`` also adds the earliest
+    ``sightings`` has the key, ``time`` and ``requests``. ``with_first`` also adds the earliest
     time in the range, ``first_time``.
 
     Joining ranges to the sightings inside them is quadratic for a popular shop. Instead the ends
@@ -21,25 +23,25 @@ def count_in_ranges(sightings: DataFrame, ranges: DataFrame, with_first: bool =
     totals at its two ends.
     """
     time, requests = F.col("time"), F.col("requests")
-    ends = ranges.select("shop_no", F.explode(F.array("start", "stop")).alias("time"))
+    ends = ranges.select(key, F.explode(F.array("start", "stop")).alias("time"))
     timeline = (
-        sightings.select("shop_no", "time", "requests", F.lit(False).alias("is_end"))
+        sightings.select(key, "time", "requests", F.lit(False).alias("is_end"))
         .unionByName(ends.withColumns({"requests": F.lit(0), "is_end": F.lit(True)}))
-        .groupBy("shop_no", "time")
+        .groupBy(key, "time")
         .agg(F.sum(requests).alias("requests"), F.max("is_end").alias("is_end"))
     )
     running = {"so_far": Running.total(requests)}
     if with_first:
         running["first_time"] = Running.least_after(F.when(requests > 0, time), including_own=True)
-    timeline = with_running(timeline, ["shop_no"], ["time"], bucket_number(time, HOUR), **running)
+    timeline = with_running(timeline, [key], ["time"], bucket_number(time, HOUR), **running)
     marks = timeline.where("is_end").withColumn("so_far", F.col("so_far") - requests)
     marks = materialize(marks.drop("requests", "is_end"))
 
     at_start = marks.withColumnsRenamed({"time": "start", "so_far": "before_start"})
-    at_stop = marks.select("shop_no", time.alias("stop"), F.col("so_far").alias("before_stop"))
+    at_stop = marks.select(key, time.alias("stop"), F.col("so_far").alias("before_stop"))
     counted = (
-        ranges.join(at_start, ["shop_no", "start"])
-        .join(at_stop, ["shop_no", "stop"])
+        ranges.join(at_start, [key, "start"])
+        .join(at_stop, [key, "stop"])
         .withColumn("requests", F.col("before_stop") - F.col("before_start"))
         .drop("before_start", "before_stop")
     )

@@ -13,6 +13,7 @@ from listinglens.functions.documents import (
     shop_ids,
     shop_of,
 )
+from listinglens.functions.json_text import Document
 from listinglens.functions.text import scan_number, scan_object
 
 
@@ -22,12 +23,20 @@ def with_struct_fields(rows: DataFrame, struct: Column) -> DataFrame:
     Spark copies the expression behind an ordinary column into every filter and join condition
     that uses it. It does not look into a generator.
     """
-    return rows.select("*", F.inline(F.array(struct)))
+    return rows.withColumn("fields", struct).select("*", F.inline(F.array("fields"))).drop("fields")
+
+
+def with_json_fields(rows: DataFrame, document: Document, column: str, *fields: str) -> DataFrame:
+    """Add fields of a JSON column. Unlike :meth:`Document.fields`, this runs as generated code."""
+    text = F.col(column)
+    captured = rows.withColumn("captures", document.captures(text, fields))
+    struct = document.assemble(F.col("captures"), text, fields)
+    return with_struct_fields(captured, struct).drop("captures")
 
 
 def with_body(log: DataFrame, *fields: str) -> DataFrame:
     """Add fields of the request body, read as JSON. ``page_offset`` is a number, the rest text."""
-    rows = with_struct_fields(log, REQUEST.fields(F.col("request"), *fields))
+    rows = with_json_fields(log, REQUEST, "request", *fields)
     if "page_offset" in fields:
         rows = rows.withColumn("page_offset", as_offset(F.col("page_offset")))
     return rows
@@ -59,7 +68,7 @@ def elements(log: DataFrame, *fields: str) -> DataFrame:
     ranked = ranked.withColumn("rank", F.col("rank").cast("long") + 1).drop("resultshops")
     if not fields:
         return with_struct_fields(ranked, F.struct(shop_of(F.col("element")).alias("shop_no")))
-    return with_struct_fields(ranked, ELEMENT.fields(F.col("element"), "shop_no", *fields))
+    return with_json_fields(ranked, ELEMENT, "element", "shop_no", *fields)
 
 
 def appearances(log: DataFrame, *fields: str) -> DataFrame:
@@ -76,10 +85,11 @@ def requests_and_shops(log: DataFrame) -> DataFrame:
     """:func:`listed_shops`, plus one row with a null ``shop_no`` for every request.
 
     A single count by ``shop_no`` then gives both sides of "shown in so many of all requests".
-    ``shop_index`` is 0 in the request's own row and counts its shops from 1.
+    ``shop_index`` is 0 in the request's own row and counts its shops from 1. Each row also has the
+    request's ``shop_ids``.
     """
-    shops = F.concat(F.array(F.lit(None)), distinct_shops(F.coalesce("resultshops", F.array())))
-    return log.select("*", F.posexplode(shops).alias("shop_index", "shop_no"))
+    shops = F.array_union(F.array(F.lit(None).cast("string")), F.coalesce("shop_ids", F.array()))
+    return with_shop_ids(log).select("*", F.posexplode(shops).alias("shop_index", "shop_no"))
 
 
 def paged_appearances(log: DataFrame, *fields: str) -> DataFrame:

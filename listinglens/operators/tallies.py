@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from listinglens.functions.documents import has_results, last_position
 from listinglens.operators.dimensions import SEGMENT, with_segment
-from listinglens.operators.requests import with_shop_ids
+from listinglens.operators.requests import requests_and_shops
 from listinglens.operators.scans import listings
 
 
@@ -25,8 +25,7 @@ def daily_tallies(requests: DataFrame) -> DataFrame:
 
     The row with a null ``shop_no`` counts all requests of that day and segment.
     """
-    shops = F.array_union(F.array(F.lit(None).cast("string")), "shop_ids")
-    rows = with_shop_ids(requests).withColumn("shop_no", F.explode(shops))
+    rows = requests_and_shops(requests)
     ranked = rows.withColumn("rank", last_position(F.col("shop_ids"), F.col("shop_no")))
     return ranked.groupBy("log_dt", *SEGMENT, "shop_no").agg(
         F.count("*").alias("requests"),

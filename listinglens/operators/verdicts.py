@@ -2,6 +2,10 @@
 
 A request keeps its list as the array ``shop_ids``, and each pair looks its shop up in that array.
 The product of requests, list elements and shops is never formed.
+
+Requests have no id, so pairs that differ only in their list merge into one verdict. That can only
+happen to requests from one neighborhood at one instant. These few are marked as ``tied``, and the
+pairs of all others are never grouped.
 """
 
 from __future__ import annotations
@@ -11,17 +15,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listinglens.functions.documents import greatest_element, last_position, lists_only
+from listinglens.functions.documents import greatest_elements, last_position, lists_only
+from listinglens.operators.joins import small_side
+from listinglens.sources.workspace import materialize
 from listinglens.vocabulary import NO_RANK, NOT_SHOWN, SHOWN
 
 
+def with_details(requests: DataFrame) -> DataFrame:
+    """Add ``details``: for each position, the element that an audit prints for that shop."""
+    details = greatest_elements(F.col("shop_ids"), F.col("resultshops"))
+    return requests.withColumn("details", details)
+
+
 def candidates(requests: DataFrame, shops: DataFrame, shared: Sequence[str]) -> DataFrame:
     """Each distinct request with the shops that have the same values in the ``shared`` columns.
 
     Copies of a request collapse before they are multiplied by shops. Shops grow with the data, so
     Spark decides from their measured size between a broadcast and a join that splits hot keys.
     """
-    return requests.distinct().join(shops, list(shared))
+    return _with_ties(requests.distinct()).join(shops, list(shared))
 
 
 def candidates_anywhere(requests: DataFrame, shops: DataFrame) -> DataFrame:
@@ -36,21 +48,16 @@ def candidates_anywhere(requests: DataFrame, shops: DataFrame) -> DataFrame:
     return candidates(dealt, copied, ["lane"]).drop("lane")
 
 
-def verdicts(pairs: DataFrame, merge_lists: bool = True) -> DataFrame:
-    """Replace each pair's ``shop_ids`` by ``shown`` and the shop's last ``rank``.
+def verdicts(pairs: DataFrame) -> DataFrame:
+    """Replace the ``shop_ids`` of :func:`candidates` by ``shown`` and the shop's last ``rank``.
 
-    If the pairs also carry ``resultshops``, it is replaced by the matching element, ``detail``.
-    With ``merge_lists``, pairs that are equal in all other columns become one, which is shown if
-    any of them is. That shuffle is not needed when the list is itself among those columns.
+    Pairs whose requests came :func:`with_details` also get the matching element, ``detail``.
+    Pairs that are equal in all other columns become one, which is shown if any of them is.
     """
-    ids, shop_no = F.col("shop_ids"), F.col("shop_no")
-    found = {"rank": last_position(ids, shop_no)}
-    if "resultshops" in pairs.columns:
-        found["detail"] = greatest_element(ids, F.col("resultshops"), shop_no)
-    rows = pairs.withColumns(found).drop("shop_ids", "resultshops")
-    if merge_lists:
-        keys = [name for name in rows.columns if name not in found]
-        rows = rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in found))
+    found = {"rank": last_position(F.col("shop_ids"), F.col("shop_no"))}
+    if "details" in pairs.columns:
+        found["detail"] = F.get("details", found["rank"].cast("int") - 1)
+    rows = _merged(pairs.withColumns(found).drop("shop_ids", "details"), *found)
     return rows.withColumns(
         {
             "shown": F.when(F.col("rank").isNotNull(), SHOWN).otherwise(NOT_SHOWN),
@@ -59,17 +66,36 @@ def verdicts(pairs: DataFrame, merge_lists: bool = True) -> DataFrame:
     )
 
 
-def absences(pairs: DataFrame, merge_lists: bool = True) -> DataFrame:
-    """The true misses: pairs in none of whose lists the shop appears."""
-    rows = verdicts(pairs, merge_lists)
-    return rows.where(F.col("shown") == NOT_SHOWN).drop("shown", "rank")
+def absences(pairs: DataFrame) -> DataFrame:
+    """The true misses: merged pairs in none of whose lists the shop appears."""
+    return verdicts(pairs).where(F.col("shown") == NOT_SHOWN).drop("shown", "rank")
 
 
-def pairs_listing_others(pairs: DataFrame, merge_lists: bool = True) -> DataFrame:
-    """The pairs whose list is anything but the shop alone, marked as not shown.
+def pairs_listing_others(pairs: DataFrame) -> DataFrame:
+    """The merged pairs with a list that is anything but the shop alone, marked as not shown.
 
     This is the rule of the established not-shown reports. It over-reports: a list with the shop
     *and* another one counts as a miss. :func:`absences` gives the true misses.
     """
     rows = pairs.where(~lists_only(F.col("shop_ids"), F.col("shop_no"))).drop("shop_ids")
-    return (rows.distinct() if merge_lists else rows).withColumn("shown", F.lit(NOT_SHOWN))
+    return _merged(rows.withColumn("shown", F.lit(NOT_SHOWN)), "shown")
+
+
+def _with_ties(requests: DataFrame) -> DataFrame:
+    if "results" in requests.columns:
+        # The list is part of the answer, so distinct requests never merge.
+        return requests.withColumn("tied", F.lit(False))
+    rows = materialize(requests.withColumn("instant", F.xxhash64("local_ts", "neighborhood_cd")))
+    instants = rows.groupBy("instant").agg((F.count("*") > 1).alias("tied"))
+    marked = rows.join(small_side(instants.where("tied")), "instant", "left")
+    return marked.fillna({"tied": False}).drop("instant")
+
+
+def _merged(pairs: DataFrame, *greatest: str) -> DataFrame:
+    """Merge the tied pairs that differ only in the given columns, keeping the greatest values."""
+    # Grouping by the bare columns would reuse the join's partitions, one per hot key, unsplit.
+    subject = F.struct(*(name for name in pairs.columns if name not in greatest)).alias("subject")
+    groups = pairs.where("tied").groupBy(subject)
+    merged = groups.agg(*(F.max(name).alias(name) for name in greatest))
+    lone = pairs.where(~F.col("tied"))
+    return lone.unionByName(merged.select("subject.*", *greatest)).drop("tied")

@@ -18,6 +18,7 @@ from listinglens.operators.verdicts import (
     candidates_anywhere,
     pairs_listing_others,
     verdicts,
+    with_details,
 )
 from listinglens.plans.audits.forms import AuditForm
 from listinglens.sources.tables import read_tables
@@ -31,9 +32,9 @@ _ORDER = ("local_ts", *reversed(REGION_COLUMNS), "page_offset", "shop_no")
 
 
 def any_region_pairs(
-    log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm, *log_columns: str
+    log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm, *extra: str
 ) -> DataFrame:
-    """Each request of the form with each of its shops, keeping the given columns of the log."""
+    """Each request of the form with each of its shops, keeping the ``extra`` columns."""
     if not (form.owner_no or form.shop_no):
         raise ValueError("An audit over all regions needs an owner_no or a shop_no")
     if form.category_cd or form.category_nm:
@@ -41,8 +42,8 @@ def any_region_pairs(
     rows = with_body(form.requests(log, MARKET_FRANCHISE_LISTING), "neighborhood_cd", *_BODY)
     located = locate(rows, codes, RegionRule.LOOSE_CHAIN)
     located = located.where(form.accepts("neighborhood_cd", "neighborhood_nm"))
-    requests = with_shop_ids(located).select(
-        "local_ts", *REGION_COLUMNS, *_BODY, "shop_ids", *log_columns, *form.list_column
+    requests = with_details(with_shop_ids(located)).select(
+        "local_ts", *REGION_COLUMNS, *_BODY, "shop_ids", *extra, *form.list_column
     )
     chosen = form.chosen_shops(active_shops(shops)).select(
         "shop_no", "shop_nm", F.col("ct_cd").alias("shop_category_cd"), *_SHOP_REGION
@@ -54,8 +55,8 @@ def any_region_exposure(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """Verdict, rank and matching element per shop, franchise, neighborhood, time and page."""
-    pairs = any_region_pairs(log, shops, codes, form, "resultshops")
-    return _sorted_with_maps(verdicts(pairs, merge_lists=not form.full_list)).select(
+    pairs = any_region_pairs(log, shops, codes, form, "details")
+    return _sorted_with_maps(verdicts(pairs)).select(
         *_SUBJECT,
         "shop_category_cd",
         "shop_region",
@@ -74,7 +75,7 @@ def any_region_reported_misses(
 ) -> DataFrame:
     """The requests that listed anything besides the shop."""
     pairs = any_region_pairs(log, shops, codes, form)
-    return _sorted_with_maps(pairs_listing_others(pairs, merge_lists=not form.full_list)).select(
+    return _sorted_with_maps(pairs_listing_others(pairs)).select(
         *_SUBJECT, "shop_region", "shown", "local_ts", "page", "user_region", *form.list_column
     )
 
@@ -83,7 +84,7 @@ def any_region_absences(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """The requests whose results lacked the shop, with the user's region codes."""
-    rows = absences(any_region_pairs(log, shops, codes, form), merge_lists=not form.full_list)
+    rows = absences(any_region_pairs(log, shops, codes, form))
     user_region = ("province_cd", "district_cd", "neighborhood_cd")
     return ordered(rows, *_ORDER).select(
         *_SUBJECT, "local_ts", "page", *user_region, *form.list_column

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from listinglens.operators.dimensions import REGION_COLUMNS, SEGMENT, eligible_shops, with_segment
 from listinglens.operators.ordering import ordered
 from listinglens.operators.requests import with_shop_ids
-from listinglens.operators.verdicts import absences, candidates, pairs_listing_others, verdicts
+from listinglens.operators.verdicts import (
+    absences,
+    candidates,
+    pairs_listing_others,
+    verdicts,
+    with_details,
+)
 from listinglens.plans.audits.forms import AuditForm
 from listinglens.sources.tables import read_tables
 from listinglens.vocabulary import MARKET_LISTING
@@ -30,19 +36,19 @@ _TIME_ORDER = ("local_ts", "category_cd", *_REGION_ORDER, "page_offset", "shop_n
 
 
 def district_pairs(
-    log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm, *log_columns: str
+    log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm, *extra: str
 ) -> DataFrame:
-    """Each request of the form with its eligible shops, keeping the given columns of the log."""
+    """Each request of the form with its eligible shops, keeping the ``extra`` columns."""
     located = with_segment(form.requests(log, MARKET_LISTING), codes, "page", "page_offset")
     located = located.where(form.accepts("neighborhood_cd", "neighborhood_nm", "category_cd"))
-    requests = with_shop_ids(located).select(
+    requests = with_details(with_shop_ids(located)).select(
         "local_ts",
         "category_cd",
         *REGION_COLUMNS,
         "page",
         "page_offset",
         "shop_ids",
-        *log_columns,
+        *extra,
         *form.list_column,
     )
     chosen = form.chosen_shops(eligible_shops(shops, codes))
@@ -54,8 +60,8 @@ def district_exposure(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """Verdict, rank and matching element per shop, time and request text, shop by shop."""
-    pairs = district_pairs(log, shops, codes, form, "request", "resultshops")
-    rows = verdicts(pairs, merge_lists=not form.full_list)
+    pairs = district_pairs(log, shops, codes, form, "request", "details")
+    rows = verdicts(pairs)
     return ordered(rows, "shop_no", *_REGION_ORDER, "local_ts", "page_offset").select(
         *_SHOP, "shown", "rank", *_PLACE, "local_ts", "page", "detail", *form.list_column
     )
@@ -66,7 +72,7 @@ def district_reported_misses(
 ) -> DataFrame:
     """The requests that listed anything besides the shop, in time order."""
     pairs = district_pairs(log, shops, codes, form)
-    rows = pairs_listing_others(pairs, merge_lists=not form.full_list)
+    rows = pairs_listing_others(pairs)
     return ordered(rows, *_TIME_ORDER).select(
         "local_ts", *_SHOP, "shown", *_PLACE, "page", *form.list_column
     )
@@ -76,7 +82,7 @@ def district_absences(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """The requests whose results lacked the shop, in time order."""
-    rows = absences(district_pairs(log, shops, codes, form), merge_lists=not form.full_list)
+    rows = absences(district_pairs(log, shops, codes, form))
     return ordered(rows, *_TIME_ORDER).select(
         "local_ts", *_SHOP, *_PLACE, "page", *form.list_column
     )

@@ -48,7 +48,7 @@ def neighborhood_pairs(
 
 def neighborhood_exposure(pairs: DataFrame) -> DataFrame:
     """The verdict on each of the :func:`neighborhood_pairs`, in the order staff read them."""
-    rows = verdicts(pairs, merge_lists=False)
+    rows = verdicts(pairs)
     # A shop has one neighborhood and one category, so neither needs to be a sort key.
     return ordered(rows, *_SHOP, "local_ts").select(
         *_SHOP, "shown", "rank", *_REGION, "local_ts", *_CATEGORY, "page", "results"

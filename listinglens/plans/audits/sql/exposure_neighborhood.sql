@@ -4,7 +4,8 @@ WITH pair AS (
         AND local_ts BETWEEN '2023-12-18 00:00:00' AND '2023-12-31 23:59:59'
 ),
 ranked AS (
-    SELECT *, list_max([i FOR i IN generate_series(1, len(results)) IF results[i] = shop_no]) AS place
+    SELECT *,
+        list_max([i FOR i IN generate_series(1, len(results)) IF results[i] = shop_no]) AS place
     FROM pair
 )
 SELECT shop_nm, shop_no, if(place IS NULL, 'X', 'O') AS shown, coalesce(place, -99) AS rank,

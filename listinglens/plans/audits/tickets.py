@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from listinglens.functions.labels import first_that_applies
 from listinglens.functions.text import equals_if_given, is_given
 from listinglens.functions.times import parse_time, to_local, to_utc
-from listinglens.operators.dimensions import SEGMENT, eligible_shops, placed_shops, with_segment
-from listinglens.operators.ranges import count_in_ranges
-from listinglens.operators.requests import listed_shops, with_shop_ids
-from listinglens.operators.scans import day_span, listings, on_days, timed, timed_on
+from listinglens.operators.dimensions import SEGMENT, eligible_shops, with_segment
+from listinglens.operators.requests import with_shop_ids
+from listinglens.operators.scans import day_span, on_days, timed
 from listinglens.operators.verdicts import candidates, verdicts
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.sources.filesystem import join
@@ -119,46 +118,6 @@ def _asked_shops(forms: DataFrame, shops: DataFrame) -> DataFrame:
     )
 
 
-def peer_comparison(tickets: DataFrame, log: DataFrame, shops: DataFrame) -> DataFrame:
-    """How often each ticket's shop was listed in its window, against the shops of its segment.
-
-    Tickets with the same segment and window share their counts, and each is then compared with a
-    histogram of those counts rather than with every peer.
-    """
-    # A shop without a district or category has no peers: it is a group of its own.
-    has_segment = F.col("district_cd").isNotNull() & F.col("category_cd").isNotNull()
-    group = F.when(has_segment, F.array(*SEGMENT)).otherwise(F.array("shop_no"))
-    members = placed_shops(shops).select("shop_no", F.to_json(group).alias("peer_group"))
-
-    forms = checked(tickets).where(F.col("start") <= F.col("end"))
-    stop = (F.col("end") + F.expr("INTERVAL 1 MICROSECOND")).alias("stop")
-    complaints = forms.select("ticket_id", F.trim("shop_no").alias("shop_no"), "start", stop)
-    complaints = complaints.join(members, "shop_no")
-
-    window = ["peer_group", "start", "stop"]
-    ranges = complaints.select(*window).distinct().join(members, "peer_group")
-    requests = timed_on(listings(log), day_span(forms, "start_day", "end_day"))
-    sightings = listed_shops(requests).select(
-        "shop_no", F.col("local_ts").alias("time"), F.lit(1).alias("requests")
-    )
-    counts = materialize(count_in_ranges(sightings, ranges))
-
-    own = complaints.join(counts.withColumnRenamed("requests", "listings"), [*window, "shop_no"])
-    histogram = counts.groupBy(*window, "requests").agg(F.count("*").alias("shops"))
-    requests, listed, group_size = F.col("requests"), F.col("listings"), F.sum("shops")
-    return (
-        own.join(histogram, window)
-        .groupBy("ticket_id", "shop_no", "listings")
-        .agg(
-            (group_size - 1).alias("peers"),
-            F.sum(F.when(requests > listed, F.col("shops")).otherwise(0)).alias("peers_ahead"),
-            F.try_divide(F.sum(requests * F.col("shops")) - listed, group_size - 1).alias(
-                "peer_mean"
-            ),
-        )
-    )
-
-
 def _or_default(menu: str, default: str) -> Column:
     return F.when(is_given(F.col(menu)), F.col(menu)).otherwise(default).alias(menu)
 
@@ -167,13 +126,14 @@ def _opened_day() -> Column:
     return to_local(F.col("opened_at")).cast("date")
 
 
-def _read_tickets(spark: SparkSession, data_dir: str, opened: DayRange) -> DataFrame:
+def read_tickets(spark: SparkSession, data_dir: str, opened: DayRange) -> DataFrame:
+    """The tickets that were opened on the given local days."""
     return read_table(spark, data_dir, "audit_tickets").where(opened.contains(_opened_day()))
 
 
 def ticket_form_check(spark: SparkSession, data_dir: str, opened: DayRange = ALL_DAYS) -> DataFrame:
     """Validate hand-typed audit forms and turn their local times into day, hour and UTC bounds."""
-    return form_report(_read_tickets(spark, data_dir, opened))
+    return form_report(read_tickets(spark, data_dir, opened))
 
 
 def ticket_audit_batch(
@@ -186,7 +146,7 @@ def ticket_audit_batch(
     A rerun replaces all that was stored for its tickets, even by an empty answer.
     """
     folder = job_dir(spark, out_dir, "ticket_audits")
-    forms = checked(_read_tickets(spark, data_dir, opened))
+    forms = checked(read_tickets(spark, data_dir, opened))
     tickets = forms.select("ticket_id", _opened_day().alias("opened_day"))
     usable = F.col("status") == USABLE
     outputs = {
@@ -205,11 +165,3 @@ def ticket_audit_batch(
         tables[name].replace_keys(rows, tickets, "ticket_id")
     stored = tables["answers"].read()
     return stored.where(opened.contains(F.col("opened_day"))).drop("opened_day")
-
-
-def ticket_peer_comparison(
-    spark: SparkSession, data_dir: str, opened: DayRange = ALL_DAYS
-) -> DataFrame:
-    """For each complaint, whether the shop was listed less often than its local competitors."""
-    log, shops = read_tables(spark, data_dir, "request_log", "shops")
-    return peer_comparison(_read_tickets(spark, data_dir, opened), log, shops)

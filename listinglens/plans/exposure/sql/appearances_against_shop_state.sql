@@ -6,7 +6,8 @@ WITH in_force AS (
     LEFT JOIN shops s ON s.shop_no = a.shop_no
     LEFT JOIN shop_updates u ON u.shop_no = a.shop_no AND changed_at <= log_date
     WHERE log_date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY row_id, rank ORDER BY changed_at DESC, update_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY row_id, rank ORDER BY changed_at DESC, update_id DESC) = 1
 )
 SELECT shop_no,
     CASE WHEN is_unknown THEN 'unknown' WHEN change_kind = 'D' THEN 'deleted'

@@ -1,8 +1,10 @@
 WITH carried AS (
     SELECT shop_no, local_ts::DATE AS day, doc ->> 'shopOpened' AS opened,
         unnest(['temporary', 'regular']) AS closure,
-        unnest([doc ->> '$.temporaryCloseDate.startAt', doc ->> '$.closeDate.startAt']) AS start_text,
-        unnest([doc ->> '$.temporaryCloseDate.finishAt', doc ->> '$.closeDate.finishAt']) AS end_text
+        unnest([doc ->> '$.temporaryCloseDate.startAt', doc ->> '$.closeDate.startAt'])
+            AS start_text,
+        unnest([doc ->> '$.temporaryCloseDate.finishAt', doc ->> '$.closeDate.finishAt'])
+            AS end_text
     FROM appearance
 )
 SELECT shop_no, closure,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from listinglens.functions.documents import CLOSURE_FIELDS, closures, covers
 from listinglens.functions.labels import first_that_applies
 from listinglens.functions.times import to_local
+from listinglens.operators.joins import small_side
 from listinglens.operators.ordering import Running, with_running
 from listinglens.operators.requests import appearances
 from listinglens.operators.scans import timed, traffic
@@ -31,7 +32,7 @@ def listed_against_state(log: DataFrame, shops: DataFrame, updates: DataFrame) -
     )
     all_changes = changes(shops, updates)
     troubled = all_changes.where(problem.isNotNull()).select("shop_no").distinct()
-    always_sound = shops.select("shop_no").join(troubled, "shop_no", "left_anti")
+    always_sound = small_side(shops.select("shop_no").join(troubled, "shop_no", "left_anti"))
 
     states = latest(all_changes.join(always_sound, "shop_no", "left_anti"), "shop_no", "changed_at")
     states = states.select(
@@ -40,7 +41,9 @@ def listed_against_state(log: DataFrame, shops: DataFrame, updates: DataFrame) -
         F.struct("changed_at", problem.alias("problem")).alias("change"),
     )
     shown = appearances(timed(traffic(log))).join(always_sound, "shop_no", "left_anti")
-    shown = shown.groupBy("shop_no", F.col("log_date").alias("time")).count()
+    # Grouping by the bare columns would reuse the join's partitions, one per hot shop, unsplit.
+    sighting = F.struct("shop_no", F.col("log_date").alias("time")).alias("sighting")
+    shown = shown.groupBy(sighting).count().select("sighting.*", "count")
 
     # A change has no count, so it sorts before an appearance at the same time.
     timeline = with_running(
@@ -50,12 +53,12 @@ def listed_against_state(log: DataFrame, shops: DataFrame, updates: DataFrame) -
         hour_block(F.col("time")),
         in_force=Running.greatest_before(F.col("change")),
     )
-    judged = timeline.withColumn(
+    with_problem = timeline.withColumn(
         "problem",
         F.when(F.col("in_force").isNull(), "unknown").otherwise(F.col("in_force.problem")),
     )
     return (
-        judged.dropna(subset=["count", "problem"])
+        with_problem.dropna(subset=["count", "problem"])
         .groupBy("shop_no", "problem")
         .agg(
             F.sum("count").alias("appearances"),

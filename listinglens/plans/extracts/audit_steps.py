@@ -51,7 +51,7 @@ def neighborhood_audit_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct requests of the older log did and did not show each shop."""
     pairs = neighborhood_pairs(*read_tables(spark, data_dir, "legacy_log", "shops", "codes"))
-    return count_requests(verdicts(pairs, merge_lists=False), "shop_no", "shown")
+    return count_requests(verdicts(pairs), "shop_no", "shown")
 
 
 def district_audit_size(
@@ -69,24 +69,24 @@ def owner_audit_size(spark: SparkSession, data_dir: str, form: AuditForm) -> Dat
 
 
 def verdict_counts(spark: SparkSession, data_dir: str, form: AuditForm = ALL_TIME) -> DataFrame:
-    """Each shop's distinct requests in the district audit by verdict and rank, before merging."""
+    """Each shop's merged requests in the district audit, by verdict and rank."""
     pairs = district_pairs(*read_tables(spark, data_dir, *_INPUTS), form)
-    return count_requests(verdicts(pairs, merge_lists=False), "shop_no", "shown", "rank")
+    return count_requests(verdicts(pairs), "shop_no", "shown", "rank")
 
 
 def matched_elements(spark: SparkSession, data_dir: str, form: AuditForm = ALL_TIME) -> DataFrame:
     """The elements by which the district audit finds each shop shown, and how often."""
-    pairs = district_pairs(*read_tables(spark, data_dir, *_INPUTS), form, "resultshops")
-    counts = count_requests(verdicts(pairs, merge_lists=False), "shop_no", "detail")
+    pairs = district_pairs(*read_tables(spark, data_dir, *_INPUTS), form, "details")
+    counts = count_requests(verdicts(pairs), "shop_no", "detail")
     return counts.dropna()
 
 
 def reported_miss_counts(
     spark: SparkSession, data_dir: str, form: AuditForm = ALL_TIME
 ) -> DataFrame:
-    """How many of each shop's distinct requests the established not-shown rule flags."""
+    """How many of each shop's merged requests the established not-shown rule flags."""
     pairs = district_pairs(*read_tables(spark, data_dir, *_INPUTS), form)
-    return count_requests(pairs_listing_others(pairs, merge_lists=False), "shop_no")
+    return count_requests(pairs_listing_others(pairs), "shop_no")
 
 
 def shown_shops(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:

@@ -1,3 +1,2 @@
-SELECT shop_no, count(DISTINCT row(local_ts, neighborhood_cd, page, shop_ids)) AS requests
-FROM listing_pair JOIN id_list USING (row_id)
-WHERE log_date IS NOT NULL AND times < list_length GROUP BY ALL
+SELECT shop_no, count(DISTINCT row(local_ts, neighborhood_cd, page)) AS requests
+FROM listing_pair WHERE log_date IS NOT NULL AND times < list_length GROUP BY ALL

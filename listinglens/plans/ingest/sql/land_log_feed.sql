@@ -8,7 +8,7 @@ WITH parsed AS (
         CASE WHEN list_kind = 'ARRAY' THEN doc ->> '$.resultshops[*]' END AS resultshops
     FROM (SELECT line_id, CASE WHEN json_valid(payload) THEN payload END AS doc FROM log_feed)
 ),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN kind IS DISTINCT FROM 'OBJECT' THEN 'not_json'
         WHEN log_date IS NULL THEN 'bad_time'
         WHEN list_kind NOT IN ('NULL', 'ARRAY') THEN 'bad_list' END AS problem
@@ -18,8 +18,8 @@ landed AS (
     SELECT min(line_id) AS line_id, (log_date + INTERVAL 9 HOUR)::DATE AS log_dt,
         hour(log_date + INTERVAL 9 HOUR)::INT AS log_hour,
         log_date, env, servicetype, logtype, request, resultshops
-    FROM judged WHERE problem IS NULL GROUP BY ALL
+    FROM checked WHERE problem IS NULL GROUP BY ALL
 )
-SELECT j.line_id, coalesce(problem, if(l.line_id IS NULL, 'repeat', 'landed')) AS status,
+SELECT c.line_id, coalesce(problem, if(l.line_id IS NULL, 'repeat', 'landed')) AS status,
     l.* EXCLUDE (line_id)
-FROM judged j LEFT JOIN landed l ON l.line_id = j.line_id
+FROM checked c LEFT JOIN landed l ON l.line_id = c.line_id

@@ -6,7 +6,8 @@ WITH fresh AS (
 merged AS (
     SELECT log_dt, log_hour, resultshops, false AS is_new FROM request_log
     UNION ALL
-    SELECT (log_date + INTERVAL 9 HOUR)::DATE, hour(log_date + INTERVAL 9 HOUR)::INT, resultshops, true
+    SELECT (log_date + INTERVAL 9 HOUR)::DATE, hour(log_date + INTERVAL 9 HOUR)::INT,
+        resultshops, true
     FROM fresh
 )
 SELECT log_dt, log_hour, count(*) FILTER (NOT is_new) AS rows_before,

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from listinglens.functions.times import HOUR, MINUTE, bucket_number, bucket_start, interval, micros
 from listinglens.operators.counts import count_requests
+from listinglens.operators.joins import small_side
+from listinglens.operators.ordering import top_per_group
+from listinglens.operators.requests import with_body
 from listinglens.operators.scans import timed, traffic
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.sources.tables import read_log
@@ -108,6 +111,30 @@ def spikes(log: DataFrame, factor: float = 5, floor: int = 3) -> DataFrame:
     )
 
 
+def peak_sources(log: DataFrame, places: int = 5) -> DataFrame:
+    """The neighborhoods and logtypes that sent most of each day's busiest minute.
+
+    The minutes are found from the times alone, so only their requests' bodies are parsed.
+    """
+    day = bucket_start(F.col("minute"), MINUTE).cast("date")
+    minutes = _minute_counts(log).withColumnRenamed("requests", "peak").withColumn("day", day)
+    busiest = top_per_group(minutes, "day", [F.desc("peak"), F.asc("minute")], 1).drop("place")
+
+    rows = timed(traffic(log)).withColumn("minute", bucket_number(F.col("local_ts"), MINUTE))
+    in_peak = with_body(rows.join(small_side(busiest), "minute"), "neighborhood_cd")
+    source = ("neighborhood_cd", "logtype")
+    counts = count_requests(in_peak, "day", "minute", "peak", *source)
+    order = [F.desc("requests"), *map(F.asc_nulls_last, source)]
+    return top_per_group(counts, "day", order, places).select(
+        "day",
+        bucket_start(F.col("minute"), MINUTE).alias("peak_minute"),
+        "place",
+        *source,
+        "requests",
+        (F.col("requests") / F.col("peak")).alias("peak_share"),
+    )
+
+
 def _minute_counts(log: DataFrame, *keys: str) -> DataFrame:
     minute = bucket_number(F.col("local_ts"), MINUTE).alias("minute")
     return count_requests(timed(traffic(log)), *keys, minute)
@@ -118,6 +145,13 @@ def peak_sliding_minute(spark: SparkSession, data_dir: str, days: DayRange = ALL
     return sliding_peaks(read_log(spark, data_dir, days))
 
 
+def peak_minute_sources(
+    spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS, places: int = 5
+) -> DataFrame:
+    """Who caused each day's busiest minute: one neighborhood's burst, or traffic from all over."""
+    return peak_sources(read_log(spark, data_dir, days), places)
+
+
 def load_percentiles(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """Typical against extreme requests per minute, per day and service."""
     return minute_percentiles(read_log(spark, data_dir, days))

@@ -4,7 +4,8 @@ WITH per_minute AS (
 ),
 high AS (
     SELECT *, coalesce(sum(n) OVER (
-        ORDER BY minute_ts RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING
+        ORDER BY minute_ts
+        RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING
     ), 0) AS hour_before
     FROM per_minute QUALIFY n >= 3 AND n * 60 > 5 * hour_before
 )

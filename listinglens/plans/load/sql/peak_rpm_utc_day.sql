@@ -10,7 +10,8 @@ counted AS (
     FROM taken
 ),
 titled AS (
-    SELECT day, unnest(['Total', service, service || if(is_listing, ' Listing', ' Search')]) AS title,
+    SELECT day,
+        unnest(['Total', service, service || if(is_listing, ' Listing', ' Search')]) AS title,
         unnest([overall, of_service, of_family]) AS n
     FROM counted
     UNION ALL SELECT day, 'Total', NULL FROM log_day

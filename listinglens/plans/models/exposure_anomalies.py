@@ -16,6 +16,7 @@ from listinglens.functions.documents import CLOSURE_FIELDS, closures, covers
 from listinglens.functions.json_text import as_number
 from listinglens.functions.times import HOUR, interval, to_local
 from listinglens.operators.dimensions import SEGMENT, categories, is_yes
+from listinglens.operators.joins import small_side
 from listinglens.operators.requests import appearances
 from listinglens.operators.scans import day_span, listings
 from listinglens.operators.shop_changes import versions
@@ -70,10 +71,10 @@ def shop_day_facts(
         F.avg("tier").alias("usual_tier"),
         F.avg("score").alias("usual_score"),
     )
-    return days.join(rivals, _SEGMENT_DAY)
+    return days.join(small_side(rivals), _SEGMENT_DAY)
 
 
-def judge_exposure(
+def flag_shortfalls(
     facts: DataFrame, folder: str, held_out_days: int = 7, threshold: float = 3.0
 ) -> DataFrame:
     """Fit on all but the last days, then flag the shop days ``threshold`` deviations too low.
@@ -180,4 +181,4 @@ def exposure_anomaly_model(
     others = read_tables(spark, data_dir, "shops", "shop_updates", "codes")
     facts = shop_day_facts(read_log(spark, data_dir, days), *others)
     folder = Versions(spark, job_dir(spark, out_dir, "exposure_anomalies")).next_path()
-    return judge_exposure(facts, folder, held_out_days, threshold)
+    return flag_shortfalls(facts, folder, held_out_days, threshold)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listinglens import vocabulary
 from listinglens.functions.documents import REQUEST, has_results
 from listinglens.functions.labels import first_that_applies
 from listinglens.functions.text import row_digest
-from listinglens.functions.times import local_time
+from listinglens.functions.times import HOUR, bucket_number, local_time
 from listinglens.operators.counts import count_requests
 from listinglens.operators.dimensions import (
     REGION_COLUMNS,
@@ -19,7 +19,7 @@ from listinglens.operators.dimensions import (
     region_tree,
 )
 from listinglens.operators.requests import with_body, with_scanned_body, with_shop_ids
-from listinglens.operators.scans import traffic
+from listinglens.operators.scans import in_hours, timed, traffic
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.sources.schemas import LOG
 from listinglens.sources.tables import check_stored_schema, read_log, read_table, read_tables
@@ -52,6 +52,17 @@ def log_faults(log: DataFrame) -> DataFrame:
     )
 
 
+def filing_delays(log: DataFrame) -> DataFrame:
+    """Requests per true local day and hours filed late, with the share filed by that delay."""
+    filed_hour = bucket_number(F.col("log_dt").cast("timestamp_ntz"), HOUR) + F.col("log_hour")
+    delay = (filed_hour - bucket_number(F.col("local_ts"), HOUR)).alias("delay_hours")
+    day = F.col("local_ts").cast("date").alias("day")
+    counts = count_requests(timed(in_hours(traffic(log))), day, delay)
+    of_day = Window.partitionBy("day")
+    filed_by_then = F.sum("requests").over(of_day.orderBy("delay_hours"))
+    return counts.withColumn("share_filed", filed_by_then / F.sum("requests").over(of_day))
+
+
 def scan_against_json(log: DataFrame) -> DataFrame:
     """How scanning the body and parsing it compare, in requests per day, code and outcome."""
     fields = ("neighborhood_cd", "category_cd")
@@ -115,6 +126,11 @@ def log_quality_daily(spark: SparkSession, data_dir: str, days: DayRange = ALL_D
     return log_faults(read_log(spark, data_dir, days))
 
 
+def late_filing_profile(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
+    """How many hours late each day's requests were filed: how long to wait before reporting."""
+    return filing_delays(read_log(spark, data_dir, days))
+
+
 def extraction_mismatch(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """How many requests the demand reports lose or gain by scanning bodies instead of parsing."""
     return scan_against_json(read_log(spark, data_dir, days))

@@ -4,8 +4,9 @@ WITH lists AS (
     FROM all_elements GROUP BY row_id
 )
 SELECT log_dt, count(*) AS total,
-    count(*) - count(DISTINCT row(log_hour, log_date, env, servicetype, logtype, request, resultshops))
-        AS repeats,
+    count(*) - count(
+        DISTINCT row(log_hour, log_date, env, servicetype, logtype, request, resultshops)
+    ) AS repeats,
     count(*) FILTER (env IS NULL OR env NOT IN ('RELEASE', 'TEST')) AS bad_env,
     count(*) FILTER (logtype IS NULL OR servicetype IS NULL) AS no_type,
     count(*) FILTER (log_hour IS NULL OR log_hour NOT BETWEEN 0 AND 23) AS bad_hour,

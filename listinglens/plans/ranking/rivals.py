@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from listinglens.functions.documents import shop_ids
 from listinglens.operators.counts import count_requests, sum_requests
 from listinglens.operators.graphs import connected_components, page_rank
+from listinglens.operators.joins import small_side
 from listinglens.operators.ordering import top_per_group
 from listinglens.operators.requests import with_struct_fields
 from listinglens.operators.scans import listings
@@ -26,7 +27,7 @@ def closest_rivals(log: DataFrame, places: int = 5) -> DataFrame:
     by_last_position = F.reverse(F.array_distinct(F.reverse("page"))).alias("page")
     pages = materialize(count_requests(_pages(log), by_last_position))
     entries = pages.select("*", F.posexplode("page").alias("before", "shop_no"))
-    listed = sum_requests(entries, ["shop_no"])
+    listed = small_side(sum_requests(entries, ["shop_no"]))
 
     lower, upper, requests = F.col("shop_no"), F.col("upper"), F.col("requests")
     meetings = entries.withColumn("upper", F.explode(F.slice("page", 1, F.col("before"))))
@@ -58,7 +59,7 @@ def markets(log: DataFrame) -> DataFrame:
     summaries = members.groupBy("component").agg(
         F.min("node").alias("market_id"), F.count("*").alias("market_size")
     )
-    return members.join(materialize(summaries), "component").select(
+    return members.join(small_side(summaries), "component").select(
         F.col("node").alias("shop_no"), "market_id", "market_size"
     )
 

@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listinglens.functions.text import row_digest
+from listinglens.operators.joins import small_side
 from listinglens.operators.ordering import top_per_group
 from listinglens.operators.scans import traffic
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.sources.tables import read_log
-from listinglens.sources.workspace import materialize
-
-# The draws are counted, and broadcast to the log only up to this many.
-MAX_BROADCAST_DRAWS = 1_000_000
 
 _STRATUM = ("log_dt", "logtype")
 _CONTENT = ("log_date", "request", "resultshops")
@@ -36,12 +33,9 @@ def stratified_sample(log: DataFrame, size: int = 20, seed: int = 0) -> DataFram
     distinct = rows.groupBy("stratum", "key", digest.alias("digest")).count()
     waiting = _with_waiting_times(distinct, size, seed)
     draws = top_per_group(waiting, "stratum", [F.asc("wait"), F.asc("digest")], size)
-    draws = materialize(draws.select("key", "digest", F.col("place").alias("draw")))
+    draws = small_side(draws.select("key", "digest", F.col("place").alias("draw")))
 
-    keys = draws.select("key")
-    if draws.count() <= MAX_BROADCAST_DRAWS:
-        keys = F.broadcast(keys)
-    fetched = rows.join(keys, "key", "left_semi").distinct().withColumn("digest", digest)
+    fetched = rows.join(draws, "key", "left_semi").distinct().withColumn("digest", digest)
     sizes = rows.groupBy("stratum").agg(F.count("*").alias("stratum_rows"))
     sample = fetched.join(draws, ["key", "digest"]).join(sizes, "stratum")
     return sample.select("stratum.*", "draw", "stratum_rows", *_CONTENT)

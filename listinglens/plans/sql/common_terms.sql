@@ -117,7 +117,8 @@ legacy_pairs AS (
     FROM legacy_log
     JOIN province_rows p
         ON p.neighborhood_cd = regexp_extract(request, 'subRegionId4User(\W+[0-9]+)', 1)[3:]
-    JOIN active_category k ON k.category_cd = regexp_extract(request, 'categoryId(\W+[0-9]+)', 1)[3:]
+    JOIN active_category k
+        ON k.category_cd = regexp_extract(request, 'categoryId(\W+[0-9]+)', 1)[3:]
     JOIN active_shop s
         ON s.rgn3_cd = p.neighborhood_cd AND s.rgn1_cd = p.province_cd AND s.ct_cd = k.category_cd
     WHERE env = 'RELEASE' AND len(resultshops) > 0 AND log_date IS NOT NULL

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listinglens.functions.times import DAY, interval, micros, to_local
-from listinglens.operators.counts import count_requests
 from listinglens.operators.dimensions import SEGMENT, eligible_shops
+from listinglens.operators.joins import small_side
 from listinglens.operators.ranges import count_in_ranges
 from listinglens.operators.requests import appearances, listed_shops, requests_and_shops, with_body
 from listinglens.operators.scans import timed, traffic
@@ -52,8 +52,10 @@ def ticket_evidence(tickets: DataFrame, sightings: DataFrame) -> DataFrame:
     ranges = tickets.select(
         "ticket_id", "shop_no", "day", time.alias("start"), (time + interval(DAY)).alias("stop")
     )
-    watched = sightings.join(tickets.select("shop_no").distinct(), "shop_no", "left_semi")
-    return count_in_ranges(watched, ranges, with_first=True).select(
+    days = F.explode(F.array("day", F.date_add("day", 1))).alias("day")
+    watched = small_side(tickets.select("shop_no", days).distinct())
+    relevant = sightings.join(watched, ["shop_no", "day"], "left_semi")
+    return count_in_ranges(relevant.withColumn("requests", one()), ranges, with_first=True).select(
         "ticket_id",
         "shop_no",
         F.col("requests").alias("shown_requests"),
@@ -146,11 +148,11 @@ def stream_ticket_evidence(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         day, is_ticket = F.col("day"), F.col("ticket_id").isNotNull()
-        counted = count_requests(batch, *batch.columns).withColumns(
+        dated = batch.withColumns(
             {"day": F.col("time").cast("date"), "batch_id": F.lit(batch_id).cast("long")}
         )
-        arrivals = PartitionedTable.like(counted, join(folder, "arrivals"), "day", "batch_id")
-        arrivals.replace(counted)
+        arrivals = PartitionedTable.like(dated, join(folder, "arrivals"), "day", "batch_id")
+        arrivals.replace(dated)
 
         stored = arrivals.read()
         new_days = stored.where(F.col("batch_id") == batch_id).select(day).distinct().collect()

@@ -8,6 +8,7 @@ counted AS (
         count(*) OVER (PARTITION BY title, minute_ts) AS rpm
     FROM titled
 )
-SELECT day, title, max(rps) AS peak_rps, first(second_ts ORDER BY rps DESC, second_ts) AS peak_second,
+SELECT day, title,
+    max(rps) AS peak_rps, first(second_ts ORDER BY rps DESC, second_ts) AS peak_second,
     max(rpm) AS peak_rpm, first(minute_ts ORDER BY rpm DESC, minute_ts) AS peak_minute
 FROM counted GROUP BY ALL

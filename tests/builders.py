@@ -32,7 +32,9 @@ def compact(value: object) -> str:
 
 def element(shop_no: object, kind: str | None = None, score: object = 50.5, **members) -> str:
     """A result element in the layout that the service writes."""
-    closures = {key: members.pop(key) for key in ("temporaryCloseDate", "closeDate") if key in members}
+    closures = {
+        key: members.pop(key) for key in ("temporaryCloseDate", "closeDate") if key in members
+    }
     return compact(
         {
             "shopNumber": shop_no,

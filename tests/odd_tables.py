@@ -115,7 +115,9 @@ def _element(rng: random.Random) -> str | None:
         _mostly(rng, number, str(number), f" {number}", None, share=0.9),
         rng.choice([None, "BASIC", "PLUS", "PREMIUM", "plus"]),
         _mostly(rng, rng.choice([10.5, 50.5, 90.5]), None, "high", "70.5", 7),
-        **rng.choice([{}, {"closeDate": period}, {"temporaryCloseDate": period, "closeDate": period}]),
+        **rng.choice(
+            [{}, {"closeDate": period}, {"temporaryCloseDate": period, "closeDate": period}]
+        ),
         **_mostly(rng, {}, {"shopOpened": False}, {"shopOpened": None}, {"shopAdsInService": 5}),
     )
     return _mostly(rng, text, None, text[:-1], text[:20], text + "}", str(number), share=0.9)
@@ -198,14 +200,18 @@ def _update(rng: random.Random, update_id: int) -> dict:
 
 def _ticket(rng: random.Random, ticket_id: int) -> dict:
     start, end = sorted(rng.choices(_MOMENTS, k=2), reverse=rng.random() < 0.1)
-    row = ticket(ticket_id, start, end, opened_at=_time(rng) - OFFSET - timedelta(rng.randint(0, 1)))
+    row = ticket(
+        ticket_id, start, end, opened_at=_time(rng) - OFFSET - timedelta(rng.randint(0, 1))
+    )
     odd_ends = ("9999-12-31 23:59:59", f" {row['end_text']}.001 ", "2024-01-30", None)
     return row | {
         "end_text": _mostly(rng, row["end_text"], *odd_ends),
         "env": _mostly(rng, None, "", "TEST", "RELEASE "),
         "logtype": _mostly(rng, "", "CourierListingLog", None),
         "full_list": rng.choice(["Y", "N", None]),
-        "shop_no": _mostly(rng, str(rng.choice(_SHOP_NUMBERS)), "", "", None, " ", " 2 ", share=0.6),
+        "shop_no": _mostly(
+            rng, str(rng.choice(_SHOP_NUMBERS)), "", "", None, " ", " 2 ", share=0.6
+        ),
         "owner_no": _mostly(rng, "", "7001", " 7001", None, " ", share=0.5),
         "neighborhood_cd": _mostly(rng, None, "1101 ", "1102"),
         "neighborhood_nm": _mostly(rng, "", "Dockside", " ", share=0.9),

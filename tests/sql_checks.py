@@ -15,7 +15,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(data_dir) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(table)
     return connection
 
 

@@ -98,15 +98,22 @@ def test_audits_sort_by_shop_then_numeric_offset(spark, data):
 )
 def test_form_filters(spark, data, filters, expected):
     data.add("shops", [shop(12), shop(3120, shop_owner_no="901"), shop(5, ct_cd="2")])
-    rows = [request("10 12:00:00", [1], request=text) for text in (body(), body(1102), body(1101, 2))]
-    trial = request("10 12:00:00", [1], request=body(1102, 2), env="TEST", logtype="CourierListingLog")
+    rows = [
+        request("10 12:00:00", [1], request=text) for text in (body(), body(1102), body(1101, 2))
+    ]
+    trial = request(
+        "10 12:00:00", [1], request=body(1102, 2), env="TEST", logtype="CourierListingLog"
+    )
     data.add("request_log", [*rows, trial])
     audit = district.exposure_district(spark, data.path, replace(FORM, **filters))
     assert set(tuples(audit, "shop_no", "neighborhood_cd")) == expected
 
 
 def test_region_maps_let_the_higher_level_win_a_shared_name(spark, data):
-    data.add("codes", [code("B0007", "130", "Avrelia"), code("B0008", "1301", None, ref_1="10", ref_2="130")])
+    data.add(
+        "codes",
+        [code("B0007", "130", "Avrelia"), code("B0008", "1301", None, ref_1="10", ref_2="130")],
+    )
     data.add("shops", [shop(7, rgn2_cd=None), shop(8)])
     franchise = {"logtype": "MarketFranchiseListingLog", "request": body(1301)}
     data.add("request_log", [request("10 12:00:00", [7], **franchise)])
@@ -121,8 +128,13 @@ def test_an_audit_over_all_regions_needs_an_owner_or_shop(spark, data):
 
 
 def test_patterns_match_anywhere_and_even_empty_ones_drop_nulls(spark, data):
-    data.add("shops", [shop(12), shop(3120), shop(123, shop_nm=None), shop(5), shop(512, ct_cd="2")])
-    data.add("legacy_log", [request("10 12:00:00", ["3120", " 12"], request=body(1101, c)) for c in (1, 2)])
+    data.add(
+        "shops", [shop(12), shop(3120), shop(123, shop_nm=None), shop(5), shop(512, ct_cd="2")]
+    )
+    data.add(
+        "legacy_log",
+        [request("10 12:00:00", ["3120", " 12"], request=body(1101, c)) for c in (1, 2)],
+    )
     patterns = (ShopPatterns(shop_no=" 12 "), PlacePatterns(category_nm="^N"))
     rows = neighborhood.exposure_neighborhood(spark, data.path, FORM.start, FORM.end, *patterns)
     assert tuples(rows, "shop_no", "shown") == [("12", "X"), ("3120", "O")]
@@ -159,7 +171,8 @@ def test_support_headings_rename_the_appearances(spark, seven_lists):
 
 def test_nulls_sort_last(spark, data):
     data.add("request_log", [request("10 12:00:00", env=env) for env in (None, "TEST", "RELEASE")])
-    assert tuples(load_steps.traffic_kinds(spark, data.path), "env") == [("RELEASE",), ("TEST",), (None,)]
+    kinds = load_steps.traffic_kinds(spark, data.path)
+    assert tuples(kinds, "env") == [("RELEASE",), ("TEST",), (None,)]
 
 
 def test_a_ticket_rerun_replaces_its_answer_and_keeps_the_others(spark, tmp_path, out_dir):
@@ -170,10 +183,16 @@ def test_a_ticket_rerun_replaces_its_answer_and_keeps_the_others(spark, tmp_path
         data.add("audit_tickets", forms)
         answers = tickets.ticket_audit_batch(spark, data.path, out_dir=out_dir)
         set_aside = spark.read.parquet(f"{out_dir}/ticket_audits/set_aside").dropna()
-        return sorted(tuples(answers, "ticket_id", "shown")), tuples(set_aside, "ticket_id", "reason")
+        reasons = tuples(set_aside, "ticket_id", "reason")
+        return sorted(tuples(answers, "ticket_id", "shown")), reasons
 
     alone = {"opened_at": at("20 12:00:00")}
-    first = [ticket(1, shop_no="7"), ticket(2, shop_no="7"), ticket(3), ticket(4, shop_no="7", **alone)]
+    first = [
+        ticket(1, shop_no="7"),
+        ticket(2, shop_no="7"),
+        ticket(3),
+        ticket(4, shop_no="7", **alone),
+    ]
     assert run("first", first) == ([(1, "O"), (2, "O"), (4, "O")], [(3, "no_shop")])
 
     corrected = [ticket(2, shop_no="8"), ticket(3, shop_no="7"), ticket(4, "11 00:00:00", **alone)]
@@ -181,6 +200,9 @@ def test_a_ticket_rerun_replaces_its_answer_and_keeps_the_others(spark, tmp_path
 
 
 def test_tickets_are_chosen_by_their_local_opening_day(spark, data):
-    data.add("audit_tickets", [ticket(n, opened_at=at(f"12 {hour}:00:00")) for n, hour in ((1, 14), (2, 15))])
+    data.add(
+        "audit_tickets",
+        [ticket(n, opened_at=at(f"12 {hour}:00:00")) for n, hour in ((1, 14), (2, 15))],
+    )
     checked = tickets.ticket_form_check(spark, data.path, DayRange.single(jan(13)))
     assert tuples(checked, "ticket_id") == [(2,)]

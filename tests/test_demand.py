@@ -17,7 +17,10 @@ def test_a_trend_ends_today_and_covers_fifteen_dates(spark, data):
 def test_trends_sort_by_day_then_volume_and_repeated_codes_multiply(spark, data):
     data.add("codes", [CODES[-1]])
     pizza = {"request": body(category=2)}
-    data.add("request_log", [request("20 12:00:00"), request("20 12:00:00", **pizza), request("19 12:00:00")])
+    data.add(
+        "request_log",
+        [request("20 12:00:00"), request("20 12:00:00", **pizza), request("19 12:00:00")],
+    )
     assert tuples(trends.trend_category(spark, data.path, jan(20))) == [
         (jan(19), "Noodles", 1),
         (jan(20), "Pizza", 2),
@@ -39,7 +42,9 @@ def test_a_dashboard_rerun_replaces_its_day_even_where_a_report_became_empty(spa
     data.add("request_log", [request("19 12:00:00"), request("20 12:00:00")])
 
     def refresh(day, **province):
-        rows = trends.demand_dashboard_refresh(spark, data.path, jan(day), out_dir=out_dir, **province)
+        rows = trends.demand_dashboard_refresh(
+            spark, data.path, jan(day), out_dir=out_dir, **province
+        )
         return {report for (report,) in tuples(rows, "report")}
 
     refresh(19, province_nm="Avrelia")

@@ -14,7 +14,18 @@ from listinglens.plans.quality.checks import log_quality_daily
 from listinglens.sources.schemas import SchemaMismatchError
 from listinglens.sources.stored import Versions
 from listinglens.sources.tables import read_log
-from tests.builders import OFFSET, DataFolder, at, data_files, jan, line, request, shop, tuples, update
+from tests.builders import (
+    OFFSET,
+    DataFolder,
+    at,
+    data_files,
+    jan,
+    line,
+    request,
+    shop,
+    tuples,
+    update,
+)
 
 LUNCH, DINNER = request("10 12:00:00", [7]), request("11 19:00:00", [7])
 

@@ -97,7 +97,15 @@ def test_arbitrary_objects_read_like_python(spark, objects):
 
 
 def test_only_one_complete_object_is_valid(spark):
-    texts = ['{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', "[{}]", "{'a':1}", '{"a":NaN}', "null"]
+    texts = [
+        '{"a":1}{"a":2}',
+        '{"a":1},{"a":2}',
+        '{"a":1}]',
+        "[{}]",
+        "{'a':1}",
+        '{"a":NaN}',
+        "null",
+    ]
     assert evaluate(spark, [*texts, None, " {}\n"], REQUEST.is_valid) == [False] * 8 + [True]
 
 

@@ -32,9 +32,17 @@ BURSTS = [
 
 def test_each_level_peaks_at_its_own_moment_and_null_sorts_last(spark, data):
     data.add("request_log", BURSTS)
-    titles = ["Courier", "Courier Listing", "Market", "Market Listing", "Market Search", "Total", None]
-    assert tuples(peak_rps(spark, data.path), "title", "peak") == list(zip(titles, [4, 4, 3, 3, 2, 5, 1]))
-    assert tuples(peak_rpm(spark, data.path), "title", "peak") == list(zip(titles, [4, 4, 6, 4, 2, 9, 1]))
+    peaks = [
+        ("Courier", 4, 4),
+        ("Courier Listing", 4, 4),
+        ("Market", 3, 6),
+        ("Market Listing", 3, 4),
+        ("Market Search", 2, 2),
+        ("Total", 5, 9),
+        (None, 1, 1),
+    ]
+    assert tuples(peak_rps(spark, data.path)) == [(jan(10), title, rps) for title, rps, _ in peaks]
+    assert tuples(peak_rpm(spark, data.path)) == [(jan(10), title, rpm) for title, _, rpm in peaks]
 
 
 def test_a_utc_day_spans_two_partitions_and_sorts_descending(spark, data):
@@ -60,9 +68,10 @@ def test_usage_keeps_to_its_days_and_is_sorted(spark, data):
 
 def test_the_message_has_three_sections_with_thousands_separators(spark, data):
     data.add("request_log", [request("10 12:00:00")] * 1_234 + [request("11 12:00:00", env="TEST")])
+    usage = " - Market Listing: 1,234"
     peaks = " - Market: 1,234\n - Market Listing: 1,234\n - Total: 1,234"
     assert dict(tuples(digest_text(spark, data.path, ALL_DAYS))) == {
-        jan(10): f"\n[App Request]\n - Market Listing: 1,234\n\n[Max(RPS)]\n{peaks}\n\n[Max(RPM)]\n{peaks}",
+        jan(10): f"\n[App Request]\n{usage}\n\n[Max(RPS)]\n{peaks}\n\n[Max(RPM)]\n{peaks}",
         jan(11): "\n[App Request]\n\n[Max(RPS)]\n - Total: n/a\n\n[Max(RPM)]\n - Total: n/a",
     }
 
@@ -94,7 +103,8 @@ def test_a_failed_digest_leaves_a_notice_and_publishes_nothing(spark, tmp_path,
 def test_a_sliding_minute_reaches_back_over_midnight(spark, data):
     moments = ["10 23:59:10", "10 23:59:10.001", "10 23:59:50", "11 00:00:10", "11 00:00:10"]
     data.add("request_log", map(request, moments))
-    assert sorted(tuples(peak_sliding_minute(spark, data.path), "peak", "peak_end", "clock_peak")) == [
+    peaks = peak_sliding_minute(spark, data.path)
+    assert sorted(tuples(peaks, "peak", "peak_end", "clock_peak")) == [
         (3, at("10 23:59:50"), 3),
         (4, at("11 00:00:10"), 2),
     ]
@@ -107,7 +117,7 @@ def test_a_spike_across_midnight_is_one_run(spark, data):
     assert tuples(load_spikes(spark, data.path)) == [run]
 
 
-def test_a_backfill_restart_skips_finished_days_and_redoes_the_rest(spark, data, out_dir, monkeypatch):
+def test_a_backfill_restart_redoes_only_unfinished_days(spark, data, out_dir, monkeypatch):
     days = [request(f"{day} 12:00:00") for day in (10, 11, 12)]
     data.add("request_log", days)
     record = Journal.record

@@ -49,7 +49,10 @@ def test_the_forecast_ignores_later_requests_wherever_they_are_filed(spark, data
     data.add("request_log", [request(f"{day:02d} 12:00:00") for day in range(1, 22)] * 4)
     expected = [(at(f"{day} 12:00:00"), pytest.approx(4)) for day in range(22, 29)]
     assert forecast() == expected
-    data.add("request_log", [request("22 00:00:00", log_dt=jan(21)), request("05 03:00:00", log_date=None)])
+    data.add(
+        "request_log",
+        [request("22 00:00:00", log_dt=jan(21)), request("05 03:00:00", log_date=None)],
+    )
     assert forecast() == expected
 
 
@@ -61,7 +64,9 @@ def test_top_slots_are_predicted_better_than_by_their_share(spark, sample_dir, o
         WHERE logtype = 'MarketListingLog' AND page_offset = 0 AND log_dt <= '2024-01-21'""",
     )
     [recorded] = recorded_errors(spark, out_dir, "top_slot_model")
-    assert recorded.model_error == pytest.approx(((scored.probability - scored.top_slot) ** 2).mean())
+    assert recorded.model_error == pytest.approx(
+        ((scored.probability - scored.top_slot) ** 2).mean()
+    )
     assert recorded.baseline_error == pytest.approx(((share - scored.top_slot) ** 2).mean())
     assert recorded.model_error < 0.6 * recorded.baseline_error
 
@@ -98,8 +103,12 @@ def test_clusters_are_settled_and_no_worse_than_the_split_by_peak_hour(spark, sa
     assert list(result.distance) == pytest.approx(distances[result.index, result.cluster])
     assert (distances.argmin(axis=1) == result.cluster).mean() >= 0.99
 
-    split = np.select([result.peak_hour.between(5, 14), result.peak_hour.between(15, 20)], [0, 1], 2)
-    split_error = sum(profiles[split == part].var(axis=0).sum() * sum(split == part) for part in set(split))
+    split = np.select(
+        [result.peak_hour.between(5, 14), result.peak_hour.between(15, 20)], [0, 1], 2
+    )
+    split_error = sum(
+        profiles[split == part].var(axis=0).sum() * sum(split == part) for part in set(split)
+    )
     assert (result.distance**2).sum() <= split_error + 1e-12
 
     stored = spark.read.parquet(f"{out_dir}/demand_clusters/v000001").orderBy("cluster").collect()
@@ -118,7 +127,8 @@ def test_there_are_three_clusters_unless_profiles_are_fewer(spark, data, hours,
 
 
 def listings_of(day, pages):
-    return [request(at(f"{day:02d} 13:00:00") + timedelta(seconds=n), page) for n, page in enumerate(pages)]
+    start = at(f"{day:02d} 13:00:00")
+    return [request(start + timedelta(seconds=n), page) for n, page in enumerate(pages)]
 
 
 def test_only_the_unexplained_shortfall_is_flagged(spark, data):
@@ -129,13 +139,17 @@ def test_only_the_unexplained_shortfall_is_flagged(spark, data):
     def page(day):
         for number in range(1, 21):
             away = day in closed.get(number, ()) or day >= blocked_from.get(number, 99)
-            if not away and (number, day) != (9, 18) and rng.random() < (0.8 if number % 2 else 0.5):
+            chance = 0.8 if number % 2 else 0.5
+            if not away and (number, day) != (9, 18) and rng.random() < chance:
                 days = closed.get(number)
                 period = days and {"startAt": str(jan(days[0])), "finishAt": str(jan(days[-1]))}
                 yield element(number, "PLUS" if number % 2 else None, closeDate=period)
 
     data.add("shops", map(shop, range(1, 21)))
-    data.add("shop_updates", [update(n, f"{day:02d} 01:00:00", n, block_yn="Y") for n, day in blocked_from.items()])
+    data.add(
+        "shop_updates",
+        [update(n, f"{day:02d} 01:00:00", n, block_yn="Y") for n, day in blocked_from.items()],
+    )
     for day in range(1, 22):
         data.add("request_log", listings_of(day, ([*page(day), None] for _ in range(60))))
 
@@ -157,7 +171,7 @@ def test_expected_exposure_beats_a_flat_rate_on_held_out_days(spark, sample_dir,
 
 def test_an_upgrade_is_credited_with_its_effect_but_not_with_the_common_trend(spark, data):
     def page(day, n):
-        """Every shop gains two requests in ten from the 11th. Shop 1 upgrades and gains three more."""
+        """All shops gain two requests in ten from the 11th; shop 1, upgraded, three more."""
         upgraded, trend = day >= 11, 2 * (day >= 11)
         steady = [element(number, "BASIC") for number in (2, 3) if n < 4 + trend]
         upgrader = [element(1, "PREMIUM" if upgraded else "BASIC")] * (n < 4 + trend + 3 * upgraded)

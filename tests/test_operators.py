@@ -7,7 +7,6 @@ from collections import defaultdict
 from datetime import timedelta
 
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from listinglens.operators import graphs
@@ -69,7 +68,9 @@ def test_range_counts_include_the_start_but_not_the_stop(spark):
     )
 
     def expected(shop_no, start, stop):
-        inside = [(time, n) for shop, time, n in sightings if shop == shop_no and start <= time < stop]
+        inside = [
+            (time, n) for shop, time, n in sightings if shop == shop_no and start <= time < stop
+        ]
         return shop_no, start, stop, sum(n for _, n in inside), min(inside)[0] if inside else None
 
     actual = tuples(result, "shop_no", "start", "stop", "requests", "first_time")
@@ -80,7 +81,9 @@ def test_components_follow_a_long_chain_across_tasks(spark, configure):
     configure(MANY_PARTITIONS)
     chain = [(f"c{n:03d}", f"c{n + 1:03d}") for n in range(120)]
     star = [(f"s{n}", "hub") for n in range(60)]
-    edges = frame(spark, [*chain, *star, ("lone", "lone"), ("", "x")], "source STRING, target STRING")
+    edges = frame(
+        spark, [*chain, *star, ("lone", "lone"), ("", "x")], "source STRING, target STRING"
+    )
 
     components = defaultdict(list)
     for node, component in graphs.connected_components(edges).collect():

@@ -28,7 +28,8 @@ def plan_of(rows, mode="simple") -> str:
 def partitioned(spark, data, sample_dir):
     """Two days of the log in folders by day and hour, as a cluster would hold it."""
     log = read_log(spark, sample_dir).where("log_dt >= '2024-01-27' AND log_hour IN (12, 20)")
-    log.write.partitionBy("log_dt", "log_hour").mode("append").parquet(str(data.folder("request_log")))
+    folder = str(data.folder("request_log"))
+    log.write.partitionBy("log_dt", "log_hour").mode("append").parquet(folder)
     return data.path
 
 

@@ -17,9 +17,13 @@ from tests.builders import request, tuples
 def pages(data):
     """Lists of shop numbers. In the log they also hold null and made-up broken elements."""
     rng = random.Random(3)
-    lists = [rng.choices(range(base, base + 12), k=rng.randint(0, 4)) for base in (1, 9, 95, 300) * 15]
+    lists = [
+        rng.choices(range(base, base + 12), k=rng.randint(0, 4)) for base in (1, 9, 95, 300) * 15
+    ]
     lists += [[500], [501, 501], *[[1, 2, 3]] * 30]
-    rows = [request("10 12:00:00", [*ids[:1], None, '{"shopNumber":500', *ids[1:]]) for ids in lists]
+    rows = [
+        request("10 12:00:00", [*ids[:1], None, '{"shopNumber":500', *ids[1:]]) for ids in lists
+    ]
     data.add("request_log", [*rows, request("10 12:00:00", [1, 500], env="TEST")])
     return [[str(shop_no) for shop_no in ids] for ids in lists]
 

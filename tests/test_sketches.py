@@ -69,7 +69,9 @@ def test_heavy_shops_are_found_with_far_fewer_counters_than_shops(spark, data, c
     shops = [int(rng.paretovariate(0.4)) for _ in range(12_000)]
     for part in range(3):
         starts = range(part * 10, len(shops), 30)
-        data.add("request_log", [request("10 12:00:00", [*shops[n : n + 10], None]) for n in starts])
+        data.add(
+            "request_log", [request("10 12:00:00", [*shops[n : n + 10], None]) for n in starts]
+        )
     exact, allowed_error = Counter(map(str, shops)), len(shops) / 100
 
     rows = summaries.approx_heavy_shops(spark, data.path, one_in=50).collect()
@@ -83,16 +85,17 @@ def test_heavy_shops_are_found_with_far_fewer_counters_than_shops(spark, data, c
 def test_similar_neighborhoods_are_found_with_their_exact_similarity(spark, data):
     rng = random.Random(5)
     sets = {
-        str(100 * area + n): frozenset(rng.sample(range(30 * area, 30 * area + 40), rng.randint(22, 40)))
+        str(100 * area + n): set(rng.sample(range(30 * area, 30 * area + 40), rng.randint(22, 40)))
         for area in range(1, 7)
         for n in range(12)
     }
-    sets |= {"": sets["100"], "copy": sets["100"], "one": frozenset([1]), "two": frozenset([1])}
+    sets |= {"": sets["100"], "copy": sets["100"], "one": {1}, "two": {1}}
     rows = [request("10 12:00:00", shops, request=body(code)) for code, shops in sets.items()]
     unplaced = [request("10 12:00:00", [1], request=body(None)), request("10 12:00:00", [None])]
     data.add("request_log", rows * 2 + unplaced)
     exact = {
-        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2)
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in combinations(sorted(sets), 2)
     }
 
     pairs = tuples(approx_similar_neighborhoods(spark, data.path))
