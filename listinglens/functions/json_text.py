@@ -7,6 +7,7 @@ is not exactly one valid JSON object.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -119,6 +120,11 @@ class Document:
         return bind(parse_object(as_written, ", ".join(f"`{key}` STRING" for key in keys)), pick)
 
 
+def json_literal(value: list, data_type: str) -> Column:
+    """A large constant array in one piece; ``lit`` would build an expression for each item."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def as_number(field: Column) -> Column:
     """A field as a finite number, else null."""
     number = field.try_cast("double")

@@ -6,7 +6,7 @@ wrong around its daylight-saving changes. Everything here uses interval arithmet
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def day_literal(day: date) -> Column:
+    """A constant date; ``lit`` fails on the years before 1000 that a typo can produce."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def interval(seconds: int) -> Column:
     return F.make_dt_interval(secs=F.lit(seconds))
 

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import batched
+from math import ceil
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglens.operators.joins import small_side
-from listinglens.sources.workspace import materialize
+from listinglens.sources.workspace import materialize, materialize_summing
 
-# Arrow batches, of 10,000 edges by default, that a task shrinks at a time.
+# How many edges a task is given, and how many Arrow batches (of 10,000) it holds at a time.
+EDGES_PER_TASK = 1_000_000
 _BATCHES_PER_CHUNK = 200
 
 # PageRank counts its nodes, and broadcasts their values only up to this many.
@@ -30,12 +32,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash in each pass, so that even a long chain shrinks by a constant share every time.
     """
     parents = []
-    while not parents or not edges.isEmpty():
+    while True:
         stars = materialize(_local_stars(edges, salt=len(parents)))
-        parent = stars.groupBy("node").agg(F.min("root").alias("component"))
-        parents.append(parent)
-        links = stars.join(parent, "node").where(F.col("root") != F.col("component"))
-        edges = materialize(links.select("root", "component").distinct().toDF("source", "target"))
+        parents.append(stars.groupBy("node").agg(F.min("root").alias("component")))
+        links = stars.join(parents[-1], "node").where(F.col("root") != F.col("component"))
+        edges = links.select("root", "component").distinct().toDF("source", "target")
+        edges, edge_count = materialize_summing(edges, F.lit(1))
+        if edge_count == 0:
+            break
+        # Ranges keep the edges of a node together, unless there are too many for one task.
+        edges = edges.repartitionByRange(ceil(edge_count / EDGES_PER_TASK), "target", "source")
 
     labels = parents.pop()
     while parents:
@@ -49,25 +55,25 @@ def _local_stars(edges: DataFrame, salt: int) -> DataFrame:
     """``node, root``: within each chunk of edges, the linked node with the least hash."""
 
     # Defined in here so that it travels with the task, and executors need not import this package.
-    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frames in batched(batches, _BATCHES_PER_CHUNK):
-            chunk = pd.concat(frames)
-            ends, nodes = pd.factorize(pd.concat([chunk["source"], chunk["target"]]))
-            hashes = np.empty(len(nodes), dtype=np.int64)
-            hashes[ends] = np.concatenate([chunk["source_hash"], chunk["target_hash"]])
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.concat_batches, batched(batches, _BATCHES_PER_CHUNK)):
+            ends = pa.concat_arrays([chunk["source"], chunk["target"]]).dictionary_encode()
+            numbers = ends.indices.to_numpy()
+            hashes = np.empty(len(ends.dictionary), dtype=np.int64)
+            hashes[numbers] = np.concatenate([chunk["source_hash"], chunk["target_hash"]])
             by_hash = np.argsort(hashes)
-            sources, targets = np.argsort(by_hash)[ends].reshape(2, -1)
+            nodes = ends.dictionary.take(by_hash)
+            sources, targets = np.argsort(by_hash)[numbers].reshape(2, -1)
 
             roots = np.arange(len(nodes))
             while not np.array_equal(left := roots[sources], right := roots[targets]):
                 np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
                 while not np.array_equal(roots, roots[roots]):
                     roots = roots[roots]
-            yield pd.DataFrame({"node": nodes[by_hash], "root": nodes[by_hash[roots]]})
+            yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
     hashes = {f"{end}_hash": F.xxhash64(end, F.lit(salt)) for end in ("source", "target")}
-    spread = edges.hint("rebalance", "target").withColumns(hashes)
-    return spread.mapInPandas(to_stars, "node STRING, root STRING")
+    return edges.withColumns(hashes).mapInArrow(to_stars, "node STRING, root STRING")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -78,12 +84,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     are whatever does not flow along edges, which each iteration observes while it is written.
     """
     edges = materialize(edges)
-    totals = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")))
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    totals, node_count = materialize_summing(totals, F.lit(1))
     share = F.zeroifnull(F.try_divide("weight", "total")).alias("share")
     shares = edges.join(totals, "source").select("source", "target", share)
     # An idle loop keeps a node that nothing points at in every iteration.
     shares = materialize(shares.union(totals.select("source", "source", F.lit(0.0))))
-    node_count = totals.count()
 
     values = totals.select("source", F.lit(1 / max(node_count, 1)).alias("value"))
     for _ in range(iterations if node_count else 0):
@@ -91,8 +97,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             values = F.broadcast(values)
         inflow = (damping * F.sum(F.col("value") * F.col("share"))).alias("inflow")
         flows = shares.join(values, "source").groupBy("target").agg(inflow)
-        observed = Observation()
-        flows = materialize(flows.observe(observed, F.sum("inflow").alias("total")))
-        even_share = (1 - observed.get["total"]) / node_count
+        flows, flowed = materialize_summing(flows, F.col("inflow"))
+        even_share = (1 - flowed) / node_count
         values = flows.select("target", F.col("inflow") + even_share).toDF("source", "value")
     return values.toDF("node", "value")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listinglens.sources.workspace import materialize
+from listinglens.sources.workspace import materialize_summing
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -21,9 +21,8 @@ def small_side(rows: DataFrame) -> DataFrame:
     learns better. Rows that do not fit are shuffled afresh instead, which is what adaptive
     execution needs before it will split a hot key of the other side.
     """
-    measured = Observation()
-    stored = materialize(rows.observe(measured, F.sum(_row_bytes(rows)).alias("bytes")))
-    return F.broadcast(stored) if (measured.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else stored
+    stored, size = materialize_summing(rows, _row_bytes(rows))
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -9,11 +9,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from listinglens.sources.workspace import materialize
+from listinglens.functions.json_text import json_literal
+from listinglens.sources.workspace import materialize, shuffle_partitions
 
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
 _ROW_BITS = 33
 
+# Spark numbers its files with five digits. Any more would not sort by name in the rows' order.
+_MAX_PARTITIONS = 100_000
+
 
 def ordered(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Sort rows. A key given by name sorts ascending, with nulls last as in all reports."""
@@ -33,13 +37,15 @@ def numbered(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     A tie-breaker lets a large group of equal rows spread over several partitions.
     """
     distinct_rows = materialize(rows.withColumn("tie", F.monotonically_increasing_id()))
-    in_order = ordered(distinct_rows, *keys, "tie").drop("tie")
-    in_order = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    order = [F.asc_nulls_last(key) for key in (*keys, "tie")]
+    limit = [_MAX_PARTITIONS] if shuffle_partitions(rows.sparkSession) > _MAX_PARTITIONS else []
+    in_order = distinct_rows.repartitionByRange(*limit, *order).sortWithinPartitions(*order)
+    in_order = materialize(in_order.drop("tie").withColumn(name, F.monotonically_increasing_id()))
 
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(in_order.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>")[partition]
+    start = json_literal(list(starts), "ARRAY<LONG>")[partition]
     return in_order.withColumn(name, start + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
 
 

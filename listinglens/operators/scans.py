@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglens.functions.times import DAY, interval, local_time, time_literal, to_utc
+from listinglens.functions.times import DAY, day_literal, interval, local_time, time_literal, to_utc
 from listinglens.periods import NO_DAYS, DayRange, TimeWindow
 from listinglens.vocabulary import MARKET_LISTING, PRODUCTION
 
@@ -43,7 +43,8 @@ def timed(log: DataFrame) -> DataFrame:
 
 def timed_on(log: DataFrame, days: DayRange) -> DataFrame:
     """The :func:`timed` rows whose local time is on a bounded range of days, wherever filed."""
-    start, last = (to_utc(F.lit(day).cast("timestamp_ntz")) for day in (days.first, days.last))
+    midnights = (day_literal(day).cast("timestamp_ntz") for day in (days.first, days.last))
+    start, last = map(to_utc, midnights)
     time = F.col("log_date")
     return timed(log.where((time >= start) & (time < last + interval(DAY))))
 
@@ -82,7 +83,7 @@ def in_window(log: DataFrame, window: TimeWindow, hour_band: bool = False) -> Da
 def calendar(spark: SparkSession, days: DayRange) -> DataFrame:
     """One row, ``day``, for each day of a bounded range."""
     offsets = spark.range((days.last - days.first).days + 1, numPartitions=1)
-    return offsets.select(F.date_add(F.lit(days.first), F.col("id").cast("int")).alias("day"))
+    return offsets.select(F.date_add(day_literal(days.first), F.col("id").cast("int")).alias("day"))
 
 
 def report_days(log: DataFrame, days: DayRange) -> DataFrame:

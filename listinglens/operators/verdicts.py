@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from listinglens.functions.documents import greatest_elements, last_position, lists_only
 from listinglens.operators.joins import small_side
-from listinglens.sources.workspace import materialize
+from listinglens.sources.workspace import materialize, shuffle_partitions
 from listinglens.vocabulary import NO_RANK, NOT_SHOWN, SHOWN
 
 
@@ -42,7 +42,7 @@ def candidates_anywhere(requests: DataFrame, shops: DataFrame) -> DataFrame:
     Requests are dealt into lanes and the shops are copied to every lane. The pairs thus come from
     an evenly spread equi-join, which does not depend on the shops fitting into a broadcast.
     """
-    lanes = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = shuffle_partitions(requests.sparkSession)
     dealt = requests.withColumn("lane", F.pmod(F.hash(*requests.columns), F.lit(lanes)))
     copied = shops.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return candidates(dealt, copied, ["lane"]).drop("lane")

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from listinglens.functions.times import TIME_PATTERN
+from listinglens.functions.times import TIME_PATTERN, day_literal
 from listinglens.vocabulary import UTC_OFFSET_HOURS
 
 
@@ -57,9 +57,9 @@ class DayRange:
         """A condition with literal bounds, which Spark can use to prune partitions."""
         condition = F.lit(True)
         if self.first is not None:
-            condition &= day >= F.lit(self.first.isoformat()).cast("date")
+            condition &= day >= day_literal(self.first)
         if self.last is not None:
-            condition &= day <= F.lit(self.last.isoformat()).cast("date")
+            condition &= day <= day_literal(self.last)
         return condition
 
     def __str__(self) -> str:

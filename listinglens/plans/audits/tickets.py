@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listinglens.functions.labels import first_that_applies
 from listinglens.functions.text import equals_if_given, is_given
-from listinglens.functions.times import parse_time, to_local, to_utc
+from listinglens.functions.times import day_literal, parse_time, to_local, to_utc
 from listinglens.operators.dimensions import SEGMENT, eligible_shops, with_segment
 from listinglens.operators.requests import with_shop_ids
 from listinglens.operators.scans import day_span, on_days, timed
@@ -77,8 +77,8 @@ def answers(forms: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame
 
     # A mistyped year must not expand to centuries of days.
     logged = day_span(log, "log_dt")
-    first = F.greatest("start_day", F.lit(logged.first))
-    last = F.least("end_day", F.lit(logged.last))
+    first = F.greatest("start_day", day_literal(logged.first))
+    last = F.least("end_day", day_literal(logged.last))
     asked_days = asked.where(first <= last).withColumn("log_dt", F.explode(F.sequence(first, last)))
 
     keys = ("log_dt", "env", "logtype", *SEGMENT)

@@ -7,11 +7,10 @@ MLlib's k-means would not.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglens.functions.json_text import json_literal
 from listinglens.operators.counts import count_requests
 from listinglens.operators.requests import with_body
 from listinglens.operators.scans import timed, traffic
@@ -119,7 +118,7 @@ def _squared_distances(centers: Centers) -> Column:
         squares = F.zip_with("profile", center, lambda share, mean: (share - mean) ** 2)
         return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
 
-    literal = F.from_json(F.lit(json.dumps(list(centers.values()))), "ARRAY<ARRAY<DOUBLE>>")
+    literal = json_literal(list(centers.values()), "ARRAY<ARRAY<DOUBLE>>")
     return F.transform(literal, squared_distance)
 
 

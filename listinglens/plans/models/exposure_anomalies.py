@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from listinglens.functions.documents import CLOSURE_FIELDS, closures, covers
 from listinglens.functions.json_text import as_number
-from listinglens.functions.times import HOUR, interval, to_local
+from listinglens.functions.times import HOUR, day_literal, interval, to_local
 from listinglens.operators.dimensions import SEGMENT, categories, is_yes
 from listinglens.operators.joins import small_side
 from listinglens.operators.requests import appearances
@@ -128,8 +128,8 @@ def _states_at_noon(history: DataFrame, period: DayRange) -> DataFrame:
     def first_noon_after(time: str) -> Column:
         return (to_local(F.col(time)) + interval(12 * HOUR)).cast("date")
 
-    first = F.greatest(first_noon_after("valid_from"), F.lit(period.first))
-    last = F.least(F.date_sub(first_noon_after("valid_to"), 1), F.lit(period.last))
+    first = F.greatest(first_noon_after("valid_from"), day_literal(period.first))
+    last = F.least(F.date_sub(first_noon_after("valid_to"), 1), day_literal(period.last))
     return history.where(first <= last).select(
         "shop_no",
         F.explode(F.sequence(first, last)).alias("log_dt"),

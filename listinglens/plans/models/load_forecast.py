@@ -2,6 +2,7 @@
 
 An hour's forecast is the usual volume of its weekday times the usual share of that hour, on
 working days or on weekends. Each estimate leans on the more general one until it has enough data.
+Bursts and outages are first pulled towards the median of their hour, so they are not learned.
 """
 
 from __future__ import annotations
@@ -47,8 +48,18 @@ def hourly_load(log: DataFrame, days: DayRange) -> DataFrame:
 
 def weekly_profile(training: DataFrame) -> DataFrame:
     """The model: a ``forecast`` per service, weekday and hour, beside the flat ``baseline``."""
-    seen = training.groupBy(*_SLOT).agg(
-        F.sum("actual").alias("requests"), F.count("*").alias("hours")
+    typical = F.median("actual").over(Window.partitionBy("servicetype", "hour"))
+    slack = typical / 2 + 4 * F.sqrt(typical + 1)
+    ordinary = F.least(F.greatest("actual", typical - slack), typical + slack)
+    seen = (
+        training.repartition("servicetype")
+        .withColumn("ordinary", ordinary)
+        .groupBy(*_SLOT)
+        .agg(
+            F.sum("actual").alias("actual"),
+            F.sum("ordinary").alias("requests"),
+            F.count("*").alias("hours"),
+        )
     )
 
     def total(column: str, *within: str) -> Column:
@@ -62,8 +73,9 @@ def weekly_profile(training: DataFrame) -> DataFrame:
     overall_share = F.zeroifnull(F.try_divide(total("requests", "hour"), total("requests")))
     hour_requests = total("requests", "weekend", "hour") + _PRIOR_REQUESTS * overall_share
     share = hour_requests / (total("requests", "weekend") + _PRIOR_REQUESTS)
-    slots = seen.withColumn("weekend", F.col("weekday") >= 5).repartition("servicetype")
-    return slots.select(*_SLOT, (volume * share).alias("forecast"), mean_hour.alias("baseline"))
+    baseline = total("actual") / total("hours")
+    slots = seen.withColumn("weekend", F.col("weekday") >= 5)
+    return slots.select(*_SLOT, (volume * share).alias("forecast"), baseline.alias("baseline"))
 
 
 def load_forecast(

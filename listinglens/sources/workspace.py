@@ -6,7 +6,8 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from listinglens.sources import filesystem
 
@@ -35,7 +36,18 @@ def job_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_summing(rows: DataFrame, value: Column) -> tuple[DataFrame, float]:
+    """:func:`materialize`, and the sum of ``value`` over the rows, taken in the same pass."""
+    observed = Observation()
+    stored = materialize(rows.observe(observed, F.sum(value).alias("total")))
+    return stored, observed.get["total"] or 0

@@ -70,8 +70,9 @@ class RunningTotals:
     def _on_top_of(self, earlier: DataFrame, totals: DataFrame) -> DataFrame:
         """A batch's totals plus the earlier ones, with the ``slot`` that those came from."""
         totals = materialize(totals)
-        touched = [row[0] for row in totals.select(self.partition).distinct().collect()]
-        earlier = earlier.where(F.col(self.partition).isin(touched))
+        name = F.col(self.partition).cast("string")
+        touched = [row[0] for row in totals.select(name).distinct().collect()]
+        earlier = earlier.where(name.isin(touched))
         newest = earlier.groupBy(self.partition).agg(F.max_by("slot", "batch_id").alias("slot"))
         newest = materialize(newest)
         base = earlier.join(newest, [self.partition, "slot"], "left_semi").select(*totals.columns)

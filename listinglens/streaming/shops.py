@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listinglens.functions.times import DAY, interval, micros, to_local
+from listinglens.functions.times import DAY, day_literal, interval, micros, to_local
 from listinglens.operators.dimensions import SEGMENT, eligible_shops
 from listinglens.operators.joins import small_side
 from listinglens.operators.ranges import count_in_ranges
@@ -64,6 +64,12 @@ def ticket_evidence(tickets: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
+def _is_near(days: list[date], *offsets: int) -> Column:
+    """Whether a row's ``day`` lies one of the offsets away from one of the days."""
+    near = {day + timedelta(days=offset) for day in days for offset in offsets}
+    return F.col("day").isin([day_literal(day) for day in sorted(near)])
+
+
 def stream_shop_last_seen(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -147,7 +153,7 @@ def stream_ticket_evidence(
     table = PartitionedTable(spark, join(folder, "table"), schema, ["day"], ["ticket_id"])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        day, is_ticket = F.col("day"), F.col("ticket_id").isNotNull()
+        is_ticket = F.col("ticket_id").isNotNull()
         dated = batch.withColumns(
             {"day": F.col("time").cast("date"), "batch_id": F.lit(batch_id).cast("long")}
         )
@@ -155,11 +161,11 @@ def stream_ticket_evidence(
         arrivals.replace(dated)
 
         stored = arrivals.read()
-        new_days = stored.where(F.col("batch_id") == batch_id).select(day).distinct().collect()
-        ticket_days = {row.day - timedelta(days=back) for row in new_days for back in (0, 1)}
-        sighting_days = ticket_days | {opened + timedelta(days=1) for opened in ticket_days}
-        affected = stored.where(is_ticket & day.isin(ticket_days))
-        table.replace(ticket_evidence(affected, stored.where(~is_ticket & day.isin(sighting_days))))
+        new_rows = stored.where(F.col("batch_id") == batch_id)
+        new_days = [row.day for row in new_rows.select("day").distinct().collect()]
+        affected = stored.where(is_ticket & _is_near(new_days, -1, 0))
+        evidence = stored.where(~is_ticket & _is_near(new_days, -1, 0, 1))
+        table.replace(ticket_evidence(affected, evidence))
 
     pace.run(events, folder, refresh)
     return table.read().drop("day")

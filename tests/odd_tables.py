@@ -205,6 +205,7 @@ def _ticket(rng: random.Random, ticket_id: int) -> dict:
     )
     odd_ends = ("9999-12-31 23:59:59", f" {row['end_text']}.001 ", "2024-01-30", None)
     return row | {
+        "start_text": _mostly(rng, row["start_text"], "0024-01-10 00:00:00", share=0.95),
         "end_text": _mostly(rng, row["end_text"], *odd_ends),
         "env": _mostly(rng, None, "", "TEST", "RELEASE "),
         "logtype": _mostly(rng, "", "CourierListingLog", None),

@@ -77,8 +77,8 @@ def test_range_counts_include_the_start_but_not_the_stop(spark):
     assert sorted(actual, key=str) == sorted((expected(*row) for row in ranges), key=str)
 
 
-def test_components_follow_a_long_chain_across_tasks(spark, configure):
-    configure(MANY_PARTITIONS)
+def test_components_follow_a_long_chain_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 10)
     chain = [(f"c{n:03d}", f"c{n + 1:03d}") for n in range(120)]
     star = [(f"s{n}", "hub") for n in range(60)]
     edges = frame(
@@ -86,7 +86,7 @@ def test_components_follow_a_long_chain_across_tasks(spark, configure):
     )
 
     components = defaultdict(list)
-    for node, component in graphs.connected_components(edges).collect():
+    for node, component in graphs.connected_components(edges.repartition(8)).collect():
         components[component].append(node)
     expected = [sorted({node for edge in part for node in edge}) for part in (chain, star)]
     assert sorted(map(sorted, components.values())) == sorted([*expected, ["lone"], ["", "x"]])
