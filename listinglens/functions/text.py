@@ -21,7 +21,8 @@ def is_given(value: Column) -> Column:
 
 def equals_if_given(column: Column, value: Column | str | None) -> Column:
     """An optional exact filter: true if ``value`` is not given, else equality once trimmed."""
-    value = F.lit(value).cast("string")
+    if not isinstance(value, Column):
+        return column == value.strip(" ") if value else F.lit(True)
     return ~is_given(value) | (column == F.trim(value))
 
 

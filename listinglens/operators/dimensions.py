@@ -27,12 +27,16 @@ SEGMENT = ("district_cd", "category_cd")
 
 
 class RegionRule(Enum):
-    """What a report demands of an active neighborhood's parents before it accepts it."""
+    """What a report demands of an active neighborhood's parents, as SQL over the region tree."""
 
-    BY_PROVINCE = "by_province"  # an active, visible province
-    BY_DISTRICT = "by_district"  # an active district other than the placeholder
-    LOOSE_CHAIN = "loose_chain"  # an active district and an active province
-    STRICT_CHAIN = "strict_chain"  # both, and the province is visible and the district's too
+    BY_PROVINCE = "province_active AND province_visible"
+    BY_DISTRICT = f"district_active AND district_cd <> '{vocabulary.PLACEHOLDER_DISTRICT}'"
+    LOOSE_CHAIN = "district_active AND province_active"
+    STRICT_CHAIN = f"{LOOSE_CHAIN} AND province_visible AND district_parent = province_cd"
+
+    def accepts(self) -> Column:
+        """Whether a row of :func:`region_tree` passes; null where a parent is missing."""
+        return F.expr(f"neighborhood_active AND {self.value}")
 
 
 def is_yes(flag: str) -> Column:
@@ -56,39 +60,23 @@ def categories(codes: DataFrame, either_flag: bool = False) -> DataFrame:
 
 
 def region_tree(codes: DataFrame) -> DataFrame:
-    """Every neighborhood with its district and province, and a flag for each region rule."""
-
-    def level(list_id: str, name: str, *others: Column) -> DataFrame:
-        return code_list(codes, list_id).select(
-            F.col("det_cd").alias(f"{name}_cd"),
-            F.col("cd_nm").alias(f"{name}_nm"),
-            F.col("use_yn").alias(f"{name}_use"),
-            F.col("copies").alias(f"{name}_copies"),
+    """Every neighborhood with what is known of its district and its province."""
+
+    def level(list_id: str, name: str, *others: str) -> DataFrame:
+        return code_list(codes, list_id).selectExpr(
+            f"det_cd AS {name}_cd",
+            f"cd_nm AS {name}_nm",
+            f"use_yn = 'Y' AS {name}_active",
+            f"copies AS {name}_copies",
             *others,
         )
 
-    neighborhoods = level(
-        vocabulary.NEIGHBORHOOD_LIST,
-        "neighborhood",
-        F.col("ref_1").alias("province_cd"),
-        F.col("ref_2").alias("district_cd"),
-    )
-    districts = level(vocabulary.DISTRICT_LIST, "district", F.col("ref_1").alias("district_parent"))
-    provinces = level(vocabulary.PROVINCE_LIST, "province", F.col("ref_9").alias("visible"))
-    tree = neighborhoods.join(districts, "district_cd", "left")
-    tree = tree.join(provinces, "province_cd", "left")
-
-    in_district = is_yes("neighborhood_use") & is_yes("district_use")
-    in_province = is_yes("neighborhood_use") & is_yes("province_use")
-    real_district = F.col("district_cd") != vocabulary.PLACEHOLDER_DISTRICT
-    same_province = F.col("district_parent").eqNullSafe(F.col("province_cd"))
-    accepted = {
-        RegionRule.BY_PROVINCE: in_province & is_yes("visible"),
-        RegionRule.BY_DISTRICT: in_district & real_district,
-        RegionRule.LOOSE_CHAIN: in_district & in_province,
-        RegionRule.STRICT_CHAIN: in_district & in_province & is_yes("visible") & same_province,
-    }
-    return tree.withColumns({rule.value: flag for rule, flag in accepted.items()})
+    parents = ("ref_1 AS province_cd", "ref_2 AS district_cd")
+    neighborhoods = level(vocabulary.NEIGHBORHOOD_LIST, "neighborhood", *parents)
+    districts = level(vocabulary.DISTRICT_LIST, "district", "ref_1 AS district_parent")
+    provinces = level(vocabulary.PROVINCE_LIST, "province", "ref_9 = 'Y' AS province_visible")
+    in_districts = neighborhoods.join(districts, "district_cd", "left")
+    return in_districts.join(provinces, "province_cd", "left")
 
 
 def regions(codes: DataFrame, rule: RegionRule) -> DataFrame:
@@ -102,7 +90,7 @@ def regions(codes: DataFrame, rule: RegionRule) -> DataFrame:
         copies *= F.col("district_copies")
     if rule is not RegionRule.BY_DISTRICT:
         copies *= F.col("province_copies")
-    accepted = region_tree(codes).where(F.col(rule.value))
+    accepted = region_tree(codes).where(rule.accepts())
     return accepted.select(*REGION_COLUMNS, copies.alias("region_copies"))
 
 

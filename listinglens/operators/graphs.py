@@ -91,13 +91,19 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     # An idle loop keeps a node that nothing points at in every iteration.
     shares = materialize(shares.union(totals.select("source", "source", F.lit(0.0))))
 
+    fits_broadcast = node_count <= MAX_BROADCAST_NODES
+    if not fits_broadcast:
+        # The edges are shuffled once and cached. A lost block is rebuilt from their checkpoint.
+        shares = shares.repartition("source").sortWithinPartitions("source").persist()
+
+    inflow = (damping * F.sum(F.col("value") * F.col("share"))).alias("inflow")
     values = totals.select("source", F.lit(1 / max(node_count, 1)).alias("value"))
-    for _ in range(iterations if node_count else 0):
-        if node_count <= MAX_BROADCAST_NODES:
-            values = F.broadcast(values)
-        inflow = (damping * F.sum(F.col("value") * F.col("share"))).alias("inflow")
-        flows = shares.join(values, "source").groupBy("target").agg(inflow)
-        flows, flowed = materialize_summing(flows, F.col("inflow"))
-        even_share = (1 - flowed) / node_count
-        values = flows.select("target", F.col("inflow") + even_share).toDF("source", "value")
+    try:
+        for _ in range(iterations if node_count else 0):
+            flowing = shares.join(F.broadcast(values) if fits_broadcast else values, "source")
+            flows, flowed = materialize_summing(flowing.groupBy("target").agg(inflow), "inflow")
+            even_share = (1 - flowed) / node_count
+            values = flows.select("target", F.col("inflow") + even_share).toDF("source", "value")
+    finally:
+        shares.unpersist()
     return values.toDF("node", "value")

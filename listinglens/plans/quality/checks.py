@@ -144,4 +144,5 @@ def shop_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flattened region tree, and which of the four region rules accept each neighborhood."""
     tree = region_tree(read_table(spark, data_dir, "codes"))
-    return tree.select(*REGION_COLUMNS, *(rule.value for rule in RegionRule))
+    flags = (rule.accepts().eqNullSafe(True).alias(rule.name.lower()) for rule in RegionRule)
+    return tree.select(*REGION_COLUMNS, *flags)

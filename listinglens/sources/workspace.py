@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_summing(rows: DataFrame, value: Column) -> tuple[DataFrame, float]:
+def materialize_summing(rows: DataFrame, value: Column | str) -> tuple[DataFrame, float]:
     """:func:`materialize`, and the sum of ``value`` over the rows, taken in the same pass."""
     observed = Observation()
     stored = materialize(rows.observe(observed, F.sum(value).alias("total")))
