@@ -1,4 +1,4 @@
-"""Text tests as the audit forms understand them, and values scanned out of raw text."""
+"""Text tests as the audit forms understand them, keys and digests, and scans of raw text."""
 
 from __future__ import annotations
 
@@ -41,10 +41,21 @@ def check_pattern(spark: SparkSession, name: str, pattern: str) -> None:
         raise ValueError(f"The {name} pattern {pattern!r} is not a regular expression") from error
 
 
-def row_digest(*columns: str) -> Column:
-    """A 32-byte stand-in for wide rows: equal exactly when all the columns are, nulls included."""
-    text = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return F.unhex(F.sha2(text, 256))
+def text_key(*values: Column) -> Column:
+    """Several texts as one that is never null, and equal exactly when all of them are."""
+    parts = (F.concat(F.length(value), F.lit(":"), value) for value in values)
+    return F.concat(*(F.coalesce(part, F.lit("-")) for part in parts))
+
+
+def row_digest(scalars: Sequence[str], array: str) -> Column:
+    """A 128-bit stand-in for a wide row, to find its repeats without shuffling it.
+
+    Spark's hash skips nulls, so where they stand is hashed as well.
+    """
+    values = [*scalars, array]
+    nulls = [*map(F.isnull, values), F.transform(array, F.isnull)]
+    halves = (F.xxhash64(F.lit(half), *values, *nulls).alias(half) for half in ("high", "low"))
+    return F.struct(*halves)
 
 
 def scan_number(text: Column, key: str) -> Column:

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglens.functions.json_text import json_literal
-from listinglens.sources.workspace import materialize, shuffle_partitions
+from listinglens.operators.joins import small_side
+from listinglens.sources.workspace import materialize, materialize_summing, shuffle_partitions
+
+# A key with more rows than this is not sorted in one task.
+MAX_ROWS_PER_WINDOW = 500_000
 
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
 _ROW_BITS = 33
@@ -62,7 +66,7 @@ class Running:
     @classmethod
     def total(cls, value: Column) -> Running:
         """The sum up to and including each row."""
-        return cls(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), True)
+        return cls(F.zeroifnull(value), F.sum, lambda carry, own: F.zeroifnull(carry) + own, True)
 
     @classmethod
     def greatest_before(cls, value: Column, including_own: bool = False) -> Running:
@@ -72,11 +76,12 @@ class Running:
     def least_after(cls, value: Column, including_own: bool = False) -> Running:
         return cls(value, F.min, F.least, including_own, over_later_rows=True)
 
-    def frame(self, keys: Sequence[str], order: Sequence[str], including_own: bool) -> WindowSpec:
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
         # Later rows are reached by sorting backwards: Spark recomputes a frame whose start moves.
         direction = F.desc if self.over_later_rows else F.asc
         window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return window.rowsBetween(Window.unboundedPreceding, 0 if including_own else -1)
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.including_own else -1)
+        return self.aggregate(self.value).over(frame)
 
 
 def with_running(
@@ -84,22 +89,27 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates per key, for keys that may hold a large share of all rows.
 
-    A window over a key sorts all its rows in one task. Here a key's rows are cut into blocks, such
-    as hours, that are sorted apart; only one summary row per block is carried across the key.
-    ``block`` must not decrease along ``order``. Keys and blocks must not be null.
+    A window over a key sorts all its rows in one task. So keys are counted first, and those with
+    too many rows are cut into blocks, such as hours, that are sorted apart. Only one summary row
+    per block is carried across such a key. ``block`` must not decrease along ``order``. Keys and
+    blocks must not be null.
     """
-    blocked = materialize(rows.withColumn("block", block))
+    rows, row_count = materialize_summing(rows, F.lit(1))
+    if row_count <= MAX_ROWS_PER_WINDOW:
+        return rows.withColumns({name: each.over(keys, order) for name, each in columns.items()})
+
+    sizes = rows.groupBy(*keys).agg((F.count("*") > MAX_ROWS_PER_WINDOW).alias("hot"))
+    marked = rows.join(small_side(sizes.where("hot")), list(keys), "left")
+    blocked = marked.withColumn("block", F.when(F.col("hot"), block).otherwise(0))
+
     block_keys = [*keys, "block"]
-    summaries = blocked.groupBy(*block_keys).agg(
-        *(running.aggregate(running.value).alias(name) for name, running in columns.items())
-    )
-    carried, results = {}, {}
+    summaries, carried, results = [], {}, {}
     for name, running in columns.items():
-        across = running.frame(keys, ["block"], including_own=False)
-        within = running.frame(block_keys, order, running.including_own)
-        carried[f"carried_{name}"] = running.aggregate(F.col(name)).over(across)
-        results[name] = running.merge(
-            F.col(f"carried_{name}"), running.aggregate(running.value).over(within)
-        )
-    carries = summaries.withColumns(carried).select(*block_keys, *carried)
-    return blocked.join(carries, block_keys).withColumns(results).drop("block", *carried)
+        summaries.append(running.aggregate(running.value).alias(name))
+        of_other_blocks = replace(running, value=F.col(name), including_own=False)
+        carried[f"carried_{name}"] = of_other_blocks.over(keys, ["block"])
+        results[name] = running.merge(F.col(f"carried_{name}"), running.over(block_keys, order))
+    blocks = blocked.where("hot").groupBy(*block_keys).agg(*summaries)
+    carries = blocks.withColumns(carried).select(*block_keys, *carried)
+    joined = blocked.join(carries, block_keys, "left")
+    return joined.withColumns(results).drop("hot", "block", *carried)

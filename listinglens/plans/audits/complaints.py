@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.functions.labels import first_that_applies
+from listinglens.functions.text import text_key
 from listinglens.operators.dimensions import SEGMENT, categories, is_yes, placed_shops, with_segment
 from listinglens.operators.joins import small_side
 from listinglens.operators.ranges import count_in_ranges
@@ -113,9 +114,7 @@ def _as_sightings(rows: DataFrame) -> DataFrame:
 
 
 def _key(*columns: str) -> Column:
-    """Several text columns as one join key that is never null, whatever they hold."""
-    parts = (F.concat(F.length(name), F.lit(":"), name) for name in columns)
-    return F.concat(*(F.coalesce(part, F.lit("-")) for part in parts))
+    return text_key(*map(F.col, columns))
 
 
 def ticket_peer_comparison(

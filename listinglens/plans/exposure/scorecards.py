@@ -53,7 +53,7 @@ def missing_spells(
         raise ValueError(f"A spell has at least one miss, but min_misses is {min_misses}")
     requests = timed(answered_listings(log, codes, "page_offset")).where(F.col("page_offset") == 0)
     listed = distinct_shops(F.col("resultshops")).alias("listed")
-    pages = materialize(requests.select(*SEGMENT, "local_ts", listed))
+    pages = materialize(requests.select(*SEGMENT, "local_ts", listed).distinct())
     moments = _numbered_moments(pages)
     members = eligible_shops(shops, codes).select("shop_no", *SEGMENT)
 
@@ -62,7 +62,7 @@ def missing_spells(
     marks = hits.unionByName(members.join(_outer_moments(moments), list(SEGMENT))).drop(*SEGMENT)
     position = F.col("position")
     steps = with_running(
-        marks.distinct(),
+        marks,
         ["shop_no"],
         ["position"],
         F.floor(position / _HITS_PER_BLOCK),

@@ -31,7 +31,7 @@ def owner_exposure(log: DataFrame, shops: DataFrame) -> DataFrame:
     owned = active_shops(shops).dropna(subset=[owner]).select("shop_no", owner)
     requests = with_shop_ids(with_body(traffic(log), "neighborhood_cd"))
     pages = count_requests(requests, "neighborhood_cd", F.sort_array("shop_ids").alias("shop_ids"))
-    pages = materialize(pages.withColumn("page", row_digest("shop_ids")))
+    pages = materialize(pages.withColumn("page", row_digest([], "shop_ids")))
     shown = pages.withColumn("shop_no", F.explode("shop_ids"))
 
     per_shop = shown.groupBy("shop_no").agg(F.sum("requests").alias("appearances"))

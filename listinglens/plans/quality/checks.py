@@ -42,7 +42,8 @@ def log_faults(log: DataFrame) -> DataFrame:
         "bad_element": F.array_size(readable) < F.array_size("shop_ids"),
         "shop_twice": F.array_size(F.array_distinct(readable)) < F.array_size(readable),
     }
-    flagged = with_shop_ids(log).withColumns({"digest": row_digest(*LOG.names), **faults})
+    digest = row_digest([name for name in LOG.names if name != "resultshops"], "resultshops")
+    flagged = with_shop_ids(log).withColumns({"digest": digest, **faults})
     distinct = flagged.groupBy("log_dt", "digest", *faults).agg(F.count("*").alias("copies"))
     copies = F.col("copies")
     return distinct.groupBy("log_dt").agg(

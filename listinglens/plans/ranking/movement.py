@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from listinglens.functions.documents import ELEMENT
 from listinglens.functions.json_text import as_number
 from listinglens.functions.times import week_start
-from listinglens.operators.requests import (
-    first_pages,
-    listed_shops,
-    paged_appearances,
-    with_struct_fields,
-)
+from listinglens.operators.requests import first_pages, listed_shops, paged_appearances
 from listinglens.operators.scans import listings, traffic
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.sources.tables import read_log
@@ -67,36 +62,46 @@ def score_inversions(log: DataFrame) -> DataFrame:
     open flag. The pairs are counted inside each list; they never become rows.
     """
     rows = traffic(log).where(F.col("logtype").isNotNull() & (F.array_size("resultshops") > 1))
-    lists = with_struct_fields(rows, F.struct(_scored_entries(F.col("resultshops")).alias("list")))
-    entries = lists.select("log_dt", "logtype", "list", F.posexplode("list").alias("before", "own"))
-    own = F.col("own")
-
-    def is_comparable(other: Column) -> Column:
-        return (other["tier"] == own["tier"]) & (other["shop_no"] != own["shop_no"])
-
-    above = F.filter(F.slice("list", 1, F.col("before")), is_comparable)["score"]
-    compared = with_struct_fields(entries, F.struct(above.alias("scores_above")))
-    pairs = F.sum(F.size("scores_above"))
-    inverted = F.sum(F.size(F.filter("scores_above", lambda score: score < own["score"])))
-    totals = compared.groupBy("log_dt", "logtype", own["tier"]["ad_kind"].alias("ad_kind")).agg(
-        pairs.alias("pairs"), inverted.alias("inverted")
+    lists = rows.select("log_dt", "logtype", _scored_entries(F.col("resultshops")).alias("entries"))
+
+    def against_those_above(own: Column, position: Column) -> Column:
+        def is_comparable(other: Column) -> Column:
+            return (
+                other["ad_kind"].eqNullSafe(own["ad_kind"])
+                & other["shop_opened"].eqNullSafe(own["shop_opened"])
+                & (other["shop_no"] != own["shop_no"])
+            )
+
+        above = F.filter(F.slice("entries", 1, position), is_comparable)
+        return F.struct(
+            own["ad_kind"].alias("ad_kind"),
+            own["score"].alias("score"),
+            above["score"].alias("scores_above"),
+        )
+
+    compared = lists.select(
+        "log_dt", "logtype", F.inline(F.transform("entries", against_those_above))
+    )
+    # Sorted in among the scores above it, a score stands right after those that are lower.
+    sorted_in = F.sort_array(F.array_append("scores_above", F.col("score")))
+    lower_above = F.array_position(sorted_in, F.col("score")) - 1
+    totals = compared.groupBy("log_dt", "logtype", "ad_kind").agg(
+        F.sum(F.size("scores_above")).alias("pairs"), F.sum(lower_above).alias("inverted")
     )
     rate = F.col("inverted") / F.col("pairs")
     return totals.where(F.col("pairs") > 0).withColumn("inversion_rate", rate)
 
 
 def _scored_entries(results: Column) -> Column:
-    """A list's elements that have a shop and a score, as ``shop_no, tier, score``."""
-
-    def read(element: Column) -> Column:
-        return ELEMENT.fields(element, "shop_no", "ad_kind", "shop_opened", "shop_score")
+    """The fields of those elements of a list that have a shop and a ``score``."""
+    texts = ("shop_no", "ad_kind", "shop_opened")
 
-    def entry(fields: Column) -> Column:
-        tier = F.struct(fields["ad_kind"].alias("ad_kind"), fields["shop_opened"].alias("opened"))
+    def typed(fields: Column) -> Column:
         score = as_number(fields["shop_score"]).alias("score")
-        return F.struct(fields["shop_no"].alias("shop_no"), tier.alias("tier"), score)
+        return F.struct(*(fields[name].alias(name) for name in texts), score)
 
-    entries = F.transform(F.transform(results, read), entry)
+    read = F.transform(results, lambda element: ELEMENT.fields(element, *texts, "shop_score"))
+    entries = F.transform(read, typed)
     return F.filter(entries, lambda item: item["shop_no"].isNotNull() & item["score"].isNotNull())
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.functions.text import row_digest
@@ -28,10 +28,10 @@ def stratified_sample(log: DataFrame, size: int = 20, seed: int = 0) -> DataFram
     rows = traffic(log).select(F.struct(*_STRATUM).alias("stratum"), *_CONTENT)
     # The cheap key lets the second scan skip the digest for nearly all rows.
     rows = rows.withColumn("key", F.xxhash64("stratum", "log_date"))
-    digest = row_digest("stratum", *_CONTENT)
+    digest = row_digest(["stratum", "log_date", "request"], "resultshops")
 
     distinct = rows.groupBy("stratum", "key", digest.alias("digest")).count()
-    waiting = _with_waiting_times(distinct, size, seed)
+    waiting = distinct.withColumn("wait", F.explode(_waiting_times(size, seed)))
     draws = top_per_group(waiting, "stratum", [F.asc("wait"), F.asc("digest")], size)
     draws = small_side(draws.select("key", "digest", F.col("place").alias("draw")))
 
@@ -41,17 +41,19 @@ def stratified_sample(log: DataFrame, size: int = 20, seed: int = 0) -> DataFram
     return sample.select("stratum.*", "draw", "stratum_rows", *_CONTENT)
 
 
-def _with_waiting_times(distinct: DataFrame, size: int, seed: int) -> DataFrame:
-    """The ``size`` shortest waiting times among the ``count`` copies of each distinct row.
+def _waiting_times(size: int, seed: int) -> Column:
+    """The ``size`` shortest waiting times among the ``count`` copies of a distinct row.
 
     Among n exponential waiting times, the gap to the next is exponential with the number still
     waiting as its rate. So a million copies get their fair chance without being listed.
     """
-    turn = F.col("turn")
-    turns = F.explode(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1))
-    gap = -F.log(_uniform(F.lit(seed), F.col("digest"), turn)) / (F.col("count") - turn)
-    in_turn = Window.partitionBy("key", "digest", "stratum").orderBy(turn)
-    return distinct.withColumn("turn", turns).withColumn("wait", F.sum(gap).over(in_turn))
+
+    def add_next(times: Column, turn: Column) -> Column:
+        gap = -F.log(_uniform(F.lit(seed), F.col("digest"), turn)) / (F.col("count") - turn)
+        return F.array_append(times, F.zeroifnull(F.array_max(times)) + gap)
+
+    turns = F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1)
+    return F.aggregate(turns, F.array().cast("array<double>"), add_next)
 
 
 def _uniform(*values: Column) -> Column:

@@ -7,9 +7,10 @@ from collections import defaultdict
 from datetime import timedelta
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from listinglens.operators import graphs
+from listinglens.operators import graphs, ordering
 from listinglens.operators.ordering import Running, numbered, with_running
 from listinglens.operators.ranges import count_in_ranges
 from tests.builders import at, tuples
@@ -22,7 +23,9 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(pa.table(list(zip(*rows)), names=names), schema)
 
 
-def test_running_aggregates_carry_across_blocks(spark):
+@pytest.mark.parametrize("limit", [1_000, 100, 0], ids=["no hot key", "one hot key", "all hot"])
+def test_running_aggregates_carry_across_blocks(spark, monkeypatch, limit):
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_WINDOW", limit)
     rng = random.Random(1)
     rows = [(rng.choice("aab"), time, rng.choice([None, *range(50)])) for time in range(200)]
     value = F.col("value")
