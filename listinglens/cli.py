@@ -16,6 +16,7 @@ from listinglens.catalog import all_jobs
 from listinglens.periods import DayRange
 from listinglens.session import build_session
 from listinglens.sources.csv_files import write_csv
+from listinglens.vocabulary import SUPPORT_HEADINGS
 
 # How an option of each type is read, and what the help calls its value.
 _VALUE_TYPES = {
@@ -53,6 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         command.add_argument("--save", metavar="DIR", help="write the result to this new folder")
         command.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
+        command.add_argument("--korean", action="store_true", help="use the support headings")
         _add_options(command.add_argument_group("job options"), job)
     return parser
 
@@ -92,6 +94,8 @@ def _parameters(function: Callable) -> Iterator[tuple[str, type, object]]:
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.korean:
+        result = result.withColumnsRenamed(SUPPORT_HEADINGS)
     if options.save is None:
         result.show(options.show, truncate=80)
     elif options.format == "csv":

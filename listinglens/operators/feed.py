@@ -10,7 +10,7 @@ from listinglens.functions.labels import first_that_applies
 from listinglens.functions.times import local_time, parse_time
 from listinglens.operators.joins import small_side
 from listinglens.operators.requests import with_struct_fields
-from listinglens.operators.scans import day_span, on_days, timed_on
+from listinglens.operators.scans import day_span, timed_on
 from listinglens.sources.schemas import RECORD_COLUMNS
 from listinglens.sources.stored import PartitionedTable
 
@@ -76,8 +76,10 @@ def append_new_records(log: PartitionedTable, records: DataFrame, misfiled: bool
     partitions are, and file statistics on the request time skip most of them.
     """
     if log.exists():
-        days = day_span(records, "log_dt")
-        nearby = timed_on(log.read() if misfiled else on_days(log.read(), days), days)
+        if misfiled:
+            nearby = timed_on(log.read(), day_span(records, "log_dt"))
+        else:
+            nearby = log.read(only=log.partitions_of(records))
         same_time = nearby.join(small_side(records.select("log_date")), "log_date", "left_semi")
         held = same_time.select(*(F.col(name).alias(f"held_{name}") for name in RECORD_COLUMNS))
         equal = [F.col(name).eqNullSafe(F.col(f"held_{name}")) for name in RECORD_COLUMNS]

@@ -71,7 +71,8 @@ def export_lines(log: DataFrame, shops: DataFrame) -> DataFrame:
     requests = with_body(listings(log), "page", "page_offset").withColumn("local_ts", local_time())
     order = ("shop_no", "local_ts", "page_offset", "page", "rank")
     shown = appearances(requests).join(active_shops(shops), "shop_no").select("shop_nm", *order)
-    return numbered(shown, order, "line_no").select(*SUPPORT_HEADINGS)
+    lines = numbered(shown, order, "line_no")
+    return lines.select("line_no", "shop_no", "shop_nm", "local_ts", "page", "rank")
 
 
 def listing_totals(chosen: DataFrame, legacy_log: DataFrame, log: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ from listinglens.operators.dimensions import (
     regions,
 )
 from listinglens.operators.requests import first_pages, requests_and_shops, with_body
-from listinglens.operators.scans import traffic
+from listinglens.operators.scans import on_days, report_days, traffic
 from listinglens.periods import ALL_DAYS, DayRange
-from listinglens.sources.stored import write_by_day
+from listinglens.sources.stored import publish_by_day
 from listinglens.sources.tables import read_log, read_table, read_tables
 from listinglens.sources.workspace import job_dir, materialize
 
@@ -153,8 +153,10 @@ def demand_cube(
     spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS, out_dir: str | None = None
 ) -> DataFrame:
     """Store one drill-down table of daily Market demand for every region level and category."""
-    cube = market_cube(read_log(spark, data_dir, days), read_table(spark, data_dir, "codes"))
-    return write_by_day(cube, job_dir(spark, out_dir, "demand_cube"), days=days)
+    log = read_log(spark, data_dir, days)
+    cube = market_cube(log, read_table(spark, data_dir, "codes"))
+    path = job_dir(spark, out_dir, "demand_cube")
+    return on_days(publish_by_day(cube, path, report_days(log, days)), days)
 
 
 def demand_week_over_week(

@@ -17,10 +17,10 @@ from listinglens.operators.dimensions import (
 )
 from listinglens.operators.ordering import Running, with_running
 from listinglens.operators.requests import listed_shops, requests_and_shops
-from listinglens.operators.scans import listings, report_days, timed, traffic
+from listinglens.operators.scans import listings, on_days, report_days, timed, traffic
 from listinglens.operators.tallies import answered_listings, daily_tallies, shop_days
 from listinglens.periods import ALL_DAYS, DayRange
-from listinglens.sources.stored import ReportTable
+from listinglens.sources.stored import publish_by_day
 from listinglens.sources.tables import read_log, read_tables
 from listinglens.sources.workspace import job_dir, materialize
 
@@ -152,9 +152,8 @@ def shop_exposure_daily(
     """Publish every shop's daily scorecard, replacing the given days."""
     log = read_log(spark, data_dir, days)
     cards = daily_scorecards(log, *read_tables(spark, data_dir, "shops", "codes"))
-    table = ReportTable.like(cards, job_dir(spark, out_dir, "shop_scorecards"), "log_dt")
-    table.publish(cards, report_days(log, days).withColumnRenamed("day", "log_dt"))
-    return table.read().where(days.contains(F.col("log_dt")))
+    path = job_dir(spark, out_dir, "shop_scorecards")
+    return on_days(publish_by_day(cards, path, report_days(log, days)), days)
 
 
 def shop_missing_spells(

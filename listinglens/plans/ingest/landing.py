@@ -39,7 +39,7 @@ def land(feed: DataFrame, folder: str) -> DataFrame:
     log = PartitionedTable.like(firsts, join(folder, "log"), *_FILING)
     append_new_records(log, firsts)
 
-    landed = log.read()
+    landed = log.read(only=log.partitions_of(valid(lines)))
     others = lines.join(landed.select("line_id"), "line_id", "left_anti")
     others = quarantined(others.fillna({"reason": "repeat"}))
     quarantine = PartitionedTable.like(others, join(folder, "quarantine"), "received_day")

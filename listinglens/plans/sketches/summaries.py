@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from listinglens.functions.json_text import as_number
 from listinglens.operators.dimensions import locate
 from listinglens.operators.requests import appearances, with_body
-from listinglens.operators.scans import listings, traffic
+from listinglens.operators.scans import listings, report_days, traffic
 from listinglens.periods import ALL_DAYS, DayRange
-from listinglens.sources.stored import write_by_day
+from listinglens.sources.stored import publish_by_day
 from listinglens.sources.tables import read_log, read_table
 from listinglens.sources.workspace import job_dir, materialize
 
@@ -100,8 +100,10 @@ def approx_shop_reach(
     Only the given days are read from the log. Their sketches join those of earlier runs, and all
     estimates come from the stored sketches.
     """
-    sketches = reach_sketches(read_log(spark, data_dir, days), read_table(spark, data_dir, "codes"))
-    return reach_estimates(write_by_day(sketches, job_dir(spark, out_dir, "reach_sketches")))
+    log = read_log(spark, data_dir, days)
+    sketches = reach_sketches(log, read_table(spark, data_dir, "codes"))
+    path = job_dir(spark, out_dir, "reach_sketches")
+    return reach_estimates(publish_by_day(sketches, path, report_days(log, days)))
 
 
 def approx_score_quantiles(

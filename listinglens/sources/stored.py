@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -41,11 +41,27 @@ class PartitionedTable:
     def exists(self) -> bool:
         return filesystem.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The rows stored now; none before the first write."""
-        if not self.exists():
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
+        """The rows stored now; none before the first write.
+
+        ``only`` names values of the first partition column, as text. The other folders are then
+        not even listed, which matters to a stream that reads the table in every batch.
+        """
+        if only is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            wanted = {f"{self.partition_by[0]}={value}" for value in only}
+            found = wanted.intersection(filesystem.children(self.spark, self.path))
+            folders = [filesystem.join(self.path, name) for name in sorted(found)]
+        if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The values of the first partition column among ``rows``, as :meth:`read` takes them."""
+        values = rows.select(F.col(self.partition_by[0]).cast("string")).distinct()
+        return [value for (value,) in values.collect()]
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
@@ -70,9 +86,9 @@ class ReportTable(PartitionedTable):
     null in every other column, and :meth:`read` leaves such rows out.
     """
 
-    def read(self) -> DataFrame:
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.partition_by]
-        return super().read().dropna(how="all", subset=values)
+        return super().read(only).dropna(how="all", subset=values)
 
     def publish(self, rows: DataFrame, partitions: DataFrame) -> None:
         """Replace the partitions of ``rows``, and empty the rest of the distinct ``partitions``."""
@@ -109,6 +125,13 @@ def write_by_day(
     return table.read().where(days.contains(F.col(day)))
 
 
+def publish_by_day(rows: DataFrame, path: str, own_days: DataFrame) -> DataFrame:
+    """Make ``rows`` all that a report table holds for ``own_days``; return the whole table."""
+    table = ReportTable.like(rows, path, "log_dt")
+    table.publish(rows, own_days.toDF("log_dt"))
+    return table.read()
+
+
 @dataclass(frozen=True)
 class Versions:
     """Numbered folders for output that is written as a whole: a table, a model or an export.
@@ -138,7 +161,7 @@ class Versions:
     def write(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the next version and return them as read back."""
         path = self.next_path()
-        rows.write.parquet(path)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _numbers(self) -> list[int]:

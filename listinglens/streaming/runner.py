@@ -61,18 +61,18 @@ class RunningTotals:
         totals = self._combine(batch)
         stamp = {"batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(0)}
         table = PartitionedTable.like(totals.withColumns(stamp), self.path, self.partition, "slot")
+        touched = None
         if table.exists():
-            totals = self._on_top_of(table.read().where(F.col("batch_id") < batch_id), totals)
+            totals = materialize(totals)
+            touched = table.partitions_of(totals)
+            earlier = table.read(only=touched).where(F.col("batch_id") < batch_id)
+            totals = self._on_top_of(earlier, totals)
             stamp["slot"] = F.coalesce(1 - F.col("slot"), F.lit(0))
         table.replace(totals.withColumns(stamp))
-        return table.read().where(F.col("batch_id") == batch_id).drop(*stamp)
+        return table.read(only=touched).where(F.col("batch_id") == batch_id).drop(*stamp)
 
     def _on_top_of(self, earlier: DataFrame, totals: DataFrame) -> DataFrame:
         """A batch's totals plus the earlier ones, with the ``slot`` that those came from."""
-        totals = materialize(totals)
-        name = F.col(self.partition).cast("string")
-        touched = [row[0] for row in totals.select(name).distinct().collect()]
-        earlier = earlier.where(name.isin(touched))
         newest = earlier.groupBy(self.partition).agg(F.max_by("slot", "batch_id").alias("slot"))
         newest = materialize(newest)
         base = earlier.join(newest, [self.partition, "slot"], "left_semi").select(*totals.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listinglens.functions.times import DAY, day_literal, interval, micros, to_local
+from listinglens.functions.times import DAY, interval, micros, to_local
 from listinglens.operators.dimensions import SEGMENT, eligible_shops
 from listinglens.operators.joins import small_side
 from listinglens.operators.ranges import count_in_ranges
@@ -64,10 +64,8 @@ def ticket_evidence(tickets: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
-def _is_near(days: list[date], *offsets: int) -> Column:
-    """Whether a row's ``day`` lies one of the offsets away from one of the days."""
-    near = {day + timedelta(days=offset) for day in days for offset in offsets}
-    return F.col("day").isin([day_literal(day) for day in sorted(near)])
+def _near(days: list[date], *offsets: int) -> set[str]:
+    return {(day + timedelta(days=offset)).isoformat() for day in days for offset in offsets}
 
 
 def stream_shop_last_seen(
@@ -154,17 +152,14 @@ def stream_ticket_evidence(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         is_ticket = F.col("ticket_id").isNotNull()
-        dated = batch.withColumns(
-            {"day": F.col("time").cast("date"), "batch_id": F.lit(batch_id).cast("long")}
-        )
+        stamp = {"day": F.col("time").cast("date"), "batch_id": F.lit(batch_id).cast("long")}
+        dated = materialize(batch.withColumns(stamp))
         arrivals = PartitionedTable.like(dated, join(folder, "arrivals"), "day", "batch_id")
         arrivals.replace(dated)
 
-        stored = arrivals.read()
-        new_rows = stored.where(F.col("batch_id") == batch_id)
-        new_days = [row.day for row in new_rows.select("day").distinct().collect()]
-        affected = stored.where(is_ticket & _is_near(new_days, -1, 0))
-        evidence = stored.where(~is_ticket & _is_near(new_days, -1, 0, 1))
+        new_days = [date.fromisoformat(day) for day in arrivals.partitions_of(dated)]
+        affected = arrivals.read(only=_near(new_days, -1, 0)).where(is_ticket)
+        evidence = arrivals.read(only=_near(new_days, -1, 0, 1)).where(~is_ticket)
         table.replace(ticket_evidence(affected, evidence))
 
     pace.run(events, folder, refresh)

@@ -70,12 +70,26 @@ USAGE_HEADING = "[App Request]"
 RPS_HEADING = "[Max(RPS)]"
 RPM_HEADING = "[Max(RPM)]"
 
-# Korean column headings of the files handed to support staff.
+# The Korean column headings under which support staff read audits and exports.
 SUPPORT_HEADINGS = {
     "line_no": "번호",
     "shop_no": "업소번호",
     "shop_nm": "업소명",
+    "shop_region": "업소지역",
+    "franchise_no": "프렌차이즈번호",
     "local_ts": "요청시간",
     "page": "요청페이지",
+    "shown": "노출여부",
     "rank": "순위",
+    "category_cd": "카테고리ID",
+    "category_nm": "카테고리명",
+    "province_cd": "대지역코드",
+    "province_nm": "대지역명",
+    "district_cd": "중지역코드",
+    "district_nm": "중지역명",
+    "neighborhood_cd": "소지역코드",
+    "neighborhood_nm": "소지역명",
+    "user_region": "사용자_위치",
+    "detail": "노출업소상세정보",
+    "results": "노출업소전체",
 }

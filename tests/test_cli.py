@@ -24,10 +24,10 @@ def test_a_report_prints_the_days_asked_for(spark, data, capsys):
 def test_form_fields_are_options_and_lists_are_saved_as_json_cells(spark, data, out_dir):
     data.add("shops", [shop(7), shop(8)])
     data.add("request_log", [request("10 12:00:00", ["{}"])])
-    options = ["--shop-no", "8", "--full-list", "--save", out_dir, "--format", "csv"]
+    options = ["--shop-no", "8", "--full-list", "--save", out_dir, "--format", "csv", "--korean"]
     main(["missed_district", "--data-dir", data.path, *WINDOW, *options])
     saved = spark.read.csv(out_dir, header=True, escape='"')
-    assert tuples(saved, "shop_no", "results") == [("8", '["{}"]')]
+    assert tuples(saved, "업소번호", "노출업소전체") == [("8", '["{}"]')]
 
 
 def test_a_publishing_job_writes_under_its_out_dir(spark, data, out_dir):

@@ -121,7 +121,8 @@ def test_clusters_are_settled_and_no_worse_than_the_split_by_peak_hour(spark, sa
 )
 def test_there_are_three_clusters_unless_profiles_are_fewer(spark, data, hours, clusters):
     rows = [request(f"10 {hour}:00:00", request=body(code)) for code, hour in enumerate(hours, 1)]
-    data.add("request_log", rows * 20)
+    odd = [request("10 03:00:00", request=None), request("10 03:00:00", log_date=None)]
+    data.add("request_log", (rows + odd) * 20 + [request("10 03:00:00")] * 19)
     result = tuples(neighborhood_demand_clusters(spark, data.path), "cluster", "distance")
     assert set(result) == {(number, 0.0) for number in range(clusters)}
 
@@ -169,6 +170,19 @@ def test_expected_exposure_beats_a_flat_rate_on_held_out_days(spark, sample_dir,
     assert not result.isna().any().any() and 0 < result.shortfall.mean() < 0.05
 
 
+def test_odd_rows_leave_the_exposure_model_its_counts(spark, tmp_path):
+    data = odd_tables(tmp_path)
+    unchanged = fetch(
+        data.path,
+        """SELECT shop_no, log_dt, count(*), count(rank) FROM listing_pair
+        ANTI JOIN shop_updates USING (shop_no) GROUP BY ALL""",
+    )
+    result = exposure_anomaly_model(spark, data.path)
+    counts = tuples(result.dropna(), "shop_no", "log_dt", "eligible_requests", "shown_requests")
+    assert unchanged and set(unchanged) <= set(counts)
+    assert len({row[:2] for row in counts}) == result.count()
+
+
 def test_an_upgrade_is_credited_with_its_effect_but_not_with_the_common_trend(spark, data):
     def page(day, n):
         """All shops gain two requests in ten from the 11th; shop 1, upgraded, three more."""

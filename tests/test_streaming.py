@@ -49,6 +49,13 @@ def test_a_late_sighting_withdraws_the_only_alert_of_its_day(spark, data, out_di
     assert other_day == data_files(f"{out_dir}/live_missing_shops/table/day=2024-01-11")
 
 
+@pytest.mark.parametrize("name", ["stream_missing_shop_alerts", "stream_ticket_evidence"])
+def test_batches_without_relevant_rows_change_nothing(spark, data, name):
+    for _ in range(2):
+        data.add("request_log", [request("10 12:00:00", [7], env="TEST")])
+    assert STREAMS[name](spark, data.path, pace=Pace(files_per_batch=1)).isEmpty()
+
+
 def test_late_rows_shorten_and_then_remove_a_gap(spark, data, out_dir):
     def gaps(*moments):
         data.add("request_log", map(request, moments))
