@@ -69,11 +69,13 @@ class Running:
         return cls(F.zeroifnull(value), F.sum, lambda carry, own: F.zeroifnull(carry) + own, True)
 
     @classmethod
-    def greatest_before(cls, value: Column, including_own: bool = False) -> Running:
-        return cls(value, F.max, F.greatest, including_own)
+    def greatest_before(cls, value: Column) -> Running:
+        """For a value that grows along the order, this is the previous one that is not null."""
+        return cls(value, F.max, F.greatest, including_own=False)
 
     @classmethod
     def least_after(cls, value: Column, including_own: bool = False) -> Running:
+        """For a value that grows along the order, this is the next one that is not null."""
         return cls(value, F.min, F.least, including_own, over_later_rows=True)
 
     def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:

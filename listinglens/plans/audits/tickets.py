@@ -41,6 +41,7 @@ def checked(tickets: DataFrame) -> DataFrame:
             "status": F.coalesce(problem, F.lit(USABLE)),
             "start_day": start.cast("date"),
             "end_day": end.cast("date"),
+            "opened_day": _opened_day(),
         }
     )
 
@@ -70,16 +71,8 @@ def answers(forms: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame
     an equi-join on day and segment. Requests without results count as misses.
     """
     asked = materialize(_asked_shops(forms, eligible_shops(shops, codes)))
-    log = on_days(log, day_span(asked, "start_day", "end_day"))
-    logtypes = asked.select("logtype").distinct().take(_MAX_PUSHED_LOGTYPES + 1)
-    if len(logtypes) <= _MAX_PUSHED_LOGTYPES:
-        log = log.where(F.col("logtype").isin([row.logtype for row in logtypes]))
-
-    # A mistyped year must not expand to centuries of days.
-    logged = day_span(log, "log_dt")
-    first = F.greatest("start_day", day_literal(logged.first))
-    last = F.least("end_day", day_literal(logged.last))
-    asked_days = asked.where(first <= last).withColumn("log_dt", F.explode(F.sequence(first, last)))
+    log = _worth_reading(log, asked)
+    asked_days = _on_each_day(asked, day_span(log, "log_dt"))
 
     keys = ("log_dt", "env", "logtype", *SEGMENT)
     place = ("neighborhood_cd", "neighborhood_nm")
@@ -92,7 +85,7 @@ def answers(forms: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame
     )
     subject = ("ticket_id", "opened_day", "shop_no", "local_ts", "request")
     results = F.when(F.col("full_list") == "Y", F.col("resultshops")).alias("results")
-    rows = verdicts(pairs.select(*subject, results, "shop_ids"))
+    rows = verdicts(pairs.select(*subject, results, "shop_ids", "tied"))
     return rows.select(*subject, "shown", "rank", "results")
 
 
@@ -108,18 +101,29 @@ def _asked_shops(forms: DataFrame, shops: DataFrame) -> DataFrame:
         & equals_if_given(F.col("category_cd"), F.col("asked_category_cd"))
         & equals_if_given(F.col("category_nm"), F.col("asked_category_nm"))
     )
-    return asked.select(
-        "ticket_id",
-        _opened_day().alias("opened_day"),
-        _or_default("env", PRODUCTION),
-        _or_default("logtype", MARKET_LISTING),
-        *("start", "end", "start_day", "end_day", "full_list"),
-        *("asked_neighborhood_cd", "asked_neighborhood_nm", "shop_no", *SEGMENT),
+    return asked.withColumns(
+        {"env": _or_default("env", PRODUCTION), "logtype": _or_default("logtype", MARKET_LISTING)}
     )
 
 
+def _worth_reading(log: DataFrame, asked: DataFrame) -> DataFrame:
+    """The log, narrowed by literal conditions to the days and logtypes that any form asks for."""
+    rows = on_days(log, day_span(asked, "start_day", "end_day"))
+    logtypes = asked.select("logtype").distinct().take(_MAX_PUSHED_LOGTYPES + 1)
+    if len(logtypes) > _MAX_PUSHED_LOGTYPES:
+        return rows
+    return rows.where(F.col("logtype").isin([row.logtype for row in logtypes]))
+
+
+def _on_each_day(asked: DataFrame, logged: DayRange) -> DataFrame:
+    """One row per ``log_dt`` of a window that the log has; a mistyped year adds no centuries."""
+    first = F.greatest("start_day", day_literal(logged.first))
+    last = F.least("end_day", day_literal(logged.last))
+    return asked.where(first <= last).withColumn("log_dt", F.explode(F.sequence(first, last)))
+
+
 def _or_default(menu: str, default: str) -> Column:
-    return F.when(is_given(F.col(menu)), F.col(menu)).otherwise(default).alias(menu)
+    return F.when(is_given(F.col(menu)), F.col(menu)).otherwise(default)
 
 
 def _opened_day() -> Column:
@@ -147,21 +151,15 @@ def ticket_audit_batch(
     """
     folder = job_dir(spark, out_dir, "ticket_audits")
     forms = checked(read_tickets(spark, data_dir, opened))
-    tickets = forms.select("ticket_id", _opened_day().alias("opened_day"))
     usable = F.col("status") == USABLE
-    outputs = {
-        "set_aside": forms.where(~usable).select(
-            "ticket_id", _opened_day().alias("opened_day"), F.col("status").alias("reason")
-        ),
-        "answers": answers(
-            forms.where(usable), *read_tables(spark, data_dir, "request_log", "shops", "codes")
-        ),
-    }
-    tables = {}
-    for name, rows in outputs.items():
-        tables[name] = ReportTable.like(
-            rows, join(folder, name), "opened_day", sort_by=["ticket_id"]
-        )
-        tables[name].replace_keys(rows, tickets, "ticket_id")
-    stored = tables["answers"].read()
+
+    def store(name: str, rows: DataFrame) -> ReportTable:
+        table = ReportTable.like(rows, join(folder, name), "opened_day", sort_by=["ticket_id"])
+        table.replace_keys(rows, forms.select("ticket_id", "opened_day"), "ticket_id")
+        return table
+
+    reason = F.col("status").alias("reason")
+    store("set_aside", forms.where(~usable).select("ticket_id", "opened_day", reason))
+    inputs = read_tables(spark, data_dir, "request_log", "shops", "codes")
+    stored = store("answers", answers(forms.where(usable), *inputs)).read()
     return stored.where(opened.contains(F.col("opened_day"))).drop("opened_day")
