@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.functions.times import DAY, day_literal, interval, local_time, time_literal, to_utc
@@ -42,11 +44,17 @@ def timed(log: DataFrame) -> DataFrame:
 
 
 def timed_on(log: DataFrame, days: DayRange) -> DataFrame:
-    """The :func:`timed` rows whose local time is on a bounded range of days, wherever filed."""
-    midnights = (day_literal(day).cast("timestamp_ntz") for day in (days.first, days.last))
-    start, last = map(to_utc, midnights)
-    time = F.col("log_date")
-    return timed(log.where((time >= start) & (time < last + interval(DAY))))
+    """The :func:`timed` rows whose local time is on the given days, wherever they are filed."""
+
+    def start_of(day: date) -> Column:
+        return to_utc(day_literal(day).cast("timestamp_ntz"))
+
+    rows = timed(log)
+    if days.first is not None:
+        rows = rows.where(F.col("log_date") >= start_of(days.first))
+    if days.last is not None:
+        rows = rows.where(F.col("log_date") < start_of(days.last) + interval(DAY))
+    return rows
 
 
 def on_days(log: DataFrame, days: DayRange) -> DataFrame:
@@ -65,7 +73,7 @@ def on_utc_days(log: DataFrame, days: DayRange) -> DataFrame:
     """
     day = F.col("log_date").cast("date")
     filed_on_time = F.datediff("log_dt", day).between(0, 1)
-    rows = on_days(log, days.extended(1)).where(days.contains(day) & filed_on_time)
+    rows = on_days(log, days.padded(after=1)).where(days.contains(day) & filed_on_time)
     return rows.withColumn("day", day)
 
 

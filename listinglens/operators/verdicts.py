@@ -31,9 +31,9 @@ def candidates(requests: DataFrame, shops: DataFrame, shared: Sequence[str]) ->
     """Each distinct request with the shops that have the same values in the ``shared`` columns.
 
     Copies of a request collapse before they are multiplied by shops. Shops grow with the data, so
-    Spark decides from their measured size between a broadcast and a join that splits hot keys.
+    their measured size decides between a broadcast and a join that splits hot keys.
     """
-    return _with_ties(requests.distinct()).join(shops, list(shared))
+    return _with_ties(requests.distinct()).join(small_side(shops), list(shared))
 
 
 def candidates_anywhere(requests: DataFrame, shops: DataFrame) -> DataFrame:

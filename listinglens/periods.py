@@ -49,9 +49,12 @@ class DayRange:
     def is_bounded(self) -> bool:
         return self.first is not None and self.last is not None
 
-    def extended(self, days: int) -> DayRange:
-        """This range and the given number of days after it."""
-        return DayRange(self.first, self.last and self.last + timedelta(days=days))
+    def padded(self, before: int = 0, after: int = 0) -> DayRange:
+        """This range and the given numbers of days before and after it."""
+        return DayRange(
+            self.first and self.first - timedelta(days=before),
+            self.last and self.last + timedelta(days=after),
+        )
 
     def contains(self, day: Column) -> Column:
         """A condition with literal bounds, which Spark can use to prune partitions."""

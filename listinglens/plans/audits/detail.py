@@ -9,7 +9,7 @@ from listinglens.functions.times import local_time, to_local
 from listinglens.operators.dimensions import active_shops, eligible_shops, locate
 from listinglens.operators.ordering import numbered, ordered
 from listinglens.operators.requests import appearances, listed_shops, with_body
-from listinglens.operators.scans import listings, traffic
+from listinglens.operators.scans import listings, on_days, traffic
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.plans.audits.forms import AuditForm, ShopPatterns
 from listinglens.sources.csv_files import read_csv, write_csv
@@ -110,8 +110,12 @@ def audit_export_sorted(
 
 
 def shop_pattern_exposure(
-    spark: SparkSession, data_dir: str, patterns: ShopPatterns = ShopPatterns()
+    spark: SparkSession,
+    data_dir: str,
+    patterns: ShopPatterns = ShopPatterns(),
+    days: DayRange = ALL_DAYS,
 ) -> DataFrame:
     """Find active shops by patterns on owner, number and name, with how often each was listed."""
     shops, legacy_log, log = read_tables(spark, data_dir, "shops", "legacy_log", "request_log")
-    return listing_totals(patterns.apply(active_shops(shops)), legacy_log, log)
+    chosen = patterns.apply(active_shops(shops))
+    return listing_totals(chosen, on_days(legacy_log, days), on_days(log, days))

@@ -101,9 +101,10 @@ def _asked_shops(forms: DataFrame, shops: DataFrame) -> DataFrame:
         & equals_if_given(F.col("category_cd"), F.col("asked_category_cd"))
         & equals_if_given(F.col("category_nm"), F.col("asked_category_nm"))
     )
-    return asked.withColumns(
-        {"env": _or_default("env", PRODUCTION), "logtype": _or_default("logtype", MARKET_LISTING)}
-    )
+    menus = (_or_default("env", PRODUCTION), _or_default("logtype", MARKET_LISTING), "full_list")
+    window = ("start", "end", "start_day", "end_day")
+    place = ("asked_neighborhood_cd", "asked_neighborhood_nm", *SEGMENT)
+    return asked.select("ticket_id", "opened_day", "shop_no", *menus, *window, *place)
 
 
 def _worth_reading(log: DataFrame, asked: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def _on_each_day(asked: DataFrame, logged: DayRange) -> DataFrame:
 
 
 def _or_default(menu: str, default: str) -> Column:
-    return F.when(is_given(F.col(menu)), F.col(menu)).otherwise(default)
+    return F.when(is_given(F.col(menu)), F.col(menu)).otherwise(default).alias(menu)
 
 
 def _opened_day() -> Column:

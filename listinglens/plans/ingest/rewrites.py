@@ -11,7 +11,7 @@ from listinglens.functions.text import full_match
 from listinglens.functions.times import local_time
 from listinglens.operators.dimensions import REGION_COLUMNS, categories, locate
 from listinglens.operators.requests import elements, with_body, with_struct_fields
-from listinglens.operators.scans import on_days, traffic
+from listinglens.operators.scans import on_days, timed_on, traffic
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.sources.schemas import LOG
 from listinglens.sources.stored import write_by_day
@@ -23,8 +23,14 @@ class RowCountError(RuntimeError):
     """A rewritten table does not have as many rows as its sources."""
 
 
-def refile(log: DataFrame) -> DataFrame:
-    """File each timed row under its true local day and hour; ``refiled`` marks those that moved."""
+def refile(log: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
+    """The rows that belong to ``days``, under their true local day and hour if they have a time.
+
+    ``refiled`` marks those that moved.
+    """
+    if days != ALL_DAYS:
+        untimed = on_days(log, days).where(F.col("log_date").isNull())
+        log = timed_on(log, days).drop("local_ts").unionByName(untimed)
     day = F.coalesce(local_time().cast("date"), "log_dt")
     hour = F.coalesce(F.hour(local_time()), "log_hour")
     moved = (day != F.col("log_dt")) | ~hour.eqNullSafe(F.col("log_hour"))
@@ -96,11 +102,16 @@ def flat_elements(log: DataFrame) -> DataFrame:
     )
 
 
-def compact_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a copy of the log without late filing and repeats; count its rows per day and hour."""
-    rows = refile(read_log(spark, data_dir))
+def compact_log(
+    spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS, out_dir: str | None = None
+) -> DataFrame:
+    """Write a copy of the log without late filing and repeats; count its rows per day and hour.
+
+    ``days`` are days of the copy. Their rows are gathered from wherever the log has filed them.
+    """
+    rows = refile(read_log(spark, data_dir), days)
     compacted = rows.select(*LOG.names).distinct()
-    written = write_by_day(compacted, job_dir(spark, out_dir, "compacted_log"))
+    written = write_by_day(compacted, job_dir(spark, out_dir, "compacted_log"), days=days)
     # Rows read back from the copy are those without a refiled flag.
     both = rows.unionByName(written, allowMissingColumns=True)
     return both.groupBy("log_dt", "log_hour").agg(

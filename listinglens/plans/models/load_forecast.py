@@ -93,7 +93,7 @@ def load_forecast(
     if not training.is_bounded or (training.last - training.first).days < 6:
         raise ValueError(f"Training needs a bounded range of at least a week, not {training}")
     folder = Versions(spark, job_dir(spark, out_dir, "load_forecast")).next_path()
-    hours = materialize(hourly_load(read_log(spark, data_dir), training.extended(horizon_days)))
+    hours = materialize(hourly_load(read_log(spark, data_dir), training.padded(after=horizon_days)))
     is_training = training.contains(F.col("day"))
 
     profile = weekly_profile(hours.where(is_training))

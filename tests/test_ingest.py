@@ -87,12 +87,20 @@ def test_a_merge_finds_misfiled_rows_and_leaves_other_days_alone(spark, data, ou
 def test_compacting_a_compacted_log_changes_nothing(spark, data, tmp_path, out_dir):
     late = LUNCH | {"log_dt": jan(12), "log_hour": None}
     data.add("request_log", [LUNCH, late, request("10 12:00:00", []), request("10 12:00:00", None)])
-    assert tuples(rewrites.compact_log(spark, data.path, out_dir)) == [(jan(10), 12, 4, 1, 3)]
+    counts = rewrites.compact_log(spark, data.path, out_dir=out_dir)
+    assert tuples(counts) == [(jan(10), 12, 4, 1, 3)]
 
     (tmp_path / "request_log.parquet").symlink_to(f"{out_dir}/compacted_log")
     assert tuples(rewrites.compact_log(spark, str(tmp_path))) == [(jan(10), 12, 3, 0, 3)]
 
 
+def test_compacting_one_day_gathers_its_late_rows(spark, data):
+    late, untimed = LUNCH | {"log_dt": jan(12)}, LUNCH | {"log_date": None}
+    data.add("request_log", [LUNCH, late, untimed, DINNER | {"log_dt": jan(10)}])
+    counts = rewrites.compact_log(spark, data.path, DayRange.single(jan(10)))
+    assert tuples(counts) == [(jan(10), 12, 3, 1, 2)]
+
+
 def test_a_migration_that_lost_rows_fails(spark, data):
     data.add("request_log", [LUNCH, DINNER])
     log = read_log(spark, data.path)

@@ -108,6 +108,7 @@ def test_a_sliding_minute_reaches_back_over_midnight(spark, data):
         (3, at("10 23:59:50"), 3),
         (4, at("11 00:00:10"), 2),
     ]
+    assert tuples(peak_sliding_minute(spark, data.path, DayRange.single(jan(11))), "peak") == [(4,)]
 
 
 def test_a_spike_across_midnight_is_one_run(spark, data):
@@ -115,6 +116,8 @@ def test_a_spike_across_midnight_is_one_run(spark, data):
     data.add("request_log", [request(time) for time, count in counts.items() for _ in range(count)])
     run = (at("10 23:59:00"), datetime(2024, 1, 11), 12, 9, pytest.approx(2 / 60))
     assert tuples(load_spikes(spark, data.path)) == [run]
+    assert tuples(load_spikes(spark, data.path, TENTH)) == [run]
+    assert load_spikes(spark, data.path, DayRange.single(jan(11))).isEmpty()
 
 
 def test_a_backfill_restart_redoes_only_unfinished_days(spark, data, out_dir, monkeypatch):

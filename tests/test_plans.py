@@ -10,7 +10,7 @@ from datetime import timedelta
 import pytest
 
 from listinglens import presets
-from listinglens.operators import dimensions
+from listinglens.operators import dimensions, joins
 from listinglens.plans.audits.district import exposure_district
 from listinglens.plans.load.peaks import peak_rps
 from listinglens.plans.ranking.ads import ad_kind_rank_profile
@@ -76,7 +76,10 @@ def test_regions_are_broadcast_only_from_a_small_code_table(
     assert plan_of(located).count("BroadcastHashJoin") == broadcasts
 
 
-def test_a_busy_segment_is_split_when_shops_are_too_many_to_broadcast(spark, data, configure):
+def test_a_busy_segment_is_split_when_shops_are_too_many_to_broadcast(
+    spark, data, configure, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

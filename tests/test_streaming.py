@@ -34,6 +34,16 @@ def test_batches_in_any_order_and_a_replay_give_the_same_table(spark, tmp_path,
     assert_matches_definition(table.toArrow(), name, data.path)
 
 
+def test_batches_run_with_adaptive_execution(spark, data, out_dir):
+    def note_setting(batch, batch_id):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    settings = []
+    data.add("request_log", [request("10 12:00:00")])
+    Pace().run(Pace().read(spark, data.path, "request_log"), out_dir, note_setting)
+    assert settings == ["true"]
+
+
 def test_a_late_sighting_withdraws_the_only_alert_of_its_day(spark, data, out_dir):
     def alerts():
         rows = shops.stream_missing_shop_alerts(spark, data.path, out_dir)
