@@ -1,13 +1,16 @@
-"""Preparing the smaller side of a join whose larger side may have hot keys."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglens.sources.workspace import materialize_summing
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+ROWS_PER_LANE = 200
 
 # What a row takes in a hash table apart from its text: a fixed part, and a part per column.
 _ROW_BYTES = 32
@@ -25,6 +28,25 @@ def small_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
+def spread_join(dealt: DataFrame, copied: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may have many rows on *both* sides.
+
+    Adaptive execution splits a key by the size of its input, and so misses one whose input is small
+    but whose output is huge. Here a crowded key's ``dealt`` rows are dealt into lanes, and its
+    ``copied`` rows go to each of them. ``dealt`` is read twice and should be cheap to read.
+    """
+    lanes = F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes")
+    crowded = small_side(dealt.groupBy(*keys).agg(lanes).where(F.col("lanes") > 1))
+    lane_count = F.coalesce("lanes", F.lit(1))
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        return rows.join(crowded, list(keys), "left").withColumn("lane", lane).drop("lanes")
+
+    one_lane = in_lanes(dealt, F.pmod(F.xxhash64(*dealt.columns), lane_count))
+    every_lane = in_lanes(copied, F.explode(F.sequence(F.lit(0), lane_count - 1)))
+    return one_lane.join(every_lane, [*keys, "lane"]).drop("lane")
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     fixed = F.lit(_ROW_BYTES + _COLUMN_BYTES * len(rows.columns))

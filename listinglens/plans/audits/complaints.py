@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from listinglens.functions.labels import first_that_applies
 from listinglens.functions.text import text_key
 from listinglens.operators.dimensions import SEGMENT, categories, is_yes, placed_shops, with_segment
-from listinglens.operators.joins import small_side
+from listinglens.operators.joins import small_side, spread_join
 from listinglens.operators.ranges import count_in_ranges
 from listinglens.operators.requests import listed_shops, requests_and_shops
 from listinglens.operators.scans import day_span, listings, timed_on
@@ -36,7 +36,8 @@ def peer_comparison(tickets: DataFrame, log: DataFrame, shops: DataFrame) -> Dat
     complaints = forms.join(members, "shop_no")
 
     window = ["peer_group", "start", "stop"]
-    ranges = complaints.select(*window).distinct().join(members, "peer_group")
+    windows = complaints.select(*window).distinct()
+    ranges = materialize(spread_join(members, windows, ["peer_group"]))
     sightings = _as_sightings(listed_shops(_listings_during(forms, log)))
     counts = materialize(count_in_ranges(sightings, ranges))
 
@@ -54,7 +55,7 @@ def peer_comparison(tickets: DataFrame, log: DataFrame, shops: DataFrame) -> Dat
 
 def diagnoses(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
     """Per ticket: requests in its shop's segment, those that showed the shop, and the upshot."""
-    forms = _complaints(tickets)
+    forms = _complaints(tickets).where(F.col("shop_no") != "")
     known = shops.withColumnsRenamed({"rgn2_cd": "district_cd", "ct_cd": "category_cd"})
     active = categories(codes).select("category_cd", F.lit(True).alias("category_active"))
     known = known.join(active, "category_cd", "left").withColumn("is_known", F.lit(True))
@@ -98,9 +99,9 @@ def diagnoses(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: DataF
 
 
 def _complaints(tickets: DataFrame) -> DataFrame:
-    """The tickets with a shop and a valid window, which runs from ``start`` to before ``stop``."""
+    """The tickets with a valid window, which runs from ``start`` to before ``stop``."""
     forms = checked(tickets).withColumn("shop_no", F.trim("shop_no"))
-    usable = forms.where((F.col("start") <= F.col("end")) & (F.col("shop_no") != ""))
+    usable = forms.where(F.col("start") <= F.col("end"))
     stop = (F.col("end") + F.expr("INTERVAL 1 MICROSECOND")).alias("stop")
     return usable.select("ticket_id", "shop_no", "start", stop, "start_day", "end_day")
 

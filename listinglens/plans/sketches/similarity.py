@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglens.operators.joins import spread_join
 from listinglens.operators.requests import listed_shops, with_body
 from listinglens.operators.scans import listings
 from listinglens.periods import ALL_DAYS, DayRange
@@ -36,9 +37,9 @@ def similar_neighborhoods(log: DataFrame) -> DataFrame:
     alike = _verified(_candidates(sets), seen).unionByName(
         sets.select("set_id", "set_id", F.lit(1.0)).toDF("set_a", "set_b", "similarity")
     )
-    members = signed.join(sets, identity).select("set_id", "neighborhood_cd")
+    members = materialize(signed.join(sets, identity).select("set_id", "neighborhood_cd"))
     pairs = alike.join(members.toDF("set_a", "a"), "set_a")
-    pairs = pairs.join(members.toDF("set_b", "b"), "set_b")
+    pairs = spread_join(members.toDF("set_b", "b"), pairs, ["set_b"])
     return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("neighborhood_a"),
         F.greatest("a", "b").alias("neighborhood_b"),
@@ -67,9 +68,8 @@ def _candidates(sets: DataFrame) -> DataFrame:
         lambda start: F.xxhash64(start, F.slice("signature", start, _HASHES_PER_BAND)),
     )
     banded = sets.select(F.explode(bands), "set_id", "size")
-    pairs = banded.toDF("band", "set_a", "size_a").join(
-        banded.toDF("band", "set_b", "size_b"), "band"
-    )
+    side_a, side_b = (banded.toDF("band", f"set_{side}", f"size_{side}") for side in "ab")
+    pairs = spread_join(side_a, side_b, ["band"])
     sizes_fit = F.least("size_a", "size_b") >= MIN_SIMILARITY * F.greatest("size_a", "size_b")
     pairs = pairs.where((F.col("set_a") < F.col("set_b")) & sizes_fit).drop("band").distinct()
 

@@ -28,6 +28,7 @@ def test_with_hot_keys_and_nothing_small_enough_to_broadcast(
 ):
     monkeypatch.setattr(ordering, "MAX_ROWS_PER_WINDOW", 5)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 2)
     monkeypatch.setattr(dimensions, "MAX_BROADCAST_CODES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     data = odd_tables(tmp_path, seed=11)

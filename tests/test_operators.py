@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from listinglens.operators import graphs, ordering
+from listinglens.operators import graphs, joins, ordering
 from listinglens.operators.ordering import Running, numbered, with_running
 from listinglens.operators.ranges import count_in_ranges
 from tests.builders import at, tuples
@@ -59,6 +59,19 @@ def test_numbering_spreads_a_large_group_of_equal_rows(spark, configure):
     assert placed.where("key = 'm'").count() > 2
 
 
+def test_a_key_that_is_crowded_on_both_sides_is_joined_in_many_tasks(spark, configure, monkeypatch):
+    configure(MANY_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 2)
+    rows = list(enumerate(["hot"] * 60 + ["a", "a", "b", None]))
+    left, right = (frame(spark, rows, f"{side} LONG, key STRING") for side in ("x", "y"))
+    joined = joins.spread_join(left, right, ["key"])
+
+    expected = [(x, y) for x, key in rows for y, other in rows if key and key == other]
+    assert sorted(tuples(joined, "x", "y")) == expected
+    per_task = tuples(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task)[0] < len(expected) / 2
+
+
 def test_range_counts_include_the_start_but_not_the_stop(spark):
     rng = random.Random(2)
     moments = [at("10 10:00:00") + timedelta(minutes=20 * step) for step in range(15)]
