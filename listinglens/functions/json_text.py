@@ -107,8 +107,11 @@ class Document:
         paths = {name: self.paths[name] for name in names}
         keys = sorted({path.partition(".")[0] for path in paths.values()})
         # The parser would turn 58.10 into 58.1; in quotes it stays as written.
-        fraction = rf'("(?:{"|".join(keys)})"\s*:\s*)({_FRACTION})'
-        as_written = F.regexp_replace(text, fraction, '$1"$2"')
+        as_written = text
+        for key in keys:
+            as_written = F.regexp_replace(
+                as_written, rf'"{key}"(\s*:\s*)({_FRACTION})', f'"{key}"$1"$2"'
+            )
 
         def pick(top: Column) -> Column:
             values = (

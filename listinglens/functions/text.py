@@ -62,7 +62,7 @@ def row_digest(scalars: Sequence[str], array: str) -> Column:
 def scan_number(text: Column, key: str) -> Column:
     """The digits after ``key``, found without parsing the text.
 
-    The scan expects exactly ``":`` after the key. A further space or quote stays in the result,
+    The scan skips the two characters after the key. A further space or quote stays in the result,
     which then matches no code. In return it also reads bodies that were cut off.
     """
     return _scan(text, key, "[0-9]+")
