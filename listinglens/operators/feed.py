@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listinglens.functions.json_text import parse_object
 from listinglens.functions.labels import first_that_applies
 from listinglens.functions.times import local_time, parse_time
-from listinglens.operators.joins import small_side
+from listinglens.operators.joins import matching
 from listinglens.operators.requests import with_struct_fields
 from listinglens.operators.scans import day_span, timed_on
 from listinglens.sources.schemas import RECORD_COLUMNS
@@ -80,7 +80,7 @@ def append_new_records(log: PartitionedTable, records: DataFrame, misfiled: bool
             nearby = timed_on(log.read(), day_span(records, "log_dt"))
         else:
             nearby = log.read(only=log.partitions_of(records))
-        same_time = nearby.join(small_side(records.select("log_date")), "log_date", "left_semi")
+        same_time = matching(nearby, records, ["log_date"])
         held = same_time.select(*(F.col(name).alias(f"held_{name}") for name in RECORD_COLUMNS))
         equal = [F.col(name).eqNullSafe(F.col(f"held_{name}")) for name in RECORD_COLUMNS]
         records = records.join(held.distinct(), equal, "left_anti")

@@ -28,6 +28,11 @@ def small_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted``: a cheap way to shed rows before costly work."""
+    return rows.join(small_side(wanted.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def spread_join(dealt: DataFrame, copied: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for keys that may have many rows on *both* sides.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglens.functions.times import HOUR, bucket_number
+from listinglens.operators.joins import matching
 from listinglens.operators.ordering import Running, with_running
 from listinglens.sources.workspace import materialize
 
@@ -25,7 +26,8 @@ def count_in_ranges(
     time, requests = F.col("time"), F.col("requests")
     ends = ranges.select(key, F.explode(F.array("start", "stop")).alias("time"))
     timeline = (
-        sightings.select(key, "time", "requests", F.lit(False).alias("is_end"))
+        matching(sightings, ranges, [key])
+        .select(key, "time", "requests", F.lit(False).alias("is_end"))
         .unionByName(ends.withColumns({"requests": F.lit(0), "is_end": F.lit(True)}))
         .groupBy(key, "time")
         .agg(F.sum(requests).alias("requests"), F.max("is_end").alias("is_end"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from listinglens.functions.labels import first_that_applies
 from listinglens.functions.text import text_key
 from listinglens.operators.dimensions import SEGMENT, categories, is_yes, placed_shops, with_segment
-from listinglens.operators.joins import small_side, spread_join
+from listinglens.operators.joins import spread_join
 from listinglens.operators.ranges import count_in_ranges
 from listinglens.operators.requests import listed_shops, requests_and_shops
 from listinglens.operators.scans import day_span, listings, timed_on
@@ -76,7 +76,6 @@ def diagnoses(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: DataF
     )
     rows = requests_and_shops(with_segment(_listings_during(forms, log), codes))
     sightings = _as_sightings(rows.withColumnRenamed("shop_no", "counted").select("*", subject))
-    sightings = sightings.join(small_side(ranges.select("subject")), "subject", "left_semi")
 
     about_shop = F.col("counted").isNotNull()
     asked = F.max(F.when(~about_shop, F.col("requests")))
@@ -89,7 +88,7 @@ def diagnoses(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: DataF
             "always_shown": shown == asked,
         }
     )
-    per_ticket = count_in_ranges(sightings, ranges, "subject").groupBy("ticket_id")
+    per_ticket = count_in_ranges(sightings, materialize(ranges), "subject").groupBy("ticket_id")
     return per_ticket.agg(
         F.max("counted").alias("shop_no"),
         asked.alias("segment_requests"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listinglens.operators.dimensions import REGION_COLUMNS, SEGMENT, eligible_shops, with_segment
+from listinglens.operators.joins import matching
 from listinglens.operators.ordering import ordered
 from listinglens.operators.requests import with_shop_ids
 from listinglens.operators.verdicts import (
@@ -39,8 +40,12 @@ def district_pairs(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm, *extra: str
 ) -> DataFrame:
     """Each request of the form with its eligible shops, keeping the ``extra`` columns."""
+    chosen = form.chosen_shops(eligible_shops(shops, codes))
+    chosen = chosen.where(form.accepts("category_cd", "category_nm"))
     located = with_segment(form.requests(log, MARKET_LISTING), codes, "page", "page_offset")
     located = located.where(form.accepts("neighborhood_cd", "neighborhood_nm", "category_cd"))
+    if form.narrows_shops:
+        located = matching(located, chosen, SEGMENT)
     requests = with_details(with_shop_ids(located)).select(
         "local_ts",
         "category_cd",
@@ -51,8 +56,6 @@ def district_pairs(
         *extra,
         *form.list_column,
     )
-    chosen = form.chosen_shops(eligible_shops(shops, codes))
-    chosen = chosen.where(form.accepts("category_cd", "category_nm"))
     return candidates(requests, chosen.select(*_SHOP, *SEGMENT, "category_nm"), SEGMENT)
 
 

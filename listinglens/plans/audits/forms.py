@@ -68,6 +68,11 @@ class AuditForm:
             condition &= equals_if_given(F.col(name), getattr(self, name))
         return condition
 
+    @property
+    def narrows_shops(self) -> bool:
+        """Whether the form asks about some shops only, so that most requests are of no concern."""
+        return any((self.owner_no, self.shop_no, self.shop_pattern, self.category_nm))
+
     @property
     def list_column(self) -> list[str]:
         """The output column for the result list, if the form asks for it."""

@@ -9,6 +9,7 @@ from listinglens.functions.labels import first_that_applies
 from listinglens.functions.text import equals_if_given, is_given
 from listinglens.functions.times import day_literal, parse_time, to_local, to_utc
 from listinglens.operators.dimensions import SEGMENT, eligible_shops, with_segment
+from listinglens.operators.joins import matching
 from listinglens.operators.requests import with_shop_ids
 from listinglens.operators.scans import day_span, on_days, timed
 from listinglens.operators.verdicts import candidates, verdicts
@@ -21,9 +22,6 @@ from listinglens.vocabulary import MARKET_LISTING, PRODUCTION
 
 USABLE = "ok"
 
-# Up to this many different logtypes in the tickets are pushed into the scan of the log.
-_MAX_PUSHED_LOGTYPES = 100
-
 
 def checked(tickets: DataFrame) -> DataFrame:
     """Add each ticket's local ``start`` and ``end``, null if invalid, and its ``status``."""
@@ -68,15 +66,16 @@ def answers(forms: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame
     """The district audit for each of the usable, :func:`checked` forms, from one scan of the log.
 
     A form is expanded to its shops and to the days of its window, which turns the time ranges into
-    an equi-join on day and segment. Requests without results count as misses.
+    an equi-join on day and segment. Only the lists of requests that some form asks about are
+    parsed. Requests without results count as misses.
     """
     asked = materialize(_asked_shops(forms, eligible_shops(shops, codes)))
-    log = _worth_reading(log, asked)
+    log = on_days(log, day_span(asked, "start_day", "end_day"))
     asked_days = _on_each_day(asked, day_span(log, "log_dt"))
 
     keys = ("log_dt", "env", "logtype", *SEGMENT)
     place = ("neighborhood_cd", "neighborhood_nm")
-    requests = with_shop_ids(with_segment(timed(log), codes))
+    requests = with_shop_ids(matching(with_segment(timed(log), codes), asked_days, keys))
     requests = requests.select(*keys, *place, "local_ts", "request", "shop_ids", "resultshops")
     pairs = candidates(requests, asked_days, keys).where(
         F.col("local_ts").between(F.col("start"), F.col("end"))
@@ -107,15 +106,6 @@ def _asked_shops(forms: DataFrame, shops: DataFrame) -> DataFrame:
     return asked.select("ticket_id", "opened_day", "shop_no", *menus, *window, *place)
 
 
-def _worth_reading(log: DataFrame, asked: DataFrame) -> DataFrame:
-    """The log, narrowed by literal conditions to the days and logtypes that any form asks for."""
-    rows = on_days(log, day_span(asked, "start_day", "end_day"))
-    logtypes = asked.select("logtype").distinct().take(_MAX_PUSHED_LOGTYPES + 1)
-    if len(logtypes) > _MAX_PUSHED_LOGTYPES:
-        return rows
-    return rows.where(F.col("logtype").isin([row.logtype for row in logtypes]))
-
-
 def _on_each_day(asked: DataFrame, logged: DayRange) -> DataFrame:
     """One row per ``log_dt`` of a window that the log has; a mistyped year adds no centuries."""
     first = F.greatest("start_day", day_literal(logged.first))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from listinglens.functions.times import DAY, interval, micros, to_local
 from listinglens.operators.dimensions import SEGMENT, eligible_shops
-from listinglens.operators.joins import small_side
+from listinglens.operators.joins import matching
 from listinglens.operators.ranges import count_in_ranges
 from listinglens.operators.requests import appearances, listed_shops, requests_and_shops, with_body
 from listinglens.operators.scans import timed, traffic
@@ -53,8 +53,7 @@ def ticket_evidence(tickets: DataFrame, sightings: DataFrame) -> DataFrame:
         "ticket_id", "shop_no", "day", time.alias("start"), (time + interval(DAY)).alias("stop")
     )
     days = F.explode(F.array("day", F.date_add("day", 1))).alias("day")
-    watched = small_side(tickets.select("shop_no", days).distinct())
-    relevant = sightings.join(watched, ["shop_no", "day"], "left_semi")
+    relevant = matching(sightings, tickets.select("shop_no", days), ["shop_no", "day"])
     return count_in_ranges(relevant.withColumn("requests", one()), ranges, with_first=True).select(
         "ticket_id",
         "shop_no",

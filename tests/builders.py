@@ -145,7 +145,10 @@ class DataFolder:
     def add(self, table: str, rows: Iterable[dict]) -> None:
         content = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
         number = len(list(self.folder(table).iterdir()))
-        pq.write_table(content, self.folder(table) / f"part-{number:04d}.parquet")
+        # A running stream must not see the file before it is complete.
+        unfinished = self.folder(table) / "_unfinished"
+        pq.write_table(content, unfinished)
+        unfinished.rename(self.folder(table) / f"part-{number:04d}.parquet")
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -44,6 +48,25 @@ def test_batches_run_with_adaptive_execution(spark, data, out_dir):
     assert settings == ["true"]
 
 
+def test_a_running_stream_picks_up_new_files(spark, data, out_dir):
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while not Path(out_dir, "live_minute_load/checkpoint/commits", str(batch_id)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(load.stream_minute_load, spark, data.path, out_dir, Pace(1))
+        try:
+            for batch_id in range(2):
+                data.add("request_log", [request("10 12:00:00")])
+                wait_for_batch(batch_id)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(running.result(), "minute_ts", "requests") == [(at("10 12:00:00"), 2)]
+
+
 def test_a_late_sighting_withdraws_the_only_alert_of_its_day(spark, data, out_dir):
     def alerts():
         rows = shops.stream_missing_shop_alerts(spark, data.path, out_dir)
@@ -86,7 +109,7 @@ def test_a_ticket_may_come_before_or_after_its_evidence(spark, data, out_dir):
     assert evidence() == [(1, 0, None)]
 
     moments = ["10 11:59:59.999", "11 11:59:59.999", "11 12:00:00"]
-    data.add("request_log", [request(time, [7, 7]) for time in moments])
+    data.add("request_log", [request(moment, [7, 7]) for moment in moments])
     assert evidence() == [(1, 1, at(moments[1]))]
 
     data.add("audit_tickets", [ticket(2, **opened)])
