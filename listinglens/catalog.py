@@ -20,7 +20,10 @@ def all_jobs() -> dict[str, Job]:
     jobs: dict[str, Job] = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            jobs |= jobs_in(importlib.import_module(module.name))
+            found = jobs_in(importlib.import_module(module.name))
+            if taken := found.keys() & jobs.keys():
+                raise RuntimeError(f"{module.name} reuses the job names {sorted(taken)}")
+            jobs |= found
     return jobs
 
 

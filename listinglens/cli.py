@@ -9,6 +9,7 @@ import logging
 import typing
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -68,11 +69,20 @@ def _add_options(group, function: Callable) -> None:
             parse, metavar = _VALUE_TYPES[kind]
             required = default is inspect.Parameter.empty
             hint = None if required or not default else f"default: {default}"
-            group.add_argument(flag, type=parse, metavar=metavar, required=required, help=hint)
+            group.add_argument(
+                flag, type=partial(_read, parse), metavar=metavar, required=required, help=hint
+            )
         else:
             _add_options(group, kind)
 
 
+def _read(parse: Callable[[str], object], text: str) -> object:
+    try:
+        return parse(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, object]:
     """The given options as keyword arguments. A form is put together from its fields."""
     arguments = {}

@@ -73,7 +73,7 @@ def merge(feed: DataFrame, initial_log: DataFrame, folder: str) -> DataFrame:
     log = PartitionedTable(spark, join(folder, "log"), LOG, ["log_dt"])
     journal = Journal(spark, join(folder, "journal"))
     if _SEEDED not in journal.finished():
-        log.replace(initial_log)
+        log.replace(initial_log, regroup=False)
         journal.record([_SEEDED])
     before = materialize(log.read().groupBy(*_FILING).agg(F.count("*").alias("rows_before")))
 

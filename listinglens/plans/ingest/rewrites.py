@@ -128,7 +128,7 @@ def migrate_legacy_log(
     legacy_log = on_days(read_table(spark, data_dir, "legacy_log"), days)
     log = read_log(spark, data_dir, days)
     path = job_dir(spark, out_dir, "unified_log")
-    written = write_by_day(unified_log(legacy_log, log), path, days=days)
+    written = write_by_day(unified_log(legacy_log, log), path, days=days, regroup=False)
     check_daily_counts(written, legacy=legacy_log, json=log)
     return written
 
@@ -138,7 +138,7 @@ def enrich_requests(
 ) -> DataFrame:
     """Store a flat request table with region and category names, for ad hoc demand analysis."""
     rows = flat_requests(read_log(spark, data_dir, days), read_table(spark, data_dir, "codes"))
-    return write_by_day(rows, job_dir(spark, out_dir, "flat_requests"), days=days)
+    return write_by_day(rows, job_dir(spark, out_dir, "flat_requests"), days=days, regroup=False)
 
 
 def unnest_ranked(
@@ -146,4 +146,4 @@ def unnest_ranked(
 ) -> DataFrame:
     """Store a flat, typed table of all result elements, for ad hoc exposure analysis."""
     rows = flat_elements(read_log(spark, data_dir, days))
-    return write_by_day(rows, job_dir(spark, out_dir, "flat_elements"), days=days)
+    return write_by_day(rows, job_dir(spark, out_dir, "flat_elements"), days=days, regroup=False)

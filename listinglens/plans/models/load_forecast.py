@@ -87,7 +87,8 @@ def load_forecast(
 ) -> DataFrame:
     """Forecast hourly requests per service for the days after training (default: the last 21).
 
-    Each run saves its model, and its errors on the forecast days, in a new numbered folder.
+    Each run saves its model, and its errors on the forecast days, in a new numbered folder. Those
+    errors are only meaningful if the log already holds the forecast days.
     """
     training = training or DayRange.trailing(local_today() - timedelta(days=1), TRAINING_DAYS - 1)
     if not training.is_bounded or (training.last - training.first).days < 6:

@@ -64,19 +64,24 @@ class PartitionedTable:
         return [value for (value,) in values.collect()]
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(rows, regroup=True).mode("append").parquet(self.path)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave all others as they are."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+    def replace(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Replace the partitions that ``rows`` fall in, and leave all others as they are.
+
+        Regrouping gives a small partition one file and splits a large one over many tasks. Rows
+        that come unshuffled from a table with the same partitions can do without that shuffle.
+        """
+        writer = self._writer(rows, regroup).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        clustered = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+    def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
+        rows = rows.select(*self.schema.names)
+        if regroup:
+            rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
-            clustered = clustered.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return clustered.write.partitionBy(*self.partition_by)
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows.write.partitionBy(*self.partition_by)
 
 
 class ReportTable(PartitionedTable):
@@ -117,11 +122,11 @@ class ReportTable(PartitionedTable):
 
 
 def write_by_day(
-    rows: DataFrame, path: str, day: str = "log_dt", days: DayRange = ALL_DAYS
+    rows: DataFrame, path: str, day: str = "log_dt", days: DayRange = ALL_DAYS, regroup: bool = True
 ) -> DataFrame:
     """Replace the days of ``rows`` in the table at ``path``, and read ``days`` back from it."""
     table = PartitionedTable.like(rows, path, day)
-    table.replace(rows)
+    table.replace(rows, regroup)
     return table.read().where(days.contains(F.col(day)))
 
 

@@ -35,6 +35,12 @@ def test_a_publishing_job_writes_under_its_out_dir(spark, data, out_dir):
     assert data_files(f"{out_dir}/digest_text/report/day=2024-01-10")
 
 
+def test_reversed_days_end_with_a_message(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["usage_daily", "--data-dir", "unused", "--days", "2024-01-09..2024-01-01"])
+    assert "ends before it starts" in capsys.readouterr().err
+
+
 def test_a_bad_form_ends_with_a_message(spark, data, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["exposure_any_region", "--data-dir", data.path, *WINDOW])
