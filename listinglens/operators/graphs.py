@@ -15,7 +15,7 @@ from listinglens.operators.joins import small_side
 from listinglens.sources.workspace import materialize, materialize_summing
 
 # How many edges a task is given, and how many Arrow batches (of 10,000) it holds at a time.
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 250_000
 _BATCHES_PER_CHUNK = 200
 
 # PageRank counts its nodes, and broadcasts their values only up to this many.
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edge_count == 0:
             break
         # Ranges keep the edges of a node together, unless there are too many for one task.
-        edges = edges.repartitionByRange(ceil(edge_count / EDGES_PER_TASK), "target", "source")
+        edges = edges.repartitionByRange(_tasks_for(edge_count), "target", "source")
 
     labels = parents.pop()
     while parents:
@@ -51,6 +51,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _tasks_for(edge_count: int) -> int:
+    return max(ceil(edge_count / EDGES_PER_TASK), 1)
+
+
 def _local_stars(edges: DataFrame, salt: int) -> DataFrame:
     """``node, root``: within each chunk of edges, the linked node with the least hash."""
 
@@ -89,12 +93,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     share = F.zeroifnull(F.try_divide("weight", "total")).alias("share")
     shares = edges.join(totals, "source").select("source", "target", share)
     # An idle loop keeps a node that nothing points at in every iteration.
-    shares = materialize(shares.union(totals.select("source", "source", F.lit(0.0))))
+    shares = shares.union(totals.select("source", "source", F.lit(0.0)))
+    shares, edge_count = materialize_summing(shares, F.lit(1))
 
+    # The edges are shuffled once and cached; a lost block is rebuilt from their checkpoint. With
+    # broadcast values an iteration then needs no shuffle, and otherwise none of the edges.
     fits_broadcast = node_count <= MAX_BROADCAST_NODES
-    if not fits_broadcast:
-        # The edges are shuffled once and cached. A lost block is rebuilt from their checkpoint.
-        shares = shares.repartition("source").sortWithinPartitions("source").persist()
+    key = "target" if fits_broadcast else "source"
+    shares = shares.repartition(_tasks_for(edge_count), key).sortWithinPartitions(key).persist()
 
     inflow = (damping * F.sum(F.col("value") * F.col("share"))).alias("inflow")
     values = totals.select("source", F.lit(1 / max(node_count, 1)).alias("value"))

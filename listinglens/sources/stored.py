@@ -113,11 +113,10 @@ class ReportTable(PartitionedTable):
         if not self.exists():
             self.replace(rows)
             return
-        stored, partition = self.read(), list(self.partition_by)
-        keys = owners.select(key)
-        former = stored.select(key, *partition).distinct().join(keys, key, "left_semi")
+        partition, keys = list(self.partition_by), owners.select(key)
+        former = self.read().select(key, *partition).distinct().join(keys, key, "left_semi")
         touched = materialize(former.select(partition).union(owners.select(partition)).distinct())
-        kept = stored.join(touched, partition, "left_semi").join(keys, key, "left_anti")
+        kept = self.read(only=self.partitions_of(touched)).join(keys, key, "left_anti")
         self.publish(rows.unionByName(kept), touched)
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglens.operators.joins import small_side
 from listinglens.sources.filesystem import join
 from listinglens.sources.stored import PartitionedTable, ReportTable, no_rows
 from listinglens.sources.tables import stream_table
@@ -74,7 +75,7 @@ class RunningTotals:
     def _on_top_of(self, earlier: DataFrame, totals: DataFrame) -> DataFrame:
         """A batch's totals plus the earlier ones, with the ``slot`` that those came from."""
         newest = earlier.groupBy(self.partition).agg(F.max_by("slot", "batch_id").alias("slot"))
-        newest = materialize(newest)
+        newest = small_side(newest)
         base = earlier.join(newest, [self.partition, "slot"], "left_semi").select(*totals.columns)
         return self._combine(base.unionByName(totals)).join(newest, self.partition, "left")
 
