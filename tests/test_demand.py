@@ -29,7 +29,7 @@ def test_trends_sort_by_day_then_volume_and_repeated_codes_multiply(spark, data)
 
 
 def test_scanning_misses_quoted_codes_and_parsing_misses_cut_off_bodies(spark, data):
-    # The second body is cut off on purpose.
+    # The cut-off body is made up for this test.
     bodies = [body(category="1"), body(category=2)[:-5]]
     data.add("request_log", [request("20 12:00:00", request=text) for text in bodies])
     scanned = trends.trend_category(spark, data.path, jan(20))

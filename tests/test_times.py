@@ -30,6 +30,7 @@ def test_cutting_and_printing_ignore_the_session_zone(spark, moment):
     )
 
 
+# Typing mistakes, made up for these tests.
 INVALID_TIMES = [
     "2024-02-30 10:00:00",
     "2024-01-10 24:00:00",
