@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from listinglens.catalog import all_jobs
-from listinglens.periods import DayRange
+from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.session import build_session
 from listinglens.sources.csv_files import write_csv
 from listinglens.vocabulary import SUPPORT_HEADINGS
@@ -48,7 +48,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command = commands.add_parser(
+            name,
+            help=purpose.splitlines()[0],
+            description=purpose,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="the folder with the input tables")
         command.add_argument("--local-cores", type=int, metavar="N", help="run on this machine")
@@ -56,11 +61,15 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="DIR", help="write the result to this new folder")
         command.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
         command.add_argument("--korean", action="store_true", help="use the support headings")
-        _add_options(command.add_argument_group("job options"), job)
+        _add_options(command, job, "job options")
     return parser
 
 
-def _add_options(group, function: Callable) -> None:
+def _add_options(
+    command: argparse.ArgumentParser, function: Callable, title: str, about: str | None = None
+) -> None:
+    """One option per parameter. A form or the like becomes a group of options, one per field."""
+    group = command.add_argument_group(title, about)
     for name, kind, default in _parameters(function):
         flag = f"--{name.replace('_', '-')}"
         if kind is bool:
@@ -68,12 +77,16 @@ def _add_options(group, function: Callable) -> None:
         elif kind in _VALUE_TYPES:
             parse, metavar = _VALUE_TYPES[kind]
             required = default is inspect.Parameter.empty
-            hint = None if required or not default else f"default: {default}"
+            hint = None if required or not default else f"default: {_describe(default)}"
             group.add_argument(
                 flag, type=partial(_read, parse), metavar=metavar, required=required, help=hint
             )
         else:
-            _add_options(group, kind)
+            _add_options(command, kind, name, inspect.getdoc(kind))
+
+
+def _describe(default: object) -> object:
+    return "all days" if default == ALL_DAYS else default
 
 
 def _read(parse: Callable[[str], object], text: str) -> object:

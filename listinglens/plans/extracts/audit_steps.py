@@ -22,7 +22,7 @@ from listinglens.plans.audits.tickets import form_report
 from listinglens.sources.tables import read_log, read_table, read_tables
 from listinglens.vocabulary import MARKET_LISTING, SUPPORT_HEADINGS
 
-ALL_TIME = AuditForm("1970-01-01 00:00:00", "2199-12-31 23:59:59")
+ALL_TIME = AuditForm("0001-01-02 00:00:00", "9999-12-30 23:59:59")
 
 _INPUTS = ("request_log", "shops", "codes")
 

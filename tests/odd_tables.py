@@ -45,6 +45,9 @@ _MOMENTS = (
 )
 _NUDGES_MS = (0, 0, 0, -1, 1, 999, 1_000, 59_999, 60_000, 120_000, 720_000, 720_001, 1_320_002)
 _SHOP_NUMBERS = (*range(1, 15), 100, 23)
+# The last two sort one way by code point and the other way in UTF-16.
+_STRANGE_SHOPS = ("", "007", "\uffee", "🍜")
+_STRANGE_TIMES = (datetime(1969, 12, 31, 14, 59, 59, 500_000), datetime(2024, 3, 10, 2, 30))
 
 _MORE_CODES = [
     *(CODES[index] for index in (0, 1, 3, 3, 6)),
@@ -71,6 +74,7 @@ def odd_tables(root: Path, seed: int = 7) -> DataFolder:
     rng, data = random.Random(seed), DataFolder(root)
     log = [_request(rng) for _ in range(900)]
     log += [request("20 12:00:00", [1, 2, 3])] * 450
+    log += [request("20 12:00:01", [_element(rng) for _ in range(300)])]
     feed = [_line(rng, number, log) for number in range(150)]
     tickets = [_ticket(rng, number) for number in range(90)]
     for table, rows in {"request_log": log, "log_feed": feed, "audit_tickets": tickets}.items():
@@ -79,6 +83,7 @@ def odd_tables(root: Path, seed: int = 7) -> DataFolder:
             data.add(table, rows[part::3])
     data.add("legacy_log", [_legacy_request(rng) for _ in range(300)])
     data.add("shops", [shop(number, **_attributes(rng)) for number in (*range(1, 13), 23, 40, 41)])
+    data.add("shops", map(shop, _STRANGE_SHOPS))
     updates = [_update(rng, number) for number in range(70)]
     data.add("shop_updates", updates + updates[:9])
     data.add("codes", _MORE_CODES)
@@ -112,7 +117,7 @@ def _element(rng: random.Random) -> str | None:
         "finishAt": rng.choice(["2024-01-20", None, "later"]),
     }
     text = element(
-        _mostly(rng, number, str(number), f" {number}", None, share=0.9),
+        _mostly(rng, number, str(number), f" {number}", None, *_STRANGE_SHOPS, share=0.85),
         rng.choice([None, "BASIC", "PLUS", "PREMIUM", "plus"]),
         _mostly(rng, rng.choice([10.5, 50.5, 90.5]), None, "high", "70.5", 7),
         **rng.choice(
@@ -138,13 +143,15 @@ def _request(rng: random.Random) -> dict:
         ("COURIER", None),
         ("OTHER", "ListingLog"),
         (None, "Listing"),
+        ("", ""),
+        ("MARKET ", "MarketListingLog\n"),
         share=0.55,
     )
     return row | {
         "env": _mostly(rng, "RELEASE", "TEST", "release", None, share=0.93),
         "log_dt": row["log_dt"] + timedelta(days=_mostly(rng, 0, 1, 2, -1, share=0.9)),
         "log_hour": _mostly(rng, row["log_hour"], None, -1, 24, 12, share=0.9),
-        "log_date": _mostly(rng, row["log_date"], None, share=0.96),
+        "log_date": _mostly(rng, row["log_date"], None, None, *_STRANGE_TIMES, share=0.94),
     }
 
 
