@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from listinglens.functions.documents import has_results
 from listinglens.operators.dimensions import RegionRule, eligible_shops, regions
+from listinglens.operators.joins import matching
 from listinglens.operators.ordering import ordered
 from listinglens.operators.requests import with_scanned_body
 from listinglens.operators.scans import in_window, timed, traffic
@@ -43,6 +44,8 @@ def neighborhood_pairs(
     requests = with_scanned_body(rows, *_PLACE, "page").select(
         *_PLACE, "logtype", "local_ts", "page", F.col("resultshops").alias("results")
     )
+    if (shop_patterns, place_patterns) != (ShopPatterns(), PlacePatterns()):
+        requests = matching(requests, chosen, _PLACE)
     return candidates(requests, chosen, _PLACE).withColumn("shop_ids", F.col("results"))
 
 

@@ -16,6 +16,9 @@ from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.sources.tables import read_log
 from listinglens.sources.workspace import materialize
 
+# An unusually long page is cut into stretches of this many shops, which go to different tasks.
+SHOPS_PER_STRETCH = 100
+
 
 def closest_rivals(log: DataFrame, places: int = 5) -> DataFrame:
     """For each shop, the rivals it shares most pages with, and how often they stand above it.
@@ -25,12 +28,16 @@ def closest_rivals(log: DataFrame, places: int = 5) -> DataFrame:
     meetings before anything is shuffled.
     """
     by_last_position = F.reverse(F.array_distinct(F.reverse("page"))).alias("page")
-    pages = materialize(count_requests(_pages(log), by_last_position))
-    entries = pages.select("*", F.posexplode("page").alias("before", "shop_no"))
+    starts = F.sequence(F.lit(0), F.size("page"), F.lit(SHOPS_PER_STRETCH))
+    stretches = _pages(log).select(by_last_position).withColumn("start", F.explode(starts))
+    stretches = materialize(count_requests(stretches, "page", "start"))
+    own_shops = F.posexplode(F.slice("page", F.col("start") + 1, SHOPS_PER_STRETCH))
+    entries = stretches.select("*", own_shops.alias("index", "shop_no"))
     listed = small_side(sum_requests(entries, ["shop_no"]))
 
     lower, upper, requests = F.col("shop_no"), F.col("upper"), F.col("requests")
-    meetings = entries.withColumn("upper", F.explode(F.slice("page", 1, F.col("before"))))
+    above = F.slice("page", 1, F.col("start") + F.col("index"))
+    meetings = entries.withColumn("upper", F.explode(above))
     pairs = meetings.groupBy(F.least(lower, upper).alias("a"), F.greatest(lower, upper).alias("b"))
     pairs = pairs.agg(
         F.sum(requests).alias("together"),

@@ -7,6 +7,7 @@ import pytest
 from listinglens import presets
 from listinglens.catalog import all_jobs, jobs_in
 from listinglens.operators import dimensions, joins, ordering
+from listinglens.plans.ranking import rivals
 from tests.odd_tables import odd_tables
 from tests.sql_checks import assert_matches_definition
 
@@ -17,6 +18,7 @@ from tests.sql_checks import assert_matches_definition
         "appearances_against_shop_state",
         "exposure_any_region",
         "merge_feed_into_log",
+        "shop_competitors",
         "shop_history",
         "shop_missing_spells",
         "stream_ticket_evidence",
@@ -29,6 +31,7 @@ def test_with_hot_keys_and_nothing_small_enough_to_broadcast(
     monkeypatch.setattr(ordering, "MAX_ROWS_PER_WINDOW", 5)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 2)
+    monkeypatch.setattr(rivals, "SHOPS_PER_STRETCH", 2)
     monkeypatch.setattr(dimensions, "MAX_BROADCAST_CODES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     data = odd_tables(tmp_path, seed=11)
