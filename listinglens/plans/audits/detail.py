@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglens.functions.documents import ELEMENT
 from listinglens.functions.times import local_time, to_local
 from listinglens.operators.dimensions import active_shops, eligible_shops, locate
+from listinglens.operators.joins import small_side
 from listinglens.operators.ordering import numbered, ordered
-from listinglens.operators.requests import appearances, listed_shops, with_body
+from listinglens.operators.requests import appearances, listed_shops, with_body, with_json_fields
 from listinglens.operators.scans import listings, on_days, traffic
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.plans.audits.forms import AuditForm, ShopPatterns
@@ -46,7 +48,12 @@ def appearance_details(
     )
     chosen = form.chosen_shops(eligible_shops(shops, codes))
     chosen = chosen.where(form.accepts("category_cd", "category_nm"))
-    shown = appearances(requests, *SERVED_ATTRIBUTES).join(chosen, "shop_no")
+    if form.narrows_shops:
+        # Few elements survive the join, so it pays to read their attributes in a second step.
+        shown = appearances(requests).join(small_side(chosen), "shop_no")
+        shown = with_json_fields(shown, ELEMENT, "element", *SERVED_ATTRIBUTES)
+    else:
+        shown = appearances(requests, *SERVED_ATTRIBUTES).join(chosen, "shop_no")
     copy = F.explode(F.sequence(F.lit(1), F.col("copies") * F.col("region_copies")))
     details = shown.withColumn("copy", copy).select(
         "rank",

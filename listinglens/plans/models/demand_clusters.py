@@ -24,7 +24,7 @@ _LUNCH_HOURS = (5, 14)
 _DINNER_HOURS = (15, 20)
 
 # The search ends once at most this share of neighborhoods would still change cluster.
-_SETTLED_SHARE = 0.01
+_SETTLED_SHARE = 0.001
 _MAX_ITERATIONS = 100
 
 Centers = dict[int, list[float]]

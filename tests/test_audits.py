@@ -67,6 +67,44 @@ def test_details_are_sorted_by_rank_then_time(spark, seven_lists):
     assert found == [(1, 0, 1), (1, 3, 3), (2, 1, 3), (3, 3, 3)]
 
 
+def test_detail_filters_apply_a_category_to_both_request_and_shop(spark, data):
+    data.add("shops", [shop(12), shop(120, ct_cd="2"), shop(5)])
+    listed = [5, element(12, "PLUS"), 120]
+    bodies = [body(category=1), body(category=2)]
+    data.add("request_log", [request("10 12:00:00", listed, request=text) for text in bodies])
+
+    def details(**filters):
+        rows = detail.exposure_detail(spark, data.path, replace(FORM, shop_pattern="12", **filters))
+        return sorted(tuples(rows, "shop_no", "request_category_cd", "ad_kind", "shop_score"))
+
+    assert len(details()) == 4
+    assert details(category_cd="1") == [("12", "1", "PLUS", "50.5")]
+
+
+@pytest.mark.parametrize(
+    "audit",
+    [
+        any_region.exposure_any_region,
+        any_region.missed_any_region,
+        any_region.missed_any_region_absent,
+    ],
+)
+def test_audits_over_all_regions_sort_by_time_region_and_offset(spark, data, audit):
+    places = [("00", 1201, 0), ("01", 1101, 5), ("01", 1101, 10), ("01", 1102, 0), ("01", 1201, 0)]
+    rows = [
+        request(f"10 12:00:{second}", [index + 1], request=body(neighborhood, 1, offset))
+        for index, (second, neighborhood, offset) in enumerate(places)
+    ]
+    data.add("shops", [shop(7)])
+    data.add("request_log", rows[::-1])
+    form = replace(FORM, logtype="MarketListingLog", owner_no="900", full_list=True)
+
+    lists = [(row["resultshops"],) for row in rows]
+    assert tuples(audit(spark, data.path, form), "results") == lists
+    old_town = audit(spark, data.path, replace(form, neighborhood_nm="Old Town"))
+    assert tuples(old_town, "results") == [lists[3]]
+
+
 def test_equal_requests_merge_unless_the_full_list_is_kept(spark, data):
     data.add("shops", [shop(7)])
     data.add("request_log", [request("10 12:00:00", ids) for ids in ([7], [5], [5])])
