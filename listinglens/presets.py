@@ -180,17 +180,17 @@ def scan_overnight_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def owner_shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The franchise owner's shops."""
+    """The active shops that an exact filter on the franchise owner chooses."""
     return lookups.shops_by_value(spark, data_dir, owner_no=FRANCHISE_OWNER)
 
 
 def kitchen_shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kitchens and houses."""
+    """The active shops that the patterns for kitchens and houses choose."""
     return lookups.shops_by_pattern(spark, data_dir, KITCHENS)
 
 
 def home_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neighborhoods of the home province."""
+    """The neighborhoods of the home province, chosen by its name."""
     return lookups.province_neighborhoods(spark, data_dir, PROVINCE)
 
 
