@@ -23,7 +23,7 @@ MAX_BROADCAST_NODES = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for the undirected edges ``source, target`` between text nodes.
+    """``node, component`` for the undirected edges ``source, target``, of texts or integers.
 
     A component is named after any one of its nodes. Give a lone node an edge to itself.
 
@@ -77,7 +77,8 @@ def _local_stars(edges: DataFrame, salt: int) -> DataFrame:
             yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
     hashes = {f"{end}_hash": F.xxhash64(end, F.lit(salt)) for end in ("source", "target")}
-    return edges.withColumns(hashes).mapInArrow(to_stars, "node STRING, root STRING")
+    kind = edges.schema["source"].dataType.simpleString()
+    return edges.withColumns(hashes).mapInArrow(to_stars, f"node {kind}, root {kind}")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

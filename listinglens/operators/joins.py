@@ -6,19 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from listinglens.sources.workspace import materialize_summing
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_LANE = 200
 
-# What a row takes in a hash table apart from its text: a fixed part, and a part per column.
+# What a row takes in a hash table apart from its text: a fixed part, and a part per value.
 _ROW_BYTES = 32
 _COLUMN_BYTES = 16
 
 
 def small_side(rows: DataFrame) -> DataFrame:
-    """Materialize flat rows, measuring them on the way, and broadcast them if they fit.
+    """Materialize rows, measuring them on the way, and broadcast them if they fit.
 
     Spark only guesses the size of a computed table, and would shuffle the large side before it
     learns better. Rows that do not fit are shuffled afresh instead, which is what adaptive
@@ -53,6 +54,21 @@ def spread_join(dealt: DataFrame, copied: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(_ROW_BYTES + _COLUMN_BYTES * len(rows.columns))
-    return sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    sizes = (_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    return sum(sizes, F.lit(_ROW_BYTES))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_COLUMN_BYTES).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return fixed + F.zeroifnull(F.octet_length(value))
+        case StructType():
+            return sum((_value_bytes(value[field.name], field.dataType) for field in kind), fixed)
+        case ArrayType(elementType=element):
+            total = F.aggregate(value, fixed, lambda size, item: size + _value_bytes(item, element))
+            return F.coalesce(total, fixed)
+        case MapType(keyType=keys, valueType=values):
+            key_bytes = _value_bytes(F.map_keys(value), ArrayType(keys))
+            return key_bytes + _value_bytes(F.map_values(value), ArrayType(values))
+    return fixed

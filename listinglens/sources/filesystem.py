@@ -1,8 +1,9 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach. Nothing here replaces or removes a file."""
 
 from __future__ import annotations
 
 import posixpath
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file; fail if it exists."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
