@@ -16,36 +16,34 @@ _AD_KIND = "[A-Z]+"
 _DATE = "[-0-9]+"
 
 
-def _request_layout(slot: Slot) -> str:
+def _request_members(slot: Slot) -> dict[str, str]:
     offset = slot("page_offset", f"(?>0|{_ID})")
-    page = '"page":' + slot("page", rf'\{{"from":{offset},"size":{_ID}\}}')
-    others = (
-        f'"subRegionId4User":{slot("neighborhood_cd", _ID)}'
-        f'(?:,"categoryId":{slot("category_cd", _ID)})?+'
-        f'(?:,"franchiseNumber":{slot("franchise_no", _ID)})?+'
-        r'(?:,"keyword":"[^"\\\x00-\x1f]*")?+'
-        ',"appVersion":"[0-9.]*"'
-    )
-    return f"(?:{others}(?:,{page})?+|{page},{others})"
-
-
-def _element_layout(slot: Slot) -> str:
+    return {
+        "subRegionId4User": slot("neighborhood_cd", _ID),
+        "categoryId": slot("category_cd", _ID),
+        "franchiseNumber": slot("franchise_no", _ID),
+        "keyword": r'"[^"\\\x00-\x1f]*"',
+        "appVersion": '"[0-9.]*"',
+        "page": slot("page", rf'\{{"from":{offset},"size":{_ID}\}}'),
+    }
+
+
+def _element_members(slot: Slot) -> dict[str, str]:
     def period(name: str, closure: str) -> str:
         start, finish = slot(f"{closure}_start", _DATE), slot(f"{closure}_finish", _DATE)
         return slot(name, rf'\{{"startAt":"{start}","finishAt":(?:"{finish}"|null)\}}')
 
-    ads = slot("ads_in_service", rf'\[(?:"{_AD_KIND}"(?:,"{_AD_KIND}")*+)?+\]')
-    return (
-        f'"shopNumber":{slot("shop_no", _ID)}'
-        rf',"shopAd":(?>\{{"adKind":"{slot("ad_kind", _AD_KIND)}"\}}|null)'
-        f',"shopAdsInService":{ads}'
-        f',"shopScore":{slot("shop_score", _ID + "[.][0-9]+")}'
-        f'(?:,"temporaryCloseDate":{period("temporary_close_date", "temporary")})?+'
-        f'(?:,"closeDate":{period("close_date", "regular")})?+'
-        f',"useQuickPay":{slot("use_quick_pay", _FLAG)}'
-        f',"blocked":{slot("blocked", _FLAG)}'
-        f',"shopOpened":{slot("shop_opened", _FLAG)}'
-    )
+    return {
+        "shopNumber": slot("shop_no", _ID),
+        "shopAd": rf'(?>\{{"adKind":"{slot("ad_kind", _AD_KIND)}"\}}|null)',
+        "shopAdsInService": slot("ads_in_service", rf'\[(?:"{_AD_KIND}"(?:,"{_AD_KIND}")*+)?+\]'),
+        "shopScore": slot("shop_score", f"{_ID}[.][0-9]+"),
+        "temporaryCloseDate": period("temporary_close_date", "temporary"),
+        "closeDate": period("close_date", "regular"),
+        "useQuickPay": slot("use_quick_pay", _FLAG),
+        "blocked": slot("blocked", _FLAG),
+        "shopOpened": slot("shop_opened", _FLAG),
+    }
 
 
 REQUEST = Document(
@@ -56,7 +54,11 @@ REQUEST = Document(
         "page": "page",
         "page_offset": "page.from",
     },
-    usual_layout=_request_layout,
+    members=_request_members,
+    usual_orders=[
+        "subRegionId4User categoryId? franchiseNumber? keyword? appVersion page?",
+        "page subRegionId4User categoryId? franchiseNumber? keyword? appVersion",
+    ],
 )
 
 ELEMENT = Document(
@@ -75,7 +77,11 @@ ELEMENT = Document(
         "blocked": "blocked",
         "shop_opened": "shopOpened",
     },
-    usual_layout=_element_layout,
+    members=_element_members,
+    usual_orders=[
+        "shopNumber shopAd shopAdsInService shopScore temporaryCloseDate? closeDate?"
+        " useQuickPay blocked shopOpened"
+    ],
 )
 
 CLOSURE_FIELDS = ("temporary_start", "temporary_finish", "regular_start", "regular_finish")

@@ -25,10 +25,22 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-_FRACTION = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][-+]?[0-9]+)?|[eE][-+]?[0-9]+)"
 _DECIMAL = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 _NAMED_GROUP = re.compile(r"\(\?P<(\w+)>")
 
+_NUMBER = r"-?(?>0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+# The text up to the next number that a parser would respell, such as 1.50 or -0, and that number.
+_RESPELLED_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?>0|-?[1-9][0-9]*+)(?![0-9.eE]))*+)'
+    rf"({_NUMBER})(?=\s*[,}}\]])"
+)
+# The values that a layout lets unknown members have: plain scalars, and arrays or objects of them.
+_SCALAR = rf'(?>"[^"\\\x00-\x1f]*+"|{_NUMBER}|true|false|null)'
+_FLAT_VALUE = (
+    rf"(?>{_SCALAR}|\[(?:{_SCALAR}(?:,{_SCALAR})*+)?+\]"
+    rf'|\{{(?:"\w++":{_SCALAR}(?:,"\w++":{_SCALAR})*+)?+\}})'
+)
+
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, even inside a branch or a lambda."""
@@ -38,18 +50,24 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def parse_object(text: Column, members: str) -> Column:
     """``text`` as a struct of the given DDL members, or null unless it is one object that fits.
 
-    ``from_json`` stops at the object's closing brace and ignores what follows. Parsing the text
-    as the first of exactly two array items makes it check the text to its end.
+    ``from_json`` stops at the object's closing brace and ignores what follows. So the text is
+    parsed as the middle one of three array items. The outer two hold the text's own hash, which the
+    text cannot imitate in order to close the array early.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items ARRAY<STRUCT<{members}>>, error STRING", _STRICT)
 
-    def first_item(result: Column) -> Column:
-        items = result["items"]
-        sound = result["error"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(sound, F.get(items, 0))
+    def between_seals(seal: Column) -> Column:
+        opening = F.concat(F.lit('{"items":[{"seal":"'), seal, F.lit('"},'))
+        wrapped = F.concat(opening, text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+        schema = f"items ARRAY<STRUCT<{members}, seal STRING>>, error STRING"
+
+        def middle_item(result: Column) -> Column:
+            first, middle, last = (F.get(result["items"], index) for index in range(3))
+            is_sealed = (F.size(result["items"]) == 3) & (first.seal == seal) & (last.seal == seal)
+            return F.when(result["error"].isNull() & is_sealed, middle.dropFields("seal"))
+
+        return bind(F.from_json(wrapped, schema, _STRICT), middle_item)
 
-    return bind(parsed, first_item)
+    return bind(_seal_of(text), between_seals)
 
 
 @dataclass(frozen=True)
@@ -57,70 +75,132 @@ class Document:
     """A kind of JSON text, most instances of which one serializer wrote in one layout.
 
     Reading JSON is the main cost of most jobs, and starting a parser costs more than a short text
-    takes to read. ``usual_layout`` gives a pattern for what stands between the outer braces. A
-    text that matches it is thereby proven valid, and the same match captures its fields. Every
-    other text goes through the parser, so the layout decides only the speed, never the result.
+    takes to read. A text that matches a layout is thereby proven valid, and the same match captures
+    its fields. First the usual layout is tried, then one that takes the members in any order and
+    with unknown ones among them. Every other text goes through the parser. So the layouts decide
+    only the speed, never the result.
+
+    Attributes:
+        paths: For each field, the keys that lead to it, joined by dots.
+        members: Gives the pattern of each member's usual values.
+        usual_orders: The orders in which the serializer writes keys; ``key?`` may be missing.
     """
 
     paths: Mapping[str, str]
-    usual_layout: Callable[[Slot], str]
+    members: Callable[[Slot], Mapping[str, str]]
+    usual_orders: Sequence[str]
+
+    def usual_layout(self, slot: Slot) -> str:
+        """A pattern for what stands between the outer braces."""
+        values = self.members(slot)
+
+        def member(entry: str) -> str:
+            key = entry.removesuffix("?")
+            pattern = f',"{key}":{values[key]}'
+            return pattern if key == entry else f"(?:{pattern})?+"
+
+        orders = ("".join(map(member, order.split()))[1:] for order in self.usual_orders)
+        return f"(?:{'|'.join(orders)})"
+
+    def free_layout(self, slot: Slot) -> str:
+        """The same for any order of the members, and any further ones with flat values."""
+        values = self.members(slot)
+        # A null captures nothing, so after a member of the same name it would leave that one's.
+        known = [
+            f'"{key}":{value}' + (f'(?!(?s:.*)"{key}")' if _may_skip_a_field(value) else "")
+            for key, value in values.items()
+        ]
+        unknown = rf'"(?!(?:{"|".join(values)})")\w++":{_FLAT_VALUE}'
+        return rf'(?:(?>{"|".join(known)}|{unknown})(?>,(?=")|(?=\}})))*+'
 
     def is_valid(self, text: Column) -> Column:
         """Whether ``text`` is one complete JSON object; never null."""
-        layout, _ = self._layout(capturing=())
+        usual, free = (_compile(layout, ())[0] for layout in (self.usual_layout, self.free_layout))
         parses = parse_object(text, "unused STRING").isNotNull()
-        return text.isNotNull() & (full_match(text, rf"\{{{layout}\}}") | parses)
+        return text.isNotNull() & (full_match(text, rf"\{{(?:{usual}|{free})\}}") | parses)
 
     def main_field(self, text: Column, name: str) -> Column:
         """A field that the usual layout always has, in one place. Cheaper than :meth:`fields`."""
-        layout, _ = self._layout(capturing=(name,))
-        captured = F.regexp_extract_all(text, F.lit(rf"\A\{{{layout}\}}\z"))
-        return F.coalesce(F.get(captured, 0), self._parse(text, (name,))[name])
+
+        def captured(layout: Callable[[Slot], str]) -> Column:
+            pattern, _ = _compile(layout, (name,))
+            return F.regexp_extract_all(text, F.lit(rf"\A\{{{pattern}\}}\z"))
+
+        usual, free = captured(self.usual_layout), F.array_remove(captured(self.free_layout), "")
+        return F.coalesce(F.get(usual, 0), F.get(free, 0), self._parse(text, (name,))[name])
 
     def fields(self, text: Column, *names: str) -> Column:
         """A struct of the named fields of ``text``."""
         return bind(self.captures(text, names), lambda parts: self.assemble(parts, text, names))
 
     def captures(self, text: Column, names: Sequence[str]) -> Column:
-        """The first half of :meth:`fields`: "{" if the layout matched, then the fields' texts."""
-        layout, groups = self._layout(capturing=names)
-        backreferences = (
-            "".join(f"${number}" for number, group in enumerate(groups, 2) if group == name)
-            for name in names
-        )
-        pattern = rf"\A(?:(\{{){layout}\}}\z|(?s:.*))"
-        return F.split(F.regexp_replace(text, pattern, "\t".join(("$1", *backreferences))), "\t")
+        """The first half of :meth:`fields`: what the usual layout captures."""
+        return _captures(text, self.usual_layout, names)
 
     def assemble(self, parts: Column, text: Column, names: Sequence[str]) -> Column:
-        """The second half: the struct from the :meth:`captures`, or else from the parser."""
-        usual = (F.when(parts[i] != "", parts[i]).alias(name) for i, name in enumerate(names, 1))
-        return F.when(parts[0] == "{", F.struct(*usual)).otherwise(self._parse(text, names))
-
-    def _layout(self, capturing: Sequence[str]) -> tuple[str, list[str]]:
-        """The layout's pattern, and the field that each of its capturing groups holds."""
-        named = self.usual_layout(
-            lambda name, value: f"(?P<{name}>{value})" if name in capturing else value
+        """The second half: the struct from the :meth:`captures`, or else by the slower means."""
+        unusual = bind(
+            _captures(text, self.free_layout, names),
+            lambda free_parts: _if_captured(free_parts, names).otherwise(self._parse(text, names)),
         )
-        return _NAMED_GROUP.sub("(", named), _NAMED_GROUP.findall(named)
+        return _if_captured(parts, names).otherwise(unusual)
 
     def _parse(self, text: Column, names: Sequence[str]) -> Column:
+        """The parser would turn 58.10 into 58.1, so such numbers pass it as marked strings."""
         paths = {name: self.paths[name] for name in names}
         keys = sorted({path.partition(".")[0] for path in paths.values()})
-        # The parser would turn 58.10 into 58.1; in quotes it stays as written.
-        as_written = text
-        for key in keys:
-            as_written = F.regexp_replace(
-                as_written, rf'"{key}"(\s*:\s*)({_FRACTION})', f'"{key}"$1"$2"'
-            )
-
-        def pick(top: Column) -> Column:
-            values = (
-                (F.get_json_object(text, f"$.{path}") if "." in path else top[path]).alias(name)
-                for name, path in paths.items()
-            )
-            return F.when(top.isNotNull(), F.struct(*values))
-
-        return bind(parse_object(as_written, ", ".join(f"`{key}` STRING" for key in keys)), pick)
+        members, quote = ", ".join(f"`{key}` STRING" for key in keys), F.lit('"')
+
+        def read(mark: Column, marked: Column) -> Column:
+            def field(top: Column, path: str) -> Column:
+                value = F.get_json_object(marked, f"$.{path}") if "." in path else top[path]
+                for marker in (F.concat(quote, mark), F.concat(mark, quote), mark):
+                    value = F.replace(value, marker)
+                return value
+
+            def pick(top: Column) -> Column:
+                values = (field(top, path).alias(name) for name, path in paths.items())
+                return F.when(top.isNotNull(), F.struct(*values))
+
+            return bind(parse_object(marked, members), pick)
+
+        def with_mark(mark: Column) -> Column:
+            as_string = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, quote)
+            marked = F.regexp_replace(text, _RESPELLED_NUMBER, as_string)
+            return bind(marked, lambda marked: read(mark, marked))
+
+        return bind(_seal_of(text), with_mark)
+
+
+def _seal_of(text: Column) -> Column:
+    """A short string that ``text`` does not contain."""
+    return F.concat(F.lit("~"), F.hex(F.xxhash64(text)), F.lit("~"))
+
+
+def _may_skip_a_field(value_pattern: str) -> bool:
+    return "null" in value_pattern and _NAMED_GROUP.search(value_pattern) is not None
+
+
+def _compile(layout: Callable[[Slot], str], capturing: Sequence[str]) -> tuple[str, list[str]]:
+    """A layout's pattern, and the field that each of its capturing groups holds."""
+    named = layout(lambda name, value: f"(?P<{name}>{value})" if name in capturing else value)
+    return _NAMED_GROUP.sub("(", named), _NAMED_GROUP.findall(named)
+
+
+def _captures(text: Column, layout: Callable[[Slot], str], names: Sequence[str]) -> Column:
+    """An array that starts with "{" if the layout matched, followed by the fields' texts."""
+    members, groups = _compile(layout, names)
+    backreferences = (
+        "".join(f"${number}" for number, group in enumerate(groups, 2) if group == name)
+        for name in names
+    )
+    pattern = rf"\A(?:(\{{){members}\}}\z|(?s:.*))"
+    return F.split(F.regexp_replace(text, pattern, "\t".join(("$1", *backreferences))), "\t")
+
+
+def _if_captured(parts: Column, names: Sequence[str]) -> Column:
+    fields = (F.when(parts[i] != "", parts[i]).alias(name) for i, name in enumerate(names, 1))
+    return F.when(parts[0] == "{", F.struct(*fields))
 
 
 def json_literal(value: list, data_type: str) -> Column:

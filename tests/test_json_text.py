@@ -12,13 +12,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from listinglens.functions.documents import ELEMENT, REQUEST, as_offset, shop_of
-from listinglens.functions.json_text import as_flag, as_number, as_texts
+from listinglens.functions.json_text import Document, as_flag, as_number, as_texts
 from tests.builders import body, compact, element
 from tests.sql_checks import fetch
 
 PERIOD = {"startAt": "2024-01-05", "finishAt": "2024-01-09"}
 ELEMENTS = [
     element(7),
+    element(8, "PLUS", badge={"new": True, "stars": 4}, tags=["a", None]),
     element(153, "PLUS", temporaryCloseDate=PERIOD, closeDate=PERIOD | {"finishAt": None}),
 ]
 BODIES = [
@@ -101,12 +102,16 @@ def test_only_one_complete_object_is_valid(spark):
         '{"a":1}{"a":2}',
         '{"a":1},{"a":2}',
         '{"a":1}]',
+        '{"subRegionId4User":1},null]} junk',
+        '{"a":1},{"seal":"~0~"}]}',
+        '{"a":1}],"items":[{},{"a":1}',
+        "{1.5:2}",
         "[{}]",
         "{'a':1}",
         '{"a":NaN}',
         "null",
     ]
-    assert evaluate(spark, [*texts, None, " {}\n"], REQUEST.is_valid) == [False] * 8 + [True]
+    assert evaluate(spark, [*texts, None, " {}\n"], REQUEST.is_valid) == [False] * 12 + [True]
 
 
 def test_numbers_stay_as_written(spark):
@@ -115,6 +120,32 @@ def test_numbers_stay_as_written(spark):
     assert scores == ["58.10", "1e2", "-0.50"]
 
 
+@pytest.mark.parametrize(
+    ("page", "offset"),
+    [
+        ('{"from":0,"categoryId":1.5}', "0"),
+        ('{"from":-0}', "-0"),
+        ('{"from":1.50,"size":[1e2,"1e2","\\":1.50,"]}', "1.50"),
+    ],
+)
+def test_nested_numbers_stay_as_written(spark, page, offset):
+    def read(text):
+        return REQUEST.fields(text, "category_cd", "page", "page_offset")
+
+    [fields] = evaluate(spark, [f'{{"categoryId": 2.0 , "page":{page}}}'], read)
+    assert fields == {"category_cd": "2.0", "page": page, "page_offset": offset}
+
+
+def test_new_and_reordered_members_need_no_parser(spark, monkeypatch):
+    unparsed = F.lit(None).cast("struct<shop_no: string, ad_kind: string>")
+    monkeypatch.setattr(Document, "_parse", lambda *arguments: unparsed)
+    reordered = compact(dict(reversed(json.loads(element(7, "PLUS")).items())))
+    texts = [element(7, "PLUS", rating=4.5, tags=["new"]), reordered]
+    fields = evaluate(spark, texts, lambda text: ELEMENT.fields(text, "shop_no", "ad_kind"))
+    assert fields == [{"shop_no": "7", "ad_kind": "PLUS"}] * 2
+    assert evaluate(spark, texts, shop_of) == ["7", "7"]
+
+
 @pytest.mark.parametrize(
     ("convert", "expected"),
     [
