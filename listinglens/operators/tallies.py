@@ -20,17 +20,21 @@ def answered_listings(log: DataFrame, codes: DataFrame, *fields: str) -> DataFra
     return with_segment(listings(log).where(has_results()), codes, *fields)
 
 
-def daily_tallies(requests: DataFrame) -> DataFrame:
+def daily_tallies(requests: DataFrame, across_pages: bool = False) -> DataFrame:
     """Per day, segment and shop: the ``requests`` that showed it, their best and summed rank.
 
-    The row with a null ``shop_no`` counts all requests of that day and segment.
+    The row with a null ``shop_no`` counts all requests of that day and segment. Ranks are within
+    a page, or else ``across_pages``, where only the ``ranked_requests`` with a ``page_offset`` have
+    one.
     """
     rows = requests_and_shops(requests)
-    ranked = rows.withColumn("rank", last_position(F.col("shop_ids"), F.col("shop_no")))
+    rank = last_position(F.col("shop_ids"), F.col("shop_no"))
+    ranked = rows.withColumn("rank", F.col("page_offset") + rank if across_pages else rank)
     return ranked.groupBy("log_dt", *SEGMENT, "shop_no").agg(
         F.count("*").alias("requests"),
         F.min("rank").alias("best_rank"),
         F.sum("rank").alias("rank_sum"),
+        F.count("rank").alias("ranked_requests"),
     )
 
 

@@ -1,8 +1,8 @@
 """What a shop gains by moving to a higher ad kind, by difference in differences.
 
-A shop's first-page exposure and rank in the days after its upgrade are compared with the days
-before. The same change among the shops of its segment that never changed their ad kind is
-subtracted, which removes whatever happened to the whole segment in the meantime.
+A shop's exposure on any page, and its rank across pages, in the days after its upgrade are compared
+with the days before. The same change among the shops of its segment that never changed their ad
+kind is subtracted, which removes whatever happened to the whole segment in the meantime.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listinglens.functions.labels import first_that_applies
 from listinglens.operators.dimensions import SEGMENT, eligible_shops
 from listinglens.operators.scans import listings
 from listinglens.operators.tallies import answered_listings, daily_tallies, shop_days
@@ -20,55 +21,81 @@ from listinglens.sources.stored import Versions
 from listinglens.sources.tables import read_log, read_tables
 from listinglens.sources.workspace import job_dir, materialize
 
-_SUMS = ("eligible_requests", "shown_requests", "rank_sum")
+# Why an upgrade may have no estimate.
+OBSTACLES = ("not_eligible", "no_days_before", "no_days_after", "no_controls")
+
+_SUMS = ("eligible_requests", "shown_requests", "ranked_requests", "rank_sum")
 
 
 def upgrade_effects(
     log: DataFrame, shops: DataFrame, codes: DataFrame, window_days: int = 7
 ) -> DataFrame:
-    """One row per upgrade that has data on both sides, with the gain in show rate and in rank.
+    """One row per upgrade, with the gain in show rate and in rank, or else its ``obstacle``.
 
     Controls are the segment's steady shops with the upgrader's former ad kind, or all its steady
-    shops if it has none of that kind. They are summed per day first, so no shops are paired.
+    shops if it has none of that kind. They are summed per day first, so no shops are paired. A rank
+    gain also needs the shop and its controls to have been shown on both sides.
     """
     spells = materialize(_in_context(kind_spells(listings(log))))
-    first_pages = answered_listings(log, codes, "page_offset").where(F.col("page_offset") == 0)
+    tallies = daily_tallies(answered_listings(log, codes, "page_offset"), across_pages=True)
     members = eligible_shops(shops, codes).select("shop_no", *SEGMENT)
-    days = materialize(shop_days(materialize(daily_tallies(first_pages)), members))
+    days = materialize(shop_days(materialize(tallies), members))
 
     steady = days.join(spells.where("is_only_spell").select("shop_no", "ad_kind"), "shop_no")
     sums = F.struct(*(F.sum(name).alias(name) for name in _SUMS))
     segment_day = ["log_dt", *SEGMENT]
     same_kind = steady.groupBy(*segment_day, F.col("ad_kind").alias("from_kind"))
+    upgrades = _upgrades(spells)
     observed = (
-        _days_around_upgrades(spells, window_days)
+        _days_around(upgrades, window_days)
         .join(days.withColumn("own", F.struct(*_SUMS)), ["shop_no", "log_dt"])
-        .join(steady.groupBy(*segment_day).agg(sums.alias("any_kind")), segment_day)
+        .join(steady.groupBy(*segment_day).agg(sums.alias("any_kind")), segment_day, "left")
         .join(same_kind.agg(sums.alias("same_kind")), [*segment_day, "from_kind"], "left")
         .withColumn("control", F.coalesce("same_kind", "any_kind"))
     )
     show_rate = ("shown_requests", "eligible_requests")
-    rank = ("rank_sum", "shown_requests")
-    effects = observed.groupBy("shop_no", "upgraded_on", "from_kind", "to_kind").agg(
+    rank = ("rank_sum", "ranked_requests")
+    effects = observed.groupBy("shop_no", "upgraded_on").agg(
+        F.count_if(~F.col("after")).alias("days_before"),
+        F.count_if("after").alias("days_after"),
         _ratio("own", *show_rate, after=False).alias("show_rate_before"),
         (_change("own", *show_rate) - _change("control", *show_rate)).alias("show_rate_gain"),
         _ratio("own", *rank, after=False).alias("rank_before"),
         (_change("control", *rank) - _change("own", *rank)).alias("rank_gain"),
     )
-    return effects.where(F.col("show_rate_gain").isNotNull())
+    lacks = (
+        F.col("category_cd").isNull(),
+        F.col("days_before") == 0,
+        F.col("days_after") == 0,
+        F.col("show_rate_gain").isNull(),
+    )
+    return (
+        upgrades.select("shop_no", "upgraded_on", "from_kind", "to_kind")
+        .join(members, "shop_no", "left")
+        .join(effects, ["shop_no", "upgraded_on"], "left")
+        .fillna(0, ["days_before", "days_after"])
+        .withColumn("obstacle", first_that_applies(dict(zip(OBSTACLES, lacks, strict=True))))
+        .drop(*SEGMENT)
+    )
 
 
 def average_effects(effects: DataFrame) -> DataFrame:
-    """Mean gains with their standard errors, per move. A positive rank gain is a move up."""
-    columns = []
+    """Per move: its upgrades, those with each obstacle, and the mean gains of the ``estimated``.
+
+    Gains come with their standard errors. A positive rank gain is a move up.
+    """
+    estimated = F.col("obstacle").isNull()
+    columns = [F.count("*").alias("upgrades"), F.count_if(estimated).alias("estimated")]
+    columns += [F.count_if(F.col("obstacle") == name).alias(name) for name in OBSTACLES]
     for measure in ("show_rate", "rank"):
-        gain = f"{measure}_gain"
+        before, gain = f"{measure}_before", f"{measure}_gain"
         columns += [
-            F.avg(f"{measure}_before").alias(f"{measure}_before"),
+            F.avg(F.when(F.col(gain).isNotNull(), F.col(before))).alias(before),
             F.avg(gain).alias(gain),
             F.try_divide(F.stddev(gain), F.sqrt(F.count(gain))).alias(f"{gain}_error"),
         ]
-    return effects.groupBy("from_kind", "to_kind").agg(F.count("*").alias("upgrades"), *columns)
+    with_rank = F.count("rank_gain").alias("with_rank_gain")
+    return effects.groupBy("from_kind", "to_kind").agg(*columns, with_rank)
 
 
 def _in_context(spells: DataFrame) -> DataFrame:
@@ -84,8 +111,18 @@ def _in_context(spells: DataFrame) -> DataFrame:
     )
 
 
-def _days_around_upgrades(spells: DataFrame, window_days: int) -> DataFrame:
-    """Each upgrade on the days that surely belong to its old or its new ad kind.
+def _upgrades(spells: DataFrame) -> DataFrame:
+    return spells.where(ad_tier(F.col("ad_kind")) > ad_tier(F.col("previous.ad_kind"))).withColumns(
+        {
+            "upgraded_on": F.col("first_day"),
+            "from_kind": F.col("previous.ad_kind"),
+            "to_kind": F.col("ad_kind"),
+        }
+    )
+
+
+def _days_around(upgrades: DataFrame, window_days: int) -> DataFrame:
+    """Each upgrade on the days that surely belong to its old or, ``after`` it, its new ad kind.
 
     The last day of the old spell and the first of the new are left out. Either may be mixed, and
     both are days on which the shop appeared by definition, which would flatter its show rate.
@@ -94,23 +131,17 @@ def _days_around_upgrades(spells: DataFrame, window_days: int) -> DataFrame:
     before = F.sequence(F.date_sub(old_end, window_days), F.date_sub(old_end, 1))
     after = F.sequence(F.date_add(new_start, 1), F.date_add(new_start, window_days))
     return (
-        spells.where(ad_tier(F.col("ad_kind")) > ad_tier(F.col("previous.ad_kind")))
-        .withColumn("log_dt", F.explode(F.concat(before, after)))
+        upgrades.withColumn("log_dt", F.explode(F.concat(before, after)))
         .where(F.col("follows_first") | (day > F.col("previous.first_day")))
         .where(F.col("is_last") | (day < F.col("last_day")))
-        .select(
-            "shop_no",
-            "log_dt",
-            new_start.alias("upgraded_on"),
-            F.col("previous.ad_kind").alias("from_kind"),
-            F.col("ad_kind").alias("to_kind"),
-        )
+        .select("shop_no", "log_dt", "upgraded_on", "from_kind", (day > new_start).alias("after"))
     )
 
 
 def _ratio(who: str, numerator: str, denominator: str, after: bool) -> Column:
-    on_side = (F.col("log_dt") > F.col("upgraded_on")) == after
-    sums = (F.sum(F.when(on_side, F.col(who)[name])) for name in (numerator, denominator))
+    """A ratio of sums over the days on one side of an upgrade that have controls."""
+    counts = (F.col("after") == after) & F.col("control").isNotNull()
+    sums = (F.sum(F.when(counts, F.col(who)[name])) for name in (numerator, denominator))
     return F.try_divide(*sums)
 
 

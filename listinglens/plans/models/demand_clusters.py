@@ -25,7 +25,6 @@ _DINNER_HOURS = (15, 20)
 
 # The search ends once at most this share of neighborhoods would still change cluster.
 _SETTLED_SHARE = 0.001
-_MAX_ITERATIONS = 100
 
 Centers = dict[int, list[float]]
 
@@ -60,7 +59,8 @@ def cluster_profiles(profiles: DataFrame) -> DataFrame:
     if not centers:
         return profiles.withColumns({"cluster": cluster, "distance": F.lit(0.0)})
 
-    for _ in range(_MAX_ITERATIONS):
+    # Every round that moves a profile lowers the summed squared distance, so this ends.
+    while True:
         seeds = _topped_up(profiles, centers)
         nearest = _nearest(seeds)
         new_centers, moved_share = _centers(profiles, nearest, cluster)

@@ -3,29 +3,32 @@
 A logistic regression gives the chance that one request of a shop's segment shows it. It knows how
 contested the segment is, the shop's ad kind and score against its rivals', its closures, and its
 state in the shop table on that day. That chance times the day's requests is the expectation.
+
+All that the model knows from result lists is from earlier days. A day's own lists would tell it the
+outcome, and it would then expect the very outages that it is meant to find.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from listinglens.functions.documents import CLOSURE_FIELDS, closures, covers
 from listinglens.functions.json_text import as_number
 from listinglens.functions.times import HOUR, day_literal, interval, to_local
-from listinglens.operators.dimensions import SEGMENT, categories, is_yes
+from listinglens.operators.dimensions import SEGMENT, categories, is_yes, with_segment
 from listinglens.operators.joins import small_side
 from listinglens.operators.requests import appearances
 from listinglens.operators.scans import day_span, listings
 from listinglens.operators.shop_changes import versions
-from listinglens.operators.tallies import answered_listings, daily_tallies, shop_days
-from listinglens.periods import ALL_DAYS, DayRange
+from listinglens.operators.tallies import daily_tallies, shop_days
+from listinglens.periods import ALL_DAYS, NO_DAYS, DayRange
 from listinglens.plans.models.fitting import (
     ad_tier,
     fit_logistic,
-    logit,
+    log_odds,
     record_errors,
     with_features,
 )
@@ -35,23 +38,21 @@ from listinglens.sources.workspace import job_dir, materialize
 from listinglens.vocabulary import NO_AD
 
 _SEGMENT_DAY = ["log_dt", *SEGMENT]
+_PAST = ("past_shows", "past_chances")
 
 
 def shop_day_facts(
     log: DataFrame, shops: DataFrame, updates: DataFrame, codes: DataFrame
 ) -> DataFrame:
-    """One row per existing shop and day with requests in its segment, with what the model knows."""
-    tallies = materialize(daily_tallies(answered_listings(log, codes)))
+    """One row per existing shop and day with requests in its segment, with what the model knows.
+
+    Requests that got no results count, as that is what the worst outages look like.
+    """
+    tallies = materialize(daily_tallies(with_segment(listings(log), codes)))
     states = _states_at_noon(versions(shops, updates), day_span(tallies, "log_dt"))
     days = shop_days(tallies, states.join(categories(codes), "category_cd", "left_semi"))
 
-    # On a day without appearances a shop is taken to be as last seen, or else as first seen.
-    earlier = Window.partitionBy("shop_no").orderBy("log_dt")
-    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    served = F.coalesce(
-        F.last("served", ignorenulls=True).over(earlier),
-        F.first("served", ignorenulls=True).over(whole),
-    )
+    served = F.last("served", ignorenulls=True).over(_earlier_days("shop_no"))
     days = days.join(_served(log), ["shop_no", "log_dt"], "left").withColumn("served", served)
     closed = F.exists("served.closures", lambda period: covers(period, F.col("log_dt")))
     days = days.select(
@@ -66,12 +67,15 @@ def shop_day_facts(
     )
     days = materialize(days)
 
+    available = (F.col("in_service") & ~F.col("closed")).cast("int")
     rivals = days.groupBy(*_SEGMENT_DAY).agg(
-        (F.sum("shown_requests") / F.sum("eligible_requests")).alias("usual_rate"),
+        F.sum(available * F.col("shown_requests")).alias("past_shows"),
+        F.sum(available * F.col("eligible_requests")).alias("past_chances"),
         F.avg("tier").alias("usual_tier"),
         F.avg("score").alias("usual_score"),
     )
-    return days.join(small_side(rivals), _SEGMENT_DAY)
+    past = {name: F.sum(name).over(_earlier_days(*SEGMENT)) for name in _PAST}
+    return days.join(small_side(rivals.withColumns(past)), _SEGMENT_DAY)
 
 
 def flag_shortfalls(
@@ -80,13 +84,13 @@ def flag_shortfalls(
     """Fit on all but the last days, then flag the shop days ``threshold`` deviations too low.
 
     A day's requests are not independent, so the binomial spread is widened by the overdispersion
-    measured on the training days.
+    measured on the training days. A segment's first day has nothing to fall short of.
     """
     facts = materialize(facts)
     period = day_span(facts, "log_dt")
-    # A short log keeps at least its first half for training.
-    held_out = timedelta(days=min(held_out_days, (period.last - period.first).days // 2))
-    is_training = F.col("log_dt") <= period.last - held_out
+    if period != NO_DAYS and not 0 <= held_out_days <= (period.last - period.first).days:
+        raise ValueError(f"Cannot hold out {held_out_days} of the days {period} and still train")
+    is_training = F.col("log_dt") <= period.last - timedelta(days=held_out_days)
     requests, shown = F.col("eligible_requests"), F.col("shown_requests")
     groups = facts.where(is_training).withColumns({"trials": requests, "successes": shown})
     features = _features()
@@ -107,7 +111,8 @@ def flag_shortfalls(
 
     spread = F.col("deviation") * max(dispersion or 0.0, 1.0) ** 0.5
     # One miss on a quiet day is never a shortfall, however sure the model was.
-    shortfall = expected - shown > F.greatest(threshold * spread, F.lit(1.0))
+    too_low = expected - shown > F.greatest(threshold * spread, F.lit(1.0))
+    shortfall = too_low & F.col("past_chances").isNotNull()
     return scored.select(
         "shop_no",
         "log_dt",
@@ -122,6 +127,10 @@ def flag_shortfalls(
     )
 
 
+def _earlier_days(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("log_dt").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _states_at_noon(history: DataFrame, period: DayRange) -> DataFrame:
     """For each day, the segment and flags of the shop versions that were valid at local noon."""
 
@@ -151,11 +160,14 @@ def _served(log: DataFrame) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    contested = 1 - F.col("usual_rate")
+    shows, chances = map(F.col, _PAST)
+    contested = 1 - F.try_divide(shows, chances)
     tier_lead = F.col("tier") - F.col("usual_tier")
     score_lead = F.tanh((F.col("score") - F.col("usual_score")) / 50)
     return {
-        "usual_rate": logit(F.col("usual_rate")),
+        "usual_rate": log_odds(shows, chances),
+        "new_segment": chances.isNull(),
+        "never_listed": chances.isNotNull() & F.col("tier").isNull(),
         "demand": F.log("eligible_requests"),
         "tier_lead": tier_lead,
         "tier_lead when contested": tier_lead * contested,

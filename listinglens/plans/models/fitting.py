@@ -56,10 +56,9 @@ def record_errors(
     errors.write.parquet(join(folder, "errors"))
 
 
-def logit(share: Column) -> Column:
-    """The log-odds of a share, held between those of 2% and 98%."""
-    bounded = F.least(F.greatest(share, F.lit(0.02)), F.lit(0.98))
-    return F.log(bounded / (1 - bounded))
+def log_odds(successes: Column, trials: Column) -> Column:
+    """Kept finite by half a success and half a failure more; null if successes exceed trials."""
+    return F.log((successes + 0.5) / (trials - successes + 0.5))
 
 
 def ad_tier(ad_kind: Column) -> Column:

@@ -12,7 +12,8 @@ from listinglens.functions.times import local_time
 from listinglens.operators.requests import appearances, first_pages
 from listinglens.operators.scans import listings
 from listinglens.periods import ALL_DAYS, DayRange, local_today
-from listinglens.plans.models.fitting import fit_logistic, logit, record_errors, with_features
+from listinglens.plans.models.fitting import fit_logistic, log_odds, record_errors, with_features
+from listinglens.sources.filesystem import join
 from listinglens.sources.stored import Versions
 from listinglens.sources.tables import read_log
 from listinglens.sources.workspace import job_dir, materialize
@@ -25,22 +26,17 @@ _INPUTS = ("ad_kind", "score", "length", *_FLAGS)
 
 
 def examples(log: DataFrame) -> DataFrame:
-    """Every appearance on a first page, with the model's inputs and whether it got a top slot.
-
-    Scores are cut to whole points from 0 to 100, so that examples fall into few distinct groups.
-    """
+    """Every appearance on a first page, with the model's inputs and whether it got a top slot."""
     pages = first_pages(listings(log)).withColumn("length", F.size("resultshops"))
     rows = appearances(pages, "ad_kind", "shop_score", *_FLAGS)
-    score = F.col("score")
-    points = F.when(score.isNotNull(), F.floor(F.least(F.greatest(score, F.lit(0)), F.lit(100))))
-    return rows.withColumn("score", as_number(F.col("shop_score"))).select(
+    return rows.select(
         "log_dt",
         local_time().alias("local_ts"),
         "shop_no",
         "rank",
         (F.col("rank") <= TOP_SLOTS).alias("top_slot"),
         "ad_kind",
-        points.alias("score"),
+        as_number(F.col("shop_score")).alias("score"),
         "length",
         *(as_flag(F.col(flag)).alias(flag) for flag in _FLAGS),
     )
@@ -60,7 +56,7 @@ def predict_top_slots(log: DataFrame, train_until: date, folder: str) -> DataFra
     )
     groups = materialize(groups)
     contested = F.col("length") > TOP_SLOTS
-    features = _features()
+    features = _features(*_score_scale(groups, folder))
     model = fit_logistic(groups.where(contested), features, folder)
 
     scored = model.transform(with_features(examples(log.where(~is_training)), features))
@@ -75,9 +71,21 @@ def predict_top_slots(log: DataFrame, train_until: date, folder: str) -> DataFra
     return scored
 
 
-def _features() -> dict[str, Column]:
-    by_chance = logit(F.try_divide(F.lit(TOP_SLOTS), "length"))
-    score = (F.col("score") - 50) / 25
+def _score_scale(groups: DataFrame, folder: str) -> tuple[float, float]:
+    """The middle and the width of the training scores, as saved beside the model."""
+    low, middle, high = (F.percentile_approx("score", share) for share in (0.05, 0.5, 0.95))
+    width = F.coalesce(F.nullifzero(high - low), F.lit(1.0))
+    scale = groups.agg(F.zeroifnull(middle).alias("middle"), width.alias("width"))
+    path = join(folder, "score_scale")
+    scale.write.parquet(path)
+    return groups.sparkSession.read.schema(scale.schema).parquet(path).first()
+
+
+def _features(middle: float, width: float) -> dict[str, Column]:
+    by_chance = log_odds(F.lit(TOP_SLOTS), F.col("length"))
+    # Close to linear over the usual scores, and logarithmic beyond, so no outlier rules the fit.
+    lead = F.col("score") - middle
+    score = F.signum(lead) * (F.log(F.abs(lead) + width) - F.log(F.lit(width)))
     features = {"by_chance": by_chance, "score": score, "no_score": score.isNull()}
     features |= {flag: F.col(flag) for flag in _FLAGS}
     for kind in AD_TIERS[1:]:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from listinglens import presets
-from listinglens.plans.models.ad_upgrades import ad_upgrade_effect
+from listinglens.plans.models.ad_upgrades import OBSTACLES, ad_upgrade_effect
 from listinglens.plans.models.demand_clusters import neighborhood_demand_clusters
 from listinglens.plans.models.exposure_anomalies import exposure_anomaly_model
 from listinglens.plans.models.load_forecast import load_forecast
@@ -83,6 +83,20 @@ def test_missing_values_drop_no_top_slot_example(spark, tmp_path):
     assert all(0 <= row[5] <= 1 for row in rows)
 
 
+@pytest.mark.parametrize("scale", [0.001, 10_000])
+def test_top_slots_are_learned_on_any_scale_of_scores(spark, data, scale):
+    rng = random.Random(1)
+
+    def page():
+        scores = sorted((scale * (1 + rng.random()) for _ in range(10)), reverse=True)
+        return [element(number, score=score) for number, score in enumerate(scores, 1)]
+
+    for day in (20, 22):
+        data.add("request_log", listings_of(day, (page() for _ in range(60))))
+    scored = top_slot_model(spark, data.path, jan(21)).toPandas()
+    assert ((scored.probability > 0.5) == scored.top_slot).mean() > 0.85
+
+
 def test_clusters_are_settled_and_no_worse_than_the_split_by_peak_hour(spark, sample_dir, out_dir):
     result = neighborhood_demand_clusters(spark, sample_dir, out_dir=out_dir).toPandas()
     hours = dict(
@@ -162,6 +176,27 @@ def test_only_the_unexplained_shortfall_is_flagged(spark, data):
     assert result[result.closed | ~result.in_service].expected_requests.max() < 1
 
 
+@pytest.mark.parametrize(("shops", "left_in_list"), [(1, []), (1, [99]), (5, [99])])
+def test_the_outage_of_a_sole_shop_or_a_whole_segment_is_flagged(spark, data, shops, left_in_list):
+    rng, numbers = random.Random(2), range(1, shops + 1)
+    data.add("shops", map(shop, numbers))
+    for day in range(1, 22):
+        shown = ([n for n in numbers if day != 18 and rng.random() < 0.9] for _ in range(60))
+        data.add("request_log", listings_of(day, (page + left_in_list for page in shown)))
+
+    flagged = exposure_anomaly_model(spark, data.path, threshold=4.0).where("shortfall").toPandas()
+    assert list(flagged.log_dt) == [jan(18)] * shops
+    assert list(flagged.expected_requests) == pytest.approx([54] * shops, abs=2)
+
+
+def test_held_out_days_are_honoured_or_refused(spark, data):
+    data.add("shops", [shop(1)])
+    data.add("request_log", [request(f"1{day} 12:00:00", [1]) for day in range(4)])
+    assert exposure_anomaly_model(spark, data.path, held_out_days=3).where("held_out").count() == 3
+    with pytest.raises(ValueError, match="Cannot hold out 4"):
+        exposure_anomaly_model(spark, data.path, held_out_days=4)
+
+
 def test_expected_exposure_beats_a_flat_rate_on_held_out_days(spark, sample_dir, out_dir):
     result = exposure_anomaly_model(spark, sample_dir, out_dir=out_dir).toPandas()
     [recorded] = recorded_errors(spark, out_dir, "exposure_anomalies")
@@ -174,8 +209,9 @@ def test_odd_rows_leave_the_exposure_model_its_counts(spark, tmp_path):
     data = odd_tables(tmp_path)
     unchanged = fetch(
         data.path,
-        """SELECT shop_no, log_dt, count(*), count(rank) FROM listing_pair
-        ANTI JOIN shop_updates USING (shop_no) GROUP BY ALL""",
+        """SELECT shop_no, log_dt, count(*), count(rank) FROM eligible_pair
+        ANTI JOIN shop_updates USING (shop_no)
+        WHERE env = 'RELEASE' AND logtype = 'MarketListingLog' GROUP BY ALL""",
     )
     result = exposure_anomaly_model(spark, data.path)
     counts = tuples(result.dropna(), "shop_no", "log_dt", "eligible_requests", "shown_requests")
@@ -199,3 +235,25 @@ def test_an_upgrade_is_credited_with_its_effect_but_not_with_the_common_trend(sp
     assert (effect.from_kind, effect.to_kind, effect.upgrades) == ("BASIC", "PREMIUM", 1)
     assert (effect.show_rate_before, effect.show_rate_gain) == pytest.approx((0.4, 0.3))
     assert (effect.rank_before, effect.rank_gain) == pytest.approx((4, 3))
+
+
+def test_a_climb_between_later_pages_is_a_gain_and_no_upgrade_is_lost(spark, data):
+    def kind(day, upgraded_on):
+        return "PLUS" if day >= upgraded_on else "BASIC"
+
+    data.add("shops", [*map(shop, (1, 2, 3, 4)), shop(5, ct_cd="2")])
+    for day in range(1, 22):
+        first_page = [element(2, "BASIC"), element(3, kind(day, 2)), element(4, kind(day, 21))]
+        offset = 25 if day >= 11 else 50
+        pages = [
+            (body(), [*first_page, element(99, kind(day, 11))]),
+            (body(offset=offset), [element(1, kind(day, 11))]),
+            (body(category=2), [element(5, kind(day, 11))]),
+        ]
+        moment = f"{day:02d} 13:00:00"
+        data.add("request_log", [request(moment, page, request=text) for text, page in pages])
+
+    [effect] = ad_upgrade_effect(spark, data.path).collect()
+    assert (effect.rank_before, effect.rank_gain) == (51, 25)
+    assert (effect.upgrades, effect.estimated) == (5, 1)
+    assert [effect[obstacle] for obstacle in OBSTACLES] == [1, 1, 1, 1]
