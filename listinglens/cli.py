@@ -27,6 +27,7 @@ _VALUE_TYPES = {
     date: (date.fromisoformat, "DAY"),
     DayRange: (DayRange.parse, "DAY[..DAY]"),
 }
+_DATA_HELP = "the folder with the input tables, or catalog:DATABASE[,NAME=TABLE...]"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -55,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
-        command.add_argument("--data-dir", required=True, help="the folder with the input tables")
+        command.add_argument("--data-dir", required=True, help=_DATA_HELP)
         command.add_argument("--local-cores", type=int, metavar="N", help="run on this machine")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         command.add_argument("--save", metavar="DIR", help="write the result to this new folder")

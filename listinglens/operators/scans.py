@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from listinglens.functions.times import DAY, day_literal, interval, local_time, time_literal, to_utc
 from listinglens.periods import NO_DAYS, DayRange, TimeWindow
+from listinglens.sources.tables import read_log_around
 from listinglens.vocabulary import MARKET_LISTING, PRODUCTION
 
 
@@ -57,6 +58,11 @@ def timed_on(log: DataFrame, days: DayRange) -> DataFrame:
     return rows
 
 
+def read_timed_on(spark: SparkSession, data_dir: str, days: DayRange) -> DataFrame:
+    """The request log :func:`timed_on` the days, read from only the files that may hold them."""
+    return timed_on(read_log_around(spark, data_dir, days), days)
+
+
 def on_days(log: DataFrame, days: DayRange) -> DataFrame:
     return log.where(days.contains(F.col("log_dt")))
 

@@ -56,6 +56,10 @@ class DayRange:
             self.last and self.last + timedelta(days=after),
         )
 
+    def overlaps(self, other: DayRange) -> bool:
+        latest_start = max(self.first or date.min, other.first or date.min)
+        return latest_start <= min(self.last or date.max, other.last or date.max)
+
     def contains(self, day: Column) -> Column:
         """A condition with literal bounds, which Spark can use to prune partitions."""
         condition = F.lit(True)

@@ -10,9 +10,8 @@ from listinglens.operators.counts import count_requests
 from listinglens.operators.joins import small_side
 from listinglens.operators.ordering import top_per_group
 from listinglens.operators.requests import with_body
-from listinglens.operators.scans import timed, timed_on, traffic
+from listinglens.operators.scans import read_timed_on, timed, traffic
 from listinglens.periods import ALL_DAYS, DayRange
-from listinglens.sources.tables import read_log
 
 MINUTES_PER_DAY = 1_440
 BASELINE_MINUTES = 60
@@ -142,7 +141,7 @@ def _minute_counts(log: DataFrame, *keys: str) -> DataFrame:
 
 def peak_sliding_minute(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """The busiest 60 seconds per day and service, including bursts that clock minutes split."""
-    peaks = sliding_peaks(timed_on(read_log(spark, data_dir), days.padded(before=1)))
+    peaks = sliding_peaks(read_timed_on(spark, data_dir, days.padded(before=1)))
     return peaks.where(days.contains(F.col("day")))
 
 
@@ -150,17 +149,17 @@ def peak_minute_sources(
     spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS, places: int = 5
 ) -> DataFrame:
     """Who caused each day's busiest minute: one neighborhood's burst, or traffic from all over."""
-    return peak_sources(timed_on(read_log(spark, data_dir), days), places)
+    return peak_sources(read_timed_on(spark, data_dir, days), places)
 
 
 def load_percentiles(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """Typical against extreme requests per minute, per day and service."""
-    return minute_percentiles(timed_on(read_log(spark, data_dir), days))
+    return minute_percentiles(read_timed_on(spark, data_dir, days))
 
 
 def load_spikes(
     spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS, factor: float = 5, floor: int = 3
 ) -> DataFrame:
     """Runs of minutes whose traffic is far above the hour before."""
-    log = timed_on(read_log(spark, data_dir), days.padded(before=1, after=1))
+    log = read_timed_on(spark, data_dir, days.padded(before=1, after=1))
     return spikes(log, factor, floor).where(days.contains(F.col("first_minute").cast("date")))

@@ -18,7 +18,7 @@ from listinglens.periods import DayRange, local_today
 from listinglens.plans.models.fitting import record_errors
 from listinglens.sources.filesystem import join
 from listinglens.sources.stored import Versions
-from listinglens.sources.tables import read_log
+from listinglens.sources.tables import read_log_around
 from listinglens.sources.workspace import job_dir, materialize
 from listinglens.vocabulary import SERVICE_TITLES
 
@@ -94,7 +94,8 @@ def load_forecast(
     if not training.is_bounded or (training.last - training.first).days < 6:
         raise ValueError(f"Training needs a bounded range of at least a week, not {training}")
     folder = Versions(spark, job_dir(spark, out_dir, "load_forecast")).next_path()
-    hours = materialize(hourly_load(read_log(spark, data_dir), training.padded(after=horizon_days)))
+    days = training.padded(after=horizon_days)
+    hours = materialize(hourly_load(read_log_around(spark, data_dir, days), days))
     is_training = training.contains(F.col("day"))
 
     profile = weekly_profile(hours.where(is_training))

@@ -19,7 +19,7 @@ from listinglens.operators.dimensions import (
     region_tree,
 )
 from listinglens.operators.requests import with_body, with_scanned_body, with_shop_ids
-from listinglens.operators.scans import in_hours, timed, timed_on, traffic
+from listinglens.operators.scans import in_hours, read_timed_on, timed, traffic
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.sources.schemas import LOG
 from listinglens.sources.tables import check_stored_schema, read_log, read_table, read_tables
@@ -129,7 +129,7 @@ def log_quality_daily(spark: SparkSession, data_dir: str, days: DayRange = ALL_D
 
 def late_filing_profile(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """How many hours late each day's requests were filed: how long to wait before reporting."""
-    return filing_delays(timed_on(read_log(spark, data_dir), days))
+    return filing_delays(read_timed_on(spark, data_dir, days))
 
 
 def extraction_mismatch(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:

@@ -1,19 +1,28 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a file or a (partitioned) folder."""
+"""The input tables.
+
+``data_dir`` is a folder with ``<name>.parquet``, each a file or a (partitioned) folder. Or it is
+``catalog:<database>``, followed by ``,<name>=<table>`` for any table that is called otherwise or
+lives elsewhere. Catalog columns are converted to the declared types, so ``log_dt`` may be text.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampType
 
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.sources import filesystem
-from listinglens.sources.schemas import SCHEMAS, check_schema
+from listinglens.sources.schemas import LOG, SCHEMAS, check_schema
+from listinglens.sources.time_index import files_timed_on
+
+CATALOG_PREFIX = "catalog:"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
-    schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(_path(data_dir, name)).select(*schema.names)
+    return _as_declared(_scan(spark, data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -25,26 +34,82 @@ def read_log(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> D
     return read_table(spark, data_dir, "request_log").where(days.contains(F.col("log_dt")))
 
 
+def read_log_around(spark: SparkSession, data_dir: str, days: DayRange) -> DataFrame:
+    """The part of the request log that has all requests *made* on ``days``, however late filed.
+
+    It is the files that may hold one, so it has other requests too.
+    """
+    log = _scan(spark, data_dir, "request_log")
+    if days != ALL_DAYS and _knows_its_files(log):
+        log = files_timed_on(log, data_dir, _converted(log, LOG["log_date"]), days)
+    return _as_declared(log, "request_log")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
-    schema, path = SCHEMAS[name], _path(data_dir, name)
+    reader = spark.readStream
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if table := _catalog_name(data_dir, name):
+        return _as_declared(reader.table(table), name)
+    path = _path(data_dir, name)
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of one file.
         path = filesystem.join(data_dir, f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).select(*schema.names)
+    return _as_declared(reader.schema(SCHEMAS[name]).parquet(path), name)
 
 
 def check_stored_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail if the table's files differ from its declared schema.
 
-    Reading with a declared schema does not notice a missing column: it just comes back null.
+    Reading files with a declared schema does not notice a missing column: it just comes back null.
+    Reading a catalog table does.
     """
-    check_schema(name, spark.read.parquet(_path(data_dir, name)).schema)
+    if not _catalog_name(data_dir, name):
+        check_schema(name, spark.read.parquet(_path(data_dir, name)).schema)
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if table := _catalog_name(data_dir, name):
+        return spark.table(table)
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select(*(_converted(rows, field) for field in SCHEMAS[name]))
+
+
+def _converted(rows: DataFrame, field: StructField) -> Column:
+    column = F.col(field.name)
+    stored = {other.name.lower(): other.dataType for other in rows.schema}.get(field.name)
+    if stored == field.dataType:
+        return column
+    if stored == TimestampType():
+        # A cast would give the session's wall clock, not that of UTC.
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        column = F.timestamp_add("MICROSECOND", F.unix_micros(column), epoch)
+    return column.cast(field.dataType).alias(field.name)
+
+
+def _knows_its_files(rows: DataFrame) -> bool:
+    """Not so for views, or for table formats that do their own skipping."""
+    try:
+        rows.select(rows.metadataColumn("_metadata").file_modification_time)
+    except AnalysisException:
+        return False
+    return True
+
+
+def _catalog_name(data_dir: str, name: str) -> str | None:
+    if not str(data_dir).startswith(CATALOG_PREFIX):
+        return None
+    database, *renamed = data_dir.removeprefix(CATALOG_PREFIX).split(",")
+    tables = dict(entry.partition("=")[::2] for entry in renamed)
+    if wrong := [ours for ours, theirs in tables.items() if ours not in SCHEMAS or not theirs]:
+        raise ValueError(f"Expected <name>=<table> with a name among {list(SCHEMAS)}: {wrong}")
+    return tables.get(name, f"{database}.{name}" if database else name)
 
 
 def _path(data_dir: str, name: str) -> str:

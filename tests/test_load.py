@@ -7,13 +7,15 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from listinglens.periods import ALL_DAYS, DayRange, local_today
+from listinglens.plans.extracts.load_steps import frequent_types, types_by_volume
 from listinglens.plans.load.backfill import report_backfill
-from listinglens.plans.load.capacity import load_spikes, peak_sliding_minute
+from listinglens.plans.load.capacity import load_spikes, peak_minute_sources, peak_sliding_minute
 from listinglens.plans.load.digests import digest_fields, digest_text
 from listinglens.plans.load.peaks import peak_rpm, peak_rps, peak_rps_utc_day
 from listinglens.plans.load.usage import usage_daily
+from listinglens.plans.quality.checks import late_filing_profile
 from listinglens.sources.journal import Journal
-from tests.builders import at, data_files, jan, request, tuples
+from tests.builders import at, body, data_files, jan, request, tuples
 
 SEARCH = {"logtype": "MarketSearchLog"}
 COURIER = {"servicetype": "COURIER", "logtype": "CourierListingLog"}
@@ -142,3 +144,31 @@ def test_a_backfill_restart_redoes_only_unfinished_days(spark, data, out_dir, mo
     report = report_backfill(spark, data.path, TENTH, out_dir, redo=True)
     assert tuples(report, "requests") == [(2,)] * 3
     assert untouched == data_files(f"{out_dir}/request_counts/report/day=2024-01-12")
+
+
+def test_types_are_sorted_by_day_volume_and_name_and_kept_above_a_threshold(spark, data):
+    types = {"11": "AB", "10": "ABBCCCDD"}
+    rows = [request(f"{day} 12:00:00", logtype=name) for day in types for name in types[day]]
+    data.add("request_log", rows)
+    assert "".join(row.logtype for row in types_by_volume(spark, data.path).collect()) == "CBDAAB"
+    assert tuples(frequent_types(spark, data.path, more_than=2)) == [(jan(10), "C", 3)]
+
+
+def test_the_busiest_minute_is_broken_down_by_its_sources(spark, data):
+    burst = [request("10 12:00:59.999")] * 5 + [request("10 12:00:00", **SEARCH)] * 2
+    filed_late = request("10 12:00:30", request=body(1102), log_dt=jan(25))
+    data.add("request_log", [*burst, filed_late, *[request("10 12:01:00")] * 8])
+    assert sorted(tuples(peak_minute_sources(spark, data.path, TENTH, places=2))) == [
+        (jan(10), at("10 12:00:00"), 1, "1101", "MarketListingLog", 5, 5 / 8),
+        (jan(10), at("10 12:00:00"), 2, "1101", "MarketSearchLog", 2, 2 / 8),
+    ]
+
+
+def test_filing_delays_count_towards_the_day_of_the_request(spark, data):
+    filings = [{}, {}, {"log_dt": jan(11), "log_hour": 0}, {"log_dt": jan(20)}, {"log_hour": 24}]
+    data.add("request_log", [request("10 23:59:59", **filing) for filing in filings])
+    assert sorted(tuples(late_filing_profile(spark, data.path, TENTH))) == [
+        (jan(10), 0, 2, 0.5),
+        (jan(10), 1, 1, 0.75),
+        (jan(10), 240, 1, 1.0),
+    ]
