@@ -25,7 +25,7 @@ def small_side(rows: DataFrame) -> DataFrame:
     learns better. Rows that do not fit are shuffled afresh instead, which is what adaptive
     execution needs before it will split a hot key of the other side.
     """
-    stored, size = materialize_summing(rows, _row_bytes(rows))
+    stored, size = materialize_summing(rows, row_bytes(rows))
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
@@ -43,17 +43,27 @@ def spread_join(dealt: DataFrame, copied: DataFrame, keys: Sequence[str]) -> Dat
     """
     lanes = F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes")
     crowded = small_side(dealt.groupBy(*keys).agg(lanes).where(F.col("lanes") > 1))
+    one_lane, every_lane = in_lanes(dealt, copied, keys, crowded)
+    return one_lane.join(every_lane, [*keys, "lane"]).drop("lane")
+
+
+def in_lanes(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], crowded: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``lane``. ``crowded`` has the keys with several, and their ``lanes``."""
     lane_count = F.coalesce("lanes", F.lit(1))
 
-    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+    def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
         return rows.join(crowded, list(keys), "left").withColumn("lane", lane).drop("lanes")
 
-    one_lane = in_lanes(dealt, F.pmod(F.xxhash64(*dealt.columns), lane_count))
-    every_lane = in_lanes(copied, F.explode(F.sequence(F.lit(0), lane_count - 1)))
-    return one_lane.join(every_lane, [*keys, "lane"]).drop("lane")
+    return (
+        with_lane(dealt, F.pmod(F.xxhash64(*dealt.columns), lane_count)),
+        with_lane(copied, F.explode(F.sequence(F.lit(0), lane_count - 1))),
+    )
 
 
-def _row_bytes(rows: DataFrame) -> Column:
+def row_bytes(rows: DataFrame) -> Column:
+    """About what each row would take in a broadcast."""
     sizes = (_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
     return sum(sizes, F.lit(_ROW_BYTES))
 

@@ -1,25 +1,24 @@
-"""Pairing requests with the shops they could have shown, and deciding whether they did.
+"""Deciding whether a request showed a shop.
 
-A request keeps its list as the array ``shop_ids``, and each pair looks its shop up in that array.
-The product of requests, list elements and shops is never formed.
+A request keeps its list as the array ``shop_ids``, and a pair looks its shop up in that array. The
+product of requests, list elements and shops is never formed.
 
-Requests have no id, so pairs that differ only in their list merge into one verdict. That can only
-happen to requests from one neighborhood at one instant. These few are marked as ``tied``, and the
-pairs of all others are never grouped.
+Requests have no id, so those that differ only in their list merge into one. That can only happen to
+requests from one neighborhood at one instant. These few are *tied*, and no others are ever grouped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglens.functions.documents import greatest_elements, last_position, lists_only
 from listinglens.operators.joins import small_side
-from listinglens.sources.workspace import materialize, shuffle_partitions
+from listinglens.sources.workspace import materialize
 from listinglens.vocabulary import NO_RANK, NOT_SHOWN, SHOWN
 
+_LIST_COLUMNS = ("shop_ids", "ranks", "details")
+
 
 def with_details(requests: DataFrame) -> DataFrame:
     """Add ``details``: for each position, the element that an audit prints for that shop."""
@@ -27,75 +26,74 @@ def with_details(requests: DataFrame) -> DataFrame:
     return requests.withColumn("details", details)
 
 
-def candidates(requests: DataFrame, shops: DataFrame, shared: Sequence[str]) -> DataFrame:
-    """Each distinct request with the shops that have the same values in the ``shared`` columns.
-
-    Copies of a request collapse before they are multiplied by shops. Shops grow with the data, so
-    their measured size decides between a broadcast and a join that splits hot keys.
-    """
-    return _with_ties(requests.distinct()).join(small_side(shops), list(shared))
+def with_ties(requests: DataFrame) -> DataFrame:
+    """The distinct requests, and whether each is ``tied``. They are cheap to read again."""
+    instant = F.xxhash64("local_ts", "neighborhood_cd")
+    rows = materialize(requests.distinct().withColumn("instant", instant))
+    instants = rows.groupBy("instant").agg((F.count("*") > 1).alias("tied"))
+    marked = rows.join(small_side(instants.where("tied")), "instant", "left")
+    return marked.fillna({"tied": False}).drop("instant")
 
 
-def candidates_anywhere(requests: DataFrame, shops: DataFrame) -> DataFrame:
-    """Each distinct request with each of a few chosen shops, such as one owner's.
+def merged(requests: DataFrame) -> DataFrame:
+    """One stored row for all requests that are equal but for ``shop_ids`` and ``details``.
 
-    Requests are dealt into lanes and the shops are copied to every lane. The pairs thus come from
-    an evenly spread equi-join, which does not depend on the shops fitting into a broadcast.
+    A merged row names each shop once, and a null for any unreadable element or empty list. Beside
+    them are the shop's greatest detail, and in ``ranks`` its greatest position. Other rows keep
+    their lists and have no ``ranks``.
     """
-    lanes = shuffle_partitions(requests.sparkSession)
-    dealt = requests.withColumn("lane", F.pmod(F.hash(*requests.columns), F.lit(lanes)))
-    copied = shops.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return candidates(dealt, copied, ["lane"]).drop("lane")
+    if "results" in requests.columns:
+        # The list is part of the answer, so distinct requests never merge.
+        return materialize(requests.distinct())
+    rows = with_ties(requests)
+    subject = [name for name in requests.columns if name not in _LIST_COLUMNS]
+    greatest = {"ranks": F.max("position") + 1}
+    if "details" in requests.columns:
+        greatest["details"] = F.max(F.get("details", F.col("position")))
+    entry = F.struct(F.col("listed").alias("shop_ids"), *greatest)
+    groups = (
+        rows.where("tied")
+        .select("*", F.posexplode_outer("shop_ids").alias("position", "listed"))
+        .groupBy(*subject, "listed")
+        .agg(*(value.alias(name) for name, value in greatest.items()))
+        .groupBy(*subject)
+        .agg(F.collect_list(entry).alias("entries"))
+        .select(*subject, *(f"entries.{name}" for name in ("shop_ids", *greatest)))
+    )
+    lone = rows.where(~F.col("tied")).drop("tied")
+    return materialize(lone.unionByName(groups, allowMissingColumns=True))
 
 
 def verdicts(pairs: DataFrame) -> DataFrame:
-    """Replace the ``shop_ids`` of :func:`candidates` by ``shown`` and the shop's last ``rank``.
+    """Replace the list of each pair by ``shown`` and the last ``rank`` of its ``shop_no``.
 
     Pairs whose requests came :func:`with_details` also get the matching element, ``detail``.
-    Pairs that are equal in all other columns become one, which is shown if any of them is.
     """
-    found = {"rank": last_position(F.col("shop_ids"), F.col("shop_no"))}
+    position = last_position(F.col("shop_ids"), F.col("shop_no"))
+
+    def beside_shop(name: str) -> Column:
+        return F.get(name, position.cast("int") - 1)
+
+    merged_rank = [beside_shop("ranks")] if "ranks" in pairs.columns else []
+    found = {
+        "shown": F.when(F.array_contains("shop_ids", F.col("shop_no")), SHOWN).otherwise(NOT_SHOWN),
+        "rank": F.coalesce(*merged_rank, position, F.lit(NO_RANK)),
+    }
     if "details" in pairs.columns:
-        found["detail"] = F.get("details", found["rank"].cast("int") - 1)
-    rows = _merged(pairs.withColumns(found).drop("shop_ids", "details"), *found)
-    return rows.withColumns(
-        {
-            "shown": F.when(F.col("rank").isNotNull(), SHOWN).otherwise(NOT_SHOWN),
-            "rank": F.coalesce("rank", F.lit(NO_RANK)),
-        }
-    )
+        found["detail"] = beside_shop("details")
+    return pairs.withColumns(found).drop(*_LIST_COLUMNS)
 
 
 def absences(pairs: DataFrame) -> DataFrame:
-    """The true misses: merged pairs in none of whose lists the shop appears."""
+    """The true misses: the pairs whose list lacks the shop."""
     return verdicts(pairs).where(F.col("shown") == NOT_SHOWN).drop("shown", "rank")
 
 
 def pairs_listing_others(pairs: DataFrame) -> DataFrame:
-    """The merged pairs with a list that is anything but the shop alone, marked as not shown.
+    """The pairs whose list is anything but the shop alone, marked as not shown.
 
     This is the rule of the established not-shown reports. It over-reports: a list with the shop
     *and* another one counts as a miss. :func:`absences` gives the true misses.
     """
-    rows = pairs.where(~lists_only(F.col("shop_ids"), F.col("shop_no"))).drop("shop_ids")
-    return _merged(rows.withColumn("shown", F.lit(NOT_SHOWN)), "shown")
-
-
-def _with_ties(requests: DataFrame) -> DataFrame:
-    if "results" in requests.columns:
-        # The list is part of the answer, so distinct requests never merge.
-        return requests.withColumn("tied", F.lit(False))
-    rows = materialize(requests.withColumn("instant", F.xxhash64("local_ts", "neighborhood_cd")))
-    instants = rows.groupBy("instant").agg((F.count("*") > 1).alias("tied"))
-    marked = rows.join(small_side(instants.where("tied")), "instant", "left")
-    return marked.fillna({"tied": False}).drop("instant")
-
-
-def _merged(pairs: DataFrame, *greatest: str) -> DataFrame:
-    """Merge the tied pairs that differ only in the given columns, keeping the greatest values."""
-    # Grouping by the bare columns would reuse the join's partitions, one per hot key, unsplit.
-    subject = F.struct(*(name for name in pairs.columns if name not in greatest)).alias("subject")
-    groups = pairs.where("tied").groupBy(subject)
-    merged = groups.agg(*(F.max(name).alias(name) for name in greatest))
-    lone = pairs.where(~F.col("tied"))
-    return lone.unionByName(merged.select("subject.*", *greatest)).drop("tied")
+    rows = pairs.where(~lists_only(F.col("shop_ids"), F.col("shop_no")))
+    return rows.withColumn("shown", F.lit(NOT_SHOWN)).drop(*_LIST_COLUMNS)

@@ -10,31 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.functions.labels import region_by_level, region_by_name
+from listinglens.operators.audit import Audit
 from listinglens.operators.dimensions import REGION_COLUMNS, RegionRule, active_shops, locate
-from listinglens.operators.ordering import ordered
+from listinglens.operators.pairing import Rule
 from listinglens.operators.requests import with_body, with_shop_ids
-from listinglens.operators.verdicts import (
-    absences,
-    candidates_anywhere,
-    pairs_listing_others,
-    verdicts,
-    with_details,
-)
+from listinglens.operators.verdicts import absences, pairs_listing_others, verdicts, with_details
 from listinglens.plans.audits.forms import AuditForm
 from listinglens.sources.tables import read_tables
+from listinglens.sources.workspace import materialize
 from listinglens.vocabulary import MARKET_FRANCHISE_LISTING
 
 _INPUTS = ("request_log", "shops", "codes")
 _BODY = ("franchise_no", "page", "page_offset")
 _SHOP_REGION = ("rgn1_cd", "rgn2_cd", "rgn3_cd")
 _SUBJECT = ("shop_nm", "shop_no", "franchise_no")
-_ORDER = ("local_ts", *reversed(REGION_COLUMNS), "page_offset", "shop_no")
+_AFTER_TIME = (*reversed(REGION_COLUMNS), "page_offset", "shop_no")
 
 
-def any_region_pairs(
+def any_region_audit(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm, *extra: str
-) -> DataFrame:
-    """Each request of the form with each of its shops, keeping the ``extra`` columns."""
+) -> Audit:
+    """The requests of the form, keeping the ``extra`` columns, against all of its shops."""
     if not (form.owner_no or form.shop_no):
         raise ValueError("An audit over all regions needs an owner_no or a shop_no")
     if form.category_cd or form.category_nm:
@@ -48,15 +44,18 @@ def any_region_pairs(
     chosen = form.chosen_shops(active_shops(shops)).select(
         "shop_no", "shop_nm", F.col("ct_cd").alias("shop_category_cd"), *_SHOP_REGION
     )
-    return candidates_anywhere(requests, chosen)
+    # All regions together are one segment, which is split like any other that has many pairs.
+    everywhere = {"segment": F.lit(0)}
+    chosen = materialize(chosen.withColumns(everywhere))
+    return Audit(requests.withColumns(everywhere), chosen, list(everywhere))
 
 
 def any_region_exposure(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """Verdict, rank and matching element per shop, franchise, neighborhood, time and page."""
-    pairs = any_region_pairs(log, shops, codes, form, "details")
-    return _sorted_with_maps(verdicts(pairs)).select(
+    audit = any_region_audit(log, shops, codes, form, "details")
+    return _sorted_with_maps(audit, verdicts).select(
         *_SUBJECT,
         "shop_category_cd",
         "shop_region",
@@ -74,8 +73,8 @@ def any_region_reported_misses(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """The requests that listed anything besides the shop."""
-    pairs = any_region_pairs(log, shops, codes, form)
-    return _sorted_with_maps(pairs_listing_others(pairs)).select(
+    audit = any_region_audit(log, shops, codes, form)
+    return _sorted_with_maps(audit, pairs_listing_others).select(
         *_SUBJECT, "shop_region", "shown", "local_ts", "page", "user_region", *form.list_column
     )
 
@@ -84,16 +83,17 @@ def any_region_absences(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """The requests whose results lacked the shop, with the user's region codes."""
-    rows = absences(any_region_pairs(log, shops, codes, form))
+    pairing = any_region_audit(log, shops, codes, form).pairing()
     user_region = ("province_cd", "district_cd", "neighborhood_cd")
-    return ordered(rows, *_ORDER).select(
+    return pairing.in_time_order(absences, *_AFTER_TIME).select(
         *_SUBJECT, "local_ts", "page", *user_region, *form.list_column
     )
 
 
-def _sorted_with_maps(rows: DataFrame) -> DataFrame:
+def _sorted_with_maps(audit: Audit, rule: Rule) -> DataFrame:
     # Maps can be neither grouped nor sorted, so they are built last.
-    return ordered(rows, *_ORDER).withColumns(
+    rows = audit.pairing().in_time_order(rule, *_AFTER_TIME)
+    return rows.withColumns(
         {
             "shop_region": region_by_level(*map(F.col, _SHOP_REGION)),
             "user_region": region_by_name(),

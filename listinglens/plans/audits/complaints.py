@@ -1,7 +1,7 @@
-"""One-line answers to tickets that name a shop: how it fared, why, and how its rivals did.
+"""How the shop of a ticket fared against its rivals.
 
-Both look at the production listings of the ticket's window, wherever they are filed, and ignore
-the form's other fields.
+The comparison looks at the production listings of the ticket's window, wherever they are filed, and
+ignores the form's other fields.
 """
 
 from __future__ import annotations
@@ -9,15 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglens.functions.labels import first_that_applies
 from listinglens.functions.text import text_key
-from listinglens.operators.dimensions import SEGMENT, categories, is_yes, placed_shops, with_segment
+from listinglens.operators.dimensions import SEGMENT, placed_shops
 from listinglens.operators.joins import spread_join
 from listinglens.operators.ranges import count_in_ranges
-from listinglens.operators.requests import listed_shops, requests_and_shops
-from listinglens.operators.scans import day_span, listings, timed_on
+from listinglens.operators.requests import listed_shops
+from listinglens.operators.scans import day_span, listings, read_timed_on, timed
 from listinglens.periods import ALL_DAYS, DayRange
-from listinglens.plans.audits.tickets import checked, read_tickets
+from listinglens.plans.audits.tickets import checked, opened_on
 from listinglens.sources.tables import read_tables
 from listinglens.sources.workspace import materialize
 
@@ -32,13 +31,13 @@ def peer_comparison(tickets: DataFrame, log: DataFrame, shops: DataFrame) -> Dat
     has_segment = F.col("district_cd").isNotNull() & F.col("category_cd").isNotNull()
     group = F.when(has_segment, _key(*SEGMENT)).otherwise(_key("shop_no"))
     members = placed_shops(shops).select("shop_no", group.alias("peer_group"))
-    forms = _complaints(tickets)
-    complaints = forms.join(members, "shop_no")
+    complaints = _complaints(tickets).join(members, "shop_no")
 
     window = ["peer_group", "start", "stop"]
     windows = complaints.select(*window).distinct()
     ranges = materialize(spread_join(members, windows, ["peer_group"]))
-    sightings = _as_sightings(listed_shops(_listings_during(forms, log)))
+    sighting = {"time": F.col("local_ts"), "requests": F.lit(1)}
+    sightings = listed_shops(timed(listings(log))).withColumns(sighting)
     counts = materialize(count_in_ranges(sightings, ranges))
 
     own = complaints.join(counts.withColumnRenamed("requests", "listings"), [*window, "shop_no"])
@@ -53,50 +52,6 @@ def peer_comparison(tickets: DataFrame, log: DataFrame, shops: DataFrame) -> Dat
     )
 
 
-def diagnoses(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
-    """Per ticket: requests in its shop's segment, those that showed the shop, and the upshot."""
-    forms = _complaints(tickets).where(F.col("shop_no") != "")
-    known = shops.withColumnsRenamed({"rgn2_cd": "district_cd", "ct_cd": "category_cd"})
-    active = categories(codes).select("category_cd", F.lit(True).alias("category_active"))
-    known = known.join(active, "category_cd", "left").withColumn("is_known", F.lit(True))
-    obstacle = first_that_applies(
-        {
-            "unknown_shop": F.col("is_known").isNull(),
-            "not_in_use": ~is_yes("use_yn"),
-            "blocked": ~F.col("block_yn").eqNullSafe("N"),
-            "inactive_category": F.col("category_active").isNull(),
-        }
-    )
-    # Each ticket asks two questions: about its shop, and under a null shop about its segment.
-    subject = _key(*SEGMENT, "counted").alias("subject")
-    ranges = (
-        forms.join(known, "shop_no", "left")
-        .withColumn("counted", F.explode(F.array("shop_no", F.lit(None))))
-        .select("ticket_id", "counted", "start", "stop", subject, obstacle.alias("obstacle"))
-    )
-    rows = requests_and_shops(with_segment(_listings_during(forms, log), codes))
-    sightings = _as_sightings(rows.withColumnRenamed("shop_no", "counted").select("*", subject))
-
-    about_shop = F.col("counted").isNotNull()
-    asked = F.max(F.when(~about_shop, F.col("requests")))
-    shown = F.max(F.when(about_shop, F.col("requests")))
-    outcome = first_that_applies(
-        {
-            "no_demand": asked == 0,
-            "never_shown": shown == 0,
-            "partly_shown": shown < asked,
-            "always_shown": shown == asked,
-        }
-    )
-    per_ticket = count_in_ranges(sightings, materialize(ranges), "subject").groupBy("ticket_id")
-    return per_ticket.agg(
-        F.max("counted").alias("shop_no"),
-        asked.alias("segment_requests"),
-        shown.alias("shown_requests"),
-        F.coalesce(F.max("obstacle"), outcome).alias("diagnosis"),
-    )
-
-
 def _complaints(tickets: DataFrame) -> DataFrame:
     """The tickets with a valid window, which runs from ``start`` to before ``stop``."""
     forms = checked(tickets).withColumn("shop_no", F.trim("shop_no"))
@@ -105,14 +60,6 @@ def _complaints(tickets: DataFrame) -> DataFrame:
     return usable.select("ticket_id", "shop_no", "start", stop, "start_day", "end_day")
 
 
-def _listings_during(complaints: DataFrame, log: DataFrame) -> DataFrame:
-    return timed_on(listings(log), day_span(complaints, "start_day", "end_day"))
-
-
-def _as_sightings(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"time": F.col("local_ts"), "requests": F.lit(1)})
-
-
 def _key(*columns: str) -> Column:
     return text_key(*map(F.col, columns))
 
@@ -121,11 +68,7 @@ def ticket_peer_comparison(
     spark: SparkSession, data_dir: str, opened: DayRange = ALL_DAYS
 ) -> DataFrame:
     """For each complaint, whether the shop was listed less often than its local competitors."""
-    log, shops = read_tables(spark, data_dir, "request_log", "shops")
-    return peer_comparison(read_tickets(spark, data_dir, opened), log, shops)
-
-
-def ticket_diagnosis(spark: SparkSession, data_dir: str, opened: DayRange = ALL_DAYS) -> DataFrame:
-    """For each complaint, how often the shop was shown, or why its audit comes back empty."""
-    tables = read_tables(spark, data_dir, "request_log", "shops", "codes")
-    return diagnoses(read_tickets(spark, data_dir, opened), *tables)
+    tickets, shops = read_tables(spark, data_dir, "audit_tickets", "shops")
+    tickets = opened_on(tickets, opened)
+    days = day_span(_complaints(tickets), "start_day", "end_day")
+    return peer_comparison(tickets, read_timed_on(spark, data_dir, days), shops)

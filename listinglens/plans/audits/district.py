@@ -7,17 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listinglens.operators.audit import Audit
 from listinglens.operators.dimensions import REGION_COLUMNS, SEGMENT, eligible_shops, with_segment
 from listinglens.operators.joins import matching
-from listinglens.operators.ordering import ordered
 from listinglens.operators.requests import with_shop_ids
-from listinglens.operators.verdicts import (
-    absences,
-    candidates,
-    pairs_listing_others,
-    verdicts,
-    with_details,
-)
+from listinglens.operators.verdicts import absences, pairs_listing_others, verdicts, with_details
 from listinglens.plans.audits.forms import AuditForm
 from listinglens.sources.tables import read_tables
 from listinglens.vocabulary import MARKET_LISTING
@@ -33,13 +27,13 @@ _PLACE = (
     "neighborhood_nm",
 )
 _REGION_ORDER = ("province_cd", "district_cd", "neighborhood_cd")
-_TIME_ORDER = ("local_ts", "category_cd", *_REGION_ORDER, "page_offset", "shop_no")
+_AFTER_TIME = ("category_cd", *_REGION_ORDER, "page_offset", "shop_no")
 
 
-def district_pairs(
+def district_audit(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm, *extra: str
-) -> DataFrame:
-    """Each request of the form with its eligible shops, keeping the ``extra`` columns."""
+) -> Audit:
+    """The requests of the form, keeping the ``extra`` columns, against their eligible shops."""
     chosen = form.chosen_shops(eligible_shops(shops, codes))
     chosen = chosen.where(form.accepts("category_cd", "category_nm"))
     located = with_segment(form.requests(log, MARKET_LISTING), codes, "page", "page_offset")
@@ -56,16 +50,15 @@ def district_pairs(
         *extra,
         *form.list_column,
     )
-    return candidates(requests, chosen.select(*_SHOP, *SEGMENT, "category_nm"), SEGMENT)
+    return Audit(requests, chosen.select(*_SHOP, *SEGMENT, "category_nm"), SEGMENT)
 
 
 def district_exposure(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """Verdict, rank and matching element per shop, time and request text, shop by shop."""
-    pairs = district_pairs(log, shops, codes, form, "request", "details")
-    rows = verdicts(pairs)
-    return ordered(rows, "shop_no", *_REGION_ORDER, "local_ts", "page_offset").select(
+    pairing = district_audit(log, shops, codes, form, "request", "details").pairing()
+    return pairing.in_shop_order(verdicts, ["shop_no"], _REGION_ORDER, "page_offset").select(
         *_SHOP, "shown", "rank", *_PLACE, "local_ts", "page", "detail", *form.list_column
     )
 
@@ -74,9 +67,8 @@ def district_reported_misses(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """The requests that listed anything besides the shop, in time order."""
-    pairs = district_pairs(log, shops, codes, form)
-    rows = pairs_listing_others(pairs)
-    return ordered(rows, *_TIME_ORDER).select(
+    pairing = district_audit(log, shops, codes, form).pairing()
+    return pairing.in_time_order(pairs_listing_others, *_AFTER_TIME).select(
         "local_ts", *_SHOP, "shown", *_PLACE, "page", *form.list_column
     )
 
@@ -85,8 +77,8 @@ def district_absences(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """The requests whose results lacked the shop, in time order."""
-    rows = absences(district_pairs(log, shops, codes, form))
-    return ordered(rows, *_TIME_ORDER).select(
+    pairing = district_audit(log, shops, codes, form).pairing()
+    return pairing.in_time_order(absences, *_AFTER_TIME).select(
         "local_ts", *_SHOP, *_PLACE, "page", *form.list_column
     )
 

@@ -11,7 +11,7 @@ from listinglens.functions.documents import has_results
 from listinglens.functions.text import check_pattern, equals_if_given, matches
 from listinglens.operators.scans import in_window, timed, traffic
 from listinglens.periods import TimeWindow
-from listinglens.vocabulary import PRODUCTION
+from listinglens.vocabulary import ENVIRONMENTS, LOGTYPES, PRODUCTION
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,8 @@ class AuditForm:
 
     Attributes:
         start, end: Local times, ``yyyy-MM-dd HH:mm:ss[.SSS]``, both included.
-        env, logtype: The traffic to look at. Each audit has a usual logtype.
+        env, logtype: The traffic to look at, by the service's names. Each audit has a usual
+            logtype.
         owner_no, shop_no, neighborhood_cd, neighborhood_nm, category_cd, category_nm:
             Exact filters, off while empty. The neighborhood is the user's.
         shop_pattern: A regular expression that the shop number must contain.
@@ -44,6 +45,13 @@ class AuditForm:
     keep_empty: bool = False
     full_list: bool = False
 
+    def __post_init__(self) -> None:
+        # A typo would otherwise pass for a shop that nobody asked for.
+        if self.env not in ENVIRONMENTS:
+            raise ValueError(f"env is {self.env!r}; choose from {', '.join(ENVIRONMENTS)}")
+        if self.logtype and self.logtype not in LOGTYPES:
+            raise ValueError(f"logtype is {self.logtype!r}; choose from {', '.join(LOGTYPES)}")
+
     def requests(self, log: DataFrame, usual_logtype: str) -> DataFrame:
         """The log rows that the form asks about, with their ``local_ts`` and ``results``."""
         rows = traffic(log, self.logtype or usual_logtype, env=self.env)
@@ -79,6 +87,9 @@ class AuditForm:
         return ["results"] if self.full_list else []
 
 
+ALL_TIME = AuditForm("0001-01-02 00:00:00", "9999-12-30 23:59:59")
+
+
 @dataclass(frozen=True)
 class _Patterns:
     """Regular expressions that may match anywhere. An empty one accepts everything but null."""

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.functions.documents import has_results
+from listinglens.operators.audit import Audit
 from listinglens.operators.dimensions import RegionRule, eligible_shops, regions
 from listinglens.operators.joins import matching
-from listinglens.operators.ordering import ordered
 from listinglens.operators.requests import with_scanned_body
 from listinglens.operators.scans import in_window, timed, traffic
-from listinglens.operators.verdicts import candidates, verdicts
+from listinglens.operators.verdicts import verdicts
 from listinglens.periods import TimeWindow
 from listinglens.plans.audits.forms import PlacePatterns, ShopPatterns
 from listinglens.sources.tables import read_tables
@@ -24,14 +24,14 @@ _REGION = ("province_nm", "province_cd", "neighborhood_nm", "neighborhood_cd")
 _CATEGORY = ("category_nm", "category_cd")
 
 
-def neighborhood_pairs(
+def neighborhood_audit(
     legacy_log: DataFrame,
     shops: DataFrame,
     codes: DataFrame,
     shop_patterns: ShopPatterns = ShopPatterns(),
     place_patterns: PlacePatterns = PlacePatterns(),
-) -> DataFrame:
-    """Each answered listing request with the shops of its own neighborhood and category."""
+) -> Audit:
+    """The answered listing requests against the shops of their own neighborhood and category."""
     homes = eligible_shops(shops, codes).withColumnsRenamed(
         {"rgn3_cd": "neighborhood_cd", "rgn1_cd": "province_cd"}
     )
@@ -46,14 +46,14 @@ def neighborhood_pairs(
     )
     if (shop_patterns, place_patterns) != (ShopPatterns(), PlacePatterns()):
         requests = matching(requests, chosen, _PLACE)
-    return candidates(requests, chosen, _PLACE).withColumn("shop_ids", F.col("results"))
+    return Audit(requests.withColumn("shop_ids", F.col("results")), chosen, _PLACE)
 
 
-def neighborhood_exposure(pairs: DataFrame) -> DataFrame:
-    """The verdict on each of the :func:`neighborhood_pairs`, in the order staff read them."""
-    rows = verdicts(pairs)
+def neighborhood_exposure(audit: Audit) -> DataFrame:
+    """The verdict on each pair of a :func:`neighborhood_audit`, in the order staff read them."""
     # A shop has one neighborhood and one category, so neither needs to be a sort key.
-    return ordered(rows, *_SHOP, "local_ts").select(
+    rows = audit.pairing().in_shop_order(verdicts, _SHOP, regions=())
+    return rows.select(
         *_SHOP, "shown", "rank", *_REGION, "local_ts", *_CATEGORY, "page", "results"
     )
 
@@ -70,5 +70,5 @@ def exposure_neighborhood(
     log, shops, codes = read_tables(spark, data_dir, "legacy_log", "shops", "codes")
     rows = in_window(log, TimeWindow.parse(start, end))
     return neighborhood_exposure(
-        neighborhood_pairs(rows, shops, codes, shop_patterns, place_patterns)
+        neighborhood_audit(rows, shops, codes, shop_patterns, place_patterns)
     )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from listinglens.functions.labels import first_that_applies
 from listinglens.functions.text import equals_if_given, is_given
 from listinglens.functions.times import day_literal, parse_time, to_local, to_utc
-from listinglens.operators.dimensions import SEGMENT, eligible_shops, with_segment
+from listinglens.operators.dimensions import SEGMENT, categories, with_segment
 from listinglens.operators.joins import matching
+from listinglens.operators.pairing import Pairing
 from listinglens.operators.requests import with_shop_ids
 from listinglens.operators.scans import day_span, on_days, timed
-from listinglens.operators.verdicts import candidates, verdicts
+from listinglens.operators.verdicts import verdicts, with_ties
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.sources.filesystem import join
 from listinglens.sources.stored import ReportTable
@@ -21,6 +22,11 @@ from listinglens.sources.workspace import job_dir, materialize
 from listinglens.vocabulary import MARKET_LISTING, PRODUCTION
 
 USABLE = "ok"
+SHOP_OBSTACLES = ("other_owner", "not_in_use", "blocked", "inactive_category", "other_category")
+
+_TRAFFIC = ("log_dt", "env", "logtype")
+_PLACE = ("neighborhood_cd", "neighborhood_nm")
+MATCHED_ON = (*_TRAFFIC, *SEGMENT)
 
 
 def checked(tickets: DataFrame) -> DataFrame:
@@ -62,48 +68,100 @@ def form_report(tickets: DataFrame) -> DataFrame:
     )
 
 
+def opened_on(tickets: DataFrame, days: DayRange) -> DataFrame:
+    """The tickets that were opened on the given local days."""
+    return tickets.where(days.contains(_opened_day()))
+
+
+def with_menu_defaults(forms: DataFrame) -> DataFrame:
+    defaults = {"env": PRODUCTION, "logtype": MARKET_LISTING}
+    return forms.withColumns(
+        {
+            menu: F.when(is_given(F.col(menu)), F.col(menu)).otherwise(default)
+            for menu, default in defaults.items()
+        }
+    )
+
+
 def answers(forms: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
     """The district audit for each of the usable, :func:`checked` forms, from one scan of the log.
 
-    A form is expanded to its shops and to the days of its window, which turns the time ranges into
-    an equi-join on day and segment. Only the lists of requests that some form asks about are
-    parsed. Requests without results count as misses.
+    Requests without results count as misses.
     """
-    asked = materialize(_asked_shops(forms, eligible_shops(shops, codes)))
-    log = on_days(log, day_span(asked, "start_day", "end_day"))
-    asked_days = _on_each_day(asked, day_span(log, "log_dt"))
+    named = named_shops(with_menu_defaults(forms), shops, codes)
+    return ticket_verdicts(*audit_scope(named, log, codes)).where("in_place").drop("in_place")
 
-    keys = ("log_dt", "env", "logtype", *SEGMENT)
-    place = ("neighborhood_cd", "neighborhood_nm")
-    requests = with_shop_ids(matching(with_segment(timed(log), codes), asked_days, keys))
-    requests = requests.select(*keys, *place, "local_ts", "request", "shop_ids", "resultshops")
-    pairs = candidates(requests, asked_days, keys).where(
-        F.col("local_ts").between(F.col("start"), F.col("end"))
-        & equals_if_given(F.col("neighborhood_cd"), F.col("asked_neighborhood_cd"))
-        & equals_if_given(F.col("neighborhood_nm"), F.col("asked_neighborhood_nm"))
-    )
-    subject = ("ticket_id", "opened_day", "shop_no", "local_ts", "request")
-    results = F.when(F.col("full_list") == "Y", F.col("resultshops")).alias("results")
-    rows = verdicts(pairs.select(*subject, results, "shop_ids", "tied"))
-    return rows.select(*subject, "shown", "rank", "results")
 
+def named_shops(forms: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
+    """One stored row per usable form and shop that it names, by number or else by owner.
 
-def _asked_shops(forms: DataFrame, shops: DataFrame) -> DataFrame:
-    """One row per form and shop that passes its owner, shop and category filters."""
+    ``obstacle`` is the first of ``SHOP_OBSTACLES`` that keeps the shop from being audited.
+    """
     filters = ("shop_no", "category_cd", "category_nm", "neighborhood_cd", "neighborhood_nm")
     forms = forms.withColumnsRenamed({name: f"asked_{name}" for name in filters})
+    active = categories(codes).withColumn("category_active", F.lit(True))
+    shops = shops.withColumnsRenamed({"rgn2_cd": "district_cd", "ct_cd": "category_cd"})
     names_shop = is_given(F.col("asked_shop_no"))
     by_shop = forms.where(names_shop).join(shops, F.trim("asked_shop_no") == F.col("shop_no"))
     by_owner = forms.where(~names_shop).join(shops, F.trim("owner_no") == F.col("shop_owner_no"))
-    asked = by_shop.unionByName(by_owner).where(
-        equals_if_given(F.col("shop_owner_no"), F.col("owner_no"))
-        & equals_if_given(F.col("category_cd"), F.col("asked_category_cd"))
-        & equals_if_given(F.col("category_nm"), F.col("asked_category_nm"))
+    named = by_shop.unionByName(by_owner).join(active, "category_cd", "left")
+
+    requirements = (
+        equals_if_given(F.col("shop_owner_no"), F.col("owner_no")),
+        F.col("use_yn") == "Y",
+        F.col("block_yn") == "N",
+        F.col("category_active"),
+        _passes("category_cd") & _passes("category_nm"),
     )
-    menus = (_or_default("env", PRODUCTION), _or_default("logtype", MARKET_LISTING), "full_list")
-    window = ("start", "end", "start_day", "end_day")
+    failed = (~requirement.eqNullSafe(True) for requirement in requirements)
+    obstacle = first_that_applies(dict(zip(SHOP_OBSTACLES, failed, strict=True))).alias("obstacle")
+    menus, window = ("env", "logtype", "full_list"), ("start", "end", "start_day", "end_day")
     place = ("asked_neighborhood_cd", "asked_neighborhood_nm", *SEGMENT)
-    return asked.select("ticket_id", "opened_day", "shop_no", *menus, *window, *place)
+    return materialize(
+        named.select("ticket_id", "opened_day", "shop_no", *menus, *window, *place, obstacle)
+    )
+
+
+def audit_scope(named: DataFrame, log: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests that concern any of the :func:`named_shops`, and those shops on each day.
+
+    Expanding a form to the days of its window turns the time ranges into an equi-join on
+    ``MATCHED_ON``. Bodies are parsed only for traffic that some form asks about, and lists only
+    within its segments.
+    """
+    asked = named.where(F.col("obstacle").isNull())
+    log = on_days(log, day_span(asked, "start_day", "end_day"))
+    asked_days = _on_each_day(asked, day_span(log, "log_dt"))
+    located = with_segment(matching(timed(log), asked_days, _TRAFFIC), codes)
+    requests = with_shop_ids(matching(located, asked_days, MATCHED_ON)).select(
+        *MATCHED_ON, *_PLACE, "local_ts", "request", "shop_ids", "resultshops"
+    )
+    return with_ties(requests), asked_days
+
+
+def ticket_verdicts(requests: DataFrame, asked_days: DataFrame) -> DataFrame:
+    """The verdicts within an :func:`audit_scope`, and whether each is ``in_place`` for its form.
+
+    Whether tied requests merge depends on a ticket's days and on its switch for the full list, so
+    they are merged after the join.
+    """
+    pairs = Pairing.of(requests, asked_days, MATCHED_ON).pairs()
+    rows = verdicts(pairs.where(F.col("local_ts").between(F.col("start"), F.col("end"))))
+    rows = rows.withColumns(
+        {
+            "results": F.when(F.col("full_list") == "Y", F.col("resultshops")),
+            "in_place": (_passes(_PLACE[0]) & _passes(_PLACE[1])).eqNullSafe(True),
+        }
+    )
+    subject = ["ticket_id", "opened_day", "shop_no", "local_ts", "request", "in_place"]
+    merged = rows.where("tied").groupBy(*subject, "results")
+    merged = merged.agg(F.max_by("shown", "rank").alias("shown"), F.max("rank").alias("rank"))
+    lone = rows.where(~F.col("tied")).select(*subject, "shown", "rank", "results")
+    return lone.unionByName(merged)
+
+
+def _passes(name: str) -> Column:
+    return equals_if_given(F.col(name), F.col(f"asked_{name}"))
 
 
 def _on_each_day(asked: DataFrame, logged: DayRange) -> DataFrame:
@@ -113,22 +171,13 @@ def _on_each_day(asked: DataFrame, logged: DayRange) -> DataFrame:
     return asked.where(first <= last).withColumn("log_dt", F.explode(F.sequence(first, last)))
 
 
-def _or_default(menu: str, default: str) -> Column:
-    return F.when(is_given(F.col(menu)), F.col(menu)).otherwise(default).alias(menu)
-
-
 def _opened_day() -> Column:
     return to_local(F.col("opened_at")).cast("date")
 
 
-def read_tickets(spark: SparkSession, data_dir: str, opened: DayRange) -> DataFrame:
-    """The tickets that were opened on the given local days."""
-    return read_table(spark, data_dir, "audit_tickets").where(opened.contains(_opened_day()))
-
-
 def ticket_form_check(spark: SparkSession, data_dir: str, opened: DayRange = ALL_DAYS) -> DataFrame:
     """Validate hand-typed audit forms and turn their local times into day, hour and UTC bounds."""
-    return form_report(read_tickets(spark, data_dir, opened))
+    return form_report(opened_on(read_table(spark, data_dir, "audit_tickets"), opened))
 
 
 def ticket_audit_batch(
@@ -141,7 +190,7 @@ def ticket_audit_batch(
     A rerun replaces all that was stored for its tickets, even by an empty answer.
     """
     folder = job_dir(spark, out_dir, "ticket_audits")
-    forms = checked(read_tickets(spark, data_dir, opened))
+    forms = checked(opened_on(read_table(spark, data_dir, "audit_tickets"), opened))
     usable = F.col("status") == USABLE
 
     def store(name: str, rows: DataFrame) -> ReportTable:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglens.functions.documents import distinct_shops, lists_only
+from listinglens.functions.documents import distinct_shops
 from listinglens.functions.times import HOUR, bucket_number
 from listinglens.operators.counts import count_requests
 from listinglens.operators.dimensions import (
@@ -16,13 +16,16 @@ from listinglens.operators.dimensions import (
     with_segment,
 )
 from listinglens.operators.ordering import Running, with_running
-from listinglens.operators.requests import listed_shops, requests_and_shops
+from listinglens.operators.requests import listed_shops
 from listinglens.operators.scans import listings, on_days, report_days, timed, traffic
 from listinglens.operators.tallies import answered_listings, daily_tallies, shop_days
 from listinglens.periods import ALL_DAYS, DayRange
+from listinglens.plans.audits.district import district_audit
+from listinglens.plans.audits.forms import ALL_TIME, AuditForm
 from listinglens.sources.stored import publish_by_day
 from listinglens.sources.tables import read_log, read_tables
 from listinglens.sources.workspace import job_dir, materialize
+from listinglens.vocabulary import NOT_SHOWN
 
 _HITS_PER_BLOCK = 100_000
 
@@ -120,26 +123,20 @@ def unseen_shops(log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFram
     )
 
 
-def false_alarms(log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
-    """Per eligible shop: the requests the established not-shown rule flags, and the true misses.
+def false_alarms(log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm) -> DataFrame:
+    """Per shop: its rows in the form's established not-shown report, and among its true misses.
 
-    That rule clears a request only if its list holds the shop and nothing else.
+    Requests merge as they do in those two reports. The established one clears a request only if its
+    list holds the shop and nothing else.
     """
-    rows = requests_and_shops(answered_listings(log, codes))
-    counts = rows.groupBy(*SEGMENT, "shop_no").agg(
-        F.count("*").alias("requests"),
-        F.count_if(lists_only(F.col("shop_ids"), F.col("shop_no"))).alias("alone"),
-    )
-    counts = materialize(counts)
-    demand = counts.where(F.col("shop_no").isNull()).select(
-        *SEGMENT, F.col("requests").alias("eligible_requests")
-    )
-    members = eligible_shops(shops, codes).join(demand, list(SEGMENT))
-    reported = F.col("eligible_requests") - F.zeroifnull("alone")
-    missed = F.col("eligible_requests") - F.zeroifnull("requests")
-    return members.join(counts, ["shop_no", *SEGMENT], "left").select(
-        "shop_no",
-        "eligible_requests",
+
+    def requests_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("requests")).otherwise(0))
+
+    reported, missed = requests_where(~F.col("alone")), requests_where(F.col("shown") == NOT_SHOWN)
+    counts = district_audit(log, shops, codes, form).verdict_counts("alone")
+    return counts.groupBy("shop_no").agg(
+        F.sum("requests").alias("eligible_requests"),
         reported.alias("reported_misses"),
         missed.alias("true_misses"),
         F.try_divide(reported - missed, reported).alias("false_alarm_rate"),
@@ -164,10 +161,9 @@ def shop_missing_spells(
     return missing_spells(read_log(spark, data_dir, days), shops, codes, min_misses)
 
 
-def miss_false_alarms(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
+def miss_false_alarms(spark: SparkSession, data_dir: str, form: AuditForm = ALL_TIME) -> DataFrame:
     """How far the established not-shown report overstates each shop's misses."""
-    shops, codes = read_tables(spark, data_dir, "shops", "codes")
-    return false_alarms(read_log(spark, data_dir, days), shops, codes)
+    return false_alarms(*read_tables(spark, data_dir, "request_log", "shops", "codes"), form)
 
 
 def never_shown_shops(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:

@@ -8,23 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.functions.times import local_time
-from listinglens.operators.counts import count_requests
+from listinglens.operators.counts import count_requests, sum_requests
 from listinglens.operators.dimensions import active_shops
 from listinglens.operators.requests import appearances, with_body
 from listinglens.operators.scans import listings
-from listinglens.operators.verdicts import pairs_listing_others, verdicts
 from listinglens.periods import ALL_DAYS, DayRange
-from listinglens.plans.audits.any_region import any_region_pairs
-from listinglens.plans.audits.district import district_pairs
-from listinglens.plans.audits.forms import AuditForm
-from listinglens.plans.audits.neighborhood import neighborhood_pairs
+from listinglens.plans.audits.any_region import any_region_audit
+from listinglens.plans.audits.district import district_audit
+from listinglens.plans.audits.forms import ALL_TIME, AuditForm
+from listinglens.plans.audits.neighborhood import neighborhood_audit
 from listinglens.plans.audits.tickets import form_report
 from listinglens.sources.tables import read_log, read_table, read_tables
 from listinglens.vocabulary import MARKET_LISTING, SUPPORT_HEADINGS
 
-ALL_TIME = AuditForm("0001-01-02 00:00:00", "9999-12-30 23:59:59")
-
 _INPUTS = ("request_log", "shops", "codes")
+_OLDER_INPUTS = ("legacy_log", "shops", "codes")
 
 
 def audited_requests(
@@ -44,49 +42,43 @@ def ticket_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighborhood_audit_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct requests of the older log each shop is audited against."""
-    pairs = neighborhood_pairs(*read_tables(spark, data_dir, "legacy_log", "shops", "codes"))
-    return count_requests(pairs, "shop_no")
+    return neighborhood_audit(*read_tables(spark, data_dir, *_OLDER_INPUTS)).sizes()
 
 
 def legacy_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct requests of the older log did and did not show each shop."""
-    pairs = neighborhood_pairs(*read_tables(spark, data_dir, "legacy_log", "shops", "codes"))
-    return count_requests(verdicts(pairs), "shop_no", "shown")
+    return neighborhood_audit(*read_tables(spark, data_dir, *_OLDER_INPUTS)).verdict_counts()
 
 
 def district_audit_size(
     spark: SparkSession, data_dir: str, form: AuditForm = ALL_TIME
 ) -> DataFrame:
     """How many distinct requests from each neighborhood a shop is audited against."""
-    pairs = district_pairs(*read_tables(spark, data_dir, *_INPUTS), form)
-    return count_requests(pairs, "shop_no", "neighborhood_cd")
+    return district_audit(*read_tables(spark, data_dir, *_INPUTS), form).sizes("neighborhood_cd")
 
 
 def owner_audit_size(spark: SparkSession, data_dir: str, form: AuditForm) -> DataFrame:
     """How many distinct requests from each district an owner's shops are audited against."""
-    pairs = any_region_pairs(*read_tables(spark, data_dir, *_INPUTS), form)
-    return count_requests(pairs, "shop_no", "district_cd")
+    return any_region_audit(*read_tables(spark, data_dir, *_INPUTS), form).sizes("district_cd")
 
 
 def verdict_counts(spark: SparkSession, data_dir: str, form: AuditForm = ALL_TIME) -> DataFrame:
     """Each shop's merged requests in the district audit, by verdict and rank."""
-    pairs = district_pairs(*read_tables(spark, data_dir, *_INPUTS), form)
-    return count_requests(verdicts(pairs), "shop_no", "shown", "rank")
+    return district_audit(*read_tables(spark, data_dir, *_INPUTS), form).verdict_counts("rank")
 
 
 def matched_elements(spark: SparkSession, data_dir: str, form: AuditForm = ALL_TIME) -> DataFrame:
     """The elements by which the district audit finds each shop shown, and how often."""
-    pairs = district_pairs(*read_tables(spark, data_dir, *_INPUTS), form, "details")
-    counts = count_requests(verdicts(pairs), "shop_no", "detail")
-    return counts.dropna()
+    audit = district_audit(*read_tables(spark, data_dir, *_INPUTS), form, "details")
+    return audit.verdict_counts("detail").dropna().drop("shown")
 
 
 def reported_miss_counts(
     spark: SparkSession, data_dir: str, form: AuditForm = ALL_TIME
 ) -> DataFrame:
     """How many of each shop's merged requests the established not-shown rule flags."""
-    pairs = district_pairs(*read_tables(spark, data_dir, *_INPUTS), form)
-    return count_requests(pairs_listing_others(pairs), "shop_no")
+    counts = district_audit(*read_tables(spark, data_dir, *_INPUTS), form).verdict_counts("alone")
+    return sum_requests(counts.where(~F.col("alone")), ["shop_no"])
 
 
 def shown_shops(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:

@@ -46,8 +46,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_summing(rows: DataFrame, value: Column | str) -> tuple[DataFrame, float]:
-    """:func:`materialize`, and the sum of ``value`` over the rows, taken in the same pass."""
+def materialize_summing(
+    rows: DataFrame, *values: Column | str
+) -> tuple[DataFrame, *tuple[float, ...]]:
+    """:func:`materialize`, and the sum of each value over the rows, taken in the same pass."""
     observed = Observation()
-    stored = materialize(rows.observe(observed, F.sum(value).alias("total")))
-    return stored, observed.get["total"] or 0
+    sums = {f"total_{number}": F.sum(value) for number, value in enumerate(values)}
+    stored = materialize(rows.observe(observed, *(sums[name].alias(name) for name in sums)))
+    totals = observed.get
+    return stored, *(totals[name] or 0 for name in sums)

@@ -23,6 +23,16 @@ MARKET_CURATION = "MarketCurationLog"
 COURIER_LISTING = "CourierListingLog"
 COURIER_SEARCH = "CourierSearchLog"
 COURIER_INQUIRY = "CourierInquiryLog"
+LOGTYPES = (
+    MARKET_LISTING,
+    MARKET_RANK_LISTING,
+    MARKET_FRANCHISE_LISTING,
+    MARKET_SEARCH,
+    MARKET_CURATION,
+    COURIER_LISTING,
+    COURIER_SEARCH,
+    COURIER_INQUIRY,
+)
 
 # Values of main_cd in the code table, and the district code that stands for "no district".
 PROVINCE_LIST = "B0006"
@@ -70,7 +80,7 @@ USAGE_HEADING = "[App Request]"
 RPS_HEADING = "[Max(RPS)]"
 RPM_HEADING = "[Max(RPM)]"
 
-# The Korean column headings under which support staff read audits and exports.
+# The Korean column headings under which support staff read audits, exports and demand reports.
 SUPPORT_HEADINGS = {
     "line_no": "번호",
     "shop_no": "업소번호",
@@ -83,6 +93,9 @@ SUPPORT_HEADINGS = {
     "rank": "순위",
     "category_cd": "카테고리ID",
     "category_nm": "카테고리명",
+    "shop_category_cd": "업소_카테고리ID",
+    "shop_category_nm": "업소_카테고리명",
+    "request_category_cd": "요청카테고리ID",
     "province_cd": "대지역코드",
     "province_nm": "대지역명",
     "district_cd": "중지역코드",
@@ -92,4 +105,15 @@ SUPPORT_HEADINGS = {
     "user_region": "사용자_위치",
     "detail": "노출업소상세정보",
     "results": "노출업소전체",
+    "ad_kind": "광고종류",
+    "ads_in_service": "진행중인광고",
+    "shop_score": "업소점수",
+    "temporary_close_date": "임시휴무기간",
+    "close_date": "휴무기간",
+    "use_quick_pay": "간편결제여부",
+    "blocked": "차단여부",
+    "shop_opened": "영업여부",
+    "log_dt": "날짜",
+    "label": "요청 타입",
+    "requests": "일일요청건수",
 }

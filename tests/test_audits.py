@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from listinglens.periods import DayRange
-from listinglens.plans.audits import any_region, detail, district, neighborhood, tickets
+from listinglens.plans.audits import any_region, detail, diagnosis, district, neighborhood, tickets
 from listinglens.plans.audits.forms import AuditForm, PlacePatterns, ShopPatterns
 from listinglens.plans.extracts import audit_steps, load_steps, slices
 from tests.builders import (
@@ -244,3 +244,32 @@ def test_tickets_are_chosen_by_their_local_opening_day(spark, data):
     )
     checked = tickets.ticket_form_check(spark, data.path, DayRange.single(jan(13)))
     assert tuples(checked, "ticket_id") == [(2,)]
+
+
+def test_each_ticket_is_diagnosed_by_the_first_reason_that_applies(spark, data):
+    idle = [shop(1, use_yn="N", shop_owner_no="800"), shop(2, block_yn="Y", shop_owner_no="800")]
+    data.add("shops", [*idle, shop(3, ct_cd="99"), shop(5), shop(7), shop(9)])
+    repeat_filed_late = request("10 12:00:00", [7], log_dt=jan(11))
+    listed = [request("10 12:00:00", [7, 5]), request("10 13:00:00", [7]), repeat_filed_late]
+    data.add("request_log", listed)
+    cases = [
+        ("bad_time", 0, {"shop_no": "7", "start": "10 25:00:00"}),
+        ("reversed", 0, {"shop_no": "7", "end": "09 00:00:00"}),
+        ("no_shop", 0, {}),
+        ("unknown_shop", 0, {"shop_no": "4", "owner_no": "900"}),
+        ("unknown_owner", 0, {"owner_no": " "}),
+        ("other_owner", 0, {"shop_no": "7", "owner_no": "800"}),
+        ("not_in_use", 0, {"shop_no": "1"}),
+        ("blocked", 0, {"owner_no": "800"}),
+        ("inactive_category", 0, {"shop_no": "3"}),
+        ("other_category", 0, {"owner_no": "900", "category_nm": "Pizza"}),
+        ("unknown_env_or_logtype", 0, {"shop_no": "7", "env": "release"}),
+        ("no_demand", 0, {"shop_no": "7", "env": "TEST"}),
+        ("no_demand_in_neighborhood", 0, {"shop_no": "7", "neighborhood_nm": "Old Town"}),
+        ("never_shown", 2, {"shop_no": "9", "neighborhood_cd": " 1101"}),
+        ("partly_shown", 6, {"owner_no": "900"}),
+        ("always_shown", 2, {"shop_no": "7", "end": "11 00:00:00"}),
+    ]
+    data.add("audit_tickets", [ticket(number, **case[2]) for number, case in enumerate(cases)])
+    rows = diagnosis.ticket_diagnosis(spark, data.path).orderBy("ticket_id")
+    assert tuples(rows, "diagnosis", "audited_requests") == [case[:2] for case in cases]

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from listinglens import presets
 from listinglens.catalog import all_jobs
 from listinglens.cli import build_parser, main
-from tests.builders import data_files, request, shop, tuples
+from listinglens.sources.tables import read_log, read_table
+from listinglens.vocabulary import SUPPORT_HEADINGS
+from tests.builders import at, data_files, request, shop, tuples
 
 WINDOW = ["--start", "2024-01-10 00:00:00", "--end", "2024-01-10 23:59:59"]
 
@@ -45,3 +49,53 @@ def test_a_bad_form_ends_with_a_message(spark, data, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["exposure_any_region", "--data-dir", data.path, *WINDOW])
     assert "needs an owner_no or a shop_no" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("typo", [["--env", "RELAESE"], ["--logtype", "MarketListing"]])
+def test_a_typo_in_a_menu_choice_ends_with_a_message(spark, data, capsys, typo):
+    with pytest.raises(SystemExit, match="2"):
+        main(["exposure_district", "--data-dir", data.path, *WINDOW, *typo])
+    assert f"is '{typo[1]}'; choose from" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        presets.exposure_any_region,
+        presets.exposure_detail,
+        presets.exposure_district,
+        presets.exposure_neighborhood,
+        presets.trend_district,
+        presets.trend_type_market,
+    ],
+)
+def test_every_column_of_the_audits_and_demand_reports_has_a_heading(spark, data, job):
+    assert set(job(spark, data.path).columns) <= SUPPORT_HEADINGS.keys()
+
+
+def test_jobs_run_on_catalog_tables_with_other_names_and_types(spark, data, tmp_path):
+    data.add("shops", [shop(7)])
+    data.add("request_log", [request("10 12:00:00", [5, 7]), request("11 12:00:00", [7])])
+    theirs = {
+        "log_dt": F.col("log_dt").cast("string"),
+        "log_date": F.concat(F.col("log_date").cast("string"), F.lit("Z")).cast("timestamp"),
+        "host": F.lit("a"),
+    }
+    spark.sql(f"CREATE DATABASE listing LOCATION '{tmp_path}/listing'")
+    log = read_log(spark, data.path).withColumns(theirs)
+    log.write.partitionBy("log_dt").saveAsTable("listing.api_log")
+    for name in ("shops", "codes"):
+        read_table(spark, data.path, name).write.saveAsTable(f"listing.{name}")
+
+    def run(job, *options):
+        source = "catalog:listing,request_log=listing.api_log"
+        main([job, "--data-dir", source, "--save", f"{tmp_path}/{job}", *options])
+        return spark.read.parquet(f"{tmp_path}/{job}")
+
+    assert tuples(run("exposure_district", *WINDOW), "local_ts", "rank") == [(at("10 12:00:00"), 2)]
+    assert tuples(run("late_filing_profile", "--days", "2024-01-11"), "requests") == [(1,)]
+    assert run("stream_minute_load").count() == 2
+
+
+def test_no_helper_is_taken_for_a_job():
+    assert not [name for name in all_jobs() if name.startswith("read_")]

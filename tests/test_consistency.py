@@ -5,14 +5,25 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from listinglens import presets
 from listinglens.plans.audits.any_region import exposure_any_region, missed_any_region_absent
+from listinglens.plans.audits.diagnosis import ticket_diagnosis
+from listinglens.plans.audits.district import missed_district, missed_district_absent
+from listinglens.plans.audits.tickets import ticket_audit_batch
 from listinglens.plans.exposure.scorecards import miss_false_alarms, shop_exposure_daily
 from listinglens.plans.load.capacity import load_percentiles, peak_sliding_minute
 from listinglens.plans.load.peaks import peak_rpm, peak_rps
-from tests.builders import tuples
+from listinglens.sources.tables import read_table
+from tests.builders import request, shop, tuples
+from tests.odd_tables import odd_tables
+
+
+@pytest.fixture(params=["sample", "odd"])
+def tables(request, sample_dir, tmp_path):
+    return sample_dir if request.param == "sample" else odd_tables(tmp_path).path
 
 
 def keyed(rows, *columns):
@@ -53,7 +64,29 @@ def test_true_misses_are_the_audit_rows_that_are_not_shown(spark, sample_dir):
     assert Counter(tuples(not_shown, *columns)) == Counter(tuples(misses, *columns))
 
 
-def test_scorecards_add_up_to_the_true_misses(spark, sample_dir):
+def test_scorecards_add_up_to_the_true_misses_where_no_requests_merge(spark, data):
+    data.add("shops", map(shop, (5, 7, 9)))
+    pages = [[7], [5, 7], [5, 5], [None], [9, 7, 3]]
+    data.add("request_log", [request(f"1{day} 12:00:00", page) for day, page in enumerate(pages)])
     missed = F.sum(F.col("eligible_requests") - F.col("shown_requests"))
-    from_days = keyed(shop_exposure_daily(spark, sample_dir).groupBy("shop_no").agg(missed))
-    assert from_days == keyed(miss_false_alarms(spark, sample_dir), "shop_no", "true_misses")
+    from_days = keyed(shop_exposure_daily(spark, data.path).groupBy("shop_no").agg(missed))
+    true_misses = keyed(miss_false_alarms(spark, data.path), "shop_no", "true_misses")
+    assert from_days == true_misses == {("5",): 3, ("7",): 2, ("9",): 4}
+
+
+@pytest.mark.parametrize("switches", [{}, {"full_list": True}, {"keep_empty": True}])
+def test_false_alarms_count_the_rows_of_the_two_reports(spark, tables, switches):
+    form = replace(presets.FOUR_WEEKS, **switches)
+    alarms = miss_false_alarms(spark, tables, form)
+    reports = {"reported_misses": missed_district, "true_misses": missed_district_absent}
+    for column, report in reports.items():
+        rows = keyed(report(spark, tables, form).groupBy("shop_no").count())
+        assert rows and rows == keyed(alarms.where(F.col(column) > 0), "shop_no", column)
+
+
+def test_a_ticket_gets_a_reason_exactly_when_its_audit_is_empty(spark, tables):
+    diagnosed = ticket_diagnosis(spark, tables).toPandas()
+    assert len(diagnosed) == read_table(spark, tables, "audit_tickets").count()
+    answered = diagnosed[diagnosed.diagnosis.str.endswith("_shown")]
+    audits = dict(ticket_audit_batch(spark, tables).groupBy("ticket_id").count().collect())
+    assert dict(zip(answered.ticket_id, answered.audited_requests)) == audits
