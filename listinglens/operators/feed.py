@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from listinglens.functions.json_text import parse_object
 from listinglens.functions.labels import first_that_applies
 from listinglens.functions.times import local_time, parse_time
-from listinglens.operators.joins import matching
+from listinglens.operators.filing import distinct_by_hour
+from listinglens.operators.joins import matching, small_side
 from listinglens.operators.requests import with_struct_fields
-from listinglens.operators.scans import day_span, timed_on
+from listinglens.operators.scans import day_span
 from listinglens.sources.schemas import RECORD_COLUMNS
 from listinglens.sources.stored import PartitionedTable
+from listinglens.sources.time_index import files_timed_on
 
 # The members of a line's payload. Others are ignored, and missing ones are null.
 PAYLOAD_SCHEMA = (
@@ -68,20 +70,22 @@ def append_new_lines(table: PartitionedTable, lines: DataFrame) -> None:
     table.append(lines.join(table.read().select("line_id"), "line_id", "left_anti"))
 
 
-def append_new_records(log: PartitionedTable, records: DataFrame, misfiled: bool = False) -> None:
-    """Append those of the distinct, :func:`filed` records that no row of the log equals.
+def append_new_records(log: PartitionedTable, lines: DataFrame, misfiled: bool = False) -> None:
+    """Append, once, each record of some valid, stored lines that no row of the log equals.
 
-    The log is its own record of what has been added, so a retry after a partial write adds just
-    the rest. Only the records' days are searched. If the log may hold ``misfiled`` rows, all its
-    partitions are, and file statistics on the request time skip most of them.
+    If the log has a ``line_id``, it gets that of the record's first line. The log is its own record
+    of what has been added, so a retry after a partial write adds just the rest. Only the lines' own
+    partitions are searched; or, if the log may hold ``misfiled`` rows, the files with requests of
+    their days.
     """
     if log.exists():
         if misfiled:
-            nearby = timed_on(log.read(), day_span(records, "log_dt"))
+            days = day_span(lines, "log_dt")
+            nearby = files_timed_on(log.read(), log.path, F.col("log_date"), days)
         else:
-            nearby = log.read(only=log.partitions_of(records))
-        same_time = matching(nearby, records, ["log_date"])
+            nearby = log.read_beside(lines)
+        same_time = matching(nearby, lines, ["log_date"])
         held = same_time.select(*(F.col(name).alias(f"held_{name}") for name in RECORD_COLUMNS))
         equal = [F.col(name).eqNullSafe(F.col(f"held_{name}")) for name in RECORD_COLUMNS]
-        records = records.join(held.distinct(), equal, "left_anti")
-    log.append(records)
+        lines = lines.join(small_side(held.distinct()), equal, "left_anti")
+    log.append(distinct_by_hour(lines, F.min("line_id").alias("line_id")), regroup=False)

@@ -13,6 +13,7 @@ from listinglens.operators.feed import (
     quarantined,
     valid,
 )
+from listinglens.operators.filing import FILING
 from listinglens.sources.filesystem import join
 from listinglens.sources.journal import Journal
 from listinglens.sources.schemas import LOG
@@ -20,7 +21,6 @@ from listinglens.sources.stored import PartitionedTable
 from listinglens.sources.tables import read_table, read_tables
 from listinglens.sources.workspace import job_dir, materialize
 
-_FILING = ("log_dt", "log_hour")
 _SEEDED = "copied request_log"
 
 
@@ -35,11 +35,11 @@ def land(feed: DataFrame, folder: str) -> DataFrame:
     tables are only appended to, so later feeds can be landed in the same folder.
     """
     lines = materialize(parse_lines(feed))
-    firsts = valid(lines).groupBy(*LOG.names).agg(F.min("line_id").alias("line_id"))
-    log = PartitionedTable.like(firsts, join(folder, "log"), *_FILING)
-    append_new_records(log, firsts)
+    records = valid(lines).select(*LOG.names, "line_id")
+    log = PartitionedTable.like(records, join(folder, "log"), *FILING)
+    append_new_records(log, records)
 
-    landed = log.read(only=log.partitions_of(valid(lines)))
+    landed = log.read_beside(records)
     others = lines.join(landed.select("line_id"), "line_id", "left_anti")
     others = quarantined(others.fillna({"reason": "repeat"}))
     quarantine = PartitionedTable.like(others, join(folder, "quarantine"), "received_day")
@@ -75,19 +75,19 @@ def merge(feed: DataFrame, initial_log: DataFrame, folder: str) -> DataFrame:
     if _SEEDED not in journal.finished():
         log.replace(initial_log, regroup=False)
         journal.record([_SEEDED])
-    before = materialize(log.read().groupBy(*_FILING).agg(F.count("*").alias("rows_before")))
+    before = materialize(log.read().groupBy(*FILING).agg(F.count("*").alias("rows_before")))
 
     lines = materialize(parse_lines(feed))
     rejected = quarantined(lines)
     quarantine = PartitionedTable.like(rejected, join(folder, "quarantine"), "received_day")
     append_new_lines(quarantine, rejected)
-    append_new_records(log, valid(lines).select(*LOG.names).distinct(), misfiled=True)
+    append_new_records(log, valid(lines), misfiled=True)
 
-    after = log.read().select(*_FILING, list_length(F.col("resultshops")).alias("elements"))
+    after = log.read().select(*FILING, list_length(F.col("resultshops")).alias("elements"))
     rows_before, rows_after = F.zeroifnull(F.sum("rows_before")), F.count("elements")
     return (
         after.unionByName(before, allowMissingColumns=True)
-        .groupBy(*_FILING)
+        .groupBy(*FILING)
         .agg(
             rows_before.alias("rows_before"),
             (rows_after - rows_before).alias("inserted"),

@@ -10,10 +10,10 @@ from listinglens.functions.json_text import as_flag, as_number, as_texts
 from listinglens.functions.text import full_match
 from listinglens.functions.times import local_time
 from listinglens.operators.dimensions import REGION_COLUMNS, categories, locate
+from listinglens.operators.filing import distinct_by_hour
 from listinglens.operators.requests import elements, with_body, with_struct_fields
-from listinglens.operators.scans import on_days, timed_on, traffic
+from listinglens.operators.scans import on_days, read_timed_on, traffic
 from listinglens.periods import ALL_DAYS, DayRange
-from listinglens.sources.schemas import LOG
 from listinglens.sources.stored import write_by_day
 from listinglens.sources.tables import read_log, read_table
 from listinglens.sources.workspace import job_dir
@@ -23,14 +23,8 @@ class RowCountError(RuntimeError):
     """A rewritten table does not have as many rows as its sources."""
 
 
-def refile(log: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
-    """The rows that belong to ``days``, under their true local day and hour if they have a time.
-
-    ``refiled`` marks those that moved.
-    """
-    if days != ALL_DAYS:
-        untimed = on_days(log, days).where(F.col("log_date").isNull())
-        log = timed_on(log, days).drop("local_ts").unionByName(untimed)
+def refile(log: DataFrame) -> DataFrame:
+    """The rows under their true local day and hour, if they have a time, and if ``refiled``."""
     day = F.coalesce(local_time().cast("date"), "log_dt")
     hour = F.coalesce(F.hour(local_time()), "log_hour")
     moved = (day != F.col("log_dt")) | ~hour.eqNullSafe(F.col("log_hour"))
@@ -109,9 +103,12 @@ def compact_log(
 
     ``days`` are days of the copy. Their rows are gathered from wherever the log has filed them.
     """
-    rows = refile(read_log(spark, data_dir), days)
-    compacted = rows.select(*LOG.names).distinct()
-    written = write_by_day(compacted, job_dir(spark, out_dir, "compacted_log"), days=days)
+    log = read_log(spark, data_dir, days)
+    if days != ALL_DAYS:
+        untimed = log.where(F.col("log_date").isNull())
+        log = read_timed_on(spark, data_dir, days).drop("local_ts").unionByName(untimed)
+    rows, path = refile(log), job_dir(spark, out_dir, "compacted_log")
+    written = write_by_day(distinct_by_hour(rows), path, days=days, regroup=False)
     # Rows read back from the copy are those without a refiled flag.
     both = rows.unionByName(written, allowMissingColumns=True)
     return both.groupBy("log_dt", "log_hour").agg(

@@ -30,6 +30,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def parents_of(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The sorted names of those subfolders of ``folder`` that hold something called ``name``."""
+    names = children(spark, folder)
+    return [child for child in names if exists(spark, join(folder, child, name))]
+
+
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file; fail if it exists."""
     file_system, location = _resolve(spark, path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from listinglens.functions.json_text import json_literal
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.sources import filesystem
 from listinglens.sources.workspace import materialize
@@ -21,6 +22,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
+def few_rows(spark: SparkSession, records: list[dict], columns: str) -> DataFrame:
+    """Some records as one partition with the DDL ``columns``, without starting Python workers."""
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.inline(json_literal(records, f"ARRAY<STRUCT<{columns}>>")))
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table with one folder per partition, such as a day."""
@@ -63,8 +70,15 @@ class PartitionedTable:
         values = rows.select(F.col(self.partition_by[0]).cast("string")).distinct()
         return [value for (value,) in values.collect()]
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows, regroup=True).mode("append").parquet(self.path)
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the partitions that ``rows`` fall in, down to the last level."""
+        first = F.col(self.partition_by[0]).cast("string")
+        partition = F.concat_ws("/", *(F.col(name).cast("string") for name in self.partition_by))
+        found = dict(rows.select(partition, first).distinct().collect())
+        return self.read(only=found.values()).where(partition.isin(list(found)))
+
+    def append(self, rows: DataFrame, regroup: bool = True) -> None:
+        self._writer(rows, regroup).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the partitions that ``rows`` fall in, and leave all others as they are.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.operators.feed import append_new_records, parse_lines, quarantined, valid
+from listinglens.operators.filing import FILING
 from listinglens.sources.filesystem import join
 from listinglens.sources.schemas import LOG
 from listinglens.sources.stored import PartitionedTable
@@ -18,18 +19,18 @@ def stream_land_feed(
 ) -> DataFrame:
     """Land collector lines continuously in a log by local day and hour, each request once.
 
-    A record can only ever be filed under one day, so each batch is checked against its own days of
-    the landed log. That catches a repeat however late it comes, as well as a replayed batch.
+    A record can only ever be filed under one hour, so each batch is checked against its own hours
+    of the landed log. That catches a repeat however late it comes, as well as a replayed batch.
     """
     folder = job_dir(spark, out_dir, "live_feed")
-    log = PartitionedTable(spark, join(folder, "log"), LOG, ["log_dt", "log_hour"])
+    log = PartitionedTable(spark, join(folder, "log"), LOG, FILING)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         lines = materialize(batch)
         rejected = quarantined(lines).withColumn("batch_id", F.lit(batch_id).cast("long"))
         path = join(folder, "quarantine")
         PartitionedTable.like(rejected, path, "received_day", "batch_id").replace(rejected)
-        append_new_records(log, valid(lines).select(*LOG.names).distinct())
+        append_new_records(log, valid(lines))
 
     pace.run(parse_lines(pace.read(spark, data_dir, "log_feed")), folder, land)
     return log.read()

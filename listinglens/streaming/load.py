@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +15,11 @@ from listinglens.operators.counts import sum_requests
 from listinglens.operators.dimensions import RegionRule, locate
 from listinglens.operators.requests import with_body
 from listinglens.operators.scans import timed, traffic
+from listinglens.sources.filesystem import join
+from listinglens.sources.stored import ReportTable, few_rows, no_rows
 from listinglens.sources.tables import read_table
 from listinglens.sources.workspace import job_dir
-from listinglens.streaming.runner import Pace, keep_current, one
+from listinglens.streaming.runner import Pace, RunningTotals, keep_current, one
 
 
 def daily_peaks(seconds: DataFrame) -> DataFrame:
@@ -35,20 +39,38 @@ def daily_peaks(seconds: DataFrame) -> DataFrame:
     )
 
 
-def silences(buckets: DataFrame, longer_than_minutes: int) -> DataFrame:
-    """From each bucket's first and last request: the long pauses between successive buckets.
+def silences(buckets: DataFrame, previous: dict[str, str], longer_than_minutes: int) -> DataFrame:
+    """The long pauses that end on each ``service_day``, from its buckets' first and last requests.
 
-    A service has one row per bucket whatever its traffic, some 50,000 a year at ten minutes.
+    ``previous`` maps a service's day to its last earlier one with requests. That day's last request
+    is carried over, so a window never holds more than the buckets of one day.
     """
-    previous = F.lag("last_ts").over(Window.partitionBy("servicetype").orderBy("bucket"))
-    pauses = buckets.select(
-        "servicetype", previous.alias("silent_from"), F.col("first_ts").alias("silent_to")
+    pairs = [{"service_day": before, "next_day": day} for day, before in previous.items()]
+    links = few_rows(buckets.sparkSession, pairs, "service_day STRING, next_day STRING")
+    ends = buckets.groupBy("service_day").agg(F.max("last_ts").alias("last_ts"))
+    carried = ends.join(links, "service_day").select(links.next_day.alias("service_day"), "last_ts")
+
+    in_order = Window.partitionBy("service_day").orderBy("last_ts")
+    pauses = buckets.unionByName(carried, allowMissingColumns=True).select(
+        "service_day",
+        "servicetype",
+        F.lag("last_ts").over(in_order).alias("silent_from"),
+        F.col("first_ts").alias("silent_to"),
     )
     length = micros_between(F.col("silent_from"), F.col("silent_to"))
     long_pauses = pauses.where(length > longer_than_minutes * MINUTE * 1_000_000)
     return long_pauses.withColumn("silent_ms", F.call_function("div", length, F.lit(1_000)))
 
 
+def _previous_days(service_days: list[str], touched: set[str]) -> dict[str, str]:
+    """Among sorted ``<service>_<day>``: each with the one before it, if either was touched."""
+    return {
+        day: before
+        for before, day in pairwise(service_days)
+        if touched & {before, day} and before.rpartition("_")[0] == day.rpartition("_")[0]
+    }
+
+
 def _busiest_first(time: str) -> Column:
     return F.struct((-F.col("requests")).alias("negated"), F.col(time).alias("time"))
 
@@ -117,21 +139,32 @@ def stream_silence_gaps(
     """Keep a table of outages current: periods in which a service logged no request.
 
     No such period fits inside a bucket of the same length, so the first and the last request of
-    each bucket are all that has to be remembered.
+    each bucket are all that has to be remembered. A batch recomputes the days it has rows for, and
+    the next day with requests after each.
     """
     rows = timed(traffic(pace.read(spark, data_dir, "request_log")))
     time = F.col("local_ts")
     events = rows.where(F.col("servicetype").isin(*vocabulary.SERVICE_TITLES)).select(
+        F.concat_ws("_", "servicetype", time.cast("date")).alias("service_day"),
         "servicetype",
         floor_time(time, longer_than_minutes * MINUTE).alias("bucket"),
         time.alias("first_ts"),
         time.alias("last_ts"),
     )
-    return keep_current(
-        events,
-        job_dir(spark, out_dir, "live_silence_gaps"),
-        pace,
-        "servicetype",
-        {"first_ts": F.min, "last_ts": F.max},
-        lambda buckets: silences(buckets, longer_than_minutes),
-    )
+    folder = job_dir(spark, out_dir, "live_silence_gaps")
+    measures = {"first_ts": F.min, "last_ts": F.max}
+    totals = RunningTotals(join(folder, "totals"), "service_day", measures)
+    shape = silences(no_rows(spark, events.schema), {}, longer_than_minutes)
+    table = ReportTable.like(shape, join(folder, "table"), "service_day")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        changed = totals.add(batch, batch_id)
+        touched = set(table.partitions_of(changed))
+        previous = _previous_days(totals.partitions(spark), touched)
+        buckets = totals.read(changed, {*touched, *previous, *previous.values()})
+        affected = F.col("service_day").isin([*touched, *previous])
+        gaps = silences(buckets, previous, longer_than_minutes).where(affected)
+        table.publish(gaps, buckets.where(affected).select("service_day").distinct())
+
+    pace.run(events, folder, refresh)
+    return table.read().drop("service_day")

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listinglens.operators.joins import small_side
-from listinglens.sources.filesystem import join
-from listinglens.sources.stored import PartitionedTable, ReportTable, no_rows
+from listinglens.sources.filesystem import children, join
+from listinglens.sources.stored import PartitionedTable, ReportTable, few_rows, no_rows
 from listinglens.sources.tables import stream_table
-from listinglens.sources.workspace import materialize
+from listinglens.sources.workspace import materialize, materialize_summing
 
 # For each measure, an aggregate that can also merge its own results, such as sum, min or max.
 Measures = Mapping[str, Callable[[str], Column]]
@@ -59,9 +60,8 @@ class RunningTotals:
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch, and return the new totals of the partitions it has rows for."""
-        totals = self._combine(batch)
-        stamp = {"batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(0)}
-        table = PartitionedTable.like(totals.withColumns(stamp), self.path, self.partition, "slot")
+        totals = combine(batch, self.measures)
+        table, stamp = self._table(totals), _stamp(batch_id, slot=0)
         touched = None
         if table.exists():
             totals = materialize(totals)
@@ -72,17 +72,100 @@ class RunningTotals:
         table.replace(totals.withColumns(stamp))
         return table.read(only=touched).where(F.col("batch_id") == batch_id).drop(*stamp)
 
+    def partitions(self, spark: SparkSession) -> list[str]:
+        """The partitions that have totals, as sorted texts."""
+        prefix = f"{self.partition}="
+        names = children(spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def read(self, like: DataFrame, only: Collection[str]) -> DataFrame:
+        """The current totals of some partitions. ``like`` is any result of :meth:`add`."""
+        stored = self._table(like).read(only)
+        newest = stored.join(self._newest_slots(stored), [self.partition, "slot"], "left_semi")
+        return newest.select(*like.columns)
+
+    def _table(self, totals: DataFrame) -> PartitionedTable:
+        stamped = totals.withColumns(_stamp(0, slot=0))
+        return PartitionedTable.like(stamped, self.path, self.partition, "slot")
+
+    def _newest_slots(self, stored: DataFrame) -> DataFrame:
+        newest = F.max_by("slot", "batch_id").alias("slot")
+        return small_side(stored.groupBy(self.partition).agg(newest))
+
     def _on_top_of(self, earlier: DataFrame, totals: DataFrame) -> DataFrame:
         """A batch's totals plus the earlier ones, with the ``slot`` that those came from."""
-        newest = earlier.groupBy(self.partition).agg(F.max_by("slot", "batch_id").alias("slot"))
-        newest = small_side(newest)
+        newest = self._newest_slots(earlier)
         base = earlier.join(newest, [self.partition, "slot"], "left_semi").select(*totals.columns)
-        return self._combine(base.unionByName(totals)).join(newest, self.partition, "left")
+        return combine(base.unionByName(totals), self.measures).join(newest, self.partition, "left")
+
+
+@dataclass(frozen=True)
+class LayeredTotals:
+    """Measures accumulated over all batches, for keys that no partition would keep together.
+
+    The totals are a stack of layers, which readers merge. A batch becomes the top layer and absorbs
+    those below it while they are at most twice its size. So a small batch leaves the large layers
+    alone, and n keys take at most log2(n) + 1 layers.
+
+    A layer is written to a slot that is not in use, and counts once the ``stack`` names it. Batches
+    write the stack to two places in turn, so a retry finds what the batch before it left.
+    """
+
+    layers: PartitionedTable
+    stack: PartitionedTable
+    measures: Measures
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        keys = [name for name in rows.columns if name not in self.measures]
-        merged = (aggregate(name).alias(name) for name, aggregate in self.measures.items())
-        return rows.groupBy(*keys).agg(*merged)
+    @classmethod
+    def like(cls, events: DataFrame, folder: str, measures: Measures) -> LayeredTotals:
+        spark = events.sparkSession
+        layer = combine(no_rows(spark, events.schema), measures).withColumn("slot", F.lit(0))
+        keys = [name for name in events.columns if name not in measures]
+        entry = StructType.fromDDL("slot INT, size LONG, batch_id LONG, turn INT")
+        return cls(
+            PartitionedTable.like(layer, join(folder, "layers"), "slot", sort_by=keys),
+            PartitionedTable(spark, join(folder, "stack"), entry, ["turn"]),
+            measures,
+        )
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a batch. Their ids must be consecutive, as those of a stream are."""
+        sizes = self._sizes(self.stack.read().where(F.col("batch_id") < batch_id))
+        totals, size = materialize_summing(combine(batch, self.measures), F.lit(1))
+        if size:
+            slot, absorbed = min(set(range(len(sizes) + 1)) - sizes.keys()), []
+            while sizes and sizes[top := min(sizes, key=sizes.get)] <= 2 * size:
+                absorbed.append(top)
+                size += sizes.pop(top)
+            layer = combine(totals.unionByName(self._read(absorbed)), self.measures)
+            self.layers.replace(layer.withColumn("slot", F.lit(slot)), regroup=False)
+            sizes[slot] = self._read([slot]).count()
+        entries = [{"slot": slot, "size": size} for slot, size in sizes.items()]
+        stack = few_rows(batch.sparkSession, entries, "slot INT, size LONG")
+        self.stack.replace(stack.withColumns(_stamp(batch_id, turn=batch_id % 2)), regroup=False)
+
+    def read(self) -> DataFrame:
+        return combine(self._read(self._sizes(self.stack.read())), self.measures)
+
+    def _read(self, slots: Collection[int]) -> DataFrame:
+        return self.layers.read(only=list(map(str, slots))).drop("slot")
+
+    @staticmethod
+    def _sizes(stacks: DataFrame) -> dict[int, int]:
+        """The rows in each slot of the newest among the stored stacks."""
+        entries = stacks.collect()
+        newest = max((entry.batch_id for entry in entries), default=None)
+        return {entry.slot: entry.size for entry in entries if entry.batch_id == newest}
+
+
+def combine(rows: DataFrame, measures: Measures) -> DataFrame:
+    """The measures by all other columns."""
+    keys = [name for name in rows.columns if name not in measures]
+    return rows.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in measures.items()))
+
+
+def _stamp(batch_id: int, **numbers: int) -> dict[str, Column]:
+    others = {name: F.lit(number) for name, number in numbers.items()}
+    return {"batch_id": F.lit(batch_id).cast("long"), **others}
 
 
 def keep_current(

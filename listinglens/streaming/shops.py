@@ -1,32 +1,23 @@
-"""Live tables for support staff: last sightings, missing-shop alerts and evidence for tickets."""
+"""Live tables for support staff: last sightings and missing-shop alerts."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from listinglens.functions.times import DAY, interval, micros, to_local
+from listinglens.functions.times import micros
 from listinglens.operators.dimensions import SEGMENT, eligible_shops
-from listinglens.operators.joins import matching
-from listinglens.operators.ranges import count_in_ranges
-from listinglens.operators.requests import appearances, listed_shops, requests_and_shops, with_body
+from listinglens.operators.requests import appearances, requests_and_shops, with_body
 from listinglens.operators.scans import timed, traffic
 from listinglens.operators.tallies import answered_listings
 from listinglens.sources.filesystem import join
-from listinglens.sources.stored import PartitionedTable
+from listinglens.sources.schemas import LOG
+from listinglens.sources.stored import no_rows
 from listinglens.sources.tables import read_tables
-from listinglens.sources.workspace import job_dir, materialize
-from listinglens.streaming.runner import Pace, keep_current, one
-
-# Changing this needs a new output folder, as shops would move to other partitions.
-SHOP_BUCKETS = 8
+from listinglens.sources.workspace import job_dir
+from listinglens.streaming.runner import LayeredTotals, Pace, keep_current, one
 
-_EVIDENCE_SCHEMA = (
-    "ticket_id LONG, shop_no STRING, shown_requests LONG, first_shown TIMESTAMP_NTZ, day DATE"
-)
+_LAST_SEEN = "live_last_seen"
 
 
 def standing_alerts(totals: DataFrame, shops: DataFrame, min_requests: int) -> DataFrame:
@@ -46,32 +37,12 @@ def standing_alerts(totals: DataFrame, shops: DataFrame, min_requests: int) -> D
     )
 
 
-def ticket_evidence(tickets: DataFrame, sightings: DataFrame) -> DataFrame:
-    """How many requests listed each ticket's shop in the 24 hours from its ``time``, and when."""
-    time = F.col("time")
-    ranges = tickets.select(
-        "ticket_id", "shop_no", "day", time.alias("start"), (time + interval(DAY)).alias("stop")
-    )
-    days = F.explode(F.array("day", F.date_add("day", 1))).alias("day")
-    relevant = matching(sightings, tickets.select("shop_no", days), ["shop_no", "day"])
-    return count_in_ranges(relevant.withColumn("requests", one()), ranges, with_first=True).select(
-        "ticket_id",
-        "shop_no",
-        F.col("requests").alias("shown_requests"),
-        to_local(F.col("first_time")).alias("first_shown"),
-        "day",
-    )
-
-
-def _near(days: list[date], *offsets: int) -> set[str]:
-    return {(day + timedelta(days=offset)).isoformat() for day in days for offset in offsets}
+def read_last_seen(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that :func:`stream_shop_last_seen` keeps, also while that is running."""
+    return _last_sightings(_sighting_totals(spark, join(out_dir, _LAST_SEEN)))
 
 
-def stream_shop_last_seen(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Keep a look-up table current: when, where and at what rank each shop was last shown."""
-    log = timed(traffic(pace.read(spark, data_dir, "request_log")))
+def _sightings(log: DataFrame) -> DataFrame:
     time, neighborhood = F.col("local_ts"), F.col("neighborhood_cd")
     # The least of these is the latest, then the lowest placed, then the first neighborhood.
     sighting = F.struct(
@@ -80,8 +51,7 @@ def stream_shop_last_seen(
         neighborhood.isNull().alias("nowhere"),
         neighborhood,
     )
-    events = appearances(with_body(log, "neighborhood_cd")).select(
-        F.pmod(F.hash("shop_no"), F.lit(SHOP_BUCKETS)).alias("bucket"),
+    return appearances(with_body(timed(traffic(log)), "neighborhood_cd")).select(
         "shop_no",
         one().alias("appearances"),
         time.alias("first_seen"),
@@ -89,16 +59,32 @@ def stream_shop_last_seen(
         sighting.alias("latest"),
     )
 
-    def present(totals: DataFrame) -> DataFrame:
-        last = {
-            "last_rank": -F.col("latest.negated_rank"),
-            "last_neighborhood_cd": F.col("latest.neighborhood_cd"),
-        }
-        return totals.withColumns(last).drop("latest")
 
-    folder = job_dir(spark, out_dir, "live_last_seen")
+def _sighting_totals(spark: SparkSession, folder: str) -> LayeredTotals:
     measures = {"appearances": F.sum, "first_seen": F.min, "last_seen": F.max, "latest": F.min}
-    return keep_current(events, folder, pace, "bucket", measures, present).drop("bucket")
+    return LayeredTotals.like(_sightings(no_rows(spark, LOG)), folder, measures)
+
+
+def _last_sightings(totals: LayeredTotals) -> DataFrame:
+    last = {
+        "last_rank": -F.col("latest.negated_rank"),
+        "last_neighborhood_cd": F.col("latest.neighborhood_cd"),
+    }
+    return totals.read().withColumns(last).drop("latest")
+
+
+def stream_shop_last_seen(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep a look-up table current: when, where and at what rank each shop was last shown.
+
+    A batch upserts its shops as a small sorted layer of the table; layers are compacted as they
+    pile up. Read it with read_last_seen.
+    """
+    folder = job_dir(spark, out_dir, _LAST_SEEN)
+    totals = _sighting_totals(spark, folder)
+    pace.run(_sightings(pace.read(spark, data_dir, "request_log")), folder, totals.add)
+    return _last_sightings(totals)
 
 
 def stream_missing_shop_alerts(
@@ -128,38 +114,3 @@ def stream_missing_shop_alerts(
         {"requests": F.sum, "first_ts": F.min, "last_ts": F.max},
         lambda totals: standing_alerts(totals, eligible_shops(shops, codes), min_requests),
     )
-
-
-def stream_ticket_evidence(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Watch each new ticket against live traffic: is its shop shown within the next 24 hours?
-
-    Either side may arrive first, so both are stored, by UTC day and batch. A batch then
-    recomputes the tickets of the days it has rows for, and of the days just before these.
-    """
-    tickets = pace.read(spark, data_dir, "audit_tickets").select(
-        "ticket_id", F.trim("shop_no").alias("shop_no"), F.col("opened_at").alias("time")
-    )
-    sightings = listed_shops(timed(traffic(pace.read(spark, data_dir, "request_log"))))
-    events = tickets.where(F.col("shop_no") != "").unionByName(
-        sightings.select("shop_no", F.col("log_date").alias("time")), allowMissingColumns=True
-    )
-    folder = job_dir(spark, out_dir, "live_ticket_evidence")
-    schema = StructType.fromDDL(_EVIDENCE_SCHEMA)
-    table = PartitionedTable(spark, join(folder, "table"), schema, ["day"], ["ticket_id"])
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        is_ticket = F.col("ticket_id").isNotNull()
-        stamp = {"day": F.col("time").cast("date"), "batch_id": F.lit(batch_id).cast("long")}
-        dated = materialize(batch.withColumns(stamp))
-        arrivals = PartitionedTable.like(dated, join(folder, "arrivals"), "day", "batch_id")
-        arrivals.replace(dated)
-
-        new_days = [date.fromisoformat(day) for day in arrivals.partitions_of(dated)]
-        affected = arrivals.read(only=_near(new_days, -1, 0)).where(is_ticket)
-        evidence = arrivals.read(only=_near(new_days, -1, 0, 1)).where(~is_ticket)
-        table.replace(ticket_evidence(affected, evidence))
-
-    pace.run(events, folder, refresh)
-    return table.read().drop("day")

@@ -6,7 +6,7 @@ import pytest
 
 from listinglens import presets
 from listinglens.catalog import all_jobs, jobs_in
-from listinglens.operators import dimensions, joins, ordering
+from listinglens.operators import dimensions, filing, joins, ordering, pairing
 from listinglens.plans.ranking import rivals
 from tests.odd_tables import odd_tables
 from tests.sql_checks import assert_matches_definition
@@ -16,12 +16,16 @@ from tests.sql_checks import assert_matches_definition
     "name",
     [
         "appearances_against_shop_state",
+        "compact_log",
         "exposure_any_region",
+        "exposure_district",
         "merge_feed_into_log",
         "shop_competitors",
         "shop_history",
         "shop_missing_spells",
         "stream_ticket_evidence",
+        "ticket_audit_batch",
+        "ticket_diagnosis",
         "ticket_peer_comparison",
     ],
 )
@@ -31,6 +35,8 @@ def test_with_hot_keys_and_nothing_small_enough_to_broadcast(
     monkeypatch.setattr(ordering, "MAX_ROWS_PER_WINDOW", 5)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 2)
+    monkeypatch.setattr(filing, "ROWS_PER_LANE", 2)
+    monkeypatch.setattr(pairing, "MIN_PAIRS_PER_TASK", 2)
     monkeypatch.setattr(rivals, "SHOPS_PER_STRETCH", 2)
     monkeypatch.setattr(dimensions, "MAX_BROADCAST_CODES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -4,18 +4,31 @@ from __future__ import annotations
 
 import contextlib
 import io
+import random
 import re
+import string
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from listinglens import presets
-from listinglens.operators import dimensions, joins
-from listinglens.plans.audits.district import exposure_district
+from listinglens.operators import dimensions, filing, joins
+from listinglens.operators.feed import append_new_records, parse_lines
+from listinglens.operators.verdicts import verdicts
+from listinglens.periods import DayRange
+from listinglens.plans.audits.district import district_audit
+from listinglens.plans.ingest.landing import land_log_feed
+from listinglens.plans.ingest.rewrites import compact_log
 from listinglens.plans.load.peaks import peak_rps
+from listinglens.plans.quality.checks import late_filing_profile
 from listinglens.plans.ranking.ads import ad_kind_rank_profile
-from listinglens.sources.tables import read_log, read_table
-from tests.builders import at, body, code, request, shop
+from listinglens.sources.schemas import LOG
+from listinglens.sources.stored import PartitionedTable
+from listinglens.sources.tables import read_log, read_table, read_tables
+from listinglens.vocabulary import MARKET_LISTING
+from tests.builders import at, body, data_files, jan, line, request, shop
+from tests.metrics import measuring
 
 
 def plan_of(rows, mode="simple") -> str:
@@ -34,7 +47,8 @@ def partitioned(spark, data, sample_dir):
 
 
 def test_a_window_prunes_partitions_and_pushes_its_times(spark, partitioned):
-    plan = plan_of(presets.missed_district(spark, partitioned), "formatted")
+    requests = presets.LUNCHTIMES.requests(read_log(spark, partitioned), MARKET_LISTING)
+    plan = plan_of(requests, "formatted")
     [pruning] = re.findall(r"PartitionFilters: .*log_dt.*", plan)
     assert ">= 2024-01-15" in pruning and re.search(r"log_hour#\d+ <= 13", pruning)
     assert re.search(r"PushedFilters: .*EqualTo\(env,RELEASE\).*GreaterThanOrEqual\(log_date", plan)
@@ -76,25 +90,75 @@ def test_regions_are_broadcast_only_from_a_small_code_table(
     assert plan_of(located).count("BroadcastHashJoin") == broadcasts
 
 
-def test_a_busy_segment_is_split_when_shops_are_too_many_to_broadcast(
-    spark, data, configure, monkeypatch
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_a_busy_segment_is_spread_over_all_tasks_and_paired_once(
+    spark, data, configure, monkeypatch, broadcast_bytes
 ):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
         }
     )
-    data.add("codes", [code("B0013", "3", "Soup")])
-    data.add("shops", [shop(number, ct_cd=str(number)) for number in (1, 2, 3)])
-    times = (at("10 12:00:00") + timedelta(seconds=n) for n in range(3_000))
-    quiet = [request("10 12:00:00", [2], request=body(category=n)) for n in (2, 3)]
-    data.add("request_log", [*(request(time, [1]) for time in times), *quiet])
-
-    audit = exposure_district(spark, data.path, presets.FOUR_WEEKS)
-    assert len(audit.collect()) == 3_002
-    assert "skew=true" in plan_of(audit)
+    data.add("shops", [*map(shop, range(1, 501)), shop(501, ct_cd="2")])
+    burst = [request(at("10 12:00:00") + timedelta(milliseconds=n), [1]) for n in range(4_000)]
+    quiet = (at("02 00:00:00") + timedelta(minutes=n) for n in range(20_000))
+    data.add("request_log", [*burst, *(request(t, [2], request=body(category=2)) for t in quiet)])
+    tables = read_tables(spark, data.path, "request_log", "shops", "codes")
+    pairing, pair_count = district_audit(*tables, presets.FOUR_WEEKS).pairing(), 2_020_000
+
+    by_shop = pairing.in_shop_order(verdicts, ["shop_no"], [])
+    for rows in (pairing.pairs(), by_shop, pairing.in_time_order(verdicts)):
+        with measuring(spark) as work:
+            sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect()).values()
+        assert sum(sizes) == pair_count and max(sizes) < pair_count / 3
+        assert "rangepartitioning" not in plan_of(rows) and work.rows_shuffled < 1.1 * pair_count
+    assert not broadcast_bytes or work.rows_shuffled < 0.1 * pair_count
+
+
+def test_a_day_reads_only_the_files_with_its_requests_however_late_filed(spark, data):
+    def delays():
+        with measuring(spark) as work:
+            rows = late_filing_profile(spark, data.path, DayRange.single(jan(3))).collect()
+        return sum(row.requests for row in rows), work.rows_read
+
+    for day in range(1, 29):
+        data.add("request_log", [request(f"{day:02d} 12:00:00")] * 1_000)
+    assert delays()[0] == 1_000
+    assert delays() == (1_000, pytest.approx(1_000, abs=100))
+
+    data.add("request_log", [request("03 23:59:59.999", log_dt=jan(28))])
+    assert delays() == (1_001, pytest.approx(1_000, abs=100))
+
+    first, _, third, *_ = sorted(data_files(data.folder("request_log")))
+    first.write_bytes(third.read_bytes())
+    assert delays()[0] == 2_001
+
+
+def test_a_merge_searches_only_the_files_with_requests_of_its_days(spark, out_dir, data):
+    for day in range(1, 29):
+        data.add("request_log", [request(f"{day:02d} 12:00:00")] * 1_000)
+    data.add("request_log", [request("03 13:00:00", log_dt=jan(29))])
+    data.add("log_feed", [line(1, request("03 13:00:00"))])
+    log = PartitionedTable(spark, out_dir, LOG, ["log_dt"])
+    log.replace(read_log(spark, data.path))
+    lines = parse_lines(read_table(spark, data.path, "log_feed"))
+    for _ in range(2):
+        with measuring(spark) as work:
+            append_new_records(log, lines, misfiled=True)
+    assert work.rows_read < 1_100 and log.read().count() == 28_001
+
+
+@pytest.mark.parametrize("job", [compact_log, land_log_feed])
+def test_whole_rows_are_shuffled_once_on_their_way_into_a_log(spark, data, monkeypatch, job):
+    monkeypatch.setattr(filing, "ROWS_PER_LANE", 50)
+    # Made-up bodies of random letters, which shuffles cannot compress.
+    bodies = ["".join(random.Random(n).choices(string.ascii_letters, k=2_000)) for n in range(500)]
+    rows = [request("10 12:00:00", request=text) for text in bodies]
+    data.add("request_log", rows)
+    data.add("log_feed", [line(*numbered) for numbered in enumerate(rows)])
+    with measuring(spark) as work:
+        job(spark, data.path)
+    assert work.bytes_shuffled == pytest.approx(500 * 2_000, rel=0.3)

@@ -2,19 +2,22 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from listinglens.catalog import jobs_in
-from listinglens.streaming import landing, load, shops
-from listinglens.streaming.runner import Pace
-from tests.builders import OFFSET, at, data_files, jan, request, shop, ticket, tuples
+from listinglens.streaming import landing, load, shops, tickets
+from listinglens.streaming.runner import LayeredTotals, Pace
+from tests.builders import OFFSET, at, data_files, jan, line, request, shop, ticket, tuples
+from tests.metrics import measuring
 from tests.odd_tables import odd_tables
 from tests.sql_checks import assert_matches_definition
 
-STREAMS = jobs_in(landing) | jobs_in(load) | jobs_in(shops)
+STREAMS = jobs_in(landing) | jobs_in(load) | jobs_in(shops) | jobs_in(tickets)
 
 
 class StopsAfterSecondBatch(Pace):
@@ -101,7 +104,7 @@ def test_late_rows_shorten_and_then_remove_a_gap(spark, data, out_dir):
 
 def test_a_ticket_may_come_before_or_after_its_evidence(spark, data, out_dir):
     def evidence():
-        rows = shops.stream_ticket_evidence(spark, data.path, out_dir)
+        rows = tickets.stream_ticket_evidence(spark, data.path, out_dir)
         return sorted(tuples(rows, "ticket_id", "shown_requests", "first_shown"))
 
     opened = {"opened_at": at("10 12:00:00") - OFFSET, "shop_no": " 7"}
@@ -114,3 +117,56 @@ def test_a_ticket_may_come_before_or_after_its_evidence(spark, data, out_dir):
 
     data.add("audit_tickets", [ticket(2, **opened)])
     assert evidence() == [(1, 1, at(moments[1])), (2, 1, at(moments[1]))]
+
+
+def test_a_late_row_on_a_silent_day_splits_a_gap_of_several_days(spark, data, out_dir):
+    def gaps(*moments):
+        data.add("request_log", map(request, moments))
+        rows = load.stream_silence_gaps(spark, data.path, out_dir)
+        return sorted((row.silent_from.day, row.silent_to.day) for row in rows.collect())
+
+    assert gaps("05 12:00:00", "20 12:00:00") == [(5, 20)]
+    assert gaps("10 12:00:00", "01 12:00:00") == [(1, 5), (5, 10), (10, 20)]
+
+
+def test_layers_add_up_through_merges_replays_and_empty_batches(spark, out_dir):
+    def batch(size):
+        return spark.range(size, numPartitions=1).select("id", F.lit(1).cast("long").alias("times"))
+
+    totals, sizes = LayeredTotals.like(batch(0), out_dir, {"times": F.sum}), [0, 9, 3, 1, 0, 1, 2]
+    for batch_id, size in enumerate(sizes):
+        for _ in range(1 + batch_id % 2):
+            totals.add(batch(size), batch_id)
+        so_far = sizes[: batch_id + 1]
+        expected = {key: sum(key < each for each in so_far) for key in range(max(so_far))}
+        assert dict(totals.read().collect()) == expected
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_land_feed", "stream_shop_last_seen", "stream_silence_gaps", "stream_ticket_evidence"],
+)
+def test_a_small_batch_touches_little_of_a_long_history(spark, data, out_dir, name):
+    step = timedelta(minutes=15) if name == "stream_silence_gaps" else timedelta(seconds=20)
+
+    def arrive(numbers):
+        moments = {number: at("01 00:00:00") + number * step for number in numbers}
+        rows = {number: request(moment, [number]) for number, moment in moments.items()}
+        data.add("request_log", rows.values())
+        data.add("log_feed", [line(*numbered) for numbered in rows.items()])
+        opened = {"opened_at": moments[numbers[-1]] - OFFSET, "shop_no": str(numbers[-1])}
+        data.add("audit_tickets", [ticket(numbers[-1], **opened)])
+
+    class Measured(Pace):
+        def run(self, *arguments):
+            with measuring(spark) as work:
+                super().run(*arguments)
+            assert 0 < work.rows_read < 1_000 and 0 < work.rows_written < 300
+
+    for unused in ("legacy_log", "shops", "shop_updates"):
+        data.add(unused, [])
+    arrive(range(1, 4_000))
+    STREAMS[name](spark, data.path, out_dir)
+    arrive([4_000])
+    table = STREAMS[name](spark, data.path, out_dir, Measured())
+    assert_matches_definition(table.toArrow(), name, data.path)
