@@ -7,13 +7,13 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from listinglens.catalog import all_jobs
+from listinglens.catalog import Job, all_jobs
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.session import build_session
 from listinglens.sources.csv_files import write_csv
@@ -30,8 +30,8 @@ _VALUE_TYPES = {
 _DATA_HELP = "the folder with the input tables, or catalog:DATABASE[,NAME=TABLE...]"
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    parser = build_parser(jobs)
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("listinglens").setLevel(logging.INFO)
@@ -44,10 +44,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     _deliver(result, options)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A subcommand for each of the ``jobs``; by default those of the catalog."""
     parser = argparse.ArgumentParser(prog="listinglens", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name,
