@@ -70,7 +70,7 @@ def parse_object(text: Column, members: str) -> Column:
     return bind(_seal_of(text), between_seals)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Document:
     """A kind of JSON text, most instances of which one serializer wrote in one layout.
 

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from listinglens.sources.workspace import materialize_summing
+from listinglens.sources.workspace import materialize_summing, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_LANE = 200
+# Lanes go to tasks by hash, so it takes a few for each task to load all of them evenly.
+LANES_PER_TASK = 8
 
 # What a row takes in a hash table apart from its text: a fixed part, and a part per value.
 _ROW_BYTES = 32
@@ -41,7 +43,8 @@ def spread_join(dealt: DataFrame, copied: DataFrame, keys: Sequence[str]) -> Dat
     but whose output is huge. Here a crowded key's ``dealt`` rows are dealt into lanes, and its
     ``copied`` rows go to each of them. ``dealt`` is read twice and should be cheap to read.
     """
-    lanes = F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes")
+    enough = LANES_PER_TASK * shuffle_partitions(dealt.sparkSession)
+    lanes = F.least(F.ceil(F.count("*") / ROWS_PER_LANE), F.lit(enough)).alias("lanes")
     crowded = small_side(dealt.groupBy(*keys).agg(lanes).where(F.col("lanes") > 1))
     one_lane, every_lane = in_lanes(dealt, copied, keys, crowded)
     return one_lane.join(every_lane, [*keys, "lane"]).drop("lane")
@@ -51,15 +54,17 @@ def in_lanes(
     dealt: DataFrame, copied: DataFrame, keys: Sequence[str], crowded: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``lane``. ``crowded`` has the keys with several, and their ``lanes``."""
-    lane_count = F.coalesce("lanes", F.lit(1))
+    return in_one_lane(dealt, keys, crowded), in_every_lane(copied, keys, crowded)
 
-    def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
-        return rows.join(crowded, list(keys), "left").withColumn("lane", lane).drop("lanes")
 
-    return (
-        with_lane(dealt, F.pmod(F.xxhash64(*dealt.columns), lane_count)),
-        with_lane(copied, F.explode(F.sequence(F.lit(0), lane_count - 1))),
-    )
+def in_one_lane(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
+    lane = F.pmod(F.xxhash64(*rows.columns), F.coalesce("lanes", F.lit(1)))
+    return rows.join(crowded, list(keys), "left").withColumn("lane", lane).drop("lanes")
+
+
+def in_every_lane(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
+    lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
+    return rows.join(crowded, list(keys), "left").withColumn("lane", lane).drop("lanes")
 
 
 def row_bytes(rows: DataFrame) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from listinglens.functions.times import MINUTE, bucket_number, micros
@@ -21,10 +21,9 @@ from listinglens.operators.ordering import Running, with_running
 from listinglens.sources.workspace import materialize_summing, shuffle_partitions
 
 # Between these two, pairs are spread over the session's shuffle partitions.
-MIN_PAIRS_PER_TASK = 100_000
+MIN_PAIRS_PER_TASK = 50_000
 MAX_PAIRS_PER_TASK = 2_000_000
 
-_LANES_PER_TASK = 4
 _MINUTES_PER_BLOCK = 1_440
 
 Rule = Callable[[DataFrame], DataFrame]
@@ -77,8 +76,10 @@ class Pairing:
         block = F.floor(F.col("minute") / _MINUTES_PER_BLOCK)
         placed = _with_place(requests, _with_start(minutes, F.col("minute"), block), ["minute"])
         if self.shops_fit_broadcast:
-            return _sorted(rule(self._with_broadcast_shops(self._by_place(placed))), order)
-        return _sorted(self._by_place(rule(replace(self, requests=placed).pairs())), order)
+            rows = rule(self._with_broadcast_shops(self._by_place(placed)))
+        else:
+            rows = self._by_place(rule(replace(self, requests=placed).pairs()))
+        return _sorted(rows, order)
 
     def in_shop_order(
         self, rule: Rule, shop_keys: Sequence[str], regions: Sequence[str], *keys: str
@@ -90,23 +91,34 @@ class Pairing:
         order = (*shop_keys, *regions, "local_ts", *keys)
         if self.tasks == 1:
             return _sorted(rule(self.pairs()).coalesce(1), order)
-        # The window runs over a segment's neighborhoods, whose number the code table bounds.
-        cell = list(dict.fromkeys([*regions, *self.shared]))
-        so_far = F.sum("pairs").over(Window.partitionBy(*self.shared).orderBy(*cell))
-        cells = _cells(self.requests, cell, F.lit(1)).withColumn("start", so_far - F.col("pairs"))
         nulls_last = F.struct(*(part for key in shop_keys for part in (F.isnull(key), key)))
-        shops = _with_start(self.shops, nulls_last, _leading_bytes(F.col(shop_keys[0])))
-
-        pairs = replace(self, requests=_with_place(self.requests, cells, cell), shops=shops).pairs()
+        if self.shops_fit_broadcast:
+            # What fits a broadcast also fits one window.
+            shops = self.shops.withColumn("start", _pairs_before(Window.orderBy(nulls_last)))
+        else:
+            shops = _with_start(self.shops, nulls_last, _leading_bytes(F.col(shop_keys[0])))
+        pairs = replace(self, requests=self._placed_in_segments(regions), shops=shops).pairs()
         placed = rule(pairs).withColumn("place", F.col("start") + F.col("place"))
-        return _sorted(self._by_place(placed), order)
+        # The place agrees with the order, and as a number settles most comparisons cheaply.
+        return _sorted(self._by_place(placed), ("place", *order))
+
+    def _placed_in_segments(self, regions: Sequence[str]) -> DataFrame:
+        """The requests with their ``place`` in their segment, if any shop needs several tasks."""
+        if self.shops.where(F.col("pairs") > self.pair_count / self.tasks / 2).isEmpty():
+            return self.requests.withColumn("place", F.lit(0))
+        # The window runs over a segment's neighborhoods, whose number the code table bounds.
+        cell = list(dict.fromkeys([*regions, *self.shared]))
+        start = _pairs_before(Window.partitionBy(*self.shared).orderBy(*cell))
+        cells = _cells(self.requests, cell, F.lit(1)).withColumn("start", start)
+        return _with_place(self.requests, cells, cell)
 
     def _with_broadcast_shops(self, requests: DataFrame) -> DataFrame:
         return requests.join(F.broadcast(self.shops.drop("pairs")), self.shared)
 
     def _pairs_by_lane(self) -> DataFrame:
         """Each key gets lanes by its share of the pairs, so only a few per task have several."""
-        lanes = F.ceil(F.sum("pairs") / max(self.pair_count, 1) * self.tasks * _LANES_PER_TASK)
+        share = F.sum("pairs") / max(self.pair_count, 1)
+        lanes = F.ceil(share * self.tasks * joins.LANES_PER_TASK)
         crowded = self.shops.groupBy(*self.shared).agg(lanes.alias("lanes")).where("lanes > 1")
         sides = joins.in_lanes(self.requests, self.shops, self.shared, F.broadcast(crowded))
         keys = [*self.shared, "lane"]
@@ -138,8 +150,12 @@ def _with_place(requests: DataFrame, cells: DataFrame, keys: list[str]) -> DataF
     return requests.join(joins.small_side(cells), keys).select(*requests.columns, place)
 
 
+def _pairs_before(in_order: WindowSpec) -> Column:
+    return F.sum("pairs").over(in_order) - F.col("pairs")
+
+
 def _with_start(rows: DataFrame, order: Column, block: Column) -> DataFrame:
-    """Add ``start``: the ``pairs`` of all rows before, in an order that has no ties."""
+    """Add ``start``: the ``pairs`` before each of any number of rows, in an order without ties."""
     keyed = rows.withColumns({"all_rows": F.lit(0), "order": order})
     ended = with_running(keyed, ["all_rows"], ["order"], block, end=Running.total(F.col("pairs")))
     return ended.select(*rows.columns, (F.col("end") - F.col("pairs")).alias("start"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,15 @@ def with_struct_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def with_json_fields(rows: DataFrame, document: Document, column: str, *fields: str) -> DataFrame:
     """Add fields of a JSON column. Unlike :meth:`Document.fields`, this runs as generated code."""
+    captures, struct = _reading(document, column, fields)
+    return with_struct_fields(rows.withColumn("captures", captures), struct).drop("captures")
+
+
+# Building these expressions takes hundreds of calls into the JVM, so each is built once.
+@cache
+def _reading(document: Document, column: str, fields: tuple[str, ...]) -> tuple[Column, Column]:
     text = F.col(column)
-    captured = rows.withColumn("captures", document.captures(text, fields))
-    struct = document.assemble(F.col("captures"), text, fields)
-    return with_struct_fields(captured, struct).drop("captures")
+    return document.captures(text, fields), document.assemble(F.col("captures"), text, fields)
 
 
 def with_body(log: DataFrame, *fields: str) -> DataFrame:

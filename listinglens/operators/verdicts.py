@@ -69,14 +69,15 @@ def verdicts(pairs: DataFrame) -> DataFrame:
 
     Pairs whose requests came :func:`with_details` also get the matching element, ``detail``.
     """
-    position = last_position(F.col("shop_ids"), F.col("shop_no"))
+    pairs = pairs.withColumn("rank", last_position(F.col("shop_ids"), F.col("shop_no")))
+    position = F.col("rank")
 
     def beside_shop(name: str) -> Column:
         return F.get(name, position.cast("int") - 1)
 
     merged_rank = [beside_shop("ranks")] if "ranks" in pairs.columns else []
     found = {
-        "shown": F.when(F.array_contains("shop_ids", F.col("shop_no")), SHOWN).otherwise(NOT_SHOWN),
+        "shown": F.when(position.isNotNull(), SHOWN).otherwise(NOT_SHOWN),
         "rank": F.coalesce(*merged_rank, position, F.lit(NO_RANK)),
     }
     if "details" in pairs.columns:

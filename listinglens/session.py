@@ -25,6 +25,8 @@ _LOCAL_SETTINGS = {
         " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregation of every task clears at least one page, by default of 64 MB.
+    "spark.buffer.pageSize": "2m",
     "spark.ui.showConsoleProgress": "false",
     # The log compresses about fifteen-fold, so even a small file is worth spreading over cores.
     "spark.sql.files.openCostInBytes": "512k",
