@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listinglens.operators.joins import small_side
+from listinglens.operators.joins import in_every_lane, in_one_lane, small_side
 from listinglens.sources.workspace import materialize, materialize_summing
 
 # How many edges a task is given, and how many Arrow batches (of 10,000) it holds at a time.
@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     parents = []
     while True:
         stars = materialize(_local_stars(edges, salt=len(parents)))
-        parents.append(stars.groupBy("node").agg(F.min("root").alias("component")))
+        # A hub has a row from every task. Between stored sides, the join can be split.
+        parents.append(materialize(stars.groupBy("node").agg(F.min("root").alias("component"))))
         links = stars.join(parents[-1], "node").where(F.col("root") != F.col("component"))
         edges = links.select("root", "component").distinct().toDF("source", "target")
         edges, edge_count = materialize_summing(edges, F.lit(1))
@@ -97,18 +98,26 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     shares = shares.union(totals.select("source", "source", F.lit(0.0)))
     shares, edge_count = materialize_summing(shares, F.lit(1))
 
-    # The edges are shuffled once and cached; a lost block is rebuilt from their checkpoint. With
-    # broadcast values an iteration then needs no shuffle, and otherwise none of the edges.
+    # The edges are shuffled once and cached; a lost block is rebuilt from their checkpoint. An
+    # iteration then shuffles none of them. The edges of a hub are dealt into several lanes.
     fits_broadcast = node_count <= MAX_BROADCAST_NODES
     key = "target" if fits_broadcast else "source"
-    shares = shares.repartition(_tasks_for(edge_count), key).sortWithinPartitions(key).persist()
+    lanes = F.ceil(F.count("*") / EDGES_PER_TASK).alias("lanes")
+    hubs = small_side(shares.groupBy(key).agg(lanes).where(F.col("lanes") > 1))
+    shares = in_one_lane(shares, [key], hubs).repartition(_tasks_for(edge_count), key, "lane")
+    shares = shares.sortWithinPartitions(key, "lane").persist()
+
+    def along_edges(values: DataFrame) -> DataFrame:
+        if fits_broadcast:
+            return shares.join(F.broadcast(values), "source")
+        return shares.join(in_every_lane(values, [key], hubs), [key, "lane"])
 
     inflow = (damping * F.sum(F.col("value") * F.col("share"))).alias("inflow")
     values = totals.select("source", F.lit(1 / max(node_count, 1)).alias("value"))
     try:
         for _ in range(iterations if node_count else 0):
-            flowing = shares.join(F.broadcast(values) if fits_broadcast else values, "source")
-            flows, flowed = materialize_summing(flowing.groupBy("target").agg(inflow), "inflow")
+            inflows = along_edges(values).groupBy("target").agg(inflow)
+            flows, flowed = materialize_summing(inflows, "inflow")
             even_share = (1 - flowed) / node_count
             values = flows.select("target", F.col("inflow") + even_share).toDF("source", "value")
     finally:

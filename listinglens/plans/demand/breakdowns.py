@@ -19,6 +19,7 @@ from listinglens.operators.dimensions import (
     eligible_shops,
     regions,
 )
+from listinglens.operators.ordering import Running, with_running
 from listinglens.operators.requests import first_pages, requests_and_shops, with_body
 from listinglens.operators.scans import on_days, report_days, traffic
 from listinglens.periods import ALL_DAYS, DayRange
@@ -28,6 +29,8 @@ from listinglens.sources.workspace import job_dir, materialize
 
 MAIN_LISTINGS = (vocabulary.MARKET_LISTING, vocabulary.COURIER_LISTING)
 
+_OFFSETS_PER_BLOCK = 100_000
+
 
 def market_cube(log: DataFrame, codes: DataFrame) -> DataFrame:
     """Daily Market demand overall and per region of each level, by category and over all."""
@@ -114,9 +117,14 @@ def page_depths(log: DataFrame) -> DataFrame:
     counts = requests.groupBy(*keys).agg(
         F.count("*").alias("requests"), F.count_if(~has_results()).alias("without_results")
     )
-    of_type = Window.partitionBy("logtype")
-    this_deep = F.sum("requests").over(of_type.orderBy(F.desc("page_offset")))
-    return counts.withColumn("share_this_deep", this_deep / F.sum("requests").over(of_type))
+    # Clients choose the offsets, so one logtype may have any number of them.
+    counts, requests = materialize(counts), F.col("requests")
+    block = F.floor(F.col("page_offset") / _OFFSETS_PER_BLOCK)
+    summed = with_running(counts, ["logtype"], ["page_offset"], block, upto=Running.total(requests))
+    totals = counts.groupBy("logtype").agg(F.sum(requests).alias("total"))
+    this_deep = (F.col("total") - F.col("upto") + requests) / F.col("total")
+    rows = summed.join(totals, "logtype")
+    return rows.select(*counts.columns, this_deep.alias("share_this_deep"))
 
 
 def franchise_demand(log: DataFrame, codes: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tests.sql_checks import assert_matches_definition
         "exposure_any_region",
         "exposure_district",
         "merge_feed_into_log",
+        "page_depth_profile",
         "shop_competitors",
         "shop_history",
         "shop_missing_spells",

@@ -56,8 +56,10 @@ def test_prominence_is_page_rank_over_adjacent_shops(spark, data, pages):
     assert actual == pytest.approx(page_rank(pages, 20), rel=1e-10)
 
 
-def test_prominence_needs_no_broadcast(spark, data, pages, monkeypatch, configure):
-    monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", 0)
+@pytest.mark.parametrize("max_nodes", [0, graphs.MAX_BROADCAST_NODES])
+def test_prominence_with_hubs_in_lanes(spark, data, pages, monkeypatch, configure, max_nodes):
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", max_nodes)
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 4)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     actual = dict(tuples(shop_prominence(spark, data.path, iterations=3)))
     assert actual == pytest.approx(page_rank(pages, 3), rel=1e-10)
