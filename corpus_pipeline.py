@@ -6,6 +6,7 @@ input tables. All but the last return documents, with the columns they were give
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from listinglens.llm.tables import is_held_out, read_table
 from listinglens.sources import filesystem
 from listinglens.sources.workspace import job_dir
 
+logger = logging.getLogger(__name__)
+
 type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -27,9 +30,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that are in none of the languages learned from the documents' own ``lang``.
 
     Null and empty texts and those without a letter go. A document needs no ``lang`` or id to stay,
-    but if none has both, no language is known and all go. Repeated rows fare alike.
+    and repeated rows fare alike. If no language can be learned, none is rejected: all rows stay.
     """
     filters = fit_language_filters(docs.where(~is_held_out()))
+    if not filters.languages:
+        logger.warning("No document has a language to learn from, so none is filtered out")
+        return docs
     return identify_languages(_wrapped(docs), filters).where("accepted").select("row.*")
 
 

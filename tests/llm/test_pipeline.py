@@ -56,6 +56,11 @@ def test_a_stage_passes_odd_rows_and_extra_columns_through(spark, tmp_path, name
     assert (rows := counted(kept)) <= counted(docs) and rows.total() == rows_kept
 
 
+def test_an_unlabelled_corpus_is_not_emptied_by_the_language_filter(spark, tmp_path):
+    docs = frame(spark, [document(1, prose(1), lang=None)], SCHEMAS["documents"])
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 1
+
+
 @pytest.mark.parametrize("job", [*jobs_in(queries).values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).collect() == []
