@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +19,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from listinglens.llm.tasks import ship_library
+from listinglens.llm.tasks import prepare_workers
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 8 << 20
-_MAX_REMEMBERED_WORDS = 1_000_000
+_CHUNK_BYTES = 4 << 20
+_MAX_REMEMBERED_BYTES = 24 << 20
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _WORDS_PER_CALL = 1_000
 _PROBE = " It's 12 o'clock,\tsaid\n\nÉmile:  \x0b\x0c(twice) -\r\n- ok \u0301a "
 
@@ -35,7 +36,7 @@ def default_tokenizer_path() -> str:
 
 def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast[str]:
     """The content of a tokenizer file on this machine, sent to executors for :func:`encoder`."""
-    ship_library(spark)
+    prepare_workers(spark)
     definition = Path(path or default_tokenizer_path()).read_text(encoding="utf-8")
     return spark.sparkContext.broadcast(definition)
 
@@ -50,7 +51,7 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A tokenizer that drops white space encodes a word alike wherever it stands. For such a one,
-    recognized by a probe, the ids of up to a million words are remembered and reused.
+    recognized by a probe, some 24 MB of words and their ids are remembered and reused.
     """
 
     def __init__(self, definition: str) -> None:
@@ -59,7 +60,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = pa.record_batch([[], []], _WORD_IDS)
         self.by_word = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
         if self.by_word:
             # No word holds a space, so a token for it can mark where the words of one call end.
@@ -77,6 +78,8 @@ class Encoder:
                 yield self._encode_by_word(chunk)
             else:
                 yield pa.array([self._ids(text.as_py()) for text in chunk], pa.large_binary())
+            # Arrow would keep over 100 MB of freed buffers for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     def _ids(self, text: str) -> bytes:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -84,24 +87,27 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.LargeBinaryArray:
         words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().cast(pa.large_binary()).dictionary_encode()
-        ids = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids_by_word = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
+        coded = words.flatten().cast(pa.string()).dictionary_encode()
+        ids = self._look_up(coded.dictionary).cast(pa.large_binary()).take(coded.indices)
+        ids_by_word = pa.ListArray.from_arrays(words.offsets, ids)
         return pc.binary_join(ids_by_word, pa.scalar(b"", pa.large_binary()))
 
-    def _look_up(self, words: list[bytes]) -> pa.LargeBinaryArray:
+    def _look_up(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of each of some distinct words."""
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        unseen = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        calls = (unseen[i : i + _WORDS_PER_CALL] for i in range(0, len(unseen), _WORDS_PER_CALL))
+        new = [self._encode_each(some) for some in calls]
+
         # The words met last are the likeliest to be rare, so they are the ones to forget.
-        while len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered.popitem()
-        ids = list(map(self._remembered.get, words))
-        for places in batched([i for i, known in enumerate(ids) if known is None], _WORDS_PER_CALL):
-            encoded = self._encode_each([words[i] for i in places])
-            for i, word_ids in zip(places, encoded, strict=True):
-                ids[i] = self._remembered[words[i]] = word_ids
-        return pa.array(ids, pa.large_binary())
-
-    def _encode_each(self, words: list[bytes]) -> list[bytes]:
-        ids = self._ids(b" ".join(words).decode())
-        width = ID_TYPE.itemsize
+        while self._remembered.nbytes > _MAX_REMEMBERED_BYTES:
+            self._remembered = self._remembered[: len(self._remembered) * 3 // 4]
+        self._remembered = pa.concat_batches([self._remembered, *new])
+        found = pa.concat_batches([known, *new])
+        return found["ids"].take(pc.index_in(words, found["word"]))
+
+    def _encode_each(self, words: pa.StringArray) -> pa.RecordBatch:
+        ids, width = self._ids(" ".join(words.tolist())), ID_TYPE.itemsize
         cuts = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._separator) * width
-        return [ids[cut + width : end] for cut, end in pairwise([-width, *cuts.tolist(), len(ids)])]
+        parts = [ids[cut + width : end] for cut, end in pairwise([-width, *cuts.tolist(), None])]
+        return pa.record_batch([words, parts], _WORD_IDS)

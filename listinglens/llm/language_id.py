@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from listinglens.llm.characters import code_points, is_in_class, segments, window_hashes
 from listinglens.llm.columns import with_fields
 from listinglens.llm.sampling import labelled_texts
-from listinglens.llm.tasks import apply_to_text, ship_library
+from listinglens.llm.tasks import apply_to_text, prepare_workers
 from listinglens.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -101,7 +101,7 @@ def fit_language_filters(
     any other. The second test keeps out quotations and foreign boilerplate. Rows with a null id or
     language are passed over; more than ``MAX_LANGUAGES`` languages are an error.
     """
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     sample = labelled_texts(labelled, labelled, "lang", max_examples_per_language, per_label=True)
     tallies = sample.mapInArrow(_tally_ngrams, "lang STRING, ngram BIGINT, count BIGINT")
     counts = materialize(tallies.groupBy("lang", "ngram").agg(F.sum("count").alias("count")))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglens.llm.characters import scramble
-from listinglens.llm.tasks import ship_library
+from listinglens.llm.tasks import prepare_workers
 from listinglens.operators.joins import small_side
 from listinglens.sources.workspace import materialize
 
@@ -42,7 +42,7 @@ def close_fingerprints(
     # A cell with no more than max_distance free bits cannot be split, so it must be small enough.
     if max_distance < 0 or 2**max_distance > max_cell_size or pivots < 1:
         raise ValueError("Needs a pivot, and 1 <= 2 ** max_distance <= max_cell_size")
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     references = scramble(np.arange(1, pivots + 1, dtype=np.uint64))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

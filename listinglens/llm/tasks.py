@@ -20,9 +20,21 @@ from listinglens.sources.workspace import shared_dir
 
 _LIBRARY = Path(__file__).parents[1]
 _ARCHIVE_PREFIX = f"{_LIBRARY.name}-code-"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers the library, and batches of a few megabytes unless told otherwise.
+
+    A batch is held several times over outside the executor's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import the library, once per application, through the shared folder.
 
     A library that was itself imported from an archive came by ``--py-files``, so they have it.
@@ -47,7 +59,7 @@ def apply_to_text[Model](
     ``model`` is broadcast, so its size must be bounded. Only the text column goes to Python, in
     Arrow batches, and only one text at a time becomes a Python string.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)

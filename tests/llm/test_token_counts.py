@@ -44,7 +44,7 @@ def test_ids_are_those_of_the_library(name, texts):
 
 def test_small_chunks_and_a_full_memory_change_no_id(monkeypatch):
     monkeypatch.setattr(encoding, "_CHUNK_BYTES", 1_000)
-    monkeypatch.setattr(encoding, "_MAX_REMEMBERED_WORDS", 10)
+    monkeypatch.setattr(encoding, "_MAX_REMEMBERED_BYTES", 300)
     assert_encodes_like_the_library("word_bpe_49k.json", [prose(n, 30 * n) for n in range(20)])
 
 
