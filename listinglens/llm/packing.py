@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglens.llm.encoding import ID_TYPE, encoder, share_tokenizer
+from listinglens.sources.workspace import shuffle_partitions
 
 _PIECE = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 _SEQUENCES_PER_GROUP = 1 << 32
@@ -79,7 +80,8 @@ def pack(
     groups = max(ceil(texts.count() / docs_per_group), 1)
     pieces = _cut(texts, tokenizer_path, capacity, end_id)
     drawn = pieces.withColumn("lot", F.xxhash64(*pieces.columns, F.lit(seed)))
-    dealt = drawn.withColumn("group", F.pmod("lot", F.lit(groups))).repartition("group")
+    grouped = drawn.withColumn("group", F.pmod("lot", F.lit(groups)).cast("int"))
+    dealt = grouped.repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), "group")
     longest_first = dealt.sortWithinPartitions("group", F.desc("length"), "lot").drop("lot")
 
     # A group streams through its tree, which holds one number per sequence and none of the ids.
@@ -93,8 +95,10 @@ def pack(
                 sequence, offset = bins.place(length)
                 sequence_ids.append(group * _SEQUENCES_PER_GROUP + sequence)
                 offsets.append(offset)
+            ids = map(_widened, batch["ids"].tolist(), lengths)
             yield (
-                batch.drop_columns("group")
+                batch.drop_columns(["ids", "group"])
+                .append_column("ids", pa.array(ids, pa.binary()))
                 .append_column("sequence_id", pa.array(sequence_ids, pa.int64()))
                 .append_column("offset", pa.array(offsets, pa.int64()))
             )
@@ -125,7 +129,10 @@ def assemble_sequences(pieces: DataFrame, *, capacity: int = 4096, pad_id: int =
 
 
 def _cut(texts: DataFrame, tokenizer_path: str | None, capacity: int, end_id: int) -> DataFrame:
-    """Encode ``doc_id, text`` and cut each document into full pieces and at most one shorter."""
+    """Encode ``doc_id, text`` and cut each document into full pieces and at most one shorter.
+
+    The ids are :func:`_narrowed` for the shuffle.
+    """
     definition = share_tokenizer(texts.sparkSession, tokenizer_path)
     end, width = np.array(end_id, dtype=ID_TYPE).tobytes(), ID_TYPE.itemsize
     numbers = [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
@@ -135,7 +142,7 @@ def _cut(texts: DataFrame, tokenizer_path: str | None, capacity: int, end_id: in
         tokens = len(ids) // width
         for start in range(0, tokens, capacity):
             piece = ids[start * width : (start + capacity) * width]
-            yield doc_id, start, len(piece) // width, tokens, piece
+            yield doc_id, start, len(piece) // width, tokens, _narrowed(piece)
 
     def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,3 +152,13 @@ def _cut(texts: DataFrame, tokenizer_path: str | None, capacity: int, end_id: in
                 yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
 
     return texts.mapInArrow(encode_and_cut, _PIECE)
+
+
+def _narrowed(ids: bytes) -> bytes:
+    """The ids in 16 bits each, if they all fit."""
+    wide = np.frombuffer(ids, ID_TYPE)
+    return wide.astype("<u2").tobytes() if wide.max() < 1 << 16 else ids
+
+
+def _widened(ids: bytes, length: int) -> bytes:
+    return np.frombuffer(ids, f"<u{len(ids) // length}").astype(ID_TYPE).tobytes()

@@ -104,3 +104,8 @@ def test_the_sample_is_packed_with_little_padding(spark, sample_dir):
 
 def test_no_documents_give_no_pieces(spark):
     assert pack(docs_of(spark, [])).isEmpty()
+
+
+def test_ids_beyond_sixteen_bits_survive_the_shuffle(spark):
+    [piece] = pack(docs_of(spark, [(1, "a")]), end_id=70_000).collect()
+    assert np.frombuffer(piece.ids, ID_TYPE).tolist()[1:] == [70_000]
