@@ -2,21 +2,23 @@
 
 Texts are cut into chunks where a rolling hash over their lines' hashes has a local minimum. A cut
 thus depends only on the few lines around it, and a passage is cut alike wherever it stands. Only
-chunk hashes are counted over the corpus; bytes are fetched and compared where a hash recurs.
+chunk hashes are counted over the corpus; bytes are compared where a hash recurs.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglens.llm.columns import indexes, let, named_struct, unused_name, with_fields
 from listinglens.llm.identity import document_key, with_lookup
-from listinglens.operators.joins import small_side, spread_join
+from listinglens.operators.joins import in_lanes, small_side
 from listinglens.sources.workspace import materialize
 
+MAX_COPIES_IN_ONE_LANE = 200
+
 # The rolling hash covers this many lines.
 _WINDOW_LINES = 2
 
@@ -34,15 +36,14 @@ def remove_repeated_chunks(
     Every row is returned. Null, empty and single-line texts are unchanged, and a later copy of a
     whole text may become empty. Rows with the same id and text are one document and fare alike.
 
-    The texts are read three times and joined twice with lists of line ranges. They are shuffled
-    only if those lists are measured to be too large to broadcast.
+    The texts are read three times. Their chunks are joined with the recurring hashes, and they
+    themselves with the ranges to remove; either list is broadcast if it is measured to fit.
     """
     if min_lines < 2:
         raise ValueError("A chunk has at least two lines")
-    texts = docs.select("doc_id", "text")
-    suspects = _with_bytes(texts, _with_recurring_hash(_chunks(texts, min_lines, min_bytes)))
+    copies = _later_copies(_chunks(docs, min_lines, min_bytes))
     removals = unused_name(docs, "removals")
-    marked = with_lookup(docs, _ranges_by_document(_later_copies(suspects)), removals)
+    marked = with_lookup(docs, _ranges_by_document(copies), removals)
     return with_fields(marked, _without(F.col(removals))).drop(removals)
 
 
@@ -75,69 +76,62 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _content(lines: Column, start: Column, length: Column) -> Column:
-    return F.array_join(F.slice(lines, start + 1, length), "\n")
-
-
-def _chunks(texts: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
-    """``document, start, length, hash`` for the chunks that are large enough to be removed."""
-
-    def chunk(lines: Column, start: Column, length: Column) -> Column:
-        def described(content: Column) -> Column:
-            large = (length >= min_lines) & (F.octet_length(content) - length + 1 >= min_bytes)
-            return F.when(large, named_struct(start=start, length=length, hash=_hash(content)))
-
-        return let(_content(lines, start, length), described)
+def _chunks(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+    """``document, start, length, content, hash`` for the chunks large enough to be removed."""
 
     def chunks(lines: Column) -> Column:
+        def chunk(start: Column, end: Column) -> Column:
+            content = F.array_join(F.slice(lines, start + 1, end - start), "\n")
+            return named_struct(start=start, length=end - start, content=content)
+
         def between(starts: Column) -> Column:
-            return F.transform(
-                indexes(F.size(starts) - 1),
-                lambda i: chunk(lines, starts[i], starts[i + 1] - starts[i]),
-            )
+            numbers = indexes(F.size(starts) - 1)
+            return F.transform(numbers, lambda i: chunk(starts[i], starts[i + 1]))
 
         line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
         return let(let(line_hashes, lambda hashes: chunk_starts(hashes, min_lines)), between)
 
-    keyed = texts.select(document_key().alias("document"), "text")
-    return keyed.select("document", F.inline(F.array_compact(let(_lines(), chunks))))
+    keyed = docs.select(document_key().alias("document"), "text")
+    every = keyed.select("document", F.inline(let(_lines(), chunks)))
+    length, content = F.col("length"), F.col("content")
+    large = (length >= min_lines) & (F.octet_length(content) - length + 1 >= min_bytes)
+    return every.where(large).withColumn("hash", _hash(content))
 
 
 def _hash(content: Column) -> Column:
     return F.xxhash64(content)
 
 
-def _with_recurring_hash(chunks: DataFrame) -> DataFrame:
-    chunks = materialize(chunks)
-    recurring = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    return spread_join(chunks, recurring, ["hash"])
-
-
-def _ranges_by_document(chunks: DataFrame) -> DataFrame:
-    """``document, value``, with no more ranges in a value than its one text has chunks."""
-    ranges = F.sort_array(F.collect_set(F.struct("start", "length")))
-    return small_side(chunks.groupBy("document").agg(ranges.alias("value")))
+def _later_copies(chunks: DataFrame) -> DataFrame:
+    """The chunks whose very bytes stand in an earlier place.
 
+    The n chunks of a crowded hash are compared within sqrt(n) lanes, and then the first ones of
+    those lanes with each other, so that no task gets more than about sqrt(n) of them.
+    """
+    count = F.col("count")
+    recurring = materialize(chunks.groupBy("hash").count().where(count > 1))
+    is_crowded = count > MAX_COPIES_IN_ONE_LANE
+    lanes = recurring.where(is_crowded).select("hash", F.ceil(F.sqrt(count)).alias("lanes"))
+    dealt, wanted = in_lanes(chunks, recurring, ["hash"], small_side(lanes))
+    compared = _with_is_later(dealt.join(small_side(wanted), ["hash", "lane"]), "hash", "lane")
 
-def _with_bytes(texts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """``document, start, length, content`` for some chunks of the texts."""
+    is_later = F.col("is_later")
+    bytes_still_needed = F.when(~is_later, F.col("content"))
+    compared = compared.where(is_later | is_crowded).withColumn("content", bytes_still_needed)
+    compared = materialize(compared)
+    firsts_of_lanes = _with_is_later(compared.where(~is_later), "hash")
+    return compared.unionByName(firsts_of_lanes).where(is_later)
 
-    def contents(lines: Column) -> Column:
-        return F.transform(
-            "ranges", lambda r: r.withField("content", _content(lines, r.start, r.length))
-        )
 
-    marked = with_lookup(texts, _ranges_by_document(chunks), "ranges")
-    keyed = marked.where(F.col("ranges").isNotNull()).withColumn("document", document_key())
-    return keyed.select("document", F.inline(let(_lines(), contents)))
+def _with_is_later(chunks: DataFrame, *group: str) -> DataFrame:
+    copies = Window.partitionBy(*group, "content").orderBy("document", "start")
+    return chunks.withColumn("is_later", F.rank().over(copies) > 1)
 
 
-def _later_copies(chunks: DataFrame) -> DataFrame:
-    """The chunks whose very bytes stand in an earlier place."""
-    chunks = materialize(chunks)
-    place = F.struct("document", "start")
-    firsts = chunks.groupBy("content").agg(F.min(place).alias("first"))
-    return spread_join(chunks, firsts, ["content"]).where(place > F.col("first"))
+def _ranges_by_document(chunks: DataFrame) -> DataFrame:
+    """``document, value``, with no more ranges in a value than its one text has chunks."""
+    ranges = F.sort_array(F.collect_set(F.struct("start", "length")))
+    return small_side(chunks.groupBy("document").agg(ranges.alias("value")))
 
 
 def _without(removals: Column) -> Column:
