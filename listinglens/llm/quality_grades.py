@@ -19,8 +19,9 @@ from listinglens.llm.characters import (
     WORD_CHARACTER,
     code_points,
     find_words,
+    is_in_class,
+    scramble,
     segments,
-    window_hashes,
 )
 from listinglens.llm.columns import named_struct, with_fields
 from listinglens.llm.ordinal_regression import SparseRows, fit_cumulative_link
@@ -29,6 +30,7 @@ from listinglens.llm.tasks import apply_to_text
 from listinglens.sources.workspace import materialize
 
 _FEATURES = "buckets ARRAY<INT>, values ARRAY<FLOAT>"
+_ECHO_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -71,14 +73,17 @@ def hashed_features(buckets: int, text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _terms(text: str) -> Iterator[np.ndarray]:
-    """Hashes of four terms per word: itself, its initial, what follows it, and if it is an echo."""
+    """Hashes of each word, its initial, whether it echoes a recent one, and all between."""
     for segment in segments(text):
-        points = code_points(f"{segment} ")
+        points = code_points(segment)
         words = find_words(points)
-        echoes = (words.hashes[1:] == words.hashes[:-1]).astype(np.uint64)
-        kinds = [words.hashes, points[words.starts], points[words.ends], echoes]
+        echoes = np.zeros(len(words.hashes), dtype=np.uint64)
+        for back in range(1, _ECHO_WORDS + 1):
+            echoes[back:] |= words.hashes[back:] == words.hashes[:-back]
+        between = points[~is_in_class(points, WORD_CHARACTER)]
+        kinds = [words.hashes, points[words.starts], echoes, between]
         tagged = [terms + np.uint64(kind << 32) for kind, terms in enumerate(kinds)]
-        yield window_hashes(np.concatenate(tagged), 1)
+        yield scramble(np.concatenate(tagged))
 
 
 def fit_grade_model(
