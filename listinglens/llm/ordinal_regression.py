@@ -11,7 +11,7 @@ import numpy as np
 type Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _REMEMBERED_STEPS = 10
-_TOLERANCE = 1e-4
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,16 @@ def fit_cumulative_link(
     at_most = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     log_odds = np.log(at_most / (1 - at_most))
     start = np.concatenate([np.zeros(rows.width), log_odds[:1], np.log(np.diff(log_odds))])
-    best = minimize(lambda parameters: penalized_loss(parameters, rows, levels, penalty), start)
-    return best[: rows.width], _thresholds(best[rows.width :])
+    # Every example bears on the thresholds, so the search moves them in smaller units.
+    units = np.ones(len(start))
+    units[rows.width :] = 10 / np.sqrt(len(levels))
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = penalized_loss(point * units, rows, levels, penalty)
+        return loss, gradient * units
+
+    weights, spacing = np.split(minimize(objective, start / units) * units, [rows.width])
+    return weights, _thresholds(spacing) + rows.times(weights).mean()
 
 
 def penalized_loss(
@@ -50,11 +58,13 @@ def penalized_loss(
     """The negative log likelihood with a ridge penalty, and its gradient.
 
     The parameters are the weights, the first threshold and the logarithms of the gaps to the
-    following ones, which keeps the thresholds in order.
+    following ones, which keeps the thresholds in order. They are counted from the examples' mean
+    latent value: else every step of the weights would shift them all, and the search would crawl.
     """
     weights, spacing = parameters[: rows.width], parameters[rows.width :]
     bounds = np.concatenate([[-np.inf], _thresholds(spacing), [np.inf]])
     latent = rows.times(weights)
+    latent -= latent.mean()
     lower, upper = bounds[levels] - latent, bounds[levels + 1] - latent
 
     # sigmoid(upper) - sigmoid(lower) = sigmoid(upper) * sigmoid(-lower) * (1 - exp(lower - upper))
@@ -66,7 +76,8 @@ def penalized_loss(
     by_lower = -np.expm1(log_above) + (1 / within - 1)
     by_bound = np.bincount(levels + 1, by_upper) + np.bincount(levels, by_lower, len(bounds))
     by_spacing = np.cumsum(by_bound[-2:0:-1])[::-1] * np.concatenate([[1], np.exp(spacing[1:])])
-    by_weight = penalty * weights - rows.transposed_times(by_upper + by_lower)
+    by_latent = -(by_upper + by_lower)
+    by_weight = penalty * weights + rows.transposed_times(by_latent - by_latent.mean())
     return float(loss), np.concatenate([by_weight, by_spacing])
 
 
