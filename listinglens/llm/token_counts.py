@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglens.llm.encoding import ID_TYPE, encoder, share_tokenizer
+from listinglens.operators.joins import small_side
 from listinglens.sources.workspace import materialize
 
-_LENGTHS_PER_BLOCK = 4096
+_LENGTHS_PER_BLOCK = 256
 
 
 def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -53,8 +54,8 @@ def with_suffix_sums(counts: DataFrame) -> DataFrame:
             F.floor(F.col("length") / _LENGTHS_PER_BLOCK).alias("block"),
         )
     )
-    # Sums run within blocks of lengths, and then over the blocks. A text has fewer than 2^31
-    # tokens, so there are at most 2^19 blocks, whatever the size of the corpus.
+    # Sums run within blocks of lengths, and then over the blocks. T tokens fill at most
+    # sqrt(T / 128) + 1 blocks: half a million at worst for thirty trillion.
     longest_first = Window.orderBy(F.desc("block"))
     longer = longest_first.rowsBetween(Window.unboundedPreceding, -1)
     every = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -67,7 +68,7 @@ def with_suffix_sums(counts: DataFrame) -> DataFrame:
         F.sum("tokens").over(every).alias("total_tokens"),
     )
     in_block = Window.partitionBy("block").orderBy(F.desc("length"))
-    sums = counts.join(F.broadcast(blocks), "block").select(
+    sums = counts.join(small_side(blocks), "block").select(
         "length",
         "docs",
         (F.col("longer_docs") + F.sum("docs").over(in_block)).alias("docs_at_least"),
