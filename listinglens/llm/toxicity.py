@@ -88,10 +88,13 @@ def _vectors(docs: DataFrame, describer: Describer) -> Column:
 
 
 def _calibrate(scored: DataFrame) -> IsotonicRegressionModel | None:
-    pairs = materialize(scored.select("raw_score", F.col("label").cast("double")))
-    if pairs.agg(F.avg("label")).first()[0] in (None, 0, 1):
+    # Most clean examples share one raw score, and MLlib would gather them all in one task.
+    outcomes = F.avg("label").alias("label"), F.count("*").alias("examples")
+    points = materialize(scored.groupBy("raw_score").agg(*outcomes))
+    if points.agg(F.avg("label")).first()[0] in (None, 0, 1):
         return None
-    return IsotonicRegression(featuresCol="raw_score", predictionCol="score").fit(pairs)
+    columns = {"featuresCol": "raw_score", "weightCol": "examples", "predictionCol": "score"}
+    return IsotonicRegression(**columns).fit(points)
 
 
 def _learn_words(sample: DataFrame, max_words: int) -> dict[str, list[float]]:
