@@ -160,7 +160,10 @@ def _best_thresholds(name: str, values: np.ndarray, bad: np.ndarray) -> list[tup
 def _prune(rule: Rule, values: Statistics, bad: np.ndarray, examples: np.ndarray) -> Rule:
     """The shortest beginning of a rule that does best on examples it was not grown on."""
     beginnings = [Rule(rule.conditions[: end + 1]) for end in range(len(rule.conditions))]
-    return max(beginnings, key=lambda shorter: _margin(examples & shorter.holds(values), bad))
+    best = max(beginnings, key=lambda shorter: _margin(examples & shorter.holds(values), bad))
+    # Of two bounds on the same side of a statistic, the later one is the tighter.
+    tightest = {(each.statistic, each.comparison): each for each in best.conditions}
+    return Rule(tuple(tightest.values()))
 
 
 def _margin(rejected: np.ndarray, bad: np.ndarray) -> int:
