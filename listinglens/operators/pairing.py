@@ -69,7 +69,7 @@ class Pairing:
         """
         order = ("local_ts", *keys)
         if self.tasks == 1:
-            return _sorted(rule(self.pairs()).coalesce(1), order)
+            return _sorted(rule(self.pairs()).repartition(1), order)
         requests = self.requests.withColumn("minute", bucket_number(F.col("local_ts"), MINUTE))
         supply = self.shops.groupBy(*self.shared).agg(F.count("*").alias("shops"))
         minutes = _cells(requests.join(joins.small_side(supply), self.shared), ["minute"], "shops")
@@ -90,7 +90,7 @@ class Pairing:
         """
         order = (*shop_keys, *regions, "local_ts", *keys)
         if self.tasks == 1:
-            return _sorted(rule(self.pairs()).coalesce(1), order)
+            return _sorted(rule(self.pairs()).repartition(1), order)
         nulls_last = F.struct(*(part for key in shop_keys for part in (F.isnull(key), key)))
         if self.shops_fit_broadcast:
             # What fits a broadcast also fits one window.
