@@ -3,14 +3,15 @@ those are partitioned, so a repeated or retried job fits the same model."""
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglens.operators.joins import small_side
 
 _LOTS = 1 << 53
-# Rows are thinned out in parallel to this multiple of the sample, and only those are ranked.
-_SURPLUS = 2
+_ROWS_PER_SHARD = 10
 
 
 def lot(*columns: Column | str, seed: int = 0) -> Column:
@@ -18,20 +19,19 @@ def lot(*columns: Column | str, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(*columns, F.lit(seed)), F.lit(_LOTS)) / _LOTS
 
 
-def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` of some distinct, narrow rows; all of them if there are no more."""
-    drawn = lot(*rows.columns)
-    thinned = rows.where(drawn * rows.count() < _SURPLUS * max_rows)
-    return thinned.orderBy(drawn).limit(max_rows)
-
+def bounded_sample(rows: DataFrame, max_rows: int, *strata: str) -> DataFrame:
+    """At most ``max_rows`` of some distinct, narrow rows, or as many for each value of ``strata``.
 
-def bounded_sample_by(rows: DataFrame, stratum: str, max_rows: int) -> DataFrame:
-    """:func:`bounded_sample` for each value of ``stratum``, so that rare values keep their rows."""
-    drawn = lot(*rows.columns)
-    sizes = small_side(rows.groupBy(stratum).agg(F.count("*").alias("stratum_size")))
-    thinned = rows.join(sizes, stratum).where(drawn * F.col("stratum_size") < _SURPLUS * max_rows)
-    place = F.row_number().over(Window.partitionBy(stratum).orderBy(drawn))
-    return thinned.withColumn("place", place).where(F.col("place") <= max_rows).select(rows.columns)
+    Rows fall into shards at random, and each shard keeps the few with the least lots. Spark trims
+    such short lists before it shuffles them.
+    """
+    if max_rows < 1:
+        raise ValueError(f"A sample needs room for a row, but max_rows is {max_rows}")
+    shards = ceil(max_rows / _ROWS_PER_SHARD)
+    shard = F.floor(lot(*rows.columns, seed=-1) * shards)
+    place = F.row_number().over(Window.partitionBy(*strata, shard).orderBy(lot(*rows.columns)))
+    ranked = rows.withColumn("place", place)
+    return ranked.where(F.col("place") <= max_rows // shards).drop("place")
 
 
 def labelled_texts(
@@ -51,9 +51,7 @@ def labelled_texts(
         .where(F.col("label") == F.col("highest"))
         .drop("highest")
     )
-    if per_label:
-        chosen = small_side(bounded_sample_by(agreed, "label", max_examples))
-    else:
-        chosen = F.broadcast(bounded_sample(agreed, max_examples))
+    strata = ["label"] if per_label else []
+    chosen = small_side(bounded_sample(agreed, max_examples, *strata))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
