@@ -12,10 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from listinglens.llm import encoding
+from listinglens.llm import encoding, queries
 from listinglens.llm.encoding import ID_TYPE, Encoder
 from listinglens.llm.token_counts import length_histogram, length_quantiles, truncation_losses
-from tests.llm.corpus import counted, docs_of, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import counted, docs_of, odd_rows, prose, sql_rows, with_clashing_columns
 
 FRAGMENTS = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u0301'ΣİA1.", "'s", "<|endoftext|>", "word"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
@@ -80,5 +80,12 @@ def test_quantiles_and_limits_between_the_lengths(measured):
     }
 
 
+def test_the_sample_agrees_with_the_library(spark, sample_dir):
+    texts = [text for _, text in sql_rows(sample_dir, "SELECT doc_id, text FROM documents")]
+    encoded = tokenizers_for("word_bpe_49k.json")[1].encode_batch(texts, add_special_tokens=False)
+    histogram = queries.token_length_histogram(spark, sample_dir)
+    assert dict(histogram.select("length", "docs").collect()) == Counter(map(len, encoded))
+
+
 def test_no_documents_give_no_rows(spark):
     assert length_histogram(docs_of(spark, [])).isEmpty()
