@@ -34,11 +34,11 @@ _RESPELLED_NUMBER = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?>0|-?[1-9][0-9]*+)(?![0-9.eE]))*+)'
     rf"({_NUMBER})(?=\s*[,}}\]])"
 )
-# The values that a layout lets unknown members have: plain scalars, and arrays or objects of them.
+# The values that a layout lets other members have: plain scalars, and arrays or objects of them.
 _SCALAR = rf'(?>"[^"\\\x00-\x1f]*+"|{_NUMBER}|true|false|null)'
+_PAIR = rf'"\w++": *+{_SCALAR}'
 _FLAT_VALUE = (
-    rf"(?>{_SCALAR}|\[(?:{_SCALAR}(?:,{_SCALAR})*+)?+\]"
-    rf'|\{{(?:"\w++":{_SCALAR}(?:,"\w++":{_SCALAR})*+)?+\}})'
+    rf"(?>{_SCALAR}|\[(?:{_SCALAR}(?:, *+{_SCALAR})*+)?+\]|\{{(?:{_PAIR}(?:, *+{_PAIR})*+)?+\}})"
 )
 
 
@@ -103,15 +103,15 @@ class Document:
         return f"(?:{'|'.join(orders)})"
 
     def free_layout(self, slot: Slot) -> str:
-        """The same for any order of the members, and any further ones with flat values."""
-        values = self.members(slot)
+        """The same for the wanted members in any order, among any others, and with spaces."""
+        wanted = {key: value for key, value in self.members(slot).items() if "(?P<" in value}
         # A null captures nothing, so after a member of the same name it would leave that one's.
-        known = [
-            f'"{key}":{value}' + (f'(?!(?s:.*)"{key}")' if _may_skip_a_field(value) else "")
-            for key, value in values.items()
+        members = [
+            f'"{key}": *+{value}' + (f'(?!(?s:.*)"{key}")' if "null" in value else "")
+            for key, value in wanted.items()
         ]
-        unknown = rf'"(?!(?:{"|".join(values)})")\w++":{_FLAT_VALUE}'
-        return rf'(?:(?>{"|".join(known)}|{unknown})(?>,(?=")|(?=\}})))*+'
+        members.append(rf'"(?!(?:{"|".join(wanted)})")\w++": *+{_FLAT_VALUE}')
+        return rf'(?:(?>{"|".join(members)})(?>, *+(?=")|(?=\}})))*+'
 
     def is_valid(self, text: Column) -> Column:
         """Whether ``text`` is one complete JSON object; never null."""
@@ -177,10 +177,6 @@ def _seal_of(text: Column) -> Column:
     return F.concat(F.lit("~"), F.hex(F.xxhash64(text)), F.lit("~"))
 
 
-def _may_skip_a_field(value_pattern: str) -> bool:
-    return "null" in value_pattern and _NAMED_GROUP.search(value_pattern) is not None
-
-
 def _compile(layout: Callable[[Slot], str], capturing: Sequence[str]) -> tuple[str, list[str]]:
     """A layout's pattern, and the field that each of its capturing groups holds."""
     named = layout(lambda name, value: f"(?P<{name}>{value})" if name in capturing else value)

@@ -136,14 +136,14 @@ def test_nested_numbers_stay_as_written(spark, page, offset):
     assert fields == {"category_cd": "2.0", "page": page, "page_offset": offset}
 
 
-def test_new_and_reordered_members_need_no_parser(spark, monkeypatch):
+def test_new_reordered_and_spaced_members_need_no_parser(spark, monkeypatch):
     unparsed = F.lit(None).cast("struct<shop_no: string, ad_kind: string>")
     monkeypatch.setattr(Document, "_parse", lambda *arguments: unparsed)
     reordered = compact(dict(reversed(json.loads(element(7, "PLUS")).items())))
     texts = [element(7, "PLUS", rating=4.5, tags=["new"]), reordered]
     fields = evaluate(spark, texts, lambda text: ELEMENT.fields(text, "shop_no", "ad_kind"))
     assert fields == [{"shop_no": "7", "ad_kind": "PLUS"}] * 2
-    assert evaluate(spark, texts, shop_of) == ["7", "7"]
+    assert evaluate(spark, [*texts, json.dumps(json.loads(texts[0]))], shop_of) == ["7"] * 3
 
 
 @pytest.mark.parametrize(
