@@ -1,4 +1,4 @@
-"""Finding all pairs of 64-bit fingerprints within a Hamming distance, by pivot distance tables.
+"""Linking all 64-bit fingerprints that are within a Hamming distance, by pivot distance tables.
 
 Each fingerprint's distances to many reference fingerprints, the pivots, are computed once. By the
 triangle inequality two fingerprints are at least as far apart as those rows are in any coordinate.
@@ -31,13 +31,14 @@ _CELL = ["free", "fixed"]
 _MEMBER = "free BIGINT, fixed BIGINT, fingerprint BIGINT"
 
 
-def close_fingerprints(
+def link_fingerprints(
     fingerprints: DataFrame, max_distance: int, *, pivots: int = 32, max_cell_size: int = 2048
 ) -> DataFrame:
-    """``source, target`` for all values of ``fingerprint`` at most ``max_distance`` bits apart.
+    """``source, target`` edges that connect just what steps of ``max_distance`` bits connect.
 
-    The fingerprints must be distinct and not null. A pair comes once for each cell that holds it,
-    in either order. ``pivots`` and ``max_cell_size`` only affect the cost.
+    The values of ``fingerprint`` must be distinct and not null. Every close pair is found, but a
+    cell reports each connected group as a star, so its edges are fewer than its members. ``pivots``
+    and ``max_cell_size`` only affect the cost.
     """
     # A cell with no more than max_distance free bits cannot be split, so it must be small enough.
     if max_distance < 0 or 2**max_distance > max_cell_size or pivots < 1:
@@ -47,8 +48,9 @@ def close_fingerprints(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells, prints in _whole_cells(batches):
-            for pairs in close_pairs(cells, prints, references, max_distance):
-                yield pa.record_batch([end.view(np.int64) for end in pairs], ["source", "target"])
+            roots = _roots(len(prints), close_pairs(cells, prints, references, max_distance))
+            edges = np.array([prints, prints[roots]]).view(np.int64)[:, prints != prints[roots]]
+            yield pa.record_batch(list(edges), ["source", "target"])
 
     members = _deal_into_cells(fingerprints, max_distance, max_cell_size)
     by_cell = members.repartition(*_CELL).sortWithinPartitions(*_CELL)
@@ -58,7 +60,7 @@ def close_fingerprints(
 def close_pairs(
     cells: np.ndarray, prints: np.ndarray, pivots: np.ndarray, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The close pairs within each of many numbered cells, in parts no larger than the input."""
+    """The positions of the close pairs within each numbered cell, a few at a time."""
     table = np.bitwise_count(prints[:, None] ^ pivots).astype(np.int8)
     # Sorted by cell and first coordinate, a row's possible partners are the rows right after it.
     sweep = cells * (65 + max_distance) + table[:, 0]
@@ -70,13 +72,23 @@ def close_pairs(
     while len(left := left[left + step < reach[left]]):
         lower_bounds = np.abs(table[left] - table[left + step]).max(axis=1)
         survivors = left[lower_bounds <= max_distance]
-        sources, targets = prints[survivors], prints[survivors + step]
-        close = np.bitwise_count(sources ^ targets) <= max_distance
-        if close.any():
-            yield sources[close], targets[close]
+        distances = np.bitwise_count(prints[survivors] ^ prints[survivors + step])
+        close = survivors[distances <= max_distance]
+        yield order[close], order[close + step]
         step += 1
 
 
+def _roots(count: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of ``count`` positions, the least one that the pairs connect it with."""
+    roots = np.arange(count)
+    for sources, targets in pairs:
+        while not np.array_equal(left := roots[sources], right := roots[targets]):
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(roots, roots[roots]):
+                roots = roots[roots]
+    return roots
+
+
 def _deal_into_cells(fingerprints: DataFrame, max_distance: int, max_size: int) -> DataFrame:
     crowd = fingerprints.select(F.lit(-1).cast("long").alias("free"), "fingerprint")
     settled = []

@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 from listinglens.llm.columns import unused_name
 from listinglens.llm.identity import document_key, with_lookup
-from listinglens.llm.pivot_search import close_fingerprints
+from listinglens.llm.pivot_search import link_fingerprints
 from listinglens.llm.tasks import apply_to_text
 from listinglens.operators.graphs import connected_components
 from listinglens.operators.joins import small_side, spread_join
@@ -112,7 +112,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
             F.count("*").alias("rows"),
         )
     )
-    links = close_fingerprints(distinct.select("fingerprint"), max_distance)
+    links = link_fingerprints(distinct.select("fingerprint"), max_distance)
     linked = connected_components(links).toDF("fingerprint", "root")
     rooted = distinct.join(linked, "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from listinglens.llm import pivot_search, queries, simhash
-from listinglens.llm.pivot_search import close_fingerprints
+from listinglens.llm.pivot_search import close_pairs, link_fingerprints
 from listinglens.llm.simhash import drop_near_copies, fingerprint, group_near_copies
 from listinglens.operators import joins
 from tests.llm.corpus import (
@@ -34,14 +34,18 @@ def plain_fingerprint(text, width=3):
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
+def least_reached(linked, values):
+    while ((reached := np.where(linked, values, np.inf).min(axis=1)) != values).any():
+        values = reached
+    return values
+
+
 def brute_force(rows):
     """Each row's id, fingerprint and the least id it reaches, comparing all pairs."""
     prints = np.array([plain_fingerprint(text) for _, text in rows], dtype=np.uint64)
     linked = np.bitwise_count(prints[:, None] ^ prints) <= 3
-    least = np.array([np.inf if doc_id is None else doc_id for doc_id, _ in rows])
-    while ((reached := np.where(linked, least, np.inf).min(axis=1)) != least).any():
-        least = reached
-    components = [None if value == np.inf else int(value) for value in least]
+    ids = np.array([np.inf if doc_id is None else doc_id for doc_id, _ in rows])
+    components = [None if least == np.inf else int(least) for least in least_reached(linked, ids)]
     return list(zip((doc_id for doc_id, _ in rows), prints.tolist(), components))
 
 
@@ -61,19 +65,37 @@ def test_fingerprints_follow_their_definition_in_segments_of_any_size(text, widt
         assert fingerprint(width, text) % 2**64 == plain_fingerprint(text, width)
 
 
+@pytest.fixture(scope="module")
+def prints():
+    """Scattered pairs of fingerprints, and a crowd around one."""
+    rng = random.Random(2)
+    centers = [rng.getrandbits(64) for _ in range(300)] * 2 + [2**63 + 12345] * 600
+    flips = (rng.sample(range(64), rng.randint(1, 5)) for _ in centers)
+    values = {center ^ sum(1 << bit for bit in bits) for center, bits in zip(centers, flips)}
+    return np.array(sorted(values), dtype=np.uint64)
+
+
+@pytest.mark.parametrize("max_distance", [0, 3, 6])
+def test_the_pivots_discard_no_close_pair(prints, max_distance):
+    cells = np.arange(len(prints)) % 2
+    pivots = np.random.default_rng(1).integers(2**64, size=32, dtype=np.uint64)
+    found = np.hstack(list(close_pairs(cells, prints, pivots, max_distance))).T
+    close = (np.bitwise_count(prints[:, None] ^ prints) <= max_distance) & (cells[:, None] == cells)
+    assert sorted(np.sort(found).tolist()) == np.argwhere(np.triu(close, 1)).tolist()
+
+
 @pytest.mark.parametrize(("max_distance", "max_cell_size"), [(3, 2048), (3, 60), (1, 20), (0, 1)])
-def test_the_search_finds_exactly_the_close_pairs(spark, configure, max_distance, max_cell_size):
+def test_bounded_cells_lose_no_link(spark, configure, prints, max_distance, max_cell_size):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
-    rng = random.Random(2)
-    centers = [rng.getrandbits(64) for _ in range(300)] + [2**63 + 12345] * 600
-    values = {center ^ sum(1 << bit for bit in rng.sample(range(64), 2)) for center in centers}
-    prints = np.array([*values | set(centers)], dtype=np.uint64)
-    close = np.triu(np.bitwise_count(prints[:, None] ^ prints) <= max_distance, 1)
-    signed = prints.view(np.int64)
-
-    rows = frame(spark, zip(signed.tolist()), "fingerprint BIGINT")
-    found = close_fingerprints(rows, max_distance, max_cell_size=max_cell_size).distinct()
-    assert set(map(frozenset, found.collect())) == set(map(frozenset, signed[np.argwhere(close)]))
+    places = {value: place for place, value in enumerate(prints.view(np.int64).tolist())}
+    rows = frame(spark, zip(places), "fingerprint BIGINT")
+    linked = np.eye(len(prints), dtype=bool)
+    for ends in link_fingerprints(rows, max_distance, max_cell_size=max_cell_size).collect():
+        linked[places[ends.source], places[ends.target]] = True
+
+    close = np.bitwise_count(prints[:, None] ^ prints) <= max_distance
+    names = np.arange(len(prints))
+    assert np.array_equal(least_reached(linked | linked.T, names), least_reached(close, names))
     cells = pivot_search._deal_into_cells(rows, max_distance, max_cell_size)
     assert max(counted(cells, "free", "fixed").values()) <= max_cell_size
 
