@@ -15,6 +15,7 @@ from listinglens.sources.workspace import materialize
 
 # Every level of every tree is a job, so small tasks would cost more to start than to run.
 _EXAMPLES_PER_TASK = 25_000
+_MIN_EXAMPLES_PER_LEAF = 3
 
 
 @dataclass(frozen=True)
@@ -39,21 +40,26 @@ def fit_boosted_trees(
     examples: DataFrame, *, trees: int = 25, depth: int = 4, learning_rate: float = 0.3
 ) -> BoostedTrees:
     """Fit to a bounded sample of ``features`` (an array of doubles) and ``label`` (0 or 1)."""
-    examples = materialize(examples.select("features", F.col("label").cast("double")))
-    count, positives = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
-    if positives in (0, count):
-        return BoostedTrees(None, positives / max(count, 1))
+    # Many examples may be equal, such as those of copies. They become one with a weight.
+    examples = materialize(examples.groupBy("features", "label").count())
+    weight = F.col("count")
+    distinct, total, positives = examples.agg(
+        F.count("*"), F.zeroifnull(F.sum(weight)), F.zeroifnull(F.sum(weight * F.col("label")))
+    ).first()
+    if positives in (0, total):
+        return BoostedTrees(None, positives / max(total, 1))
 
     # MLlib samples its split points by position, so the layout must follow from the rows alone.
-    laid_out = examples.repartition(ceil(count / _EXAMPLES_PER_TASK), "features", "label")
+    laid_out = examples.repartition(ceil(distinct / _EXAMPLES_PER_TASK), "features", "label")
     laid_out = laid_out.sortWithinPartitions("features", "label")
     vectors = materialize(laid_out.withColumn("features", array_to_vector(F.col("features"))))
     learner = GBTClassifier(
         maxIter=trees,
         maxDepth=depth,
         stepSize=learning_rate,
-        minInstancesPerNode=3,
+        weightCol="count",
+        minWeightFractionPerNode=min(_MIN_EXAMPLES_PER_LEAF / total, 0.25),
         maxBins=64,
         seed=1,
     )
-    return BoostedTrees(learner.fit(vectors), positives / count)
+    return BoostedTrees(learner.fit(vectors), positives / total)
