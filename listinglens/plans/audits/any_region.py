@@ -16,6 +16,7 @@ from listinglens.operators.pairing import Rule
 from listinglens.operators.requests import with_body, with_shop_ids
 from listinglens.operators.verdicts import absences, pairs_listing_others, verdicts, with_details
 from listinglens.plans.audits.forms import AuditForm
+from listinglens.plans.audits.menus import MENUS
 from listinglens.sources.tables import read_tables
 from listinglens.sources.workspace import materialize
 from listinglens.vocabulary import MARKET_FRANCHISE_LISTING
@@ -54,6 +55,7 @@ def any_region_exposure(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """Verdict, rank and matching element per shop, franchise, neighborhood, time and page."""
+    form = form.held_to(MENUS["exposure_any_region"])
     audit = any_region_audit(log, shops, codes, form, "details")
     return _sorted_with_maps(audit, verdicts).select(
         *_SUBJECT,
@@ -73,6 +75,7 @@ def any_region_reported_misses(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """The requests that listed anything besides the shop."""
+    form = form.held_to(MENUS["missed_any_region"])
     audit = any_region_audit(log, shops, codes, form)
     return _sorted_with_maps(audit, pairs_listing_others).select(
         *_SUBJECT, "shop_region", "shown", "local_ts", "page", "user_region", *form.list_column

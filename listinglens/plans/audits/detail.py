@@ -14,6 +14,7 @@ from listinglens.operators.requests import appearances, listed_shops, with_body,
 from listinglens.operators.scans import listings, on_days, traffic
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.plans.audits.forms import AuditForm, ShopPatterns
+from listinglens.plans.audits.menus import MENUS
 from listinglens.sources.csv_files import read_csv, write_csv
 from listinglens.sources.stored import Versions
 from listinglens.sources.tables import read_log, read_table, read_tables
@@ -40,6 +41,7 @@ def appearance_details(
     Nothing merges: repeated log rows repeat, and so do repeated region and category code rows.
     A category code in the form must be both the request's and the shop's.
     """
+    form = form.held_to(MENUS["exposure_detail"])
     rows = with_body(form.requests(log, MARKET_LISTING), "neighborhood_cd", "category_cd", "page")
     requests = (
         locate(rows, codes)

@@ -13,6 +13,7 @@ from listinglens.operators.joins import matching
 from listinglens.operators.requests import with_shop_ids
 from listinglens.operators.verdicts import absences, pairs_listing_others, verdicts, with_details
 from listinglens.plans.audits.forms import AuditForm
+from listinglens.plans.audits.menus import MENUS
 from listinglens.sources.tables import read_tables
 from listinglens.vocabulary import MARKET_LISTING
 
@@ -57,6 +58,7 @@ def district_exposure(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """Verdict, rank and matching element per shop, time and request text, shop by shop."""
+    form = form.held_to(MENUS["exposure_district"])
     pairing = district_audit(log, shops, codes, form, "request", "details").pairing()
     return pairing.in_shop_order(verdicts, ["shop_no"], _REGION_ORDER, "page_offset").select(
         *_SHOP, "shown", "rank", *_PLACE, "local_ts", "page", "detail", *form.list_column
@@ -67,6 +69,7 @@ def district_reported_misses(
     log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm
 ) -> DataFrame:
     """The requests that listed anything besides the shop, in time order."""
+    form = form.held_to(MENUS["missed_district"])
     pairing = district_audit(log, shops, codes, form).pairing()
     return pairing.in_time_order(pairs_listing_others, *_AFTER_TIME).select(
         "local_ts", *_SHOP, "shown", *_PLACE, "page", *form.list_column

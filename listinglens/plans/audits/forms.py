@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from listinglens.functions.documents import has_results
 from listinglens.functions.text import check_pattern, equals_if_given, matches
 from listinglens.operators.scans import in_window, timed, traffic
 from listinglens.periods import TimeWindow
-from listinglens.vocabulary import ENVIRONMENTS, LOGTYPES, PRODUCTION
+from listinglens.plans.audits.menus import Menu
+from listinglens.vocabulary import PRODUCTION
 
 
 @dataclass(frozen=True)
@@ -20,14 +21,15 @@ class AuditForm:
 
     Attributes:
         start, end: Local times, ``yyyy-MM-dd HH:mm:ss[.SSS]``, both included.
-        env, logtype: The traffic to look at, by the service's names. Each audit has a usual
-            logtype.
+        env, logtype: The traffic to look at, by the service's names. Each audit has a menu of
+            logtypes, with a usual one, and refuses others.
         owner_no, shop_no, neighborhood_cd, neighborhood_nm, category_cd, category_nm:
             Exact filters, off while empty. The neighborhood is the user's.
         shop_pattern: A regular expression that the shop number must contain.
         hour_band: Keep only the start's to the end's hour of every day.
         keep_empty: Count requests that got no results as misses instead of skipping them.
         full_list: Add the whole result list as ``results``; different lists then stay apart.
+            A flag, or Y or N as on a ticket. Left empty, it is on for ``missed_district`` only.
     """
 
     start: str
@@ -43,18 +45,22 @@ class AuditForm:
     category_nm: str = ""
     hour_band: bool = False
     keep_empty: bool = False
-    full_list: bool = False
-
-    def __post_init__(self) -> None:
-        # A typo would otherwise pass for a shop that nobody asked for.
-        if self.env not in ENVIRONMENTS:
-            raise ValueError(f"env is {self.env!r}; choose from {', '.join(ENVIRONMENTS)}")
-        if self.logtype and self.logtype not in LOGTYPES:
-            raise ValueError(f"logtype is {self.logtype!r}; choose from {', '.join(LOGTYPES)}")
+    full_list: bool | str = ""
+
+    def held_to(self, menu: Menu) -> AuditForm:
+        """The form with the menu's defaults filled in; a choice that it lacks is an error."""
+        switch = {True: "Y", False: "N"}.get(self.full_list, self.full_list)
+        return replace(
+            self,
+            env=menu.choose("env", self.env),
+            logtype=menu.choose("logtype", self.logtype),
+            full_list=menu.choose("full_list", switch),
+        )
 
     def requests(self, log: DataFrame, usual_logtype: str) -> DataFrame:
         """The log rows that the form asks about, with their ``local_ts`` and ``results``."""
-        rows = traffic(log, self.logtype or usual_logtype, env=self.env)
+        chosen = self.held_to(Menu.of_any_traffic(usual_logtype))
+        rows = traffic(log, chosen.logtype, env=chosen.env)
         rows = in_window(rows, TimeWindow.parse(self.start, self.end), self.hour_band)
         if not self.keep_empty:
             rows = rows.where(has_results())
@@ -84,7 +90,7 @@ class AuditForm:
     @property
     def list_column(self) -> list[str]:
         """The output column for the result list, if the form asks for it."""
-        return ["results"] if self.full_list else []
+        return ["results"] if self.full_list in (True, "Y") else []
 
 
 ALL_TIME = AuditForm("0001-01-02 00:00:00", "9999-12-30 23:59:59")

@@ -15,11 +15,11 @@ from listinglens.operators.requests import with_shop_ids
 from listinglens.operators.scans import day_span, on_days, timed
 from listinglens.operators.verdicts import verdicts, with_ties
 from listinglens.periods import ALL_DAYS, DayRange
+from listinglens.plans.audits.menus import MENUS
 from listinglens.sources.filesystem import join
 from listinglens.sources.stored import ReportTable
 from listinglens.sources.tables import read_table, read_tables
 from listinglens.sources.workspace import job_dir, materialize
-from listinglens.vocabulary import MARKET_LISTING, PRODUCTION
 
 USABLE = "ok"
 SHOP_OBSTACLES = ("other_owner", "not_in_use", "blocked", "inactive_category", "other_category")
@@ -68,19 +68,26 @@ def form_report(tickets: DataFrame) -> DataFrame:
     )
 
 
+def menu_report(tickets: DataFrame) -> DataFrame:
+    """Each ticket's choices as each audit would take them, and the first one it would refuse."""
+    outcomes = (
+        F.struct(
+            F.lit(audit).alias("audit"),
+            *(choice.alias(field) for field, choice in menu.choices().items()),
+            F.coalesce(menu.refusal(), F.lit(USABLE)).alias("status"),
+        )
+        for audit, menu in MENUS.items()
+    )
+    return tickets.select("ticket_id", F.inline(F.array(*outcomes)))
+
+
 def opened_on(tickets: DataFrame, days: DayRange) -> DataFrame:
     """The tickets that were opened on the given local days."""
     return tickets.where(days.contains(_opened_day()))
 
 
 def with_menu_defaults(forms: DataFrame) -> DataFrame:
-    defaults = {"env": PRODUCTION, "logtype": MARKET_LISTING}
-    return forms.withColumns(
-        {
-            menu: F.when(is_given(F.col(menu)), F.col(menu)).otherwise(default)
-            for menu, default in defaults.items()
-        }
-    )
+    return forms.withColumns(MENUS["exposure_district"].choices())
 
 
 def answers(forms: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
@@ -180,6 +187,11 @@ def ticket_form_check(spark: SparkSession, data_dir: str, opened: DayRange = ALL
     return form_report(opened_on(read_table(spark, data_dir, "audit_tickets"), opened))
 
 
+def ticket_menu_check(spark: SparkSession, data_dir: str, opened: DayRange = ALL_DAYS) -> DataFrame:
+    """Check each form's menu choices against what each of the five established audits offers."""
+    return menu_report(opened_on(read_table(spark, data_dir, "audit_tickets"), opened))
+
+
 def ticket_audit_batch(
     spark: SparkSession, data_dir: str, opened: DayRange = ALL_DAYS, out_dir: str | None = None
 ) -> DataFrame:

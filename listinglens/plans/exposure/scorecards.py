@@ -126,8 +126,8 @@ def unseen_shops(log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFram
 def false_alarms(log: DataFrame, shops: DataFrame, codes: DataFrame, form: AuditForm) -> DataFrame:
     """Per shop: its rows in the form's established not-shown report, and among its true misses.
 
-    Requests merge as they do in those two reports. The established one clears a request only if its
-    list holds the shop and nothing else.
+    Requests merge as they do in those two reports, both without full lists unless the form asks for
+    them. The established one clears a request only if its list holds the shop and nothing else.
     """
 
     def requests_where(condition: Column) -> Column:

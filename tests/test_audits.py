@@ -96,8 +96,8 @@ def test_audits_over_all_regions_sort_by_time_region_and_offset(spark, data, aud
         for index, (second, neighborhood, offset) in enumerate(places)
     ]
     data.add("shops", [shop(7)])
-    data.add("request_log", rows[::-1])
-    form = replace(FORM, logtype="MarketListingLog", owner_no="900", full_list=True)
+    data.add("request_log", [row | {"logtype": "CourierListingLog"} for row in rows[::-1]])
+    form = replace(FORM, logtype="CourierListingLog", owner_no="900", full_list=True)
 
     lists = [(row["resultshops"],) for row in rows]
     assert tuples(audit(spark, data.path, form), "results") == lists
