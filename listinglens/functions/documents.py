@@ -14,6 +14,7 @@ _ID = "[1-9][0-9]*"
 _FLAG = "(?>true|false)"
 _AD_KIND = "[A-Z]+"
 _DATE = "[-0-9]+"
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]++'
 
 
 def _request_members(slot: Slot) -> dict[str, str]:
@@ -22,7 +23,7 @@ def _request_members(slot: Slot) -> dict[str, str]:
         "subRegionId4User": slot("neighborhood_cd", _ID),
         "categoryId": slot("category_cd", _ID),
         "franchiseNumber": slot("franchise_no", _ID),
-        "keyword": r'"[^"\\\x00-\x1f]*"',
+        "keyword": f'"{slot("keyword", _PLAIN_TEXT)}"',
         "appVersion": '"[0-9.]*"',
         "page": slot("page", rf'\{{"from":{offset},"size":{_ID}\}}'),
     }
@@ -51,6 +52,7 @@ REQUEST = Document(
         "neighborhood_cd": "subRegionId4User",
         "category_cd": "categoryId",
         "franchise_no": "franchiseNumber",
+        "keyword": "keyword",
         "page": "page",
         "page_offset": "page.from",
     },

@@ -56,6 +56,11 @@ class DayRange:
             self.last and self.last + timedelta(days=after),
         )
 
+    def whole_weeks(self) -> DayRange:
+        """This range, widened to start on a Monday and end on a Sunday."""
+        before = self.first.weekday() if self.first else 0
+        return self.padded(before, after=6 - self.last.weekday() if self.last else 0)
+
     def overlaps(self, other: DayRange) -> bool:
         latest_start = max(self.first or date.min, other.first or date.min)
         return latest_start <= min(self.last or date.max, other.last or date.max)

@@ -70,7 +70,7 @@ _MORE_CODES = [
 
 
 def odd_tables(root: Path, seed: int = 7) -> DataFolder:
-    """All seven tables. Each log and feed is split over three files, in no particular order."""
+    """All seven tables. Each log and feed is split over a few files, in no particular order."""
     rng, data = random.Random(seed), DataFolder(root)
     log = [_request(rng) for _ in range(900)]
     log += [request("20 12:00:00", [1, 2, 3])] * 450
@@ -87,6 +87,7 @@ def odd_tables(root: Path, seed: int = 7) -> DataFolder:
     updates = [_update(rng, number) for number in range(70)]
     data.add("shop_updates", updates + updates[:9])
     data.add("codes", _MORE_CODES)
+    data.add("request_log", [_search(rng) for _ in range(120)])
     return data
 
 
@@ -155,6 +156,17 @@ def _request(rng: random.Random) -> dict:
     }
 
 
+def _search(rng: random.Random) -> dict:
+    keywords = (" Fried \t\r\n RICE ", "국수", "ÉCLAIR", "a\xa0b\x0c", '"hot"', 12, "", " \n", None)
+    text = body(
+        rng.choice([1101, "1101", 1102, None]),
+        offset=_mostly(rng, 0, 25, "next"),
+        keyword=_mostly(rng, "fried rice", "long " * 900, *keywords, share=0.3),
+    )
+    logtype = rng.choice(["MarketSearchLog", "CourierSearchLog"])
+    return _request(rng) | {"logtype": logtype, "request": _mostly(rng, text, text[:-1], share=0.9)}
+
+
 def _legacy_request(rng: random.Random) -> dict:
     time = rng.choice([datetime(2023, 12, 18), datetime(2023, 12, 31, 23, 59, 59)])
     numbers = [str(rng.choice(_SHOP_NUMBERS)) for _ in range(rng.randint(0, 5))]
