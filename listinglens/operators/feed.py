@@ -15,6 +15,7 @@ from listinglens.operators.scans import day_span
 from listinglens.sources.schemas import RECORD_COLUMNS
 from listinglens.sources.stored import PartitionedTable
 from listinglens.sources.time_index import files_timed_on
+from listinglens.sources.workspace import materialize
 
 # The members of a line's payload. Others are ignored, and missing ones are null.
 PAYLOAD_SCHEMA = (
@@ -70,6 +71,22 @@ def append_new_lines(table: PartitionedTable, lines: DataFrame) -> None:
     table.append(lines.join(table.read().select("line_id"), "line_id", "left_anti"))
 
 
+def checked_in(feed: DataFrame, quarantine_path: str) -> DataFrame:
+    """The valid lines of a feed, parsed once and stored. The others go into the quarantine."""
+    lines = materialize(parse_lines(feed))
+    rejected = quarantined(lines)
+    append_new_lines(PartitionedTable.like(rejected, quarantine_path, "received_day"), rejected)
+    return valid(lines)
+
+
+def without_logged(lines: DataFrame, log: DataFrame) -> DataFrame:
+    """The stored lines whose record equals no row of ``log``, wherever that is filed."""
+    same_time = matching(log, lines, ["log_date"])
+    held = same_time.select(*(F.col(name).alias(f"held_{name}") for name in RECORD_COLUMNS))
+    equal = [F.col(name).eqNullSafe(F.col(f"held_{name}")) for name in RECORD_COLUMNS]
+    return lines.join(small_side(held.distinct()), equal, "left_anti")
+
+
 def append_new_records(log: PartitionedTable, lines: DataFrame, misfiled: bool = False) -> None:
     """Append, once, each record of some valid, stored lines that no row of the log equals.
 
@@ -84,8 +101,5 @@ def append_new_records(log: PartitionedTable, lines: DataFrame, misfiled: bool =
             nearby = files_timed_on(log.read(), log.path, F.col("log_date"), days)
         else:
             nearby = log.read_beside(lines)
-        same_time = matching(nearby, lines, ["log_date"])
-        held = same_time.select(*(F.col(name).alias(f"held_{name}") for name in RECORD_COLUMNS))
-        equal = [F.col(name).eqNullSafe(F.col(f"held_{name}")) for name in RECORD_COLUMNS]
-        lines = lines.join(small_side(held.distinct()), equal, "left_anti")
+        lines = without_logged(lines, nearby)
     log.append(distinct_by_hour(lines, F.min("line_id").alias("line_id")), regroup=False)

@@ -77,11 +77,7 @@ def merge(feed: DataFrame, initial_log: DataFrame, folder: str) -> DataFrame:
         journal.record([_SEEDED])
     before = materialize(log.read().groupBy(*FILING).agg(F.count("*").alias("rows_before")))
 
-    lines = materialize(parse_lines(feed))
-    rejected = quarantined(lines)
-    quarantine = PartitionedTable.like(rejected, join(folder, "quarantine"), "received_day")
-    append_new_lines(quarantine, rejected)
-    append_new_records(log, valid(lines), misfiled=True)
+    append_new_records(log, checked_in(feed, join(folder, "quarantine")), misfiled=True)
 
     after = log.read().select(*FILING, list_length(F.col("resultshops")).alias("elements"))
     rows_before, rows_after = F.zeroifnull(F.sum("rows_before")), F.count("elements")

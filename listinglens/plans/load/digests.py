@@ -9,10 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.functions.labels import printed_count
-from listinglens.functions.times import MINUTE, SECOND, floor_time
+from listinglens.functions.times import SECOND
 from listinglens.operators.scans import report_days
 from listinglens.periods import DayRange, local_today
-from listinglens.plans.load.peaks import highest, local_day_counts, local_day_series, utc_day_series
+from listinglens.plans.load.peaks import (
+    both_peaks,
+    local_day_counts,
+    local_day_series,
+    utc_day_series,
+)
 from listinglens.plans.load.usage import usage_by_label
 from listinglens.sources.filesystem import join
 from listinglens.sources.journal import notice_on_failure
@@ -29,7 +34,7 @@ def text_digest(log: DataFrame, days: DayRange) -> DataFrame:
     """
     counts = materialize(local_day_counts(log, days, SECOND))
     usage = usage_by_label(counts).withColumnRenamed("label", "title")
-    peaks = _both_peaks(local_day_series(counts), report_days(log, days))
+    peaks = both_peaks(local_day_series(counts), report_days(log, days))
     items = usage.select("day", "title", _item("requests").alias("usage")).unionByName(
         peaks.select("day", "title", _item("rps").alias("rps"), _item("rpm").alias("rpm")),
         allowMissingColumns=True,
@@ -42,7 +47,7 @@ def text_digest(log: DataFrame, days: DayRange) -> DataFrame:
 
 def column_digest(log: DataFrame, days: DayRange) -> DataFrame:
     """The peaks of each UTC day as four text columns whose lines align."""
-    peaks = _both_peaks(utc_day_series(log, days, SECOND), report_days(log, days))
+    peaks = both_peaks(utc_day_series(log, days, SECOND), report_days(log, days))
     printed = peaks.withColumns({unit: printed_count(F.col(unit)) for unit in ("rps", "rpm")})
     return printed.groupBy("day").agg(
         _lines("title", "title DESC").alias("rps_titles"),
@@ -52,14 +57,6 @@ def column_digest(log: DataFrame, days: DayRange) -> DataFrame:
     )
 
 
-def _both_peaks(seconds: DataFrame, days: DataFrame) -> DataFrame:
-    minute = floor_time(F.col("bucket"), MINUTE).alias("minute")
-    minutes = seconds.groupBy("day", "title", "service", "family", minute).agg(
-        F.max("requests").alias("busiest_second"), F.sum("requests").alias("requests")
-    )
-    return highest(minutes, days, rps="busiest_second", rpm="requests")
-
-
 def _item(count: str) -> Column:
     title = F.coalesce("title", F.lit("None"))
     return F.concat(F.lit(" - "), title, F.lit(": "), printed_count(F.col(count)))

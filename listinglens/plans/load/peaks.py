@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.functions.labels import family_title, listing_or_search
-from listinglens.functions.times import MINUTE, SECOND
+from listinglens.functions.times import MINUTE, SECOND, floor_time
 from listinglens.operators.counts import bucket_counts, level_totals
 from listinglens.operators.ordering import ordered
 from listinglens.operators.scans import in_hours, on_days, on_utc_days, report_days, timed, traffic
@@ -48,6 +48,15 @@ def highest(series: DataFrame, days: DataFrame, **measures: str) -> DataFrame:
     return days.join(peaks, "day", "left").select("day", title, *measures)
 
 
+def both_peaks(seconds: DataFrame, days: DataFrame) -> DataFrame:
+    """The :func:`highest` second, ``rps``, and minute, ``rpm``, of one series by second."""
+    minute = floor_time(F.col("bucket"), MINUTE).alias("minute")
+    minutes = seconds.groupBy("day", "title", "service", "family", minute).agg(
+        F.max("requests").alias("busiest_second"), F.sum("requests").alias("requests")
+    )
+    return highest(minutes, days, rps="busiest_second", rpm="requests")
+
+
 def local_day_peaks(log: DataFrame, seconds: int, days: DayRange = ALL_DAYS) -> DataFrame:
     """The most requests in one bucket per local day and title, titles ascending."""
     series = local_day_series(local_day_counts(log, days, seconds))

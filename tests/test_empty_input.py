@@ -20,7 +20,9 @@ from listinglens.catalog import all_jobs
         "merge_feed_into_log",
         "neighborhood_demand_clusters",
         "report_backfill",
+        "restate_late_days",
         "sample_requests_stratified",
+        "search_term_demand",
         "shop_market_components",
         "shop_prominence",
         "stream_minute_load",
