@@ -97,20 +97,20 @@ def district_snapshot(counts: DataFrame, codes: DataFrame, as_of: date | None =
     return district_trend(counts, codes, as_of, SAME_DAY).drop("log_dt")
 
 
-def dashboard(
+def demand_reports(
     log: DataFrame,
     codes: DataFrame,
     as_of: date,
     province_nm: str = "",
     province_cd: str = "",
     parse_json: bool = False,
-) -> DataFrame:
-    """All eight reports as rows of ``report, log_dt, label, requests``, from one scan."""
+) -> dict[str, tuple[DataFrame, str]]:
+    """All eight reports by name, each with the name of its label column, from one scan."""
     recent = _recent(log, as_of, TWO_WEEKS)
     counts = demand_counts(recent, "neighborhood_cd", "category_cd", parse_json=parse_json)
     counts = materialize(counts)
     in_province = province_category_trend(counts, codes, province_nm, province_cd, as_of)
-    reports = {
+    return {
         "trend_type_market": (market_types(counts, as_of), "label"),
         "trend_type_courier": (courier_types(counts, as_of), "label"),
         "trend_category": (category_trend(counts, codes, as_of), "category_nm"),
@@ -120,6 +120,10 @@ def dashboard(
         "trend_district": (district_trend(counts, codes, as_of), "district_nm"),
         "snapshot_district": (district_snapshot(counts, codes, as_of), "district_nm"),
     }
+
+
+def dashboard(reports: Mapping[str, tuple[DataFrame, str]], as_of: date) -> DataFrame:
+    """The :func:`demand_reports` as rows of ``report, log_dt, label, requests``."""
     parts = (
         rows.select(
             F.lit(report).alias("report"),
@@ -254,8 +258,8 @@ def demand_dashboard_refresh(
     """
     as_of = as_of or local_today()
     log, codes = read_tables(spark, data_dir, "request_log", "codes")
-    rows = dashboard(log, codes, as_of, province_nm, province_cd, parse_json)
-    rows = rows.withColumn("as_of", F.lit(as_of))
+    reports = demand_reports(log, codes, as_of, province_nm, province_cd, parse_json)
+    rows = dashboard(reports, as_of).withColumn("as_of", F.lit(as_of))
 
     table = ReportTable.like(rows, job_dir(spark, out_dir, "demand_dashboard"), "as_of", "report")
     this_day = F.col("as_of") == as_of

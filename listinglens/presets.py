@@ -6,6 +6,7 @@ the data folder, so the reports can be repeated exactly, and each shows a typica
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 from datetime import date
 
@@ -19,6 +20,7 @@ from listinglens.plans.extracts import audit_steps, lookups, slices
 from listinglens.plans.load import backfill, digests
 from listinglens.plans.models import load_forecast as forecast
 from listinglens.plans.models import top_slot
+from listinglens.plans.publishing import named_reports, sheets
 from listinglens.sources.workspace import job_dir
 
 AS_OF = date(2024, 1, 20)
@@ -26,7 +28,7 @@ PROVINCE = "Avrelia"
 FRANCHISE_OWNER = "7001"
 TRAINING = DayRange(date(2024, 1, 1), date(2024, 1, 21))
 
-FOUR_WEEKS = AuditForm("2024-01-01 00:00:00", "2024-01-28 23:59:59")
+FOUR_WEEKS = AuditForm("2024-01-01 00:00:00", "2024-01-28 23:59:59", full_list=False)
 LUNCHTIMES = AuditForm("2024-01-15 11:30:00", "2024-01-21 13:29:59", hour_band=True)
 OWNER_COMPLAINT = AuditForm("2024-01-01 10:30:00", "2024-01-28 22:15:00", owner_no=FRANCHISE_OWNER)
 KITCHENS = ShopPatterns(shop_no=" [1-4] ", shop_nm="Kitchen|House|식당")
@@ -138,6 +140,19 @@ def exposure_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail.exposure_detail(spark, data_dir, replace(FOUR_WEEKS, hour_band=True))
 
 
+def support_sheets_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets of four weeks' appearances and of the report day's demand."""
+    form = replace(FOUR_WEEKS, hour_band=True)
+    return sheets.support_sheets_export(spark, data_dir, form, AS_OF, PROVINCE)
+
+
+def catalog_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month's peaks, category demand and district audit, in a new database of their own."""
+    names = named_reports.TableNames(f"listing_{uuid.uuid4().hex}")
+    form = replace(FOUR_WEEKS, hour_band=True)
+    return named_reports.catalog_report_run(spark, data_dir, names, form, AS_OF)
+
+
 def shop_pattern_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the kitchens and houses were listed."""
     return detail.shop_pattern_exposure(spark, data_dir, KITCHENS)

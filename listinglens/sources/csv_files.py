@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,16 @@ def write_csv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = N
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote, taking the columns by position."""
+    return _reader(spark).schema(schema).csv(path)
+
+
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Read what :func:`write_csv` wrote as ``cells``: a map from the files' headings to texts."""
+    rows = _reader(spark).csv(path)
+    return rows.select(F.map_from_arrays(F.lit(rows.columns), F.array("*")).alias("cells"))
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
     # Spark reads "" as null too, unless some other text is declared to mean null.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.schema(schema).csv(path, mode="FAILFAST")
+    null = uuid.uuid4().hex
+    return spark.read.options(**_DIALECT, multiLine=True, nullValue=null, mode="FAILFAST")

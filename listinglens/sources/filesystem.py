@@ -12,6 +12,12 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full form of a path. A catalog would look for a relative one in its warehouse."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)

@@ -14,12 +14,16 @@ from pyspark.sql.types import StructField, TimestampType
 
 from listinglens.periods import ALL_DAYS, DayRange
 from listinglens.sources import filesystem
-from listinglens.sources.schemas import LOG, SCHEMAS, check_schema
+from listinglens.sources.schemas import LOG, SCHEMAS, SchemaMismatchError, check_schema
 from listinglens.sources.time_index import files_timed_on
 
 CATALOG_PREFIX = "catalog:"
 
 
+def is_catalog(data_dir: str) -> bool:
+    return str(data_dir).startswith(CATALOG_PREFIX)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
     return _as_declared(_scan(spark, data_dir, name), name)
@@ -65,18 +69,28 @@ def check_stored_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail if the table's files differ from its declared schema.
 
     Reading files with a declared schema does not notice a missing column: it just comes back null.
-    Reading a catalog table does.
+    Reading a catalog table does. A folder without files has nothing to differ in.
     """
-    if not _catalog_name(data_dir, name):
+    if not _catalog_name(data_dir, name) and _scan(spark, data_dir, name).inputFiles():
         check_schema(name, spark.read.parquet(_path(data_dir, name)).schema)
 
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if table := _catalog_name(data_dir, name):
-        return spark.table(table)
+        return _catalog_table(spark, table, name)
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
+def _catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    if not spark.catalog.tableExists(table):
+        raise ValueError(f"The catalog has no table {table} to read {name} from")
+    rows = spark.table(table)
+    present = {column.lower() for column in rows.columns}
+    if missing := [column for column in SCHEMAS[name].names if column not in present]:
+        raise SchemaMismatchError(f"{table} lacks these columns of {name}: {', '.join(missing)}")
+    return rows
+
+
 def _as_declared(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*(_converted(rows, field) for field in SCHEMAS[name]))
 
@@ -103,7 +117,7 @@ def _knows_its_files(rows: DataFrame) -> bool:
 
 
 def _catalog_name(data_dir: str, name: str) -> str | None:
-    if not str(data_dir).startswith(CATALOG_PREFIX):
+    if not is_catalog(data_dir):
         return None
     database, *renamed = data_dir.removeprefix(CATALOG_PREFIX).split(",")
     tables = dict(entry.partition("=")[::2] for entry in renamed)

@@ -117,3 +117,38 @@ SUPPORT_HEADINGS = {
     "label": "요청 타입",
     "requests": "일일요청건수",
 }
+
+# The established sheets have headings of their own. Columns not named here keep their names.
+_TYPE_SHEET = {"label": "요청 타입", "requests": "1일 요청량"}
+_CATEGORY_SHEET = {"category_nm": "카테고리명", "requests": "일이용건수"}
+_DISTRICT_SHEET = {"district_nm": "중지역명", "requests": "일일요청건수"}
+SHEET_HEADINGS = {
+    "exposure_detail": {
+        "rank": "순위",
+        "shop_no": "업소번호",
+        "shop_nm": "업소명",
+        "shop_category_cd": "업소_카테고리ID",
+        "shop_category_nm": "업소_카테고리명",
+        "request_category_cd": "요청카테고리ID",
+        "local_ts": "요청시간",
+        "neighborhood_cd": "요청소지역코드",
+        "neighborhood_nm": "요청소지역명",
+        "page": "요청페이지",
+        "ad_kind": "adKind",
+        "ads_in_service": "shopAdsInService",
+        "shop_score": "shopScore",
+        "temporary_close_date": "temporaryCloseDate",
+        "close_date": "closeDate",
+        "use_quick_pay": "useQuickPay",
+        "blocked": "blocked",
+        "shop_opened": "shopOpened",
+    },
+    "trend_type_market": _TYPE_SHEET,
+    "trend_type_courier": _TYPE_SHEET,
+    "trend_category": _CATEGORY_SHEET,
+    "trend_category_in_province": _CATEGORY_SHEET,
+    "trend_province": {"province_nm": "대지역명", "requests": "CNT"},
+    "snapshot_province": {"province_nm": "대지역명", "requests": "일일요청건수"},
+    "trend_district": _DISTRICT_SHEET,
+    "snapshot_district": _DISTRICT_SHEET,
+}
