@@ -9,6 +9,7 @@ from listinglens.functions.documents import list_length
 from listinglens.operators.feed import (
     append_new_lines,
     append_new_records,
+    checked_in,
     parse_lines,
     quarantined,
     valid,
