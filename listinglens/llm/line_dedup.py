@@ -1,14 +1,12 @@
 """Removing runs of lines that recur anywhere in a corpus, in built-in Spark functions alone.
 
-Texts are cut into chunks where a rolling hash over their lines' hashes has a local minimum. A cut
-thus depends only on the few lines around it, and a passage is cut alike wherever it stands. Only
-chunk hashes are counted over the corpus; bytes are compared where a hash recurs.
+A window of a few lines slides over each text, and each of its positions gives a chunk. A passage
+thus has the same chunks wherever it stands, and they cover all its lines. Only chunk hashes are
+counted over the corpus; bytes are compared where a hash recurs, and later copies merge into runs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,19 +17,16 @@ from listinglens.sources.workspace import materialize
 
 MAX_COPIES_IN_ONE_LANE = 200
 
-# The rolling hash covers this many lines.
-_WINDOW_LINES = 2
-
 
 def remove_repeated_chunks(
     docs: DataFrame, *, min_lines: int = 2, min_bytes: int = 50
 ) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``, ``removed_chunks`` and ``removed_lines``.
+    """``docs`` with repeated runs cut from ``text``, ``removed_chunks`` and ``removed_lines``.
 
-    Chunks have at least ``min_lines`` lines, on average about twice as many less one; lines end at
-    ``\\n``. Of the chunks with equal bytes, at least ``min_bytes`` without line ends, only the
-    first stays: the earliest in the document with the least ``doc_id``, null ids last. The lines at
-    the edges of a shared passage stay if they are in one chunk with other lines.
+    Any ``min_lines`` consecutive lines are a chunk; lines end at ``\\n``. Of the chunks with equal
+    bytes, the first is the earliest in the document with the least ``doc_id``, null ids last, and
+    those that begin after its end are copies. Copies that overlap form one run, which goes if it
+    has at least ``min_bytes`` without line ends. ``removed_chunks`` counts those runs.
 
     Every row is returned. Null, empty and single-line texts are unchanged, and a later copy of a
     whole text may become empty. Rows with the same id and text are one document and fare alike.
@@ -41,61 +36,29 @@ def remove_repeated_chunks(
     """
     if min_lines < 2:
         raise ValueError("A chunk has at least two lines")
-    copies = _later_copies(_chunks(docs, min_lines, min_bytes))
+    copies = _later_copies(_chunks(docs, min_lines))
     removals = unused_name(docs, "removals")
-    marked = with_lookup(docs, _ranges_by_document(copies), removals)
-    return with_fields(marked, _without(F.col(removals))).drop(removals)
-
-
-def chunk_starts(line_hashes: Column, min_lines: int) -> Column:
-    """The first line of each chunk, from 0, followed by the number of lines."""
-    count, reach = F.size(line_hashes), min_lines - 1
-
-    def rolling(gap: Column) -> Column:
-        """Buzhash of the lines around the gap before a line; null at the ends of the text."""
-        first = gap - _WINDOW_LINES // 2
-        turned = (_rotate(F.get(line_hashes, first + i), i) for i in range(_WINDOW_LINES))
-        return reduce(lambda left, right: left.bitwiseXOR(right), turned)
-
-    def cuts(hashes: Column) -> Column:
-        def is_cut(gap: Column) -> Column:
-            around = [F.get(hashes, gap + step) for step in range(-reach, reach + 1) if step]
-            return gap.between(min_lines, count - min_lines) & (hashes[gap] < F.least(*around))
-
-        return F.filter(indexes(count), is_cut)
-
-    inner = let(F.transform(indexes(count), rolling), cuts)
-    return F.concat(F.array(F.lit(0)), inner, F.array(count))
-
-
-def _rotate(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, -bits % 64))
+    marked = with_lookup(docs, _runs_by_document(copies, min_lines), removals)
+    return with_fields(marked, _without(F.col(removals), min_bytes)).drop(removals)
 
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _chunks(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
-    """``document, start, length, content, hash`` for the chunks large enough to be removed."""
+def _chunks(docs: DataFrame, length: int) -> DataFrame:
+    """``document, start, length, content, hash`` for any ``length`` consecutive lines."""
 
     def chunks(lines: Column) -> Column:
-        def chunk(start: Column, end: Column) -> Column:
-            content = F.array_join(F.slice(lines, start + 1, end - start), "\n")
-            return named_struct(start=start, length=end - start, content=content)
-
-        def between(starts: Column) -> Column:
-            numbers = indexes(F.size(starts) - 1)
-            return F.transform(numbers, lambda i: chunk(starts[i], starts[i + 1]))
+        def chunk(start: Column) -> Column:
+            content = F.array_join(F.slice(lines, start + 1, length), "\n")
+            return named_struct(start=start, length=F.lit(length), content=content)
 
-        line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(let(line_hashes, lambda hashes: chunk_starts(hashes, min_lines)), between)
+        return F.transform(indexes(F.size(lines) - length + 1), chunk)
 
     keyed = docs.select(document_key().alias("document"), "text")
     every = keyed.select("document", F.inline(let(_lines(), chunks)))
-    length, content = F.col("length"), F.col("content")
-    large = (length >= min_lines) & (F.octet_length(content) - length + 1 >= min_bytes)
-    return every.where(large).withColumn("hash", _hash(content))
+    return every.withColumn("hash", _hash(F.col("content")))
 
 
 def _hash(content: Column) -> Column:
@@ -124,28 +87,49 @@ def _later_copies(chunks: DataFrame) -> DataFrame:
 
 
 def _with_is_later(chunks: DataFrame, *group: str) -> DataFrame:
+    """A chunk that overlaps the first of its kind is no copy: it would take part of that along."""
     copies = Window.partitionBy(*group, "content").orderBy("document", "start")
-    return chunks.withColumn("is_later", F.rank().over(copies) > 1)
+    in_later_document = F.col("document") != F.first("document").over(copies)
+    after_first = F.col("start") >= F.first("start").over(copies) + F.col("length")
+    return chunks.withColumn("is_later", in_later_document | after_first)
+
+
+def _runs_by_document(chunks: DataFrame, length: int) -> DataFrame:
+    """``document, value``: the sorted, disjoint ranges that its chunks of ``length`` merge into."""
+    starts = F.col("starts")
+
+    def apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(later - earlier >= length, F.lit(True))
+
+    def run(first: Column, last: Column) -> Column:
+        return named_struct(start=first, length=last + length - first)
+
+    firsts = F.filter(starts, lambda start, i: apart(F.get(starts, i - 1), start))
+    lasts = F.filter(starts, lambda start, i: apart(start, F.get(starts, i + 1)))
+    grouped = chunks.groupBy("document").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    return small_side(grouped.select("document", F.zip_with(firsts, lasts, run).alias("value")))
+
 
+def _without(runs: Column, min_bytes: int) -> Column:
+    """The text less those of its runs that have ``min_bytes``, and how much that takes away."""
 
-def _ranges_by_document(chunks: DataFrame) -> DataFrame:
-    """``document, value``, with no more ranges in a value than its one text has chunks."""
-    ranges = F.sort_array(F.collect_set(F.struct("start", "length")))
-    return small_side(chunks.groupBy("document").agg(ranges.alias("value")))
+    def cleaned(lines: Column) -> Column:
+        def is_large(run: Column) -> Column:
+            content = F.array_join(F.slice(lines, run.start + 1, run.length), "")
+            return F.octet_length(content) >= min_bytes
 
+        return let(F.filter(runs, is_large), lambda removals: _rest(lines, removals))
 
-def _without(removals: Column) -> Column:
-    """The text less some sorted, disjoint ranges of its lines, and how much that takes away."""
+    unchanged = named_struct(text=F.col("text"), removed_chunks=F.lit(0), removed_lines=F.lit(0))
+    return F.when(runs.isNull(), unchanged).otherwise(let(_lines(), cleaned))
 
-    def rest(lines: Column) -> Column:
-        starts = F.array_prepend(F.transform(removals, lambda r: r.start + r.length), 0)
-        ends = F.array_append(removals.start, F.size(lines))
-        kept = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-        return F.array_join(F.flatten(kept), "\n")
 
-    removed_lines = F.aggregate(removals.length, F.lit(0), lambda total, length: total + length)
+def _rest(lines: Column, removals: Column) -> Column:
+    starts = F.array_prepend(F.transform(removals, lambda r: r.start + r.length), 0)
+    ends = F.array_append(removals.start, F.size(lines))
+    kept = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
     return named_struct(
-        text=F.when(removals.isNull(), F.col("text")).otherwise(let(_lines(), rest)),
-        removed_chunks=F.zeroifnull(F.array_size(removals)),
-        removed_lines=F.zeroifnull(removed_lines),
+        text=F.array_join(F.flatten(kept), "\n"),
+        removed_chunks=F.size(removals),
+        removed_lines=F.aggregate(removals.length, F.lit(0), lambda total, length: total + length),
     )

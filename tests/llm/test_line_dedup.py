@@ -1,11 +1,10 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from itertools import groupby, product
 
 import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from listinglens.llm import line_dedup, queries
 from listinglens.llm.line_dedup import remove_repeated_chunks
@@ -25,30 +24,22 @@ def lines_of(seed, count):
     return [prose(1_000 * seed + number, words=8) for number in range(count)]
 
 
-def chunks_of(lines, min_lines):
-    hashes = [xxh64_intdigest(line.encode(), 42) for line in lines]
-    turned = [(value << 1 | value >> 63) % 2**64 for value in hashes]
-    # Flipping the highest bit orders them as Spark orders signed numbers.
-    rolling = {gap: hashes[gap - 1] ^ turned[gap] ^ 2**63 for gap in range(1, len(lines))}
-    steps = [step for step in range(1 - min_lines, min_lines) if step]
-    cuts = [
-        gap
-        for gap in range(min_lines, len(lines) - min_lines + 1)
-        if all(rolling[gap] < rolling[gap + step] for step in steps)
-    ]
-    return [tuple(lines[start:end]) for start, end in pairwise([0, *cuts, len(lines)])]
-
-
 def brute_force(rows, min_lines=2):
-    """Go through the documents in order, remembering every chunk."""
-    seen, texts = set(), {}
+    """Go through the documents in order, remembering where any few lines first ended."""
+    first_ends, texts = {}, {}
     for doc_id, text in sorted(rows):
-        kept = []
-        for chunk in chunks_of(text.split("\n"), min_lines):
-            kept += [] if chunk in seen else chunk
-            if len(chunk) >= min_lines and len("".join(chunk).encode()) >= 50:
-                seen.add(chunk)
-        texts[doc_id] = "\n".join(kept)
+        lines, joined = text.split("\n"), set()
+        for start in range(len(lines) - min_lines + 1):
+            end = start + min_lines
+            if first_ends.setdefault(tuple(lines[start:end]), (doc_id, end)) <= (doc_id, start):
+                joined.update(range(start + 1, end))
+        removed = set()
+        for is_repeated, group in groupby(range(len(lines)), joined.__contains__):
+            numbers = list(group)
+            run = [numbers[0] - 1, *numbers]
+            if is_repeated and sum(len(lines[n].encode()) for n in run) >= 50:
+                removed.update(run)
+        texts[doc_id] = "\n".join(line for n, line in enumerate(lines) if n not in removed)
     return texts
 
 
@@ -80,14 +71,34 @@ def test_hash_collisions_hot_chunks_and_shuffles_change_nothing(spark, monkeypat
     assert texts_of(remove_repeated_chunks(docs_of(spark, rows))) == brute_force(rows)
 
 
-def test_a_shifted_passage_goes_but_for_its_edges_and_own_lines_stay(spark):
+def test_a_shifted_passage_goes_and_own_lines_stay(spark):
     shared = lines_of(99, 60)
     rows = [(n, "\n".join([*lines_of(n, n), *shared, *lines_of(50 + n, 2)])) for n in range(8)]
     for row in remove_repeated_chunks(docs_of(spark, rows)).collect():
-        assert row.removed_lines >= 50 if row.doc_id else row.removed_lines == 0
+        assert row.removed_lines == (60 if row.doc_id else 0)
         assert set(rows[row.doc_id][1].split("\n")) - set(row.text.split("\n")) <= set(shared)
 
 
+def test_short_passages_go_whole_between_any_neighbours(spark):
+    rows, expected = [], {}
+    for case, (length, before, after) in enumerate(product(range(2, 9), range(4), range(4))):
+        shared, own = lines_of(2 * case, length), lines_of(2 * case + 1, 10)
+        head, tail = own[:before], own[3 : 3 + after]
+        original = "\n".join([*own[6:8], *shared, *own[8:]])
+        rows += [(case, original), (1_000 + case, "\n".join([*head, *shared, *tail]))]
+        expected[case, original, 0, 0] = 1
+        expected[1_000 + case, "\n".join(head + tail), 1, length] = 1
+    cleaned = remove_repeated_chunks(docs_of(spark, rows))
+    assert counted(cleaned, "doc_id", "text", "removed_chunks", "removed_lines") == expected
+
+
+def test_a_text_that_repeats_itself_keeps_its_first_chunk_whole(spark):
+    a, b, c = lines_of(1, 3)
+    rows = [(1, "\n".join([a] * 7)), (2, "\n".join([b, c] * 4))]
+    cleaned = remove_repeated_chunks(docs_of(spark, rows))
+    assert texts_of(cleaned) == {1: f"{a}\n{a}", 2: f"{b}\n{c}"}
+
+
 def test_odd_rows_are_left_as_they_are(spark):
     docs = with_clashing_columns(docs_of(spark, odd_rows()))
     cleaned = remove_repeated_chunks(docs)
