@@ -25,8 +25,9 @@ def remove_repeated_chunks(
 
     Any ``min_lines`` consecutive lines are a chunk; lines end at ``\\n``. Of the chunks with equal
     bytes, the first is the earliest in the document with the least ``doc_id``, null ids last, and
-    those that begin after its end are copies. Copies that overlap form one run, which goes if it
-    has at least ``min_bytes`` without line ends. ``removed_chunks`` counts those runs.
+    those that begin after its end are copies. Copies that overlap or adjoin form one run, wherever
+    their firsts stand. A run goes if it has at least ``min_bytes`` without line ends, and
+    ``removed_chunks`` counts those runs.
 
     Every row is returned. Null, empty and single-line texts are unchanged, and a later copy of a
     whole text may become empty. Rows with the same id and text are one document and fare alike.
@@ -99,7 +100,7 @@ def _runs_by_document(chunks: DataFrame, length: int) -> DataFrame:
     starts = F.col("starts")
 
     def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(later - earlier >= length, F.lit(True))
+        return F.coalesce(later - earlier > length, F.lit(True))
 
     def run(first: Column, last: Column) -> Column:
         return named_struct(start=first, length=last + length - first)

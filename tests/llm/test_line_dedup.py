@@ -28,15 +28,14 @@ def brute_force(rows, min_lines=2):
     """Go through the documents in order, remembering where any few lines first ended."""
     first_ends, texts = {}, {}
     for doc_id, text in sorted(rows):
-        lines, joined = text.split("\n"), set()
+        lines, repeated = text.split("\n"), set()
         for start in range(len(lines) - min_lines + 1):
             end = start + min_lines
             if first_ends.setdefault(tuple(lines[start:end]), (doc_id, end)) <= (doc_id, start):
-                joined.update(range(start + 1, end))
+                repeated.update(range(start, end))
         removed = set()
-        for is_repeated, group in groupby(range(len(lines)), joined.__contains__):
-            numbers = list(group)
-            run = [numbers[0] - 1, *numbers]
+        for is_repeated, group in groupby(range(len(lines)), repeated.__contains__):
+            run = list(group)
             if is_repeated and sum(len(lines[n].encode()) for n in run) >= 50:
                 removed.update(run)
         texts[doc_id] = "\n".join(line for n, line in enumerate(lines) if n not in removed)
@@ -99,6 +98,21 @@ def test_a_text_that_repeats_itself_keeps_its_first_chunk_whole(spark):
     assert texts_of(cleaned) == {1: f"{a}\n{a}", 2: f"{b}\n{c}"}
 
 
+def test_the_least_size_holds_for_a_run_of_adjacent_copies(spark):
+    small, large = "ka\nko", "\n".join(lines_of(1, 2))
+    enough, too_few = f"{'é' * 12}\n{'é' * 13}", f"{'ö' * 12}\n{'ö' * 12}n"
+    left_of = {
+        f"{small}\n{large}": "",
+        f"{large}\n{small}": "",
+        f"{small}\nmi\n{large}": f"{small}\nmi",
+        f"{enough}\nna": "na",
+        f"{too_few}\nru": f"{too_few}\nru",
+    }
+    originals = [small, large, enough, too_few]
+    cleaned = remove_repeated_chunks(docs_of(spark, enumerate([*originals, *left_of])))
+    assert texts_of(cleaned) == dict(enumerate([*originals, *left_of.values()]))
+
+
 def test_odd_rows_are_left_as_they_are(spark):
     docs = with_clashing_columns(docs_of(spark, odd_rows()))
     cleaned = remove_repeated_chunks(docs)

@@ -56,6 +56,16 @@ def test_a_stage_passes_odd_rows_and_extra_columns_through(spark, tmp_path, name
     assert (rows := counted(kept)) <= counted(docs) and rows.total() == rows_kept
 
 
+def test_wholly_repeated_documents_leave_no_stubs(spark):
+    short = ["\n".join(prose(100 * n + line, words=2) for line in range(12)) for n in range(10)]
+    long_text, greeting = f"{prose(1)}\n{prose(2)}", "ka\nko"
+    originals = [long_text, greeting, *(f"{prose(50 + n)}\n{text}" for n, text in enumerate(short))]
+    copies = [*originals[2:], f"{long_text}\n{greeting}"]
+    rows = [document(n, text) for n, text in enumerate(originals + copies)]
+    kept = corpus_pipeline.drop_repeated_lines(spark, frame(spark, rows, SCHEMAS["documents"]), "")
+    assert counted(kept) == dict.fromkeys(rows[: len(originals)], 1)
+
+
 def test_an_unlabelled_corpus_is_not_emptied_by_the_language_filter(spark, tmp_path):
     docs = frame(spark, [document(1, prose(1), lang=None)], SCHEMAS["documents"])
     assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 1
