@@ -46,6 +46,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` as a Parquet table, for many rows with plain column names.
+
+    It takes a fraction of a checkpoint's space, and later steps read only the columns they need.
+    """
+    spark = rows.sparkSession
+    path = filesystem.join(shared_dir(spark), f"listinglens-{uuid.uuid4().hex}")
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_summing(
     rows: DataFrame, *values: Column | str
 ) -> tuple[DataFrame, *tuple[float, ...]]:
