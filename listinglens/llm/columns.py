@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -45,3 +46,8 @@ def indexes(count: Column) -> Column:
 def share(part: Column, whole: Column) -> Column:
     """``part / whole`` for counts, and 0 where there is nothing to count."""
     return part / F.greatest(whole, F.lit(1))
+
+
+def lower_ascii(text: Column | str) -> Column:
+    """``text`` with A-Z in lower case, and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -46,3 +46,75 @@ FROM parts LEFT JOIN rules
     ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang,
+        coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+    FROM documents
+), counts AS (
+    SELECT lang, source, term, count(*) AS n, count(DISTINCT row_no) AS n_docs
+    FROM (
+        SELECT row_no, lang, source,
+            unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM docs
+    )
+    GROUP BY ALL
+), kept AS (
+    SELECT lang, term,
+        1 + 1000000000 * (sum(n) + 1) // sum(sum(n) + 1) OVER (PARTITION BY lang) AS q
+    FROM counts GROUP BY lang, term HAVING sum(n_docs) >= 3
+), groups AS (
+    SELECT DISTINCT lang, source FROM docs
+), shares AS (
+    SELECT lang, source, term, q, n,
+        1 + 1000000000 * (coalesce(n, 0) + 1)
+            // sum(coalesce(n, 0) + 1) OVER (PARTITION BY lang, source) AS p
+    FROM groups JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)
+), sums AS (
+    SELECT lang, own.source, peer.source AS item,
+        sum((own.p - peer.p) * (own.p - peer.p) // peer.p) AS value
+    FROM shares AS own JOIN shares AS peer USING (lang, term)
+    GROUP BY ALL
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM groups JOIN groups AS peers(lang, item) USING (lang)
+    LEFT JOIN sums USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM parts
+QUALIFY part = 'pair' OR rank <= 200
+"""
+
+# Reads a table ``occurrences`` with a ``word`` in each row. Two words are near if one of them, or
+# both in the same place, can lose a letter and become equal.
+SPELLING_GROUPS = r"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 7 GROUP BY word HAVING n >= 2
+), shortened AS (
+    SELECT word, place, substr(word, 1, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), near AS (
+    SELECT a.word, b.word AS other FROM shortened AS a JOIN shortened AS b USING (place, rest)
+    WHERE a.word <> b.word
+    UNION SELECT word, rest FROM shortened WHERE rest IN (SELECT word FROM words)
+    UNION SELECT rest, word FROM shortened WHERE rest IN (SELECT word FROM words)
+), best AS (
+    SELECT near.word, count(*) AS n_near, max(n) AS best_n,
+        first(other ORDER BY n DESC, other) AS best_word
+    FROM near JOIN words ON other = words.word GROUP BY near.word
+), formed AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near,
+        if(best_n >= 10 * n, best_word, NULL) AS form, if(best_n >= 10 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+), roots AS (
+    SELECT word, word AS root FROM formed WHERE form IS NULL
+    UNION ALL SELECT formed.word, root FROM formed JOIN roots ON form = roots.word
+)
+SELECT word, form, root, n, n_near, form_n FROM formed JOIN roots USING (word)
+"""

@@ -11,7 +11,10 @@ from listinglens.llm.line_dedup import remove_repeated_chunks
 from listinglens.llm.packing import pack
 from listinglens.llm.quality_grades import fit_grade_model, grade_documents
 from listinglens.llm.quality_rules import apply_quality_rules, learn_quality_rules
+from listinglens.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from listinglens.llm.simhash import group_near_copies
+from listinglens.llm.source_divergence import audit_sources
+from listinglens.llm.spelling_variants import group_variants, word_occurrences
 from listinglens.llm.tables import is_held_out, read_table
 from listinglens.llm.token_counts import length_histogram
 from listinglens.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -108,5 +111,28 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance from the others of its language, and the terms it overuses."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str, min_length: int = 7) -> DataFrame:
+    """Every long word, with the much commoner word that it is probably a misspelling of."""
+    words = word_occurrences(read_table(spark, data_dir, "documents"), min_length=min_length)
+    return group_variants(words, min_length=min_length)
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and digest of every document's SentencePiece ids, and the digest of their text."""
+    model = PieceModel.load()
+    docs = read_table(spark, data_dir, "documents")
+    return decode_pieces(encode_pieces(docs, model), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
