@@ -71,6 +71,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` consecutive values."""
     count = max(len(values) - width + 1, 0)

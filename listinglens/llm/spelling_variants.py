@@ -5,30 +5,37 @@ edit flips at most two bits. As in PartEnum (Arasu, Ganti and Kaushik 2006), the
 parts, and a word is signed with its projection on every choice of all parts but two. Near words
 share a signature, so an equi-join finds them all, and the edit distance rejects the rest.
 
-Anagrams share all their signatures, and a corpus may hold any number of them. So a crowded
-signature is split by where the edit would be: in the first half of the word, and then the second
-half is equal too, or the other way round. Halves are halved until no crowd is left.
+Signatures alone cannot spread that join, as any number of anagrams share all of theirs. So words
+are first dealt into overlapping cells of bounded size, by length and by where the edit would be: if
+it is in the first half of a word, the second half is equal, and the other way round. Crowded cells
+are halved again. Two near words meet in the one cell that holds their first difference.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listinglens.llm.columns import lower_ascii, named_struct
+from listinglens.llm.characters import code_points, ranges, scramble
+from listinglens.llm.columns import named_struct
+from listinglens.llm.tasks import apply_to_text, prepare_workers
 from listinglens.operators.joins import small_side
-from listinglens.sources.workspace import materialize_summing, shuffle_partitions, store
+from listinglens.sources.workspace import materialize_summing, store
 
-LATIN_LETTERS = r"A-Za-zÀ-ÿ"
-MAX_WORDS_PER_SIGNATURE = 128
+LATIN_LETTERS = r"A-Za-z\xC0-\xFF"
+MAX_WORDS_PER_CELL = 512
 
-_PARTS = 4
-_LEFT_OUT = list(combinations(range(_PARTS), 2))
-# An insertion flips a single bit, which one of these two choices leaves out.
-_LEFT_OUT_FOR_INSERTIONS = [(0, 1), (2, 3)]
+_PARTS = 5
+_MAX_FLIPS = 2
+_WORDS_PER_JOIN = 4_096
 
 
 def word_occurrences(
@@ -37,11 +44,12 @@ def word_occurrences(
     """``doc_id, word`` for every maximal run of ``letters`` that has ``min_length`` characters.
 
     ``letters`` is the inside of a character class, and A-Z become lower case. Texts are read
-    whole; null and empty ones have no word. Repeated rows each count, other columns are ignored.
+    whole; null and empty ones have no word. Repeated rows each count, other columns are ignored,
+    and no rows give no rows.
     """
-    pattern = F.lit(f"(?<![{letters}])[{letters}]{{{min_length},}}+")
-    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", pattern, 0)).alias("word"))
-    return runs.withColumn("word", lower_ascii("word"))
+    pattern = re.compile(f"[{letters}]{{{min_length},}}")
+    words = apply_to_text(docs.sparkSession, _words_in, pattern, "ARRAY<STRING>")
+    return docs.select("doc_id", F.explode(words).alias("word"))
 
 
 def group_variants(
@@ -85,89 +93,93 @@ def group_variants(
 
 def near_pairs(words: DataFrame) -> DataFrame:
     """``word, n, other, other_n``, once for every two of the stored ``word, n`` one edit apart."""
-    choices = _letters_left_out(words)
-    signed = _uncrowded(_signatures(words, choices))
-    # Tasks are sized by their input, and this join's output is many times larger.
-    signed = signed.repartition(shuffle_partitions(words.sparkSession), "signature")
-    shorter = signed.where(~F.col("is_longer")).drop("is_longer")
-    others = signed.select("signature", "is_longer", F.col("word").alias("other"), "n")
-    candidates = shorter.join(others.withColumnRenamed("n", "other_n"), "signature")
-
-    word, other = F.col("word"), F.col("other")
-    # A pair may meet under several signatures. It counts under the first choice that it agrees on,
-    # and in the range that holds its first difference.
-    first_choice = F.lit(len(choices) - 1)
-    for number, letters in reversed(list(enumerate(choices[:-1]))):
-        agrees = _without(word, letters) == _without(other, letters)
-        is_offered = ~F.col("is_longer") | F.lit(_LEFT_OUT[number] in _LEFT_OUT_FOR_INSERTIONS)
-        first_choice = F.when(is_offered & agrees, number).otherwise(first_choice)
-    differs_in_range = F.left(word, F.col("end")) != F.left(other, F.col("end"))
-    is_near = (F.col("is_longer") | (word < other)) & (F.levenshtein(word, other, 1) == 1)
-    counts_here = F.when(is_near, differs_in_range & (F.col("choice") == first_choice))
-    return candidates.where(counts_here).select("word", "n", "other", "other_n")
-
-
-def _letters_left_out(words: DataFrame) -> list[str]:
-    """For each choice of two parts, their letters. The alphabet is dealt so that parts weigh alike.
-
-    All bits of a letter lie in one part. The alphabet is collected; Unicode bounds its size.
-    """
-    letters = words.select(F.explode(_letters()).alias("letter")).groupBy("letter").count()
-    parts, weights = [""] * _PARTS, [0] * _PARTS
-    for letter, count in sorted(letters.collect(), key=lambda row: (-row[1], row[0])):
-        lightest = weights.index(min(weights))
-        parts[lightest] += letter
-        weights[lightest] += count
-    return [parts[first] + parts[second] for first, second in _LEFT_OUT]
+    prepare_workers(words.sparkSession)
+    by_cell = _in_cells(words).repartition("cell").sortWithinPartitions("cell", "is_longer")
+    pair = "word STRING, n BIGINT, other STRING, other_n BIGINT, end INT"
+    candidates = by_cell.mapInArrow(lambda batches: map(_candidates, _whole_cells(batches)), pair)
+    differs_in_cell = F.left("word", "end") != F.left("other", "end")
+    return candidates.where((F.levenshtein("word", "other", 1) == 1) & differs_in_cell).drop("end")
 
 
-def _signatures(words: DataFrame, choices: Sequence[str]) -> DataFrame:
-    """``word, n, is_longer, choice, signature, start, end`` for every signature of a word.
+def _words_in(pattern: re.Pattern, text: str) -> list[str]:
+    return pattern.findall(text.encode().lower().decode())
 
-    A signature includes the length of the shorter word of a pair, so a word signs both as that and
-    as the one that ``is_longer``. The edit may be anywhere from ``start`` up to before ``end``.
-    """
-    length = F.length("word")
-    signatures = (
-        named_struct(
-            is_longer=F.lit(bool(extra)),
-            choice=F.lit(number),
-            signature=F.xxhash64(F.lit(number), length - extra, _without(F.col("bag"), letters)),
-            start=F.lit(0),
-            end=length - extra + 1,
-        )
-        for number, letters in enumerate(choices)
-        for extra in ((0, 1) if _LEFT_OUT[number] in _LEFT_OUT_FOR_INSERTIONS else (0,))
-    )
-    spread = words.repartition(shuffle_partitions(words.sparkSession), "word")
-    bags = spread.withColumn("bag", F.array_join(F.sort_array(_letters()), ""))
-    return store(bags.select("word", "n", F.inline(F.array(*signatures))))
 
+def _in_cells(words: DataFrame) -> DataFrame:
+    """``word, n, is_longer, cell, end``, for edits that are before ``end``.
 
-def _uncrowded(signed: DataFrame) -> DataFrame:
-    """Split crowded signatures until the only ones left are those that fix the edit's place.
-
-    The words under such a one differ in just that place, so the alphabet bounds their number.
+    A cell is for pairs whose shorter word has a given length, so it also has the words that are
+    one letter longer. One that fixes the edit's place cannot be halved, but its words differ in
+    just that place, so the alphabet bounds their number.
     """
-    word, start, end = F.col("word"), F.col("start"), F.col("end")
-
-    def narrowed(start: Column, end: Column) -> Column:
-        before = F.left(word, start)
-        after = F.substr(word, end + F.col("is_longer").cast("int") + 1)
-        signature = F.xxhash64("signature", start, before, after)
-        return named_struct(signature=signature, start=start, end=end)
-
-    middle = F.shiftright(start + end, 1)
-    halves = F.array(narrowed(start, middle), narrowed(middle, end))
-    whole = F.array(F.struct("signature", "start", "end"))
-    split = F.inline(F.when(F.col("count").isNull(), whole).otherwise(halves))
+    extra = F.col("is_longer").cast("int")
+    length, start, end = F.length("word") - extra, F.col("start"), F.col("end")
+
+    def halved(members: DataFrame, start: Column, end: Column) -> DataFrame:
+        middle = F.shiftright(start + end, 1)
+        halves = named_struct(start=start, end=middle), named_struct(start=middle, end=end)
+        return members.select("word", "n", "is_longer", F.inline(F.array(*halves)))
+
+    cell = F.xxhash64(length, start, end, F.left("word", start), F.substr("word", end + extra + 1))
+    in_both_roles = words.withColumn("is_longer", F.explode(F.lit([False, True])))
+    members, settled = halved(in_both_roles, F.lit(0), length + 1), []
     while True:
-        sizes = signed.where(end - start > 1).groupBy("signature").count()
-        crowded = small_side(sizes.where(F.col("count") > MAX_WORDS_PER_SIGNATURE))
+        members = members.withColumn("cell", cell)
+        sizes = members.where(end - start > 1).groupBy("cell").count()
+        crowded = small_side(sizes.where(F.col("count") > MAX_WORDS_PER_CELL).select("cell"))
         if crowded.isEmpty():
-            return signed.drop("start")
-        marked = signed.join(crowded, "signature", "left")
-        signed = marked.select("word", "n", "is_longer", "choice", split)
+            return reduce(DataFrame.unionByName, settled, members).drop("start")
+        settled.append(members.join(crowded, "cell", "left_anti"))
+        members = halved(store(members.join(crowded, "cell", "left_semi")), start, end)
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup members sorted by cell into a few thousand at a time, never parting a cell."""
+    rest = []
+    for batch in batches:
+        for start in range(0, len(batch), _WORDS_PER_JOIN):
+            members = pa.concat_batches([*rest, batch[start : start + _WORDS_PER_JOIN]])
+            cells = members["cell"].to_numpy()
+            if last := cells.searchsorted(cells[-1]):
+                yield members[:last]
+            rest = [members[last:]]
+    yield from rest
+
+
+def _candidates(members: pa.RecordBatch) -> pa.RecordBatch:
+    """The pairs that share a cell and a signature, each once, with the shorter word first."""
+    projections, sketches = _letter_vectors(members["word"])
+    whole = projections.sum(axis=0) + members["cell"].to_numpy().view(np.uint64)
+    is_longer = members["is_longer"].to_numpy(zero_copy_only=False)
+    pairs = np.empty(0, dtype=np.int64)
+    for left_out in combinations(projections, _MAX_FLIPS):
+        left, right = _equi_join(whole - sum(left_out), ~is_longer)
+        close = np.bitwise_count(sketches[left] ^ sketches[right]) <= _MAX_FLIPS
+        pairs = np.sort(np.concatenate([pairs, left[close] * len(members) + right[close]]))
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    word, other = (members.take(side) for side in np.divmod(pairs, len(members)))
+    columns = [word["word"], word["n"], other["word"], other["n"], word["end"]]
+    return pa.record_batch(columns, ["word", "n", "other", "other_n", "end"])
+
+
+def _letter_vectors(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each part, a hash of each word's bits in it; and each word's vector folded to 64 bits."""
+    owners = np.repeat(np.arange(len(words)), pc.utf8_length(words))
+    letters = np.sort(owners << 32 | code_points("".join(words.tolist())))
+    repeats = np.arange(len(letters)) - letters.searchsorted(letters)
+    bits = scramble((repeats << 32 | letters & 0xFFFFFFFF).view(np.uint64))
+    projections = np.zeros((_PARTS, len(words)), dtype=np.uint64)
+    np.add.at(projections, (bits % _PARTS, owners), bits)
+    firsts = owners.searchsorted(np.arange(len(words)))
+    return projections, np.bitwise_xor.reduceat(np.uint64(1) << (bits >> 58), firsts)
+
+
+def _equi_join(keys: np.ndarray, may_lead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of all pairs with equal keys whose earlier member ``may_lead``."""
+    order = np.argsort(keys, kind="stable")
+    following = np.arange(1, len(keys) + 1)
+    partners = (keys[order].searchsorted(keys[order], side="right") - following) * may_lead[order]
+    return np.repeat(order, partners), order[ranges(following, partners)]
 
 
 def _with_roots(formed: DataFrame, least_form_count: int) -> DataFrame:
@@ -182,11 +194,3 @@ def _with_roots(formed: DataFrame, least_form_count: int) -> DataFrame:
     keyed = formed.withColumn("step", F.coalesce("form", "word"))
     rooted = keyed.join(small_side(onward.toDF("step", "root")), "step", "left")
     return rooted.withColumn("root", F.coalesce("root", "step"))
-
-
-def _letters() -> Column:
-    return F.split("word", "")
-
-
-def _without(text: Column, letters: str) -> Column:
-    return F.translate(text, letters, "")

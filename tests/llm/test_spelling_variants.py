@@ -53,9 +53,10 @@ def grouped(spark, counts: dict[str, int], min_length: int = 7) -> Counter:
 @pytest.mark.parametrize("is_crowded", [False, True])
 def test_groups_equal_brute_force(spark, monkeypatch, configure, is_crowded):
     if is_crowded:
-        monkeypatch.setattr(spelling_variants, "MAX_WORDS_PER_SIGNATURE", 2)
+        monkeypatch.setattr(spelling_variants, "MAX_WORDS_PER_CELL", 2)
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     rng = random.Random(5)
     words = ["a", "aaaaaaa", "abcdeé😀"]
     while len(words) < 900:
@@ -80,12 +81,12 @@ def test_chains_ties_thresholds_and_very_long_words(spark):
     assert ("almostten", None, "almostten", 2, 1, None) in result
 
 
-def test_a_crowd_of_anagrams_is_split_instead_of_compared(spark):
-    words = frame(spark, (("".join(p), 2) for p in permutations("abcdefg")), "word STRING, n LONG")
-    signed = spelling_variants._signatures(words, spelling_variants._letters_left_out(words))
-    assert max(counted(signed, "signature").values()) == 5_040
-    sizes = counted(spelling_variants._uncrowded(signed), "signature")
-    assert max(sizes.values()) <= spelling_variants.MAX_WORDS_PER_SIGNATURE
+def test_a_crowd_of_anagrams_with_one_stem_is_split_instead_of_compared(spark):
+    crowd = [("averylongcommonstem" + "".join(ending), 2) for ending in permutations("abcdefg")]
+    words = frame(spark, crowd, "word STRING, n BIGINT")
+    sizes = counted(spelling_variants._in_cells(words), "cell").values()
+    assert max(sizes) <= spelling_variants.MAX_WORDS_PER_CELL and sum(sizes) <= 10 * len(crowd)
+    assert spelling_variants.near_pairs(words).isEmpty()
 
 
 def test_words_are_whole_runs_of_letters_with_only_ascii_in_lower_case(spark):
