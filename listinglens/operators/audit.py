@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from listinglens.functions.documents import lists_only
 from listinglens.operators.counts import count_requests, sum_requests
 from listinglens.operators.pairing import Pairing
-from listinglens.operators.verdicts import merged, verdicts
-from listinglens.sources.workspace import materialize
+from listinglens.operators.verdicts import merged, uncrowded, verdicts
+from listinglens.sources.workspace import materialize, materialize_summing
 from listinglens.vocabulary import NO_RANK, NOT_SHOWN
 
 
@@ -29,7 +29,7 @@ class Audit:
     shared: Sequence[str]
 
     def pairing(self) -> Pairing:
-        return Pairing.of(merged(self.requests), self.shops, self.shared)
+        return Pairing.of(self.requests, self.shops, self.shared).merging_ties()
 
     def sizes(self, *by: str) -> DataFrame:
         """Each shop's distinct ``requests``, before any merge, ``by`` some of their columns."""
@@ -41,7 +41,8 @@ class Audit:
         ``alone`` says that the list held nothing but the shop. Only the shops that a list names are
         counted for it; a shop's misses are what remains of its segment's requests.
         """
-        requests, shop = merged(self.requests), ["shop_no", *self.shared]
+        requests = merged(uncrowded(*materialize_summing(self.requests, F.lit(1))))
+        shop = ["shop_no", *self.shared]
         listed = requests.withColumn("shop_no", F.explode(F.array_distinct("shop_ids")))
         listed = listed.withColumn("alone", lists_only(F.col("shop_ids"), F.col("shop_no")))
         shown = count_requests(verdicts(listed), *shop, "shown", *by)
@@ -56,4 +57,5 @@ class Audit:
 
     def _requests_per_shop(self, requests: DataFrame, *by: str) -> DataFrame:
         counts = materialize(count_requests(requests, *self.shared, *by))
-        return counts.join(self.shops, list(self.shared)).select("shop_no", *by, "requests")
+        shops = materialize(self.shops.select("shop_no", *self.shared))
+        return counts.join(shops, list(self.shared)).select("shop_no", *by, "requests")

@@ -103,12 +103,14 @@ def locate(
     """Attach the user's regions to log rows that have a ``neighborhood_cd``.
 
     Spark overestimates the joined region tree and would shuffle the log by neighborhood. The tree
-    has at most one row per code, so it is broadcast if the code table is small. Beyond that it is
-    an ordinary join, in which adaptive execution splits busy neighborhoods.
+    has at most one row per code, so if the code table is small, one task builds it for a broadcast.
+    Beyond that it is an ordinary join, in which adaptive execution splits busy neighborhoods.
     """
-    accepted = regions(codes, rule)
-    if codes.count() <= MAX_BROADCAST_CODES:
-        accepted = F.broadcast(accepted)
+    in_one_task = codes.coalesce(1)
+    if in_one_task.limit(MAX_BROADCAST_CODES + 1).count() <= MAX_BROADCAST_CODES:
+        accepted = F.broadcast(regions(in_one_task, rule))
+    else:
+        accepted = regions(codes, rule)
     return requests.join(accepted, "neighborhood_cd", how)
 
 

@@ -1,9 +1,9 @@
 """Forming the pairs of requests and shops that an audit returns: once, evenly, and in order.
 
 Spark sizes tasks by their input, and a few kilobytes of requests can make millions of pairs. Its
-sort would also form all pairs twice, first to sample them. So the pairs are counted beforehand,
-from the two sides alone. That tells how many tasks they need, and about where in the sorted result
-each pair will stand, hence which task has to sort it.
+sort would also form all pairs twice, first to sample them. So the pairs are counted beforehand, in
+the pass that stores the requests. That tells how many tasks they need, and about where in the
+sorted result each pair will stand, hence which task has to sort it.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from listinglens.functions.times import MINUTE, bucket_number, micros
 from listinglens.operators import joins
 from listinglens.operators.ordering import Running, with_running
+from listinglens.operators.verdicts import merged, subject_of, uncrowded
 from listinglens.sources.workspace import materialize_summing, shuffle_partitions
 
 # Between these two, pairs are spread over the session's shuffle partitions.
@@ -31,21 +32,40 @@ Rule = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Pairing:
-    """Requests, which have a ``local_ts``, and the shops that agree in the ``shared`` columns."""
+    """Requests, which have a ``local_ts``, and the shops that agree in the ``shared`` columns.
+
+    Both sides are stored, and each request has its number of ``pairs``. With ``merges_ties``, the
+    counts are those from before the merge, so they only guide the layout.
+    """
 
     requests: DataFrame
     shops: DataFrame
     shared: list[str]
+    request_count: int
     pair_count: int
     shops_fit_broadcast: bool
+    merges_ties: bool = False
 
     @classmethod
-    def of(cls, requests: DataFrame, shops: DataFrame, shared: Sequence[str]) -> Pairing:
-        """Measure both sides. ``requests`` is read several times and should be stored."""
-        demand = requests.groupBy(*shared).agg(F.count("*").alias("pairs"))
-        shops = shops.join(demand, list(shared))
-        shops, pair_count, size = materialize_summing(shops, "pairs", joins.row_bytes(shops))
-        return cls(requests, shops, list(shared), pair_count, size <= joins.MAX_BROADCAST_BYTES)
+    def of(
+        cls, requests: DataFrame, shops: DataFrame, shared: Sequence[str], is_stored: bool = False
+    ) -> Pairing:
+        """Store and measure the shops, and the requests that have any, unless ``is_stored``."""
+        shops, size = materialize_summing(shops, joins.row_bytes(shops))
+        fit = size <= joins.MAX_BROADCAST_BYTES
+        supply = _counted(shops.coalesce(1) if fit else shops, shared)
+        supply = F.broadcast(supply) if fit else joins.small_side(supply)
+        requests = requests.join(supply, list(shared))
+        if is_stored:
+            counts = requests.agg(F.count("*"), F.zeroifnull(F.sum("pairs"))).first()
+        else:
+            requests, *counts = materialize_summing(requests, F.lit(1), "pairs")
+        return cls(requests, shops, list(shared), *counts, fit)
+
+    def merging_ties(self) -> Pairing:
+        """The pairing in which requests are :func:`merged` before they meet their shops."""
+        requests = uncrowded(self.requests, self.request_count)
+        return replace(self, requests=requests, merges_ties=True)
 
     @property
     def tasks(self) -> int:
@@ -58,23 +78,24 @@ class Pairing:
         if not self.shops_fit_broadcast:
             return self._pairs_by_lane()
         requests = self.requests
-        if self.tasks > 1 and requests.rdd.getNumPartitions() < self.tasks:
-            requests = requests.repartition(self.tasks)
+        if self.tasks == 1:
+            requests = requests.coalesce(1)
+        elif self.merges_ties or requests.rdd.getNumPartitions() < self.tasks:
+            requests = requests.repartition(self.tasks, *subject_of(requests))
         return self._with_broadcast_shops(requests)
 
     def in_time_order(self, rule: Rule, *keys: str) -> DataFrame:
         """What ``rule`` makes of the pairs, by ``local_ts`` and then by ``keys``.
 
-        If the shops fit a broadcast, only requests are shuffled and no pair is.
+        If the shops fit a broadcast, the requests are shuffled once and no pair is.
         """
         order = ("local_ts", *keys)
         if self.tasks == 1:
-            return _sorted(rule(self.pairs()).repartition(1), order)
+            return _sorted(rule(self.pairs()).coalesce(1), order)
         requests = self.requests.withColumn("minute", bucket_number(F.col("local_ts"), MINUTE))
-        supply = self.shops.groupBy(*self.shared).agg(F.count("*").alias("shops"))
-        minutes = _cells(requests.join(joins.small_side(supply), self.shared), ["minute"], "shops")
         block = F.floor(F.col("minute") / _MINUTES_PER_BLOCK)
-        placed = _with_place(requests, _with_start(minutes, F.col("minute"), block), ["minute"])
+        minutes = _with_start(_cells(requests, ["minute"], "pairs"), F.col("minute"), block)
+        placed = _with_place(requests, joins.small_side(minutes), ["minute"])
         if self.shops_fit_broadcast:
             rows = rule(self._with_broadcast_shops(self._by_place(placed)))
         else:
@@ -82,52 +103,83 @@ class Pairing:
         return _sorted(rows, order)
 
     def in_shop_order(
-        self, rule: Rule, shop_keys: Sequence[str], regions: Sequence[str], *keys: str
+        self,
+        rule: Rule,
+        shop_keys: Sequence[str],
+        regions: Sequence[str],
+        *keys: str,
+        region_names: Sequence[str] = (),
     ) -> DataFrame:
         """What ``rule`` makes of the pairs, by shop, user's ``regions``, ``local_ts`` and ``keys``.
 
-        ``shop_keys`` are texts that identify a shop. The pairs are shuffled once, without lists.
+        ``shop_keys`` are texts that identify a shop. The pairs are shuffled once, without lists. If
+        shops and regions fit a broadcast, two numbers stand in for all their codes and names.
         """
-        order = (*shop_keys, *regions, "local_ts", *keys)
         if self.tasks == 1:
-            return _sorted(rule(self.pairs()).repartition(1), order)
-        nulls_last = F.struct(*(part for key in shop_keys for part in (F.isnull(key), key)))
-        if self.shops_fit_broadcast:
-            # What fits a broadcast also fits one window.
-            shops = self.shops.withColumn("start", _pairs_before(Window.orderBy(nulls_last)))
-        else:
-            shops = _with_start(self.shops, nulls_last, _leading_bytes(F.col(shop_keys[0])))
-        pairs = replace(self, requests=self._placed_in_segments(regions), shops=shops).pairs()
-        placed = rule(pairs).withColumn("place", F.col("start") + F.col("place"))
-        # The place agrees with the order, and as a number settles most comparisons cheaply.
-        return _sorted(self._by_place(placed), ("place", *order))
+            order = (*shop_keys, *regions, "local_ts", *keys)
+            return _sorted(rule(self.pairs()).coalesce(1), order)
 
-    def _placed_in_segments(self, regions: Sequence[str]) -> DataFrame:
-        """The requests with their ``place`` in their segment, if any shop needs several tasks."""
-        if self.shops.where(F.col("pairs") > self.pair_count / self.tasks / 2).isEmpty():
-            return self.requests.withColumn("place", F.lit(0))
         # The window runs over a segment's neighborhoods, whose number the code table bounds.
         cell = list(dict.fromkeys([*regions, *self.shared]))
         start = _pairs_before(Window.partitionBy(*self.shared).orderBy(*cell))
-        cells = _cells(self.requests, cell, F.lit(1)).withColumn("start", start)
-        return _with_place(self.requests, cells, cell)
+        cells = _cells(self.requests, [*cell, *region_names], F.lit(1)).withColumn("start", start)
+        cells, size = materialize_summing(cells, joins.row_bytes(cells))
+        both_fit = self.shops_fit_broadcast and size <= joins.MAX_BROADCAST_BYTES
+        shops = self._shops_in_order(shop_keys, cells, both_fit)
+
+        cells = F.broadcast(cells) if size <= joins.MAX_BROADCAST_BYTES else cells
+        requests = _with_place(self.requests, cells.drop(*region_names), cell)
+        pairs = rule(replace(self, requests=requests, shops=shops).pairs())
+        pairs = pairs.withColumn("place", F.col("shop_start") + F.col("place"))
+        if both_fit:
+            numbers = self._by_place(pairs.drop(*self.shops.columns, *cell, *region_names))
+            rows = numbers.join(F.broadcast(shops), "shop_start")
+            rows = rows.join(cells.select("start", *cell, *region_names), [*self.shared, "start"])
+        else:
+            rows = self._by_place(pairs)
+        # The place agrees with the order, and as a number settles most comparisons cheaply.
+        return _sorted(rows, ("place", "shop_start", "start", "local_ts", *keys))
+
+    def _shops_in_order(self, keys: Sequence[str], cells: DataFrame, both_fit: bool) -> DataFrame:
+        """The shops that have pairs, with the pairs of all shops before them as ``shop_start``."""
+        nulls_last = F.struct(*(part for key in keys for part in (F.isnull(key), key)))
+        if both_fit:
+            # What fits a broadcast also fits one task.
+            demand = F.broadcast(_counted(cells.coalesce(1), self.shared, "pairs"))
+            shops = self.shops.coalesce(1).join(demand, self.shared)
+            shops = shops.withColumn("start", _pairs_before(Window.orderBy(nulls_last)))
+        else:
+            shops = self.shops.join(_counted(cells, self.shared, "pairs"), self.shared)
+            shops = _with_start(shops, nulls_last, _leading_bytes(F.col(keys[0])))
+        return shops.select(*self.shops.columns, F.col("start").alias("shop_start"))
+
+    def _merged(self, requests: DataFrame) -> DataFrame:
+        requests = requests.drop("pairs")
+        return merged(requests) if self.merges_ties else requests
 
     def _with_broadcast_shops(self, requests: DataFrame) -> DataFrame:
-        return requests.join(F.broadcast(self.shops.drop("pairs")), self.shared)
+        return self._merged(requests).join(F.broadcast(self.shops), self.shared)
 
     def _pairs_by_lane(self) -> DataFrame:
         """Each key gets lanes by its share of the pairs, so only a few per task have several."""
         share = F.sum("pairs") / max(self.pair_count, 1)
         lanes = F.ceil(share * self.tasks * joins.LANES_PER_TASK)
-        crowded = self.shops.groupBy(*self.shared).agg(lanes.alias("lanes")).where("lanes > 1")
-        sides = joins.in_lanes(self.requests, self.shops, self.shared, F.broadcast(crowded))
+        crowded = self.requests.groupBy(*self.shared).agg(lanes.alias("lanes")).where("lanes > 1")
+        requests = self._merged(self.requests)
+        sides = joins.in_lanes(requests, self.shops, self.shared, F.broadcast(crowded))
         keys = [*self.shared, "lane"]
         requests, shops = (side.repartition(self.tasks, *keys) for side in sides)
-        return requests.join(shops, keys).drop("lane", "pairs")
+        return requests.join(shops, keys).drop("lane")
 
     def _by_place(self, rows: DataFrame) -> DataFrame:
-        part = F.floor(F.col("place") * (self.tasks / self.pair_count))
-        return rows.repartitionById(self.tasks, F.least(part, F.lit(self.tasks - 1)).cast("int"))
+        """The rows keep their ``task``, so Spark groups them by all columns without a shuffle."""
+        task = F.floor(F.col("place") * (self.tasks / self.pair_count))
+        rows = rows.withColumn("task", F.least(task, F.lit(self.tasks - 1)).cast("int"))
+        return rows.repartitionById(self.tasks, "task")
+
+
+def _counted(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum(weight or F.lit(1)).alias("pairs"))
 
 
 def _cells(requests: DataFrame, keys: Sequence[str], pairs: Column | str) -> DataFrame:
@@ -141,13 +193,14 @@ def _cells(requests: DataFrame, keys: Sequence[str], pairs: Column | str) -> Dat
 
 
 def _with_place(requests: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``place``: the pairs before a request, if those of its cell were spread evenly in time.
+    """Add the ``start`` of a request's cell, and its ``place`` if the cell were even in time.
 
-    It never decreases along the order, so a bad estimate can cost balance but not correctness.
+    The place never decreases along the order, so a bad estimate costs balance but not correctness.
     """
     elapsed = (micros(F.col("local_ts")) - F.col("earliest")) / F.col("duration")
-    place = (F.col("start") + F.col("pairs") * elapsed).alias("place")
-    return requests.join(joins.small_side(cells), keys).select(*requests.columns, place)
+    place = (F.col("start") + F.col("width") * elapsed).alias("place")
+    cells = cells.withColumnRenamed("pairs", "width")
+    return requests.join(cells, keys).select(*requests.columns, "start", place)
 
 
 def _pairs_before(in_order: WindowSpec) -> Column:
@@ -163,8 +216,8 @@ def _with_start(rows: DataFrame, order: Column, block: Column) -> DataFrame:
 
 def _leading_bytes(text: Column) -> Column:
     """A number that never decreases as texts ascend, with null last."""
-    leading = F.conv(F.hex(F.rpad(text.cast("binary"), 4, F.lit(b"\0"))), 16, 10)
-    return F.coalesce(leading.cast("long"), F.lit(2**32))
+    leading = F.conv(F.hex(F.rpad(text.cast("binary"), 7, F.lit(b"\0"))), 16, 10)
+    return F.coalesce(leading.cast("long"), F.lit(2**56))
 
 
 def _sorted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -66,7 +66,12 @@ def first_pages(log: DataFrame, *fields: str) -> DataFrame:
 
 def with_shop_ids(log: DataFrame) -> DataFrame:
     """Add ``shop_ids``: the shop number at each position of the list, null where there is none."""
-    return with_struct_fields(log, F.struct(shop_ids(F.col("resultshops")).alias("shop_ids")))
+    return with_struct_fields(log, _listed_ids())
+
+
+@cache
+def _listed_ids() -> Column:
+    return F.struct(shop_ids(F.col("resultshops")).alias("shop_ids"))
 
 
 def elements(log: DataFrame, *fields: str) -> DataFrame:

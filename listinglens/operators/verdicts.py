@@ -4,64 +4,81 @@ A request keeps its list as the array ``shop_ids``, and a pair looks its shop up
 product of requests, list elements and shops is never formed.
 
 Requests have no id, so those that differ only in their list merge into one. That can only happen to
-requests from one neighborhood at one instant. These few are *tied*, and no others are ever grouped.
+requests from one neighborhood at one instant, which are called *tied*. Merging needs no pass of its
+own: it follows the shuffle that spreads or orders the requests anyway.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglens.functions.documents import greatest_elements, last_position, lists_only
-from listinglens.operators.joins import small_side
+from listinglens.operators.joins import in_one_lane, small_side
 from listinglens.sources.workspace import materialize
 from listinglens.vocabulary import NO_RANK, NOT_SHOWN, SHOWN
 
+MAX_TIES_IN_ONE_TASK = 50_000
+
 _LIST_COLUMNS = ("shop_ids", "ranks", "details")
+# The entries of several lists, sorted by shop and value, and of those the last one of each shop.
+_GREATEST_BY_SHOP = """
+    transform(
+        array(sort_array(flatten(transform({lists}, list -> transform(
+            if(size(list.shop_ids) > 0, list.shop_ids, array(NULL)),
+            (shop, i) -> named_struct('shop', shop, 'value', {value})))))),
+        entries -> filter(entries, (entry, i) ->
+            i = size(entries) - 1 OR NOT entry.shop <=> get(entries, i + 1).shop)
+    )[0]
+"""
 
 
 def with_details(requests: DataFrame) -> DataFrame:
     """Add ``details``: for each position, the element that an audit prints for that shop."""
-    details = greatest_elements(F.col("shop_ids"), F.col("resultshops"))
-    return requests.withColumn("details", details)
+    return requests.withColumn("details", _details())
 
 
 def with_ties(requests: DataFrame) -> DataFrame:
     """The distinct requests, and whether each is ``tied``. They are cheap to read again."""
-    instant = F.xxhash64("local_ts", "neighborhood_cd")
-    rows = materialize(requests.distinct().withColumn("instant", instant))
+    rows = materialize(requests.distinct().withColumn("instant", _instant()))
     instants = rows.groupBy("instant").agg((F.count("*") > 1).alias("tied"))
     marked = rows.join(small_side(instants.where("tied")), "instant", "left")
     return marked.fillna({"tied": False}).drop("instant")
 
 
+def subject_of(requests: DataFrame) -> list[str]:
+    """The columns in which requests must be equal to merge."""
+    return [name for name in requests.columns if name not in _LIST_COLUMNS]
+
+
 def merged(requests: DataFrame) -> DataFrame:
-    """One stored row for all requests that are equal but for ``shop_ids`` and ``details``.
+    """One row for all :func:`uncrowded` requests that are equal but for their lists.
 
     A merged row names each shop once, and a null for any unreadable element or empty list. Beside
     them are the shop's greatest detail, and in ``ranks`` its greatest position. Other rows keep
-    their lists and have no ``ranks``.
+    their lists and have no ``ranks``. Merged rows can be merged again.
     """
     if "results" in requests.columns:
-        # The list is part of the answer, so distinct requests never merge.
-        return materialize(requests.distinct())
-    rows = with_ties(requests)
-    subject = [name for name in requests.columns if name not in _LIST_COLUMNS]
-    greatest = {"ranks": F.max("position") + 1}
-    if "details" in requests.columns:
-        greatest["details"] = F.max(F.get("details", F.col("position")))
-    entry = F.struct(F.col("listed").alias("shop_ids"), *greatest)
-    groups = (
-        rows.where("tied")
-        .select("*", F.posexplode_outer("shop_ids").alias("position", "listed"))
-        .groupBy(*subject, "listed")
-        .agg(*(value.alias(name) for name, value in greatest.items()))
-        .groupBy(*subject)
-        .agg(F.collect_list(entry).alias("entries"))
-        .select(*subject, *(f"entries.{name}" for name in ("shop_ids", *greatest)))
-    )
-    lone = rows.where(~F.col("tied")).drop("tied")
-    return materialize(lone.unionByName(groups, allowMissingColumns=True))
+        # The list is part of the answer, so only copies merge.
+        return requests.distinct()
+    lists = [name for name in _LIST_COLUMNS if name in requests.columns]
+    return requests.groupBy(*subject_of(requests)).agg(*_merged_lists(lists))
+
+
+def uncrowded(requests: DataFrame, request_count: int) -> DataFrame:
+    """Stored requests, of which any n that are too many ties for a task are merged into sqrt(n)."""
+    if request_count <= MAX_TIES_IN_ONE_TASK:
+        return requests
+    rows, count = requests.withColumn("instant", _instant()), F.col("count")
+    crowds = rows.groupBy("instant").count().where(count > MAX_TIES_IN_ONE_TASK)
+    if crowds.isEmpty():
+        return requests
+    crowds = small_side(crowds.select("instant", F.ceil(F.sqrt(count)).alias("lanes")))
+    thinned = merged(in_one_lane(rows.join(crowds, "instant", "left_semi"), ["instant"], crowds))
+    others = rows.join(crowds, "instant", "left_anti")
+    return others.unionByName(materialize(thinned), True).drop("instant", "lane")
 
 
 def verdicts(pairs: DataFrame) -> DataFrame:
@@ -98,3 +115,28 @@ def pairs_listing_others(pairs: DataFrame) -> DataFrame:
     """
     rows = pairs.where(~lists_only(F.col("shop_ids"), F.col("shop_no")))
     return rows.withColumn("shown", F.lit(NOT_SHOWN)).drop(*_LIST_COLUMNS)
+
+
+def _instant() -> Column:
+    return F.xxhash64("local_ts", "neighborhood_cd")
+
+
+@cache
+def _details() -> Column:
+    return greatest_elements(F.col("shop_ids"), F.col("resultshops"))
+
+
+def _merged_lists(columns: list[str]) -> list[Column]:
+    """Aggregates for the list columns, which leave a group's only list as it is."""
+    lists = f"collect_set(struct({', '.join(columns)}))"
+    rank = "coalesce(get(list.ranks, i), i + 1)" if "ranks" in columns else "i + 1"
+    ranked = _GREATEST_BY_SHOP.format(lists=lists, value=rank)
+    together = {"shop_ids": f"{ranked}.shop", "ranks": f"{ranked}.value"}
+    if "details" in columns:
+        detailed = _GREATEST_BY_SHOP.format(lists=lists, value="get(list.details, i)")
+        together["details"] = f"{detailed}.value"
+    alone = {name: f"{lists}[0].{name}" for name in columns}
+    return [
+        F.expr(f"if(size({lists}) > 1, {values}, {alone.get(name, 'NULL')}) AS {name}")
+        for name, values in together.items()
+    ]

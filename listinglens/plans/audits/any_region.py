@@ -18,7 +18,6 @@ from listinglens.operators.verdicts import absences, pairs_listing_others, verdi
 from listinglens.plans.audits.forms import AuditForm
 from listinglens.plans.audits.menus import MENUS
 from listinglens.sources.tables import read_tables
-from listinglens.sources.workspace import materialize
 from listinglens.vocabulary import MARKET_FRANCHISE_LISTING
 
 _INPUTS = ("request_log", "shops", "codes")
@@ -47,8 +46,7 @@ def any_region_audit(
     )
     # All regions together are one segment, which is split like any other that has many pairs.
     everywhere = {"segment": F.lit(0)}
-    chosen = materialize(chosen.withColumns(everywhere))
-    return Audit(requests.withColumns(everywhere), chosen, list(everywhere))
+    return Audit(requests.withColumns(everywhere), chosen.withColumns(everywhere), list(everywhere))
 
 
 def any_region_exposure(

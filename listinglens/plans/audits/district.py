@@ -28,6 +28,7 @@ _PLACE = (
     "neighborhood_nm",
 )
 _REGION_ORDER = ("province_cd", "district_cd", "neighborhood_cd")
+_REGION_NAMES = ("province_nm", "district_nm", "neighborhood_nm")
 _AFTER_TIME = ("category_cd", *_REGION_ORDER, "page_offset", "shop_no")
 
 
@@ -60,7 +61,10 @@ def district_exposure(
     """Verdict, rank and matching element per shop, time and request text, shop by shop."""
     form = form.held_to(MENUS["exposure_district"])
     pairing = district_audit(log, shops, codes, form, "request", "details").pairing()
-    return pairing.in_shop_order(verdicts, ["shop_no"], _REGION_ORDER, "page_offset").select(
+    rows = pairing.in_shop_order(
+        verdicts, ["shop_no"], _REGION_ORDER, "page_offset", region_names=_REGION_NAMES
+    )
+    return rows.select(
         *_SHOP, "shown", "rank", *_PLACE, "local_ts", "page", "detail", *form.list_column
     )
 

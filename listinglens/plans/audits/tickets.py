@@ -152,7 +152,7 @@ def ticket_verdicts(requests: DataFrame, asked_days: DataFrame) -> DataFrame:
     Whether tied requests merge depends on a ticket's days and on its switch for the full list, so
     they are merged after the join.
     """
-    pairs = Pairing.of(requests, asked_days, MATCHED_ON).pairs()
+    pairs = Pairing.of(requests, asked_days, MATCHED_ON, is_stored=True).pairs()
     rows = verdicts(pairs.where(F.col("local_ts").between(F.col("start"), F.col("end"))))
     rows = rows.withColumns(
         {

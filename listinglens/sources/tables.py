@@ -92,6 +92,8 @@ def _catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
 
 
 def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    if rows.schema.simpleString() == SCHEMAS[name].simpleString():
+        return rows
     return rows.select(*(_converted(rows, field) for field in SCHEMAS[name]))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
+    jobs: int = 0
     rows_read: int = 0
     rows_written: int = 0
     rows_shuffled: int = 0
@@ -22,7 +23,9 @@ def measuring(spark: SparkSession) -> Iterator[Work]:
     """The work of all stages that start within the block. It is filled in when the block ends."""
     context = spark.sparkContext._jsc.sc()
     first_stage, work = context.dagScheduler().nextStageId(), Work()
+    first_job = context.dagScheduler().nextJobId()
     yield work
+    work.jobs = context.dagScheduler().nextJobId() - first_job
     context.listenerBus().waitUntilEmpty()
     for number in range(first_stage, context.dagScheduler().nextStageId()):
         # Spark soon forgets the stages that it skipped.

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from listinglens.operators import joins, ordering, pairing
+from listinglens import presets
+from listinglens.operators import joins, ordering, pairing, verdicts
 from listinglens.operators.audit import Audit
 from listinglens.operators.pairing import Pairing
 from tests.builders import at, tuples
+from tests.metrics import measuring
 
 NAMES = [None, "", "A", "Aa", "Aaaab", "Aaaaa", "식당", "😀", "\uffff"]
 
@@ -57,3 +59,72 @@ def test_ten_billion_pairs_are_counted_without_forming_them(spark):
     counts = Counter(tuples(audit.verdict_counts("rank"), "shown", "rank", "requests"))
     assert counts == {("O", 1, 1): 100_000, ("X", -99, 99_999): 100_000}
     assert tuples(audit.sizes().agg(F.sum("requests"))) == [(10**10,)]
+
+
+@pytest.mark.parametrize("max_ties", [verdicts.MAX_TIES_IN_ONE_TASK, 20])
+def test_tied_requests_merge_alike_in_any_layout(spark, monkeypatch, max_ties):
+    monkeypatch.setattr(verdicts, "MAX_TIES_IN_ONE_TASK", max_ties)
+    monkeypatch.setattr(pairing, "MIN_PAIRS_PER_TASK", 10)
+    rng, shops, requests = random.Random(1), [str(number) for number in range(12)], []
+    for seconds in [0] * 200 + rng.choices(range(150), k=400):
+        ids = rng.choices([None, *shops], k=rng.randrange(5))
+        details = [f"{shop_no} at {len(requests) % 7}" for shop_no in ids]
+        requests.append((at("10 12:00:00") + timedelta(seconds=seconds), "1101", ids, details))
+    hits = defaultdict(list)
+    for time, _, ids, details in requests:
+        for rank, (shop_no, detail) in enumerate(zip(ids, details), 1):
+            hits[time, shop_no].append((rank, detail))
+    expected = [
+        (time, shop_no, *map(max, zip(*hits.get((time, shop_no), [(-99, None)]))))
+        for time in sorted({row[0] for row in requests})
+        for shop_no in sorted(shops)
+    ]
+
+    lists = "shop_ids ARRAY<STRING>, details ARRAY<STRING>"
+    paired = Audit(
+        spark.createDataFrame(requests, f"local_ts TIMESTAMP_NTZ, neighborhood_cd STRING, {lists}"),
+        spark.createDataFrame([(no, "1101") for no in shops], ["shop_no", "neighborhood_cd"]),
+        ["neighborhood_cd"],
+    ).pairing()
+    assert paired.requests.groupBy("local_ts").count().agg(F.max("count")).first()[0] <= max_ties
+    columns = ("local_ts", "shop_no", "rank", "detail")
+    by_time = paired.in_time_order(verdicts.verdicts, "shop_no")
+    with measuring(spark) as work:
+        assert tuples(by_time, *columns) == expected
+    assert work.rows_shuffled <= len(requests)
+    by_shop = paired.in_shop_order(verdicts.verdicts, ["shop_no"], [])
+    assert tuples(by_shop, *columns) == sorted(expected, key=lambda row: row[1])
+
+
+def test_names_are_attached_after_the_pairs_are_shuffled(spark):
+    long_name = F.concat(*(F.sha2(F.concat("id", F.lit(f":{part}")), 512) for part in range(4)))
+    time = F.lit(at("10 12:00:00").isoformat()).cast("timestamp_ntz")
+    side = spark.range(400).select("id", long_name, F.col("id") % 1, time)
+    requests = side.toDF("region", "region_nm", "segment", "local_ts")
+    shops = side.toDF("shop_no", "shop_nm", "segment", "unused").drop("unused")
+    rows = Pairing.of(requests, shops, ["segment"]).in_shop_order(
+        lambda pairs: pairs, ["shop_no"], ["region"], region_names=["region_nm"]
+    )
+    with measuring(spark) as work:
+        rows.write.format("noop").mode("overwrite").save()
+    assert work.rows_shuffled >= 160_000 and work.bytes_shuffled < 160_000 * 25
+
+
+@pytest.mark.parametrize(
+    ("job", "most_jobs"),
+    [
+        (presets.exposure_district, 14),
+        (presets.missed_district, 14),
+        (presets.exposure_any_region, 11),
+        (presets.missed_any_region, 11),
+    ],
+)
+def test_an_audit_stores_its_requests_once(spark, sample_dir, monkeypatch, job, most_jobs):
+    frame_type, stored = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(
+        frame_type, "checkpoint", lambda rows: stored.append(rows.columns) or checkpoint(rows)
+    )
+    with measuring(spark) as work:
+        job(spark, sample_dir).write.format("noop").mode("overwrite").save()
+    assert sum("shop_ids" in columns for columns in stored) == 1 and work.jobs <= most_jobs
