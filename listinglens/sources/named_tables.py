@@ -23,24 +23,37 @@ class Database:
     def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` all that the table holds, and return them as read back by name.
 
-        The name moves only once the new files are complete, and the old files stay. A managed
-        table or a view of that name is not replaced, since dropping it would destroy it.
+        The new table is built under another name, and the old files stay. Only then do two renames
+        switch the names. If the second fails the first is undone; if the process dies between them,
+        the old table is whole under ``<table>__old`` and the next run puts it back first.
+
+        A managed table or a view is not replaced, since dropping it would destroy it.
         """
-        name, catalog = self.qualified(table), self.spark.catalog
-        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; choose another name")
+        name, new, old = (self.qualified(table + suffix) for suffix in ("", "__new", "__old"))
+        catalog, sql = self.spark.catalog, self.spark.sql
+        for each in (name, new, old):
+            if catalog.tableExists(each) and catalog.getTable(each).tableType != "EXTERNAL":
+                raise ValueError(f"{each} exists and is not an external table; choose another name")
+        self._restore(name, old)
         folder = Versions(self.spark, join(self.path, table)).next_path()
         rows.write.partitionBy(*partition_by).parquet(folder)
 
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_text(self.path)}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_text(self.path)}")
+        for leftover in (new, old):
+            sql(f"DROP TABLE IF EXISTS {leftover}")
         columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_text(folder)}"
-        )
+        sql(f"CREATE TABLE {new} ({columns}) USING parquet {layout} LOCATION {_text(folder)}")
         if partition_by:
-            catalog.recoverPartitions(name)
+            catalog.recoverPartitions(new)
+
+        try:
+            if catalog.tableExists(name):
+                self._rename(name, old)
+            self._rename(new, name)
+        finally:
+            self._restore(name, old)
+        sql(f"DROP TABLE IF EXISTS {old}")
         return self.spark.table(name)
 
     def qualified(self, table: str) -> str:
@@ -49,6 +62,13 @@ class Database:
                 raise ValueError(f"The name {part!r} may only have letters, digits and underscores")
         return f"`{self.name}`.`{table}`"
 
+    def _restore(self, name: str, old: str) -> None:
+        if not self.spark.catalog.tableExists(name) and self.spark.catalog.tableExists(old):
+            self._rename(old, name)
+
+    def _rename(self, table: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {table} RENAME TO {new_name}")
+
 
 def _text(value: str) -> str:
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")

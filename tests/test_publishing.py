@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import re
 import uuid
 from collections import Counter
 from dataclasses import replace
@@ -120,3 +121,22 @@ def test_names_that_would_cost_data_are_refused(spark, names, out_dir):
     with pytest.raises(ValueError, match="not an external table"):
         database.publish("theirs", spark.range(1))
     assert spark.table(f"{names.database}.theirs").count() == 3
+
+
+@pytest.mark.parametrize("statement", ["CREATE TABLE", "__old`$", "__new` RENAME"])
+def test_a_stopped_publish_leaves_the_old_table(spark, names, out_dir, monkeypatch, statement):
+    database, run_sql = Database(spark, names.database, out_dir), spark.sql
+    old, new = (spark.range(size).selectExpr("id", "id % 2 AS day") for size in (3, 5))
+    database.publish("report", old, ["day"])
+
+    def stopping(text):
+        if re.search(statement, text) and not text.startswith("DROP"):
+            raise InterruptedError
+        return run_sql(text)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(spark, "sql", stopping)
+        database.publish("report", new, ["day"])
+    assert spark.table(database.qualified("report")).count() == 3
+    assert database.publish("report", new, ["day"]).count() == 5
+    assert [table.name for table in spark.catalog.listTables(names.database)] == ["report"]
