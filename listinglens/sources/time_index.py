@@ -2,11 +2,12 @@
 
 A row may be filed any number of days late, so partitions do not tell where a day's requests are,
 and Spark makes no use of Parquet's statistics on a timestamp without zone. This index remembers the
-first and last local day of the requests in each file. It lives in the shared folder, grows by the
+first and last local day of the requests in each file. It lives in the shared folder, reads only the
 files that it has not seen, and is rebuilt if it is lost.
 
 A file is known by its path, size and modification time, so one that was replaced counts as new.
-The index has one entry per file, like the listing that Spark keeps for any scan.
+Each change writes a new snapshot, of which only the newest is read. It has one entry per present
+file, like the listing that Spark keeps for any scan.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Collection
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from listinglens.periods import DayRange
 from listinglens.sources import filesystem
 from listinglens.sources.workspace import shared_dir
 
-_ENTRY = "file LONG, first_day DATE, last_day DATE"
+_ENTRY = "file LONG, path STRING, first_day DATE, last_day DATE"
 
 
 def files_timed_on(files: DataFrame, table: str, utc_time: Column, days: DayRange) -> DataFrame:
@@ -44,22 +46,29 @@ def files_timed_on(files: DataFrame, table: str, utc_time: Column, days: DayRang
 
 
 def _entries(files: DataFrame, table: str, file: Column, day: Column) -> list[Row]:
-    """The stored entries, and new ones for the files that have none."""
+    """The stored entries and new ones for the other files. Those that still hold are stored."""
     spark = files.sparkSession
     name = hashlib.sha256(table.encode()).hexdigest()
-    folder = filesystem.join(shared_dir(spark), "time-index", name)
-    known = []
-    if filesystem.exists(spark, folder):
+    folder = filesystem.join(shared_dir(spark), "time-index-snapshots", name)
+    snapshots, known = filesystem.children(spark, folder), []
+    if snapshots:
         # A line that another job is still writing is skipped, and its file is looked at again.
-        known = spark.read.json(folder, _ENTRY, mode="DROPMALFORMED").collect()
+        newest = filesystem.join(folder, snapshots[-1])
+        known = spark.read.json(newest, _ENTRY, mode="DROPMALFORMED").collect()
 
     unseen = files.where(~_is_among(file, {entry.file for entry in known}))
+    path = files.metadataColumn("_metadata").file_path
     spans = F.min(day).alias("first_day"), F.max(day).alias("last_day")
-    new = unseen.groupBy(file.alias("file")).agg(*spans).collect()
-    if new:
-        lines = "".join(f"{json.dumps(entry.asDict(), default=str)}\n" for entry in new)
-        path = filesystem.join(folder, f"{uuid.uuid4().hex}.json")
-        filesystem.write_new(spark, path, lines.encode())
+    new = unseen.groupBy(file.alias("file"), path.alias("path")).agg(*spans).collect()
+    by_location = {urlsplit(entry.path): entry for entry in known + new}
+    present = map(urlsplit, files.inputFiles())
+    entries = [by_location[location] for location in present if location in by_location]
+    if set(entries) != set(known):
+        lines = "".join(f"{json.dumps(entry.asDict(), default=str)}\n" for entry in entries)
+        number = int(snapshots[-1].partition("-")[0]) + 1 if snapshots else 1
+        snapshot = filesystem.join(folder, f"{number:09d}-{uuid.uuid4().hex}.json")
+        filesystem.write_new(spark, snapshot, lines.encode())
+    # Entries of files that are gone do no harm, so no row depends on how Spark spells a path.
     return known + new
 
 

@@ -23,11 +23,12 @@ from listinglens.plans.ingest.rewrites import compact_log
 from listinglens.plans.load.peaks import peak_rps
 from listinglens.plans.quality.checks import late_filing_profile
 from listinglens.plans.ranking.ads import ad_kind_rank_profile
+from listinglens.sources import time_index
 from listinglens.sources.schemas import LOG
 from listinglens.sources.stored import PartitionedTable
 from listinglens.sources.tables import read_log, read_table, read_tables
 from listinglens.vocabulary import MARKET_LISTING
-from tests.builders import at, body, data_files, jan, line, request, shop
+from tests.builders import DataFolder, at, body, data_files, jan, line, request, shop
 from tests.metrics import measuring
 
 
@@ -137,6 +138,20 @@ def test_a_day_reads_only_the_files_with_its_requests_however_late_filed(spark,
     assert delays()[0] == 2_001
 
 
+def test_replaced_files_leave_the_time_index(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(time_index, "shared_dir", lambda spark: str(tmp_path / "shared"))
+    data = DataFolder(tmp_path / "a log")
+    for day in (1, 2, 3):
+        data.add("request_log", [request(f"{day:02d} 12:00:00")] * day)
+    late_filing_profile(spark, data.path, DayRange.single(jan(3)))
+    first, _, third = sorted(data_files(data.folder("request_log")))
+    third.replace(first)
+    [row] = late_filing_profile(spark, data.path, DayRange.single(jan(3))).collect()
+    snapshots = sorted((tmp_path / "shared").rglob("0*.json"))
+    assert row.requests == 3
+    assert [len(path.read_text().splitlines()) for path in snapshots] == [3, 2]
+
+
 def test_a_merge_searches_only_the_files_with_requests_of_its_days(spark, out_dir, data):
     for day in range(1, 29):
         data.add("request_log", [request(f"{day:02d} 12:00:00")] * 1_000)
