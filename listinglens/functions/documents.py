@@ -18,14 +18,14 @@ _PLAIN_TEXT = r'[^"\\\x00-\x1f]++'
 
 
 def _request_members(slot: Slot) -> dict[str, str]:
-    offset = slot("page_offset", f"(?>0|{_ID})")
+    offset, size = slot("page_offset", f"(?>0|{_ID})"), slot("page_size", _ID)
     return {
         "subRegionId4User": slot("neighborhood_cd", _ID),
         "categoryId": slot("category_cd", _ID),
         "franchiseNumber": slot("franchise_no", _ID),
         "keyword": f'"{slot("keyword", _PLAIN_TEXT)}"',
         "appVersion": '"[0-9.]*"',
-        "page": slot("page", rf'\{{"from":{offset},"size":{_ID}\}}'),
+        "page": slot("page", rf'\{{"from":{offset},"size":{size}\}}'),
     }
 
 
@@ -55,6 +55,7 @@ REQUEST = Document(
         "keyword": "keyword",
         "page": "page",
         "page_offset": "page.from",
+        "page_size": "page.size",
     },
     members=_request_members,
     usual_orders=[

@@ -42,11 +42,16 @@ _PUBLISHED = "published request_log"
 def daily_figures(log: DataFrame) -> DataFrame:
     """All ``REPORTS`` as rows of ``report, day, title, value``, from one count by second."""
     counts = materialize(local_day_counts(log, ALL_DAYS, SECOND))
-    peaks = both_peaks(local_day_series(counts), report_days(log, ALL_DAYS))
+    return materialize(figures_of_counts(counts, report_days(log, ALL_DAYS)))
+
+
+def figures_of_counts(counts: DataFrame, days: DataFrame) -> DataFrame:
+    """:func:`daily_figures` from stored :func:`local_day_counts` by second."""
+    peaks = both_peaks(local_day_series(counts), days)
     peaks = peaks.withColumnsRenamed({"rps": "peak_rps", "rpm": "peak_rpm"})
     peaks = peaks.unpivot(["day", "title"], None, "report", "value").select(*_KEY, "value")
     usage = usage_by_label(counts).select(F.lit("usage_daily"), "day", "label", "requests")
-    return materialize(peaks.union(usage))
+    return peaks.union(usage)
 
 
 def moved_figures(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from listinglens.plans.audits import any_region, detail, district, neighborhood
 from listinglens.plans.audits.forms import AuditForm, ShopPatterns
 from listinglens.plans.demand import trends
 from listinglens.plans.extracts import audit_steps, lookups, slices
-from listinglens.plans.load import backfill, digests
+from listinglens.plans.load import backfill, digests, retention
 from listinglens.plans.models import load_forecast as forecast
 from listinglens.plans.models import top_slot
 from listinglens.plans.publishing import named_reports, sheets
@@ -53,6 +53,14 @@ def report_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.report_backfill(spark, data_dir, again, out_dir, redo=True)
 
 
+def retire_old_log_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A retention drill: retire old days after three weeks, after four, and then once more."""
+    out_dir = job_dir(spark, None, "retention_drill")
+    for day in (21, 28, 28):
+        reports = retention.retire_log_days(spark, data_dir, date(2024, 1, day), out_dir=out_dir)
+    return reports
+
+
 def trend_type_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market requests per day and type, up to the report day."""
     return trends.trend_type_market(spark, data_dir, AS_OF)

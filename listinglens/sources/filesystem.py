@@ -42,6 +42,13 @@ def parents_of(spark: SparkSession, folder: str, name: str) -> list[str]:
     return [child for child in names if exists(spark, join(folder, child, name))]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file; fail if it exists."""
     file_system, location = _resolve(spark, path)

@@ -18,9 +18,11 @@ from listinglens.catalog import all_jobs
         "exposure_anomaly_model",
         "land_log_feed",
         "merge_feed_into_log",
+        "miss_causes",
         "neighborhood_demand_clusters",
         "report_backfill",
         "restate_late_days",
+        "retire_log_days",
         "sample_requests_stratified",
         "search_term_demand",
         "shop_market_components",

@@ -6,7 +6,7 @@ import pytest
 
 from listinglens import presets
 from listinglens.catalog import all_jobs, jobs_in
-from listinglens.operators import dimensions, filing, joins, ordering, pairing
+from listinglens.operators import dimensions, filing, joins, ordering, pairing, verdicts
 from listinglens.plans.ranking import rivals
 from tests.odd_tables import odd_tables
 from tests.sql_checks import assert_matches_definition
@@ -20,6 +20,9 @@ from tests.sql_checks import assert_matches_definition
         "exposure_any_region",
         "exposure_district",
         "merge_feed_into_log",
+        "miss_causes",
+        "missed_any_region",
+        "missed_district",
         "page_depth_profile",
         "shop_competitors",
         "shop_history",
@@ -38,6 +41,7 @@ def test_with_hot_keys_and_nothing_small_enough_to_broadcast(
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 2)
     monkeypatch.setattr(filing, "ROWS_PER_LANE", 2)
     monkeypatch.setattr(pairing, "MIN_PAIRS_PER_TASK", 2)
+    monkeypatch.setattr(verdicts, "MAX_TIES_IN_ONE_TASK", 1)
     monkeypatch.setattr(rivals, "SHOPS_PER_STRETCH", 2)
     monkeypatch.setattr(dimensions, "MAX_BROADCAST_CODES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
