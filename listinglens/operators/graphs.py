@@ -42,7 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edge_count == 0:
             break
         # Ranges keep the edges of a node together, unless there are too many for one task.
-        edges = edges.repartitionByRange(_tasks_for(edge_count), "target", "source")
+        tasks = _tasks_for(edge_count)
+        in_ranges = edges.repartitionByRange(tasks, "target", "source")
+        edges = in_ranges if tasks > 1 else edges.coalesce(1)
 
     labels = parents.pop()
     while parents:

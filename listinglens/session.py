@@ -13,6 +13,8 @@ _COMMON_SETTINGS = {
     # Split a hot join key even where that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch for Python is held several times outside the heap, and may by default have 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
