@@ -2,6 +2,10 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return documents, with the columns they were given.
+
+Cutting repeated lines out of a near copy, or out of a leaked test item, would hide what is left of
+it. So the two stages after the cut also judge each document by the text that it had in the table
+``documents``. No stage makes rows out of none.
 """
 
 from __future__ import annotations
@@ -13,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.llm.decontamination import find_leaks
+from listinglens.llm.identity import document_key, uncut_texts
 from listinglens.llm.language_id import fit_language_filters, identify_languages
 from listinglens.llm.line_dedup import remove_repeated_chunks
+from listinglens.llm.lookups import with_lookup
 from listinglens.llm.packing import pack
 from listinglens.llm.simhash import drop_near_copies
 from listinglens.llm.tables import is_held_out, read_table
@@ -29,8 +35,9 @@ type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are in none of the languages learned from the documents' own ``lang``.
 
-    Null and empty texts and those without a letter go. A document needs no ``lang`` or id to stay,
-    and repeated rows fare alike. If no language can be learned, none is rejected: all rows stay.
+    Null and empty texts and those without a letter go, and long ones are judged whole. A document
+    needs no ``lang`` or id to stay, and repeated rows fare alike. If no language can be learned,
+    none is rejected: all rows stay.
     """
     filters = fit_language_filters(docs.where(~is_held_out()))
     if not filters.languages:
@@ -43,7 +50,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Take out the runs of lines that stand earlier in the corpus, and count ``n_chars`` anew.
 
     A document goes if only white space is left of it. Documents that lose nothing are unchanged,
-    null and empty ones too. Repeated rows fare alike.
+    null and empty ones too. Long texts are read whole, and repeated rows fare alike.
     """
     cleaned = remove_repeated_chunks(_wrapped(docs, without_text=True))
     untouched = F.col("removed_lines") == 0
@@ -54,26 +61,33 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of near copies.
+    """Keep one row, that with the least id, of each group of near copies, cut or uncut.
 
-    Repeated rows are copies, and all texts without a word form one group.
+    Repeated rows are copies, all texts without a word form one group, and long ones count whole.
     """
-    return drop_near_copies(docs, shingle_words=3, max_distance=3)
+    uncut = uncut_texts(docs, read_table(spark, sf_dir, "documents"))
+    return drop_near_copies(docs, shingle_words=3, max_distance=3, former_texts=uncut)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``, even a slightly edited one.
 
-    Null and empty texts are clean, and repeated rows fare alike.
+    Those that held one before the cut go too. Null and empty texts are clean, long ones are
+    searched whole, and repeated rows fare alike.
     """
-    searched = find_leaks(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
+    items = read_table(spark, sf_dir, "benchmark")
+    uncut = find_leaks(uncut_texts(docs, read_table(spark, sf_dir, "documents")), items)
+    leaked = uncut.where("contaminated").select("document", "contaminated").distinct()
+    marked = with_lookup(_wrapped(docs), document_key(), leaked, "leaked")
+    searched = find_leaks(marked.where(F.col("leaked").isNull()), items)
     return searched.where(~F.col("contaminated")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 4096 tokens: one row per piece, with its ids and their CRC.
 
-    A null or empty text is just the end-of-document id.
+    A null or empty text is just the end-of-document id, a long one fills several sequences, and
+    repeated rows are each packed.
     """
     return pack(docs).withColumn("ids_crc32", F.crc32("ids"))
 
