@@ -19,11 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from listinglens.llm.tasks import prepare_workers
+from listinglens.llm.tasks import prepare_workers, slices
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 4 << 20
 _MAX_REMEMBERED_BYTES = 24 << 20
 _WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _WORDS_PER_CALL = 1_000
@@ -69,17 +68,12 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.LargeBinaryArray]:
         """The ids of each text, in order, for a few megabytes of text at a time. Null is empty."""
-        texts = texts.fill_null("")
-        chunk_of_text = np.cumsum(pc.binary_length(texts), dtype=np.int64) // _CHUNK_BYTES
-        starts = np.flatnonzero(np.diff(chunk_of_text, prepend=-1))
-        for start, end in pairwise([*starts, len(texts)]):
-            chunk = texts[start:end]
+        for some in slices(texts):
+            chunk = texts[some].fill_null("")
             if self.by_word:
                 yield self._encode_by_word(chunk)
             else:
                 yield pa.array([self._ids(text.as_py()) for text in chunk], pa.large_binary())
-            # Arrow would keep over 100 MB of freed buffers for as long as the worker lives.
-            pa.default_memory_pool().release_unused()
 
     def _ids(self, text: str) -> bytes:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)

@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 
 from listinglens.llm.backtracking import Segmenter
 from listinglens.llm.columns import named_struct, with_fields
-from listinglens.llm.tasks import prepare_workers
+from listinglens.llm.tasks import prepare_workers, slices
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _REMEMBERED_STRETCHES = 1 << 18
 _MAX_REMEMBERED_BYTES = 64
 _BLOCK_BYTES = 1 << 22
 
-# In a decoder's tables a byte above 127 is a lone surrogate, as "surrogateescape" writes it. Another
-# surrogate stands for a control id, which has no text but keeps the bytes around it apart.
+# In a decoder's tables a byte above 127 is a lone surrogate, as "surrogateescape" writes it. A
+# further one stands for a control id, which has no text but keeps the bytes around it apart.
 _LOOSE_BYTE = re.compile("[\udc80-\udcff]")
 _CONTROL = "\ud800"
 
@@ -100,7 +100,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("ARRAY<INT>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _encoder(shared.value).encode(texts)
+        encoder = _encoder(shared.value)
+        return pa.concat_arrays([encoder.encode(texts[some]) for some in slices(texts)])
 
     return with_fields(docs, named_struct(ids=encode("text")))
 
@@ -210,7 +211,7 @@ def _encoder(model: PieceModel) -> Encoder:
 
 
 def _from_utf8(raw: bytes) -> str:
-    """Unlike Python's own replacement, this gives one U+FFFD for every byte of a broken sequence."""
+    """Unlike Python's own replacement, this gives a U+FFFD for every byte of a broken sequence."""
     try:
         return raw.decode()
     except UnicodeDecodeError:

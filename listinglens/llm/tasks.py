@@ -5,11 +5,14 @@ from __future__ import annotations
 import io
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,21 +23,10 @@ from listinglens.sources.workspace import shared_dir
 
 _LIBRARY = Path(__file__).parents[1]
 _ARCHIVE_PREFIX = f"{_LIBRARY.name}-code-"
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4_000_000
+_SLICE_BYTES = 4 << 20
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Give Python workers the library, and batches of a few megabytes unless told otherwise.
-
-    A batch is held several times over outside the executor's heap, and Spark's default is 64 MB.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    _ship_library(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
     """Let executors import the library, once per application, through the shared folder.
 
     A library that was itself imported from an archive came by ``--py-files``, so they have it.
@@ -51,6 +43,16 @@ def _ship_library(spark: SparkSession) -> None:
     context.addPyFile(path)
 
 
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Cuts a batch into a few megabytes of whole texts each, however large the session makes it."""
+    slice_of_text = np.cumsum(pc.binary_length(texts).fill_null(0), dtype=np.int64) // _SLICE_BYTES
+    cuts = np.flatnonzero(np.diff(slice_of_text)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+        # Arrow would keep over 100 MB of freed buffers for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+
+
 def apply_to_text[Model](
     spark: SparkSession, function: Callable[[Model, str], Any], model: Model, returns: str
 ) -> Column:
@@ -64,8 +66,11 @@ def apply_to_text[Model](
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
-    def per_batch(texts: pa.Array) -> pa.Array:
+    def per_slice(texts: pa.Array) -> pa.Array:
         return pa.array([function(shared.value, text.as_py() or "") for text in texts], arrow_type)
 
+    def per_batch(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([per_slice(texts[some]) for some in slices(texts)])
+
     per_batch.__name__ = function.__name__
     return F.arrow_udf(per_batch, result_type)("text")

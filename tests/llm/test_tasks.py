@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 
-from listinglens.llm.tasks import prepare_workers
+from listinglens.llm.tasks import prepare_workers, slices
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -18,7 +18,15 @@ def test_the_library_is_shipped_once_and_batches_stay_small(spark):
     assert max(texts.mapInArrow(sizes, "size BIGINT").collect()).size < 5_000_000
 
 
-def test_a_batch_size_that_the_session_sets_is_kept(spark, configure):
+def test_the_batch_size_is_left_to_the_session(spark, configure):
     configure({BATCH_BYTES: "123456"})
     prepare_workers(spark)
     assert spark.conf.get(BATCH_BYTES) == "123456"
+    spark.conf.unset(BATCH_BYTES)
+    prepare_workers(spark)
+    assert spark.conf.get(BATCH_BYTES, None) is None
+
+
+def test_a_large_batch_is_worked_off_in_slices_of_whole_texts():
+    texts = pa.array([None, *["x" * 1_000_000] * 9, "y" * 9_000_000, ""])
+    assert [len(texts[some]) for some in slices(texts)] == [5, 4, 1, 2]
