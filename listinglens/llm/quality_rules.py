@@ -67,24 +67,23 @@ class DecisionList:
 
 
 def learn_quality_rules(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    max_examples: int = 20_000,
-    max_rules: int = 20,
-    min_support: int = 3,
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, min_support: int = 3
 ) -> DecisionList:
     """Learn to reject the documents whose ``quality`` in ``labels`` is 0.
 
     The statistics of at most ``max_examples`` labelled documents are collected, nine numbers each.
-    A rule must reject ``min_support`` bad examples that the rules before it let pass. Null and
-    contradictory labels are passed over. Without examples of both kinds the list is empty.
+    A rule must reject ``min_support`` bad examples that the rules before it let pass, and rules
+    are added for as long as one does. Of equally good conditions, that on the earlier statistic is
+    taken, then ``<=`` before ``>``, then the lower threshold. Null and contradictory labels are
+    passed over. Without examples of both kinds the list is empty.
     """
+    if min_support < 1:
+        raise ValueError("A rule must reject at least one bad example")
     sample = with_statistics(labelled_texts(docs, labels, "quality", max_examples))
     tested = ratios()
     rows = sorted(sample.select("doc_id", "label", *tested.values()).collect())
     table = np.array([row[1:] for row in rows], dtype=float).reshape(-1, len(tested) + 1).T
-    return cover(dict(zip(tested, table[1:], strict=True)), table[0] == 0, max_rules, min_support)
+    return cover(dict(zip(tested, table[1:], strict=True)), table[0] == 0, min_support)
 
 
 def apply_quality_rules(
@@ -95,7 +94,8 @@ def apply_quality_rules(
     A text fails the base test if it has fewer than ``min_words`` words, as null and empty ones do,
     or if more than ``max_repeat_percent`` percent of them lie in repeated windows. ``rejected_by``
     is the first learned rule that holds. A text is kept if neither applies. Every row is judged by
-    itself on its whole text, without a shuffle and without Python.
+    itself on its whole text, however long, without a shuffle and without Python. Repeated rows fare
+    alike, and no rows give no rows.
     """
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < min_words) | (100 * repeated > max_repeat_percent * words)
@@ -105,12 +105,12 @@ def apply_quality_rules(
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
 
 
-def cover(values: Statistics, bad: np.ndarray, max_rules: int, min_support: int) -> DecisionList:
+def cover(values: Statistics, bad: np.ndarray, min_support: int) -> DecisionList:
     """Rules that cover the ``bad`` examples, one after the other."""
     for_pruning = np.random.default_rng(0).random(len(bad)) < _PRUNING_SHARE
     uncovered = np.ones(len(bad), dtype=bool)
     rules: list[Rule] = []
-    while len(rules) < max_rules:
+    while True:
         grown = _grow(values, bad, uncovered & ~for_pruning)
         if not grown.conditions:
             break

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
 
-from listinglens.llm import queries
+from listinglens.llm import quality_rules, queries
 from listinglens.llm.definitions import BASE_STATISTICS
 from listinglens.llm.quality_rules import (
     Condition,
@@ -61,14 +62,49 @@ def test_covering_recovers_planted_rules_without_fitting_the_noise(noise):
         return values, (values["x"] > 0.8) | ((values["y"] <= 0.3) & (values["z"] > 0.5))
 
     values, bad = examples(1)
-    rules = cover(values, bad ^ (np.random.default_rng(3).random(3_000) < noise), 20, 3).rules
+    rules = cover(values, bad ^ (np.random.default_rng(3).random(3_000) < noise), 3).rules
     unseen, truth = examples(2)
     assert (np.any([rule.holds(unseen) for rule in rules], axis=0) == truth).mean() > 0.985
     assert sum(len(rule.conditions) for rule in rules) <= (12 if noise else 5)
 
 
+def test_covering_goes_on_until_thirty_planted_rules_are_learned():
+    table = np.random.default_rng(1).random((30, 6_000))
+    values = {f"x{number}": column for number, column in enumerate(table)}
+    bad = (table > 0.98).any(axis=0)
+    rules = cover(values, bad, 3).rules
+    assert {rule.conditions[0].statistic for rule in rules} == set(values)
+    assert (np.any([rule.holds(values) for rule in rules], axis=0) == bad).mean() > 0.99
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_each_condition_is_the_first_best_of_an_exhaustive_search(seed):
+    rng = np.random.default_rng(seed)
+    x, y, z = rng.integers(12, size=(3, 150))
+    values, bad = {"x": x, "y": y, "tied with x": x, "z": z}, x + y + rng.integers(6, size=150) > 14
+    covered = np.ones(150, dtype=bool)
+
+    def gain(option):
+        outcomes = bad[covered & option.holds(values)]
+        return outcomes.sum() and outcomes.sum() * np.log2(outcomes.mean() / bad[covered].mean())
+
+    options = [Condition(*parts) for parts in product(values, ("<=", ">"), range(12))]
+    for condition in quality_rules._grow(values, bad, covered).conditions:
+        best = max(options, key=gain)
+        assert (condition.statistic, condition.comparison) == (best.statistic, best.comparison)
+        assert np.array_equal(covered & condition.holds(values), covered & best.holds(values))
+        covered = covered & condition.holds(values)
+    assert bad[covered].all()
+
+
+def test_of_equally_good_thresholds_the_upper_bound_is_taken():
+    x = np.arange(9)
+    [condition] = quality_rules._grow({"x": x}, (x < 2) | (x > 6), x >= 0).conditions
+    assert str(condition) == "x <= 1.5"
+
+
 def test_equal_statistics_give_no_rule():
-    assert cover({"x": np.ones(30)}, np.arange(30) % 2 == 0, 20, 3).rules == ()
+    assert cover({"x": np.ones(30)}, np.arange(30) % 2 == 0, 3).rules == ()
 
 
 def test_the_first_rule_that_holds_is_named_without_python_or_a_shuffle(spark):
