@@ -46,12 +46,11 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page.
 
-    As is usual with a blocklist, the URLs that it blocks are the model's positive examples and the
-    rest of the crawl its negative ones. Where no rule fits, it blocks what looks like the former.
+    The URLs that a rule fits are the labelled examples. All others have no label, and get the
+    verdict of the examples that the trees find them to resemble.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    blocked = F.col("verdict").eqNullSafe(BLOCK)
-    labelled = apply_rules(pages, URL_RULES).withColumn("blocked", blocked)
+    labelled = apply_rules(pages, URL_RULES).withColumn("blocked", F.col("verdict") == BLOCK)
     judged = judge_urls(pages, fit_url_model(labelled), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 

@@ -20,10 +20,10 @@ def lot(*columns: Column | str, seed: int = 0) -> Column:
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, *strata: str) -> DataFrame:
-    """At most ``max_rows`` of some distinct, narrow rows, or as many for each value of ``strata``.
+    """At most ``max_rows`` of some narrow rows, or as many for each value of ``strata``.
 
     Rows fall into shards at random, and each shard keeps the few with the least lots. Spark trims
-    such short lists before it shuffles them.
+    such short lists before it shuffles them. Copies of a row can fill only their own shard.
     """
     if max_rows < 1:
         raise ValueError(f"A sample needs room for a row, but max_rows is {max_rows}")

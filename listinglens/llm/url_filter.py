@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglens.llm.boosting import BoostedTrees, fit_boosted_trees
-from listinglens.llm.columns import let, named_struct, share, unused_name, with_fields
+from listinglens.llm.columns import let, lower_ascii, named_struct, share, unused_name, with_fields
 from listinglens.llm.sampling import bounded_sample, lot
 from listinglens.sources.workspace import materialize
 
@@ -57,9 +56,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     rule that fits wins, and of equally long ones the first. Without one, both columns are null.
     """
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
-    written_host = F.regexp_extract(url, _HOST_AND_PATH, 1)
     parts = named_struct(
-        host=F.translate(written_host, string.ascii_uppercase, string.ascii_lowercase),
+        host=lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)),
         path=F.regexp_extract(url, _HOST_AND_PATH, 2),
     )
     outcome = F.lit(None).cast("struct<rule: string, verdict: string>")
@@ -76,8 +74,8 @@ def fit_url_model(labelled: DataFrame, *, max_examples: int = 50_000) -> UrlMode
     Rows with a null in either are passed over. Without examples of both kinds, the model gives
     every URL the verdict that it saw, or allows all if it saw none.
     """
-    pairs = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna().distinct()
-    sample = materialize(apply_rules(bounded_sample(pairs, max_examples), []))
+    pairs = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna()
+    sample = materialize(apply_rules(bounded_sample(pairs, max_examples).distinct(), []))
     for_statistics = lot("url", seed=1) < _STATISTICS_SHARE
     counted = sample.where(for_statistics)
     blocked_share = counted.agg(F.avg("label")).first()[0] or 0.0
@@ -98,6 +96,7 @@ def judge_urls(
 
     Where no rule fits, the verdict is to block from ``threshold`` on. A null URL is judged as an
     empty one, a long one is read whole, and every row is judged by itself, without a shuffle.
+    Repeated rows fare alike, and no rows give no rows.
     """
     ruled = apply_rules(pages, rules)
     features = unused_name(ruled, "features")

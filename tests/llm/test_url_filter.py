@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from listinglens.llm import queries
 from listinglens.llm.definitions import URL_RULE_MATCHES
+from listinglens.llm.sampling import lot
 from listinglens.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -20,6 +25,7 @@ from listinglens.llm.url_filter import (
     lexical_features,
 )
 from tests.llm.corpus import counted, frame, prose, sql_rows, with_clashing_columns, write_tables
+from tests.llm.trees import plain_probability
 
 LABELLED = "url STRING, blocked BOOLEAN"
 RULED = {
@@ -105,3 +111,64 @@ def test_the_query_agrees_with_its_definition(spark, sample_dir, tmp_path):
     judged = queries.url_verdicts(spark, data_dir).drop("block_probability")
     ruled = judged.withColumn("verdict", F.when(F.col("rule").isNotNull(), F.col("verdict")))
     assert counted(ruled) == sql_rows(data_dir, URL_RULE_MATCHES)
+
+
+def plain_features(url):
+    _, host, path, query, _ = urlsplit(url)
+
+    def parts(text, separators):
+        return len(list(filter(None, re.split(separators, text))))
+
+    def bits(text):
+        return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
+
+    file_name = path.rpartition("/")[2]
+    return [
+        *map(len, (url, host, path, query)),
+        *(parts(host, "[.]"), parts(path, "/"), parts(query, "[&;]")),
+        *(host.count("-"), url.count("%"), len(file_name.partition(".")[2])),
+        *(sum(map(str.isdigit, text)) / len(text) for text in (url, host)),
+        *map(bits, (url, host)),
+    ]
+
+
+def plain_suffixes(url):
+    _, host, path, _, _ = urlsplit(url)
+    endings = [tuple(host.split(".")[-labels:]) for labels in (1, 2, 3)]
+    return list(enumerate([*endings, (endings[1], path.split("/")[1])]))
+
+
+def test_probabilities_equal_a_walk_of_the_trees_over_plain_features(spark):
+    rng = random.Random(1)
+    noisy = {url: blocked ^ (rng.random() < 0.2) for url, blocked in map(labelled_url, range(300))}
+    labelled = frame(spark, noisy.items(), LABELLED)
+    model = fit_url_model(labelled)
+    counting = labelled.where(lot("url", seed=1) < 0.4).collect()
+    seen = Counter(suffix for url, _ in counting for suffix in plain_suffixes(url))
+    blocked = Counter(suffix for url, label in counting if label for suffix in plain_suffixes(url))
+    prior = sum(label for _, label in counting) / len(counting)
+
+    probability = plain_probability(model.trees)
+    urls = [labelled_url(n)[0] + ["", "/a%20b.html"][n % 2] for n in range(1_000, 1_100)]
+    judged = judge_urls(frame(spark, zip(urls), "url STRING"), model)
+    rows = judged.withColumn("lexical", F.array(*lexical_features().values())).collect()
+    for row in rows:
+        assert row.lexical == pytest.approx(plain_features(row.url))
+        features = list(row.lexical)
+        for suffix in plain_suffixes(row.url):
+            features += [seen[suffix], (blocked[suffix] + 5 * prior) / (seen[suffix] + 5)]
+        assert row.block_probability == pytest.approx(probability(features))
+    assert len({row.block_probability for row in rows}) > 20
+
+
+def test_where_no_rule_fits_the_query_follows_the_trees(spark, tmp_path):
+    def machine_made(number):
+        return f"{random.Random(number).getrandbits(90):x}?a={number}&b=1&c=2"
+
+    blocked = [f"http://{prose(n, 1)}.example.com/en/{machine_made(n)}" for n in range(150)]
+    allowed = [f"http://www.example.com/en/{prose(n, 1)}" for n in range(150)]
+    allowed += [f"http://{prose(n, 1)}.{prose(n + 1, 1)}.com/{prose(n + 2, 1)}" for n in range(150)]
+    unruled = [f"http://ka.example.org/en/{machine_made(999)}", "http://ka.example.org/en/kako"]
+    pages = enumerate([*unruled, *blocked, *allowed])
+    judged = queries.url_verdicts(spark, write_tables(tmp_path, pages=pages)).where("rule IS NULL")
+    assert dict(judged.select("page_id", "verdict").collect()) == {0: BLOCK, 1: ALLOW}
