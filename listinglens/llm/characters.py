@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 from functools import cache
@@ -16,7 +15,6 @@ SEGMENT_CHARS = 1 << 18
 WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 # Scripts written without spaces, in which every character is taken as a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
-_WHITE_SPACE = re.compile(r"\s")
 
 # The constants of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -34,15 +32,11 @@ class Words(NamedTuple):
 def segments(text: str) -> Iterator[str]:
     """All of ``text`` in consecutive parts, at least one, so that arrays per character stay small.
 
-    Parts end before white space, unless there is none for another ``SEGMENT_CHARS`` characters.
+    Parts end anywhere. Whoever reads them carries over what the next one needs, so that no result
+    depends on ``SEGMENT_CHARS``.
     """
-    start = 0
-    while len(text) - start > 2 * SEGMENT_CHARS:
-        space = _WHITE_SPACE.search(text, start + SEGMENT_CHARS, start + 2 * SEGMENT_CHARS)
-        end = space.start() if space else start + 2 * SEGMENT_CHARS
-        yield text[start:end]
-        start = end
-    yield text[start:]
+    for start in range(0, max(len(text), 1), SEGMENT_CHARS):
+        yield text[start : start + SEGMENT_CHARS]
 
 
 def code_points(text: str) -> np.ndarray:
@@ -86,31 +80,38 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return scramble(hashes)
 
 
-def find_words(points: np.ndarray) -> Words:
-    """The runs of letters, marks and digits among code points."""
+def words_of(text: str) -> Words:
+    """The runs of letters, marks and digits in a text of any length."""
+    parts, offset, begun = [], 0, 0
+    for segment in segments(text):
+        (hashes, starts, ends), begun = _words_in(code_points(segment), begun)
+        parts.append(Words(hashes, starts + offset, ends + offset))
+        offset += len(segment)
+    if len(parts) == 1:
+        return parts[0]
+    # The parts of a word that spans segments have the same start, and their hashes add up.
+    hashes, starts, ends = map(np.concatenate, zip(*parts, strict=True))
+    firsts = np.flatnonzero(np.diff(starts, prepend=-1))
+    return Words(np.add.reduceat(hashes, firsts), starts[firsts], np.maximum.reduceat(ends, firsts))
+
+
+def _words_in(points: np.ndarray, begun: int) -> tuple[Words, int]:
+    """The words after ``begun`` characters of an open word, and the same number for the end."""
     inside = is_in_class(points, WORD_CHARACTER)
     joining = inside & ~is_in_class(points, _UNSPACED)
     continues = np.zeros(len(points) + 1, dtype=bool)
     continues[1:-1] = joining[:-1] & joining[1:]
     starts = np.flatnonzero(inside & ~continues[:-1])
     ends = np.flatnonzero(inside & ~continues[1:]) + 1
-
-    # A word's hash is the sum of a hash of each character together with its place in the word.
     lengths = ends - starts
-    firsts = np.cumsum(lengths) - lengths
-    characters = points[inside]
-    places = (np.arange(len(characters)) - np.repeat(firsts, lengths)).astype(np.uint64)
-    return Words(np.add.reduceat(scramble(places << 32 | characters), firsts), starts, ends)
-
+    if begun and joining[0]:
+        starts[0] = -begun
 
-def words_of(text: str) -> Words:
-    """:func:`find_words` for a text of any length."""
-    parts, offset = [], 0
-    for segment in segments(text):
-        hashes, starts, ends = find_words(code_points(segment))
-        parts.append((hashes, starts + offset, ends + offset))
-        offset += len(segment)
-    return Words(*map(np.concatenate, zip(*parts, strict=True)))
+    # A word's hash is the sum of a hash of each character together with its place in the word.
+    places = (np.flatnonzero(inside) - np.repeat(starts, lengths)).view(np.uint64)
+    hashes = np.add.reduceat(scramble(places << 32 | points[inside]), np.cumsum(lengths) - lengths)
+    is_open = len(points) and joining[-1]
+    return Words(hashes, starts, ends), int(ends[-1] - starts[-1]) if is_open else 0
 
 
 class HashIndex:

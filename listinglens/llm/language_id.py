@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from listinglens.sources.workspace import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
+_LETTER = regex.compile(r"\p{L}")
 _ORDERS = (2, 3, 4)
 # Each hash function is another 21 bits of an n-gram's 64-bit hash.
 _PROBES, _MAX_SLOT_BITS = 3, 21
@@ -76,14 +78,17 @@ def ngram_hashes(text: str) -> Iterator[np.ndarray]:
 
     They come by segments. A text without a letter has none.
     """
-    for segment in segments(text):
-        if not is_in_class(code_points(segment), r"\p{L}").any():
-            continue
-        points = code_points(f" {segment.casefold()} ")
+    if not _LETTER.search(text):
+        return
+    before = code_points("")
+    for segment in segments(f" {text.casefold()} "):
+        points = np.concatenate([before, code_points(segment)])
         letters = is_in_class(points, r"[\p{L}\p{M}]")
         follows_letter = np.concatenate([[True], letters[:-1]])
         spaced = np.where(letters, points, ord(" "))[letters | follows_letter].astype(np.uint64)
-        yield np.concatenate([window_hashes(spaced, order) for order in _ORDERS])
+        new = (window_hashes(spaced[max(len(before) - order + 1, 0) :], order) for order in _ORDERS)
+        yield np.concatenate(list(new))
+        before = spaced[1 - max(_ORDERS) :].astype(before.dtype)
 
 
 def fit_language_filters(
@@ -137,7 +142,8 @@ def identify_languages(
     accepted from ``min_score`` on: below, it is noise or in a language that was not learned.
 
     A text that is null, empty or without a letter is ``und`` with score 0 and not accepted, as is
-    every text if no language was learned. Every row is judged by itself, without a shuffle.
+    every text if no language was learned. Every row is judged by itself, without a shuffle, so
+    repeated rows fare alike and no rows give no rows. All n-grams count, however long the text.
     """
     returns = "lang_pred STRING, score DOUBLE"
     found = apply_to_text(docs.sparkSession, LanguageFilters.identify, filters, returns)

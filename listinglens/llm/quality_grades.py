@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from listinglens.llm.characters import (
     WORD_CHARACTER,
     code_points,
-    find_words,
     is_in_class,
     scramble,
     segments,
+    words_of,
 )
 from listinglens.llm.columns import named_struct, with_fields
 from listinglens.llm.ordinal_regression import SparseRows, fit_cumulative_link
@@ -74,14 +74,15 @@ def hashed_features(buckets: int, text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _terms(text: str) -> Iterator[np.ndarray]:
     """Hashes of each word, its initial, whether it echoes a recent one, and all between."""
-    for segment in segments(text):
-        points = code_points(segment)
-        words = find_words(points)
-        echoes = np.zeros(len(words.hashes), dtype=np.uint64)
-        for back in range(1, _ECHO_WORDS + 1):
-            echoes[back:] |= words.hashes[back:] == words.hashes[:-back]
+    words, offset = words_of(text), 0
+    echoes = np.zeros(len(words.hashes), dtype=bool)
+    for back in range(1, _ECHO_WORDS + 1):
+        echoes[back:] |= words.hashes[back:] == words.hashes[:-back]
+    for points in map(code_points, segments(text)):
+        here = slice(*words.starts.searchsorted([offset, offset + len(points)]))
         between = points[~is_in_class(points, WORD_CHARACTER)]
-        kinds = [words.hashes, points[words.starts], echoes, between]
+        kinds = [words.hashes[here], points[words.starts[here] - offset], echoes[here], between]
+        offset += len(points)
         tagged = [terms + np.uint64(kind << 32) for kind, terms in enumerate(kinds)]
         yield scramble(np.concatenate(tagged))
 
@@ -100,16 +101,19 @@ def fit_grade_model(
     The model is fitted on a random sample of whole documents: at most ``max_examples``, with at
     most ``max_feature_values`` non-zero features among them. ``penalty`` weighs the squared weights
     against the summed log loss. Null and contradictory ratings are passed over. If only one grade
-    occurs every text gets it, and without any rating every text gets grade 0.
+    occurs every text gets it, and without any rating every text gets grade 0. It is an error if
+    ``max_feature_values`` leaves no example of some grade in the sample.
     """
     features = apply_to_text(docs.sparkSession, hashed_features, buckets, _FEATURES)
     sample = with_fields(labelled_texts(docs, ratings, "grade", max_examples), features)
     sample = materialize(sample.drop("text").withColumn("lot", lot("doc_id", seed=1)))
-    sizes = sample.select("lot", F.size("buckets").alias("size")).toArrow().sort_by("lot")
+    sizes = sample.select("lot", "label", F.size("buckets").alias("size")).toArrow().sort_by("lot")
     too_many = sizes["lot"].to_numpy()[np.cumsum(sizes["size"]) > max_feature_values]
     examples = sample.where(F.col("lot") < too_many.min(initial=1.0)).toArrow().sort_by("lot")
 
     grades, levels = np.unique(examples["label"], return_inverse=True)
+    if lost := sorted(set(sizes["label"].to_pylist()) - set(grades.tolist())):
+        raise ValueError(f"max_feature_values leaves no example of the grades {lost}")
     if len(grades) < 2:
         return GradeModel(np.zeros(buckets), tuple(grades.tolist()) or (0,), ())
     used, columns = np.unique(pc.list_flatten(examples["buckets"]), return_inverse=True)
@@ -132,7 +136,7 @@ def grade_documents(
     The tail probability is that of ``min_grade`` or better, and a document is kept from
     ``min_probability`` on. A text without words, a null one too, has latent quality 0, so the
     thresholds alone give its grade; it is never kept. Every row is judged by itself on its whole
-    text, without a shuffle.
+    text, however long, without a shuffle. Repeated rows fare alike, and no rows give no rows.
     """
     score = apply_to_text(docs.sparkSession, GradeModel.latent_quality, model, "DOUBLE")
     latent = F.col("latent_quality")

@@ -15,16 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglens.llm.boosting import BoostedTrees, fit_boosted_trees
-from listinglens.llm.characters import WORD_CHARACTER
 from listinglens.llm.columns import named_struct, unused_name, with_fields
 from listinglens.llm.sampling import labelled_texts, lot
 from listinglens.llm.tasks import apply_to_text
-from listinglens.llm.toxicity_features import ABUSE, Describer, Lexicon
+from listinglens.llm.toxicity_features import ABUSE, Describer, Lexicon, Term, learnable_terms
 from listinglens.sources.workspace import materialize
 
 _FOLDS = 5
 _CALIBRATION_SHARE = 0.25
-_MAX_WORD_CHARS = 40
+# In scripts without spaces each character is a word, so runs of up to this many are learned too.
+_MAX_RUN_WORDS = 4
 # A learned word is in this many toxic examples, and its log odds this many standard errors above 0.
 _MIN_TOXIC_EXAMPLES = 2
 _MIN_Z_SCORE = 2.5
@@ -46,13 +46,14 @@ def fit_toxicity_model(
     *,
     word_lists: Mapping[str, Iterable[str]] = ABUSE,
     max_examples: int = 40_000,
-    max_learned_words: int = 50_000,
+    max_learned_words: int = 500_000,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents with a ``toxic`` of 0 or 1 in ``labels``.
 
-    Three quarters of them fit the trees, and the others the calibration. The lexicon has the
-    ``max_learned_words`` words that most clearly mark toxic examples. Null and contradictory labels
-    are passed over. Without examples of both kinds every text scores the label seen, or 0.
+    Three quarters of them fit the trees, and the others the calibration. The lexicon has all words
+    that clearly mark toxic examples. It is broadcast, so more than ``max_learned_words`` of them
+    are an error. Null and contradictory labels are passed over. Without examples of both kinds
+    every text scores the label seen, or 0.
     """
     sample = labelled_texts(docs, labels, "toxic", max_examples)
     sample = materialize(sample.withColumn("fold", (lot("doc_id", seed=1) * _FOLDS).cast("int")))
@@ -73,7 +74,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Calibration maps ranges of the trees' raw score to one value, so rank by the latter to break
     ties. A null text scores as an empty one, all of whose features are 0. Every row is judged by
-    itself, without a shuffle.
+    itself, however long, without a shuffle. Repeated rows fare alike, and no rows give no rows.
     """
     features = unused_name(docs, "features")
     described = with_fields(docs, named_struct(**{features: _vectors(docs, model.describer)[0]}))
@@ -97,8 +98,8 @@ def _calibrate(scored: DataFrame) -> IsotonicRegressionModel | None:
     return IsotonicRegression(**columns).fit(points)
 
 
-def _learn_words(sample: DataFrame, max_words: int) -> dict[str, list[float]]:
-    """Words with their log odds ratio without each fold, and then with all; 0 where it is weak."""
+def _learn_words(sample: DataFrame, max_words: int) -> dict[Term, list[float]]:
+    """Terms with their log odds ratio without each fold, and then with all; 0 where it is weak."""
     toxic = F.col("label") == 1
     # The fold numbered _FOLDS has no examples, so leaving it out leaves out nothing.
     variants = [F.col("fold") != fold for fold in range(_FOLDS + 1)]
@@ -108,23 +109,27 @@ def _learn_words(sample: DataFrame, max_words: int) -> dict[str, list[float]]:
     ]
     totals = sample.agg(*tallies).first()
 
-    def evidence(variant: int) -> tuple[Column, Column]:
-        """The log odds ratio and its z-score, with half an example added to each count."""
+    def evidence(variant: int) -> Column:
+        """The log odds ratio if it is clear, with half an example added to each count."""
         in_toxic, in_clean = F.col("toxic")[variant], F.col("clean")[variant]
         without = totals.toxic[variant] - in_toxic, totals.clean[variant] - in_clean
         a, b, c, d = (count + 0.5 for count in (in_toxic, in_clean, *without))
         log_odds = F.log(a * d / (b * c))
         z_score = log_odds / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
         clear = (in_toxic >= _MIN_TOXIC_EXAMPLES) & (z_score >= _MIN_Z_SCORE)
-        return F.when(clear & (log_odds >= _MIN_LOG_ODDS), log_odds).otherwise(0.0), z_score
+        return F.when(clear & (log_odds >= _MIN_LOG_ODDS), log_odds).otherwise(0.0)
 
-    words = F.regexp_extract_all(F.lower("text"), F.lit(f"{WORD_CHARACTER}+"), 0)
+    returns = "ARRAY<ARRAY<BIGINT>>"
+    terms = apply_to_text(sample.sparkSession, learnable_terms, _MAX_RUN_WORDS, returns)
     counts = (
-        sample.select("fold", "label", F.explode(F.array_distinct(words)).alias("word"))
-        .where(F.length("word") <= _MAX_WORD_CHARS)
-        .groupBy("word")
+        sample.select("fold", "label", F.posexplode(terms).alias("more_words", "hashes"))
+        .withColumn("hash", F.explode("hashes"))
+        .groupBy("more_words", "hash")
         .agg(*tallies)
     )
-    log_odds, z_scores = zip(*map(evidence, range(len(variants))), strict=True)
-    telling = counts.where(F.greatest(*log_odds) > 0).orderBy(z_scores[-1].desc(), "word")
-    return dict(telling.select("word", F.array(*log_odds)).take(max_words))
+    log_odds = F.array(*map(evidence, range(len(variants))))
+    telling = counts.where(F.array_max(log_odds) > 0).select("more_words", "hash", log_odds)
+    found = telling.take(max_words + 1)
+    if len(found) > max_words:
+        raise ValueError(f"Over {max_words} words mark toxic examples; raise max_learned_words")
+    return {Term(more_words + 1, hashed): odds for more_words, hashed, odds in found}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,9 +12,10 @@ from listinglens.llm.characters import (
     HashIndex,
     Words,
     code_points,
-    find_words,
     is_in_class,
     segments,
+    window_hashes,
+    words_of,
 )
 
 # Common English abuse, which gives the model a start while labels are few.
@@ -36,31 +38,55 @@ _LOOKALIKES = dict(zip("013457", "oieast", strict=True))
 _NEAR_WORDS = 5
 # Learned words with at least these log odds count as strong.
 _STRONG_LOG_ODDS = 3.0
+# No pattern of characters reaches further back than this.
+_CONTEXT_CHARS = 2
+
+
+class Term(NamedTuple):
+    """A sequence of ``words``, by its signed 64-bit hash."""
+
+    words: int
+    hash: int
+
+
+def learnable_terms(max_run_words: int, text: str) -> list[np.ndarray]:
+    """By length, the distinct hashes of a text's words and of its runs of one-character words."""
+    words = _plain_words(text)
+    longer_so_far = np.concatenate([[0], np.cumsum(words.ends - words.starts > 1)])
+    terms = [window_hashes(words.hashes, 1)]
+    for width in range(2, max_run_words + 1):
+        is_run = longer_so_far[width:] == longer_so_far[:-width]
+        terms.append(window_hashes(words.hashes, width)[is_run])
+    return [np.unique(hashes).view(np.int64) for hashes in terms]
 
 
 class Lexicon:
-    """Words with a row of weights each, found regardless of case and of digits used as letters."""
-
-    def __init__(self, weights: Mapping[str, Sequence[float]], width: int) -> None:
-        rows = {}
-        for word in sorted(weights):
-            hashes = _plain_words(word).hashes
-            if len(hashes) == 1:
-                rows[int(hashes[0])] = weights[word]
-        keys = sorted(rows)
-        self._index = HashIndex(np.array(keys, dtype=np.uint64))
-        self._weights = np.array([rows[key] for key in keys], dtype=float).reshape(len(keys), width)
+    """Words and phrases with a row of weights each, regardless of case and of digits as letters.
+
+    Entries that are thereby equal get the greater of each weight. One without a word is an error.
+    """
+
+    def __init__(self, weights: Mapping[str | Term, Sequence[float]], width: int) -> None:
+        terms = [_term_of(entry) if isinstance(entry, str) else entry for entry in weights]
+        hashes = np.array([term.hash for term in terms], dtype=np.int64).view(np.uint64)
+        keys, rows = np.unique(hashes, return_inverse=True)
+        self._index = HashIndex(keys)
+        self._lengths = {1, *(term.words for term in terms)}
+        self._weights = np.full((len(keys), width), -np.inf)
+        np.maximum.at(self._weights, rows, np.reshape(list(weights.values()), (-1, width)))
 
     @classmethod
     def of_lists(cls, lists: Iterable[Iterable[str]]) -> Lexicon:
-        """Weight i of a word is 1 if list i has it, else 0."""
+        """Weight i of an entry is 1 if list i has it, else 0."""
         sets = [set(words) for words in lists]
         return cls({word: [word in other for other in sets] for s in sets for word in s}, len(sets))
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the known words, and their rows."""
-        positions, rows = self._index.find(words.hashes)
-        return positions, self._weights[rows]
+        """The ascending positions at which entries start, and their rows."""
+        found = (self._index.find(window_hashes(words.hashes, n)) for n in self._lengths)
+        positions, rows = map(np.concatenate, zip(*found, strict=True))
+        order = positions.argsort(kind="stable")
+        return positions[order], self._weights[rows[order]]
 
 
 class Describer:
@@ -75,9 +101,12 @@ class Describer:
         return np.column_stack(np.broadcast_arrays(*self.features(text).values())).tolist()
 
     def features(self, text: str) -> dict[str, float | np.ndarray]:
-        counts = Counter()
+        counts, before = Counter(self._word_counts(text)), ""
         for segment in segments(text):
-            counts.update(self._word_counts(segment) | _character_counts(segment))
+            counts.update(_character_counts(before + segment))
+            if before:
+                counts.subtract(_character_counts(before))
+            before = (before + segment[-_CONTEXT_CHARS:])[-_CONTEXT_CHARS:]
         words, letters = max(counts["words"], 1), max(counts["letters"], 1)
         return {
             **{f"{name}_density": counts["listed", name] / words for name in self._list_names},
@@ -139,7 +168,14 @@ def _plain_words(text: str) -> Words:
     text = text.casefold()
     for digit, letter in _LOOKALIKES.items():
         text = text.replace(digit, letter)
-    return find_words(code_points(text))
+    return words_of(text)
+
+
+def _term_of(entry: str) -> Term:
+    words = _plain_words(entry).hashes
+    if not len(words):
+        raise ValueError(f"The lexicon entry {entry!r} has no word, so it could never be found")
+    return Term(len(words), int(window_hashes(words, len(words)).view(np.int64)[0]))
 
 
 def _is_near(positions: np.ndarray, others: np.ndarray, distance: int = _NEAR_WORDS) -> np.ndarray:

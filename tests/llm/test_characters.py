@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,13 +24,13 @@ def test_each_character_of_an_unspaced_script_is_a_word():
     assert words_of("ab漢字cd").ends.tolist() == [2, 3, 4, 6]
 
 
-def test_segments_cover_a_text_without_parting_words(monkeypatch):
-    text = prose(1, words=200)
+@pytest.mark.parametrize("size", [1, 2, 7, 20])
+def test_words_do_not_depend_on_where_segments_end(monkeypatch, size):
+    text = f"{prose(1, words=50)}   ab漢字cd {'x' * 100}é!"
     whole = words_of(text)
-    monkeypatch.setattr(characters, "SEGMENT_CHARS", 20)
-    assert "".join(segments(text)) == text and max(map(len, segments(text))) <= 40
+    monkeypatch.setattr(characters, "SEGMENT_CHARS", size)
+    assert "".join(segments(text)) == text and max(map(len, segments(text))) == size
     assert all(map(np.array_equal, words_of(text), whole))
-    assert list(map(len, segments("x" * 100))) == [40, 40, 20]
 
 
 def test_the_index_finds_just_its_keys():

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
+import regex
 
-from listinglens.llm import queries
+from listinglens.llm import characters, queries
 from listinglens.llm.language_id import (
     LanguageFilters,
     fit_language_filters,
@@ -42,6 +45,42 @@ def test_the_filters_agree_with_exact_sets_but_for_false_positives():
     assert hits[:9] / 2_000 == pytest.approx(filters.false_positive_rates[:9], abs=0.04)
 
 
+def ngrams_of(text):
+    spaced = regex.sub(r"[^\p{L}\p{M}]+", " ", f" {text.casefold()} ")
+    return Counter(spaced[i : i + n] for n in (2, 3, 4) for i in range(len(spaced) - n + 1))
+
+
+def test_predictions_equal_those_of_exact_sets_of_ngrams(spark, tmp_path):
+    names = list(SYLLABLES)
+    labelled = [(n, prose(n, 300, names[n % 3]), names[n % 3]) for n in (0, 1, 2, 3, 4, 6)]
+    mixtures = (f"{prose(n, 150, names[n % 3])}, {prose(n, n, names[n % 2])}!" for n in range(60))
+    rows = [*labelled, *((n, text, None) for n, text in enumerate(mixtures, 100))]
+    counts = {name: Counter() for name in names}
+    for _, text, language in labelled:
+        counts[language] += ngrams_of(text)
+    shares = [{gram: n / own.total() for gram, n in own.items()} for own in counts.values()]
+    members = {
+        name: {gram for gram in own if own[gram] >= 0.2 * max(s.get(gram, 0) for s in shares)}
+        for name, own in zip(names, shares)
+    }
+
+    predicted = queries.document_languages(spark, write_tables(tmp_path, documents=rows))
+    for (_, text, _), row in zip(rows, sorted(predicted.collect()), strict=True):
+        grams = ngrams_of(text)
+        known = {name: sum(grams[gram] for gram in members[name]) for name in names}
+        assert row.lang_pred == max(known, key=known.get)
+        assert row.score == pytest.approx(max(known.values()) / grams.total(), abs=0.02)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 50])
+def test_ngrams_do_not_depend_on_where_segments_end(monkeypatch, size):
+    text = f"123 ... {prose(1, 20, 'sv')} ß{' ' * 60}x"
+    whole = np.sort(next(ngram_hashes(text)))
+    monkeypatch.setattr(characters, "SEGMENT_CHARS", size)
+    assert np.array_equal(np.sort(np.concatenate(list(ngram_hashes(text)))), whole)
+    assert len(whole) == ngrams_of(text).total()
+
+
 def test_a_crowded_filter_does_not_win_by_its_false_positives():
     text = prose(1, 400, "sv")
     own = np.unique(next(ngram_hashes(text)))[::2]

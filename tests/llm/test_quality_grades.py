@@ -53,11 +53,11 @@ def test_known_weights_and_thresholds_are_recovered():
 
 def test_features_have_unit_length_and_cover_every_segment(monkeypatch):
     buckets, values = hashed_features(1 << 18, rated_text(1))
-    monkeypatch.setattr(characters, "SEGMENT_CHARS", 200)
+    monkeypatch.setattr(characters, "SEGMENT_CHARS", 3)
     in_parts = hashed_features(1 << 18, rated_text(1))
     assert np.linalg.norm(values) == pytest.approx(1)
     assert in_parts[0].tolist() == buckets.tolist()
-    assert in_parts[1] == pytest.approx(values, abs=0.02)
+    assert in_parts[1].tolist() == values.tolist()
 
 
 def test_unseen_texts_get_their_grades(spark, model):
@@ -75,13 +75,48 @@ def test_odd_rows(spark, model):
     assert grade_documents(docs.limit(0), model, min_grade=1).isEmpty()
 
 
-@pytest.mark.parametrize(
-    ("grades", "max_values", "expected"), [([], 1_000, 0), ([3, 3], 1_000, 3), ([3, 4], 10, 0)]
-)
-def test_fewer_than_two_grades_in_the_sample_give_a_constant(spark, grades, max_values, expected):
+def test_the_fit_and_the_grades_equal_those_of_a_dense_likelihood(spark):
+    rng, texts, buckets, penalty = random.Random(1), list(map(rated_text, range(200))), 64, 0.02
+    levels = np.array([n % 4 if rng.random() < 0.7 else rng.randrange(4) for n in range(200)])
+    dense = np.array([np.bincount(*hashed_features(buckets, text), buckets) for text in texts])
+
+    def chances(point):
+        at_most = 1 / (1 + np.exp((dense @ point[:buckets])[:, None] - point[buckets:]))
+        return np.diff(at_most, prepend=0, append=1)
+
+    def loss(point):
+        log_likelihood = np.log(chances(point)[np.arange(200), levels]).sum()
+        return penalty / 2 * point[:buckets] @ point[:buckets] - log_likelihood
+
+    def slope(function, point):
+        steps = 1e-3 * np.eye(len(point))
+        return np.array([function(point + step) - function(point - step) for step in steps]) / 2e-3
+
+    best = np.concatenate([np.zeros(buckets), [-1, 0, 1]])
+    for _ in range(4):
+        best -= np.linalg.solve(slope(lambda point: slope(loss, point), best), slope(loss, best))
+
+    docs = docs_of(spark, enumerate(texts))
+    ratings = frame(spark, enumerate(GRADES[level] for level in levels), RATINGS)
+    model = fit_grade_model(docs, ratings, buckets=buckets, penalty=penalty)
+    fitted = np.concatenate([model.weights, model.thresholds])
+    assert loss(fitted) == pytest.approx(loss(best), rel=1e-3)
+    graded = grade_documents(docs, model, min_grade=4).toPandas().sort_values("doc_id")
+    assert graded.expected_grade.to_numpy() == pytest.approx(chances(fitted) @ GRADES)
+    assert graded.tail_probability.to_numpy() == pytest.approx(chances(fitted)[:, 2:].sum(axis=1))
+
+
+def test_a_bound_that_empties_the_sample_is_refused(spark):
+    docs, ratings = docs_of(spark, [(0, prose(0))]), frame(spark, [(0, 3)], RATINGS)
+    with pytest.raises(ValueError, match=r"max_feature_values .* \[3\]"):
+        fit_grade_model(docs, ratings, max_feature_values=10)
+
+
+@pytest.mark.parametrize(("grades", "expected"), [([], 0), ([3, 3], 3)])
+def test_fewer_than_two_grades_in_the_sample_give_a_constant(spark, grades, expected):
     docs = docs_of(spark, [(0, prose(0)), (1, prose(1))])
     ratings = frame(spark, enumerate(grades), RATINGS)
-    model = fit_grade_model(docs, ratings, max_feature_values=max_values)
+    model = fit_grade_model(docs, ratings, max_feature_values=1_000)
     assert counted(grade_documents(docs, model, min_grade=1), "expected_grade") == {(expected,): 2}
 
 

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import defaultdict
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from listinglens.llm import queries
+from listinglens.llm import characters, queries, toxicity
 from listinglens.llm.tables import read_table
 from listinglens.llm.toxicity import fit_toxicity_model, score_toxicity
-from listinglens.llm.toxicity_features import ABUSE, Describer, Lexicon
+from listinglens.llm.toxicity_features import ABUSE, SECOND_PERSON, Describer, Lexicon
 from tests.llm.corpus import counted, docs_of, frame, odd_rows, prose, with_clashing_columns
+from tests.llm.trees import plain_probability
 
 LABELS = "doc_id BIGINT, toxic INT"
 INVENTED_SLURS = ["zorp", "blegh", "snarf", "gruxx"]
@@ -46,6 +51,82 @@ def test_features_by_hand():
     assert not np.any(describer.vectors(""))
 
 
+def plain_features(text, learned):
+    words = re.findall("[a-z0-9]+", text.lower().translate(str.maketrans("013457", "oieast")))
+    listed = [any(word in entries for entries in ABUSE.values()) for word in words]
+    odds = [learned.get(word, 0) for word in words]
+    strong, readers = [each >= 3 for each in odds], [word in SECOND_PERSON for word in words]
+    near = [any(readers[max(i - 5, 0) : i + 6]) for i in range(len(words))]
+    shapes = "".join("x" if len(word) == 1 else "-" for word in words)
+
+    def rate(pattern, within=text):
+        return len(re.findall(f"(?={pattern})", within)) / len(words)
+
+    return [
+        *(np.mean([word in entries for word in words]) for entries in ABUSE.values()),
+        *(sum(listed), np.mean(listed), np.mean(np.array(odds) > 0)),
+        *(sum(strong), np.mean(strong), np.mean(odds), np.mean(readers)),
+        np.mean(np.logical_or(listed, strong) & near),
+        sum(map(str.isupper, text)) / sum(map(str.isalpha, text)),
+        *map(rate, ("[!?]", r"[^\w\s]", "[A-Za-z][0-9*@$#!][A-Za-z]", r"([A-Za-z])\1\1")),
+        *(rate("xxx", shapes), len(words)),
+    ]
+
+
+@pytest.mark.parametrize("segment_chars", [1, 2, 5, characters.SEGMENT_CHARS])
+def test_features_equal_plain_counts_wherever_segments_end(monkeypatch, segment_chars):
+    monkeypatch.setattr(characters, "SEGMENT_CHARS", segment_chars)
+    learned, rng = {"zorp": 4.0, "meh": 2.0, "idiot": 5.0}, random.Random(1)
+    describer = Describer(ABUSE, Lexicon({word: [odds] for word, odds in learned.items()}, 1))
+    choices = [*"YOU id1ot Zorp!! sooo x y z kill? meh f*ck damn,".split(), *prose(1, 9).split()]
+    for _ in range(10):
+        text = " ".join(rng.choices(choices, k=40))
+        assert describer.vectors(text) == [pytest.approx(plain_features(text, learned))]
+
+
+def test_every_lexicon_entry_is_found_or_refused():
+    lists = {"insult": ["笨蛋", "Zorp off", "z" * 60], "threat": ["ZORP 0FF"]}
+    features = Describer(lists, Lexicon({}, 1)).features(f"你是笨蛋 zorp-off {'z' * 60} 蛋笨 zorp")
+    assert (features["insult_density"], features["threat_density"]) == (3 / 10, 1 / 10)
+    with pytest.raises(ValueError, match="no word"):
+        Lexicon({"!!": [1.0]}, 1)
+
+
+def test_insults_without_spaces_and_very_long_ones_are_learned(spark):
+    def text(number):
+        """All texts have both characters of the insult, but only toxic ones in that order."""
+        filler = "".join(random.Random(number).choices("天地山水日月人口手木", k=30))
+        ending = ["笨蛋", "蛋笨", f"蛋笨{'zorp' * 15}", f"蛋笨{'kako' * 15}"][number % 4]
+        return filler[:15] + ending + filler[15:]
+
+    docs = docs_of(spark, [(n, text(n)) for n in range(500)])
+    labels = frame(spark, [(n, 1 - n % 2) for n in range(400)], LABELS)
+    unseen = score_toxicity(docs.where("doc_id >= 400"), fit_toxicity_model(docs, labels))
+    assert all((row.score > 0.5) == (row.doc_id % 2 == 0) for row in unseen.collect())
+    with pytest.raises(ValueError, match="max_learned_words"):
+        fit_toxicity_model(docs, labels, max_learned_words=1)
+
+
+def test_scores_equal_a_walk_of_the_trees_and_pooled_violators(spark, model):
+    unseen = frame(spark, map(example, range(5_000, 5_500)), "text STRING, label INT")
+    calibration = toxicity._calibrate(score_toxicity(unseen, model))
+    rows = score_toxicity(unseen, replace(model, calibration=calibration)).collect()
+    probability, outcomes = plain_probability(model.trees), defaultdict(list)
+    for row in rows:
+        assert row.raw_score == pytest.approx(probability(*model.describer.vectors(row.text)))
+        outcomes[row.raw_score].append(row.label)
+
+    pools = []
+    for raw_score in sorted(outcomes):
+        scores, labels = [raw_score], outcomes[raw_score]
+        while pools and np.mean(pools[-1][1]) > np.mean(labels):
+            scores, labels = (lower + own for lower, own in zip(pools.pop(), (scores, labels)))
+        pools.append((scores, labels))
+    assert 2 < len(pools) < len(outcomes)
+    calibrated = {raw_score: np.mean(labels) for scores, labels in pools for raw_score in scores}
+    assert [row.score for row in rows] == pytest.approx([calibrated[row.raw_score] for row in rows])
+
+
 def test_the_end_of_a_long_text_is_read():
     features = Describer(ABUSE, Lexicon({}, 1)).features(f"{prose(1, 100_000)} idiot")
     assert (features["words"], features["listed_words"]) == (100_001, 1)
@@ -75,8 +156,9 @@ def test_without_both_kinds_of_examples_the_score_is_constant(spark, labels, sco
     assert counted(score_toxicity(docs, model), "score") == {(score,): 20}
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_dir):
+def test_held_out_accuracy_on_the_larger_sample(spark, sample_dir):
+    sample_dir = str(Path(sample_dir).with_name("sf0.1"))
     scored = queries.toxicity_scores(spark, sample_dir).where("held_out")
     labelled = scored.join(read_table(spark, sample_dir, "labels"), "doc_id")
     outcomes = counted(labelled, "predicted", "toxic")
-    assert outcomes[1, 1] > outcomes[1, 0] + outcomes[0, 1]
+    assert outcomes[1, 1] > 9 * max(outcomes[1, 0], outcomes[0, 1])
