@@ -1,28 +1,39 @@
 """Finding benchmark items in training documents, also where some of their words were edited.
 
-An item that occurs with at most k edits, cut into k + 1 pieces, has one piece that no edit touched.
+An item that occurs with at most k edits has, of any k + 1 disjoint pieces, one that is untouched.
 So documents are searched for the pieces exactly, and only the surroundings of a hit are compared
 with the item, by the bit-parallel edit distance of Myers (1999). No occurrence is missed, and the
 corpus is not shuffled.
+
+Benchmarks are written from templates, whose phrases would call up thousands of items at once. So
+an item's pieces are taken where few other items have them, and before any comparison, items are
+ruled out in bulk if more than k of their words are nowhere near the hit.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listinglens.llm.characters import HashIndex, window_hashes, words_of
-from listinglens.llm.columns import named_struct, with_fields
+from listinglens.llm.characters import HashIndex, ranges, window_hashes, words_of
+from listinglens.llm.columns import named_struct, unused_name, with_fields
+from listinglens.llm.identity import document_key
+from listinglens.llm.lookups import with_lookup
 from listinglens.llm.tasks import apply_to_text
 from listinglens.sources.workspace import materialize
 
 _LEAKS = "ARRAY<STRUCT<item_id BIGINT, edits INT, start INT, end INT>>"
+# Each width of piece costs a pass over every text, and wider ones than this are no rarer.
+_MAX_PIECE_WORDS = 8
+# A piece that stands no more often than this among all items is as good as unique.
+_FEW_SHARERS = 4
+_STRETCH_WORDS = 256
 
 
 class Occurrence(NamedTuple):
@@ -34,12 +45,7 @@ class Occurrence(NamedTuple):
 
 
 def find_leaks(
-    docs: DataFrame,
-    items: DataFrame,
-    *,
-    error_rate: float = 0.2,
-    min_item_words: int = 5,
-    max_block_chars: int = 20_000_000,
+    docs: DataFrame, items: DataFrame, *, error_rate: float = 0.2, max_block_chars: int = 20_000_000
 ) -> DataFrame:
     """``docs`` with ``leaks``, the ``items`` (``item_id, text``) in it, and ``contaminated``.
 
@@ -48,23 +54,36 @@ def find_leaks(
     replaced words. For each such item, by id, ``leaks`` holds ``item_id, edits, start, end``: the
     closest passage as a half-open range of characters, the earliest if several tie.
 
-    Items of fewer than ``min_item_words`` words, null and empty ones too, prove nothing and match
-    nothing. Repeated items count once. Null and empty documents are clean, long ones are searched
-    whole, and every row is judged by itself, whatever its id. Without items all rows are clean.
+    Every item that has a word is searched, however short; null and empty ones match nothing, and
+    repeated ones count once. Null and empty documents are clean, long ones are searched whole, and
+    every row is judged by itself, whatever its id. Without items all rows are clean, and no rows
+    give no rows.
 
-    Items are broadcast in blocks of at most ``max_block_chars`` characters, and each block takes
-    one pass over the documents. An item that no block can hold is an error.
+    Items are broadcast in blocks of at most ``max_block_chars`` characters. Each block takes one
+    pass over the documents, of which only the leaks are stored. An item that no block can hold is
+    an error.
     """
-    if not 0 <= error_rate < 1 or min_item_words < 1:
-        raise ValueError("error_rate must lie in [0, 1), and min_item_words must be positive")
-    docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, block in enumerate(_blocks(items, max_block_chars)):
-        if number:
-            docs = materialize(docs)
-        index = PieceIndex(block, error_rate, min_item_words)
-        found = apply_to_text(docs.sparkSession, PieceIndex.leaks_in, index, _LEAKS)
-        docs = with_fields(docs, named_struct(leaks=F.sort_array(F.concat("leaks", found))))
-    return docs.withColumn("contaminated", F.size("leaks") > 0)
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must lie in [0, 1)")
+
+    def search(block: Sequence[tuple[int | None, str]]) -> Column:
+        index = PieceIndex(block, error_rate)
+        return F.sort_array(apply_to_text(docs.sparkSession, PieceIndex.leaks_in, index, _LEAKS))
+
+    def stored_leaks(block: Sequence[tuple[int | None, str]]) -> DataFrame:
+        searched = with_fields(docs, named_struct(document=document_key(), leaks=search(block)))
+        hits = searched.select("document", "leaks").where(F.size("leaks") > 0)
+        return materialize(hits.distinct())
+
+    blocks = _blocks(items, max_block_chars)
+    leaks, further = search(next(blocks, [])), unused_name(docs, "further_leaks")
+    if stored := list(map(stored_leaks, blocks)):
+        by_document = reduce(DataFrame.union, stored).groupBy("document")
+        found = by_document.agg(F.flatten(F.collect_list("leaks")))
+        docs = with_lookup(docs, document_key(), found, further)
+        leaks = F.sort_array(F.concat(leaks, F.coalesce(further, F.array())))
+    searched = with_fields(docs, named_struct(leaks=leaks)).drop(further)
+    return searched.withColumn("contaminated", F.size("leaks") > 0)
 
 
 def _blocks(items: DataFrame, max_chars: int) -> Iterator[list[tuple[int | None, str]]]:
@@ -83,67 +102,119 @@ def _blocks(items: DataFrame, max_chars: int) -> Iterator[list[tuple[int | None,
 
 
 class PieceIndex:
-    """Items as word hashes, and the pieces of all of them by hash."""
-
-    def __init__(
-        self, items: Sequence[tuple[int | None, str]], error_rate: float, min_words: int
-    ) -> None:
-        self._items: list[tuple[int | None, np.ndarray, int]] = []
-        self._widths: set[int] = set()
-        hashes, sources = [], []
-        for item_id, text in items:
-            words = words_of(text.casefold()).hashes
-            if len(words) < min_words:
-                continue
-            budget = int(error_rate * len(words))
-            cuts = [len(words) * piece // (budget + 1) for piece in range(budget + 2)]
-            windows = {width: window_hashes(words, width) for width in set(np.diff(cuts).tolist())}
-            hashes += [windows[end - start][start] for start, end in pairwise(cuts)]
-            sources += [(len(self._items), start) for start in cuts[:-1]]
-            self._widths.update(windows)
-            self._items.append((item_id, words, budget))
-        hashes = np.array(hashes, dtype=np.uint64)
-        order = np.argsort(hashes)
-        self._hashes, self._sources = hashes[order], np.array(sources, dtype=np.int32)[order]
-        self._pieces = HashIndex(self._hashes)
+    """The words of some items, one item after the other, and the pieces of all of them by hash."""
+
+    def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float) -> None:
+        hashed = ((item_id, words_of(text.casefold()).hashes) for item_id, text in items)
+        worded = [(item_id, words) for item_id, words in hashed if len(words)]
+        self._item_ids = [item_id for item_id, _ in worded]
+        self._lengths = np.array([len(words) for _, words in worded], dtype=np.int64)
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._budgets = (error_rate * self._lengths).astype(np.int64)
+        words = np.concatenate([np.empty(0, dtype=np.uint64), *(words for _, words in worded)])
+        self._vocabulary, numbers = np.unique(words, return_inverse=True)
+        self._known_words, self._numbers = HashIndex(self._vocabulary), numbers.astype(np.int32)
+        self._index_pieces(words)
 
     def leaks_in(self, text: str) -> list[tuple[int | None, int, int, int]]:
         words = words_of(text.casefold())
         leaks = []
         for item, anchors in self._anchors(words.hashes).items():
-            item_id, pattern, budget = self._items[item]
-            best = _verify(pattern.tolist(), budget, words.hashes, sorted(anchors))
+            pattern = self._vocabulary[self._numbers[self._span(item)]].tolist()
+            best = _verify(pattern, int(self._budgets[item]), words.hashes, sorted(anchors))
             if best is not None:
                 span = _before_folding(text, words.starts[best.start], words.ends[best.end - 1])
-                leaks.append((item_id, best.edits, *span))
+                leaks.append((self._item_ids[item], best.edits, *span))
         return leaks
 
+    def _span(self, item: int) -> slice:
+        return slice(self._starts[item], self._starts[item] + self._lengths[item])
+
+    def _index_pieces(self, words: np.ndarray) -> None:
+        @cache
+        def windows(width: int) -> tuple[np.ndarray, np.ndarray]:
+            """The hash of the window at each word, and how often it stands among all items."""
+            hashes = window_hashes(words, width)
+            _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            return hashes, counts[kinds]
+
+        self._widths, hashes, sources = set(), [], []
+        for item, budget in enumerate(self._budgets.tolist()):
+            span = self._span(item)
+            width, offsets = _rare_pieces(lambda width: windows(width)[1], span, budget + 1)
+            self._widths.add(width)
+            hashes += windows(width)[0][span][offsets].tolist()
+            sources += [(item, offset) for offset in offsets]
+        hashes = np.array(hashes, dtype=np.uint64)
+        distinct, self._sharers = np.unique(hashes, return_counts=True)
+        self._pieces = HashIndex(distinct)
+        self._first_sources = np.cumsum(self._sharers) - self._sharers
+        self._sources = np.array(sources, dtype=np.int32)[np.argsort(hashes)]
+
     def _anchors(self, words: np.ndarray) -> dict[int, set[int]]:
-        """For each item with a piece among the words, where it would start if it had no edits."""
-        anchors = defaultdict(set)
+        """For each item that may lie around a hit, where it would start if it had no edits."""
+        stretches = defaultdict(lambda: defaultdict(list))
         for width in self._widths:
-            positions, firsts = self._pieces.find(window_hashes(words, width))
-            for position, first in zip(positions.tolist(), firsts.tolist(), strict=True):
-                end = np.searchsorted(self._hashes, self._hashes[first], side="right")
-                for item, offset in self._sources[first:end].tolist():
-                    anchors[item].add(position - offset)
+            positions, pieces = self._pieces.find(window_hashes(words, width))
+            for position, piece in zip(positions.tolist(), pieces.tolist(), strict=True):
+                stretches[position - position % _STRETCH_WORDS][piece].append(position)
+
+        anchors = defaultdict(set)
+        for start, hits in stretches.items():
+            pieces = np.array(list(hits))
+            sources = self._sources[ranges(self._first_sources[pieces], self._sharers[pieces])]
+            possible = self._have_enough_words(sources[:, 0], words, start)
+            pieces = np.repeat(pieces, self._sharers[pieces])[possible].tolist()
+            for piece, (item, offset) in zip(pieces, sources[possible].tolist(), strict=True):
+                anchors[item].update(position - offset for position in hits[piece])
         return anchors
 
+    def _have_enough_words(self, items: np.ndarray, words: np.ndarray, start: int) -> np.ndarray:
+        """Which items can overlap a stretch: each word that is nowhere near it costs an edit."""
+        items, places = np.unique(items, return_inverse=True)
+        lengths, budgets = self._lengths[items], self._budgets[items]
+        reach = (lengths + budgets).max()
+        near = words[max(start - reach, 0) : start + _STRETCH_WORDS + reach]
+        is_absent = np.ones(len(self._vocabulary), dtype=bool)
+        is_absent[self._known_words.find(near)[1]] = False
+        absent = is_absent.take(self._numbers.take(ranges(self._starts[items], lengths)))
+        edits = np.add.reduceat(absent, np.cumsum(lengths) - lengths, dtype=np.int32)
+        return (edits <= budgets)[places]
+
+
+def _rare_pieces(
+    frequencies: Callable[[int], np.ndarray], item: slice, count: int
+) -> tuple[int, list[int]]:
+    """The width and offsets of ``count`` disjoint pieces: as rare as can be, and then as wide."""
+    widest = min((item.stop - item.start) // count, _MAX_PIECE_WORDS)
+    most_sharers = _FEW_SHARERS
+    while True:
+        # A single word that is rare among the items may still be common in a corpus.
+        for width in range(widest, min(widest, 2) - 1, -1):
+            is_rare = frequencies(width)[item.start : item.stop - width + 1] <= most_sharers
+            offsets = []
+            for offset in np.flatnonzero(is_rare).tolist():
+                if not offsets or offset >= offsets[-1] + width:
+                    offsets.append(offset)
+            if len(offsets) >= count:
+                return width, offsets[-count:]
+        most_sharers *= _FEW_SHARERS
+
 
 def _verify(
     pattern: list[int], budget: int, words: np.ndarray, anchors: list[int]
 ) -> Occurrence | None:
     """The closest occurrence around sorted anchors. Overlapping surroundings are read once."""
-    ranges: list[list[int]] = []
+    spans: list[list[int]] = []
     for anchor in anchors:
         start, end = max(anchor - budget, 0), anchor + len(pattern) + budget
-        if ranges and start <= ranges[-1][1]:
-            ranges[-1][1] = end
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = end
         else:
-            ranges.append([start, end])
+            spans.append([start, end])
     occurrences = (
         Occurrence(found.edits, start + found.start, start + found.end)
-        for start, end in ranges
+        for start, end in spans
         if (found := closest_occurrence(pattern, words[start:end].tolist(), budget))
     )
     return min(occurrences, default=None)

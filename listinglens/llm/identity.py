@@ -1,11 +1,12 @@
-"""Telling documents apart in a table whose ids may be null or repeated."""
+"""Telling documents apart, and tracing them back, in tables whose ids may be null or repeated."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listinglens.llm.columns import named_struct, unused_name
+from listinglens.llm.columns import named_struct
+from listinglens.llm.lookups import with_lookup
 
 _LAST_ID = (1 << 63) - 1
 
@@ -16,7 +17,25 @@ def document_key() -> Column:
     return named_struct(id=doc_id, text_hash=F.xxhash64("text"))
 
 
-def with_lookup(docs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """``docs`` with the column ``name``: its value among ``document, value``, else null."""
-    key = unused_name(docs, "document")
-    return docs.join(values.toDF(key, name), document_key() == F.col(key), "left").drop(key)
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id, document, text``: for each of ``docs`` that has lost lines, its key and full text.
+
+    The original is the row with the same id, provided that it has all of the document's lines and
+    more. A null id, or one that ``originals`` gives to several texts, leads to none. Only hashes of
+    lines are shuffled to find out.
+    """
+
+    def outlines(rows: DataFrame) -> DataFrame:
+        lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+        outline = named_struct(document=document_key(), lines=lines).alias("outline")
+        return rows.where(F.col("doc_id").isNotNull()).select("doc_id", outline)
+
+    now, before = F.col("outline"), F.col("before")
+    by_id = outlines(originals).groupBy("doc_id")
+    by_id = by_id.agg(F.min(now).alias("before"), F.max(now.document).alias("last_document"))
+    traced = outlines(docs).join(by_id.where(before.document == F.col("last_document")), "doc_id")
+    has_no_new_line = F.size(F.array_except(now.lines, before.lines)) == 0
+    cut = traced.where((F.size(now.lines) < F.size(before.lines)) & has_no_new_line)
+    keys = cut.select(before.document, now.document).distinct()
+    texts = originals.select("doc_id", "text")
+    return with_lookup(texts, document_key(), keys, "document", "inner")

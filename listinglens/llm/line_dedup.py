@@ -1,45 +1,58 @@
 """Removing runs of lines that recur anywhere in a corpus, in built-in Spark functions alone.
 
-A window of a few lines slides over each text, and each of its positions gives a chunk. A passage
-thus has the same chunks wherever it stands, and they cover all its lines. Only chunk hashes are
-counted over the corpus; bytes are compared where a hash recurs, and later copies merge into runs.
+A hash rolls over the hashes of a text's lines, a *window* of a few lines at a time. The stretches
+in which it recurs in the corpus are cut into *chunks* wherever it is a multiple of the mean chunk
+length. Content alone thus sets the boundaries, however a passage is shifted. Only these chunks are
+shuffled, and later ones with the very same bytes go.
+
+The edge of a copy may lie inside a longer chunk of its original. So the few chunks that are the
+first of their kind are compared once more, window by window, and copies go to their last line.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglens.llm.columns import indexes, let, named_struct, unused_name, with_fields
-from listinglens.llm.identity import document_key, with_lookup
+from listinglens.llm.identity import document_key
+from listinglens.llm.lookups import with_lookup
 from listinglens.operators.joins import in_lanes, small_side
-from listinglens.sources.workspace import materialize
+from listinglens.sources.workspace import materialize, store
 
 MAX_COPIES_IN_ONE_LANE = 200
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, *, min_lines: int = 2, min_bytes: int = 50
+    docs: DataFrame, *, min_lines: int = 2, min_bytes: int = 50, mean_chunk_lines: int = 16
 ) -> DataFrame:
     """``docs`` with repeated runs cut from ``text``, ``removed_chunks`` and ``removed_lines``.
 
-    Any ``min_lines`` consecutive lines are a chunk; lines end at ``\\n``. Of the chunks with equal
-    bytes, the first is the earliest in the document with the least ``doc_id``, null ids last, and
-    those that begin after its end are copies. Copies that overlap or adjoin form one run, wherever
-    their firsts stand. A run goes if it has at least ``min_bytes`` without line ends, and
-    ``removed_chunks`` counts those runs.
+    Lines end at ``\\n``. Blank ones neither count nor separate, and go only from inside a run. A
+    chunk has at least ``min_lines``. Of those with equal bytes, the first is the earliest in the
+    document with the least ``doc_id``, null ids last, and those that begin after its end are
+    copies. Copies that overlap or adjoin form one run, wherever their firsts stand. A run goes if
+    it has ``min_bytes`` without line ends, and ``removed_chunks`` counts those runs.
+    ``mean_chunk_lines`` only affects the cost.
 
-    Every row is returned. Null, empty and single-line texts are unchanged, and a later copy of a
-    whole text may become empty. Rows with the same id and text are one document and fare alike.
+    Every row is returned, and no rows give no rows. Null, empty and single-line texts are
+    unchanged, long ones are read whole, and a later copy of a whole text may become empty. Rows
+    with the same id and text are one document and fare alike.
 
-    The texts are read three times. Their chunks are joined with the recurring hashes, and they
-    themselves with the ranges to remove; either list is broadcast if it is measured to fit.
+    Texts that share nothing with others are not shuffled; see :mod:`~listinglens.llm.lookups`.
     """
-    if min_lines < 2:
-        raise ValueError("A chunk has at least two lines")
-    copies = _later_copies(_chunks(docs, min_lines))
+    if min_lines < 2 or mean_chunk_lines < 1:
+        raise ValueError("A chunk has at least two lines, and mean_chunk_lines must be positive")
+    texts = docs.select(document_key().alias("document"), F.lit(0).alias("offset"), "text")
+    chunks = _compared_in_lanes(_chunks(texts, min_lines, mean_chunk_lines))
+    firsts = chunks.where("NOT is_later").select("document", "start", "content")
+    edges = _later_windows(firsts.toDF(*texts.columns), min_lines)
+    runs = _runs_by_document(chunks.where("is_later").unionByName(edges), min_lines)
+
     removals = unused_name(docs, "removals")
-    marked = with_lookup(docs, _runs_by_document(copies, min_lines), removals)
+    marked = with_lookup(docs, document_key(), runs, removals)
     return with_fields(marked, _without(F.col(removals), min_bytes)).drop(removals)
 
 
@@ -47,44 +60,93 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _chunks(docs: DataFrame, length: int) -> DataFrame:
-    """``document, start, length, content, hash`` for any ``length`` consecutive lines."""
+def _has_word(line: Column) -> Column:
+    return line.rlike(r"\S")
 
-    def chunks(lines: Column) -> Column:
-        def chunk(start: Column) -> Column:
-            content = F.array_join(F.slice(lines, start + 1, length), "\n")
-            return named_struct(start=start, length=F.lit(length), content=content)
 
-        return F.transform(indexes(F.size(lines) - length + 1), chunk)
+def _hash(line: Column) -> Column:
+    return F.xxhash64(line)
 
-    keyed = docs.select(document_key().alias("document"), "text")
-    every = keyed.select("document", F.inline(let(_lines(), chunks)))
-    return every.withColumn("hash", _hash(F.col("content")))
 
+def _rolling_hash(hashes: Column, start: Column, length: int) -> Column:
+    """A cyclic polynomial: each step rotates the hash by one bit and takes in the next line's."""
 
-def _hash(content: Column) -> Column:
-    return F.xxhash64(content)
+    def rolled(so_far: Column, line_hash: Column) -> Column:
+        rotated = F.shiftleft(so_far, 1).bitwiseOR(F.shiftrightunsigned(so_far, 63))
+        return rotated.bitwiseXOR(line_hash)
 
+    return reduce(rolled, (hashes[start + step].cast("long") for step in range(length)))
 
-def _later_copies(chunks: DataFrame) -> DataFrame:
-    """The chunks whose very bytes stand in an earlier place.
 
-    The n chunks of a crowded hash are compared within sqrt(n) lanes, and then the first ones of
-    those lanes with each other, so that no task gets more than about sqrt(n) of them.
-    """
-    count = F.col("count")
-    recurring = materialize(chunks.groupBy("hash").count().where(count > 1))
-    is_crowded = count > MAX_COPIES_IN_ONE_LANE
-    lanes = recurring.where(is_crowded).select("hash", F.ceil(F.sqrt(count)).alias("lanes"))
-    dealt, wanted = in_lanes(chunks, recurring, ["hash"], small_side(lanes))
-    compared = _with_is_later(dealt.join(small_side(wanted), ["hash", "lane"]), "hash", "lane")
+def _content(lines: Column, start: Column, length: Column | int) -> Column:
+    return F.array_join(F.slice(lines, start + 1, length), "\n")
+
+
+def _windows(texts: DataFrame, length: int, with_content: bool) -> DataFrame:
+    """``document, start, hash`` for each ``text``, whose lines are counted from its ``offset``."""
+
+    def windows(lines: Column, hashes: Column) -> Column:
+        def window(at: Column) -> Column:
+            fields = {"start": F.col("offset") + at, "hash": _rolling_hash(hashes, at, length)}
+            if with_content:
+                fields |= {"length": F.lit(length), "content": _content(lines, at, length)}
+            return named_struct(**fields)
+
+        return F.transform(indexes(F.size(lines) - length + 1), window)
+
+    def of_lines(lines: Column) -> Column:
+        return let(F.transform(lines, _hash), lambda hashes: windows(lines, hashes))
+
+    return texts.select("document", F.inline(let(F.filter(_lines(), _has_word), of_lines)))
+
+
+def _recurring(windows: DataFrame) -> DataFrame:
+    """The windows whose hash recurs, each with a ``lane``; a crowd of n has sqrt(n) lanes."""
+    count, key = F.col("count"), F.struct("hash", "lane")
+    recurring = materialize(windows.groupBy("hash").count().where(count > 1))
+    crowded = recurring.where(count > MAX_COPIES_IN_ONE_LANE)
+    lanes = small_side(crowded.select("hash", F.ceil(F.sqrt(count)).alias("lanes")))
+    dealt, wanted = in_lanes(windows, recurring, ["hash"], lanes)
+    return with_lookup(dealt, key, wanted.select(key, count), "count", "inner").drop("count")
 
-    is_later = F.col("is_later")
-    bytes_still_needed = F.when(~is_later, F.col("content"))
-    compared = compared.where(is_later | is_crowded).withColumn("content", bytes_still_needed)
-    compared = materialize(compared)
-    firsts_of_lanes = _with_is_later(compared.where(~is_later), "hash")
-    return compared.unionByName(firsts_of_lanes).where(is_later)
+
+def _chunks(texts: DataFrame, min_lines: int, mean_lines: int) -> DataFrame:
+    """``document, start, length, content``, and the ``hash, lane`` of each chunk's first window."""
+    windows = F.col("windows")
+
+    def is_boundary(before: Column, after: Column) -> Column:
+        by_content = (after.hash % mean_lines == 0) | (after.start != before.start + 1)
+        return F.coalesce(by_content, F.lit(True))
+
+    def chunk(first: Column, last: Column) -> Column:
+        return first.withField("length", last.start + min_lines - first.start)
+
+    def cut_from(lines: Column) -> Column:
+        return F.transform(
+            "chunks", lambda one: one.withField("content", _content(lines, one.start, one.length))
+        )
+
+    recurring = _recurring(store(_windows(texts, min_lines, with_content=False)))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "hash", "lane"))).alias("windows")
+    firsts = F.filter(windows, lambda one, i: is_boundary(F.get(windows, i - 1), one))
+    lasts = F.filter(windows, lambda one, i: is_boundary(one, F.get(windows, i + 1)))
+    by_document = recurring.groupBy("document").agg(in_order)
+    planned = by_document.select("document", F.zip_with(firsts, lasts, chunk))
+    touched = with_lookup(texts, F.col("document"), planned, "chunks", "inner")
+    return touched.select("document", F.inline(let(F.filter(_lines(), _has_word), cut_from)))
+
+
+def _compared_in_lanes(chunks: DataFrame) -> DataFrame:
+    """Add ``is_later``, and store the chunks. Only the first of each lane keeps its bytes."""
+    compared = _with_is_later(chunks, "hash", "lane")
+    return store(compared.withColumn("content", F.when(~F.col("is_later"), F.col("content"))))
+
+
+def _later_windows(texts: DataFrame, length: int) -> DataFrame:
+    """The windows whose bytes stand earlier: in their lane, or among the firsts of all lanes."""
+    compared = _compared_in_lanes(_recurring(_windows(texts, length, with_content=True)))
+    firsts_of_lanes = _with_is_later(compared.where("NOT is_later"), "hash")
+    return compared.unionByName(firsts_of_lanes).where("is_later")
 
 
 def _with_is_later(chunks: DataFrame, *group: str) -> DataFrame:
@@ -96,7 +158,7 @@ def _with_is_later(chunks: DataFrame, *group: str) -> DataFrame:
 
 
 def _runs_by_document(chunks: DataFrame, length: int) -> DataFrame:
-    """``document, value``: the sorted, disjoint ranges that its chunks of ``length`` merge into."""
+    """``document, value``: the sorted, disjoint runs of lines with a word in its chunks."""
     starts = F.col("starts")
 
     def apart(earlier: Column, later: Column) -> Column:
@@ -107,8 +169,10 @@ def _runs_by_document(chunks: DataFrame, length: int) -> DataFrame:
 
     firsts = F.filter(starts, lambda start, i: apart(F.get(starts, i - 1), start))
     lasts = F.filter(starts, lambda start, i: apart(start, F.get(starts, i + 1)))
-    grouped = chunks.groupBy("document").agg(F.sort_array(F.collect_set("start")).alias("starts"))
-    return small_side(grouped.select("document", F.zip_with(firsts, lasts, run).alias("value")))
+    each_window = F.explode(F.sequence("start", F.col("start") + F.col("length") - length))
+    windows = chunks.select("document", each_window.alias("start"))
+    grouped = windows.groupBy("document").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    return grouped.select("document", F.zip_with(firsts, lasts, run).alias("value"))
 
 
 def _without(runs: Column, min_bytes: int) -> Column:
@@ -119,12 +183,20 @@ def _without(runs: Column, min_bytes: int) -> Column:
             content = F.array_join(F.slice(lines, run.start + 1, run.length), "")
             return F.octet_length(content) >= min_bytes
 
-        return let(F.filter(runs, is_large), lambda removals: _rest(lines, removals))
+        places = F.filter(indexes(F.size(lines)), lambda place: _has_word(lines[place]))
+        spans = let(places, lambda places: F.transform(runs, lambda run: _among_all(run, places)))
+        return let(F.filter(spans, is_large), lambda removals: _rest(lines, removals))
 
     unchanged = named_struct(text=F.col("text"), removed_chunks=F.lit(0), removed_lines=F.lit(0))
     return F.when(runs.isNull(), unchanged).otherwise(let(_lines(), cleaned))
 
 
+def _among_all(run: Column, places: Column) -> Column:
+    """A run of lines with a word as one of all lines, given the ``places`` of the former."""
+    first, last = places[run.start], places[run.start + run.length - 1]
+    return named_struct(start=first, length=last - first + 1)
+
+
 def _rest(lines: Column, removals: Column) -> Column:
     starts = F.array_prepend(F.transform(removals, lambda r: r.start + r.length), 0)
     ends = F.array_append(removals.start, F.size(lines))

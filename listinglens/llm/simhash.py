@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from listinglens.llm.columns import unused_name
-from listinglens.llm.identity import document_key, with_lookup
+from listinglens.llm.identity import document_key
+from listinglens.llm.lookups import with_lookup
 from listinglens.llm.pivot_search import link_fingerprints
 from listinglens.llm.tasks import apply_to_text
 from listinglens.operators.graphs import connected_components
-from listinglens.operators.joins import small_side, spread_join
+from listinglens.operators.joins import spread_join
 from listinglens.sources.workspace import materialize
 
 HASH_SEED = 42
@@ -39,27 +40,39 @@ def group_near_copies(
     Long texts are read whole. Repeated rows are all returned. Null ids are linked but name no
     component, so one of null ids alone is null. Other columns are ignored; no rows give no rows.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
+    grouped = _grouped(_keyed(docs), shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", "component_id", "component_size")
 
 
 def drop_near_copies(
-    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3
+    docs: DataFrame,
+    *,
+    shingle_words: int = 3,
+    max_distance: int = 3,
+    former_texts: DataFrame | None = None,
 ) -> DataFrame:
     """One row of ``docs``, unchanged, for each component of :func:`group_near_copies`.
 
     It is the one with the least id, null ids last. The text's hash decides between equal ids, and
-    the row's hash between rows of equal id and text. Texts are shuffled only if the list of dropped
-    documents is measured to be too large to broadcast.
+    the row's hash between rows of equal id and text.
+
+    ``former_texts`` (see :func:`~listinglens.llm.identity.uncut_texts`) are grouped along with the
+    present ones, and a document stays only if it leads the components of both its texts. The two
+    are not linked, so unrelated documents that were cut down to the same stub join no others.
     """
-    copies = _grouped(docs, shingle_words, max_distance).where(F.col("component_size") > 1)
-    stays = (F.col("document") == F.col("first_document")).alias("stays")
-    fates = copies.groupBy("document", stays).count()
+    texts = _keyed(docs).withColumn("is_present", F.lit(True))
+    if former_texts is not None:
+        texts = texts.unionByName(former_texts.withColumn("is_present", F.lit(False)))
+    grouped = _grouped(texts, shingle_words, max_distance)
+    fates = grouped.groupBy("document").agg(
+        F.bool_and(F.col("document") == F.col("first_document")).alias("stays"),
+        F.count_if("is_present").alias("rows"),
+    )
     # Listed are the documents that go, and those that stay but stand in several rows.
-    fates = small_side(fates.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
+    fates = materialize(fates.where(~F.col("stays") | (F.col("rows") > 1)).drop("rows"))
 
     fate = unused_name(docs, "stays")
-    marked = with_lookup(docs, fates, fate)
+    marked = with_lookup(docs, document_key(), fates, fate)
     single = marked.where(F.col(fate).isNull()).drop(fate)
     if fates.where("stays").isEmpty():
         return single
@@ -97,14 +110,16 @@ def _shingles(text: bytes, width: int) -> Iterator[Iterator[bytes]]:
         yield iter([b" ".join(words)])
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """The result of :func:`group_near_copies`, with each row's key and its component's least."""
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", document_key().alias("document"), "text")
+
+
+def _grouped(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """:func:`group_near_copies` of :func:`_keyed` texts, with their component's least key."""
     if shingle_words < 1:
         raise ValueError("A shingle has at least one word")
-    computed = apply_to_text(docs.sparkSession, fingerprint, shingle_words, "BIGINT")
-    prints = materialize(
-        docs.select("doc_id", document_key().alias("document"), computed.alias("fingerprint"))
-    )
+    computed = apply_to_text(texts.sparkSession, fingerprint, shingle_words, "BIGINT")
+    prints = materialize(texts.withColumn("fingerprint", computed).drop("text"))
     distinct = materialize(
         prints.groupBy("fingerprint").agg(
             F.min("doc_id").alias("doc_id"),

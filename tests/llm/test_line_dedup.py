@@ -29,13 +29,16 @@ def brute_force(rows, min_lines=2):
     first_ends, texts = {}, {}
     for doc_id, text in sorted(rows):
         lines, repeated = text.split("\n"), set()
-        for start in range(len(lines) - min_lines + 1):
+        worded = [number for number, line in enumerate(lines) if line.encode().strip()]
+        for start in range(len(worded) - min_lines + 1):
             end = start + min_lines
-            if first_ends.setdefault(tuple(lines[start:end]), (doc_id, end)) <= (doc_id, start):
+            window = tuple(lines[number] for number in worded[start:end])
+            if first_ends.setdefault(window, (doc_id, end)) <= (doc_id, start):
                 repeated.update(range(start, end))
         removed = set()
-        for is_repeated, group in groupby(range(len(lines)), repeated.__contains__):
-            run = list(group)
+        for is_repeated, group in groupby(range(len(worded)), repeated.__contains__):
+            places = list(group)
+            run = range(worded[places[0]], worded[places[-1]] + 1)
             if is_repeated and sum(len(lines[n].encode()) for n in run) >= 50:
                 removed.update(run)
         texts[doc_id] = "\n".join(line for n, line in enumerate(lines) if n not in removed)
@@ -53,10 +56,11 @@ def texts_of(rows):
     return dict(rows.select("doc_id", "text").collect())
 
 
-@pytest.mark.parametrize("min_lines", [2, 3])
-def test_the_result_is_that_of_brute_force(spark, min_lines):
+@pytest.mark.parametrize(("min_lines", "mean"), [(2, 16), (3, 2)])
+def test_the_result_is_that_of_brute_force(spark, min_lines, mean):
     rows = [(number, patchwork(number)) for number in range(60)]
-    cleaned = remove_repeated_chunks(docs_of(spark, rows), min_lines=min_lines)
+    docs = docs_of(spark, rows)
+    cleaned = remove_repeated_chunks(docs, min_lines=min_lines, mean_chunk_lines=mean)
     assert texts_of(cleaned) == brute_force(rows, min_lines) != dict(rows)
     assert "Python" not in plan_of(cleaned)
 
@@ -70,6 +74,22 @@ def test_hash_collisions_hot_chunks_and_shuffles_change_nothing(spark, monkeypat
     assert texts_of(remove_repeated_chunks(docs_of(spark, rows))) == brute_force(rows)
 
 
+def test_a_passage_is_cut_into_the_same_chunks_wherever_it_stands(spark):
+    shared = lines_of(99, 200)
+    rows = [(n, "\n".join([*lines_of(n, n), *shared, *lines_of(50 + n, 2)])) for n in range(5)]
+    texts = docs_of(spark, rows).selectExpr("doc_id AS document", "0 AS offset", "text")
+    chunks = counted(line_dedup._chunks(texts, min_lines=2, mean_lines=8), "content", "length")
+    assert set(chunks.values()) == {5} and 12 < len(chunks) < 50
+    assert sum(length - 1 for _, length in chunks) == len(shared) - 1
+
+
+def test_blank_lines_neither_count_nor_separate(spark):
+    a, b, c = (prose(number, words=20) for number in range(3))
+    rows = [(1, f"ka\n\n{a}\n\nko\n{b}\n{c}"), (2, f"ki\n\n{a}\n\nta"), (3, f"to\n{b}\n \n{c}\n")]
+    cleaned = remove_repeated_chunks(docs_of(spark, rows))
+    assert texts_of(cleaned) == dict(rows) | {3: "to\n"}
+
+
 def test_a_shifted_passage_goes_and_own_lines_stay(spark):
     shared = lines_of(99, 60)
     rows = [(n, "\n".join([*lines_of(n, n), *shared, *lines_of(50 + n, 2)])) for n in range(8)]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -56,6 +57,31 @@ def test_a_stage_passes_odd_rows_and_extra_columns_through(spark, tmp_path, name
     assert (rows := counted(kept)) <= counted(docs) and rows.total() == rows_kept
 
 
+def test_the_last_stage_packs_every_odd_row(spark):
+    docs = with_clashing_columns(frame(spark, odd_rows(), SCHEMAS["documents"]))
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    beginnings = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in beginnings) == Counter(row[0] for row in odd_rows())
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in beginnings)
+
+
+def test_cutting_lines_hides_neither_a_leak_nor_a_near_copy(spark, tmp_path, out_dir):
+    question, answers = prose(1, words=15), "\n".join(prose(n, words=9) for n in (2, 3, 4))
+    article = "\n".join(prose(100 + line, words=60) for line in range(50))
+    rows = [
+        document(0, f"{prose(10)}\n{answers}"),
+        document(1, f"{prose(11)}\n{question}\n{answers}\n{prose(12)}"),
+        document(2, article),
+        document(3, f"{article} kako"),
+        document(4, f"{prose(14, words=900)}\n{article[:9_000]}"),
+    ]
+    data_dir = write_tables(tmp_path, documents=rows, benchmark=[(1, f"{question}\n{answers}")])
+    packed = {piece.doc_id for piece in corpus_pipeline.run(spark, data_dir, out_dir).collect()}
+    cut = counted(spark.read.parquet(f"{out_dir}/corpus/line_dedup"))
+    assert {row[0] for row in cut if row not in rows} == {1, 3, 4}
+    assert packed == {0, 2, 4}
+
+
 def test_wholly_repeated_documents_leave_no_stubs(spark):
     short = ["\n".join(prose(100 * n + line, words=2) for line in range(12)) for n in range(10)]
     long_text, greeting = f"{prose(1)}\n{prose(2)}", "ka\nko"
