@@ -13,8 +13,6 @@ _COMMON_SETTINGS = {
     # Split a hot join key even where that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A batch for Python is held several times outside the heap, and may by default have 64 MB.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -45,4 +43,16 @@ def build_session(app_name: str = "listinglens", local_cores: int | None = None)
             .config("spark.sql.shuffle.partitions", local_cores)
             .config(map=_LOCAL_SETTINGS)
         )
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    limit_arrow_batches(spark)
+    return spark
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send Python 4 MB at a time from now on, unless the session has a limit of its own.
+
+    A batch is held several times over outside the executor's heap, and Spark's default is 64 MB.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 4_000_000)
