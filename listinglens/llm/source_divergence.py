@@ -12,6 +12,8 @@ blocks of groups, so neither a hot source nor a common term makes a large task.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listinglens.llm.columns import lower_ascii
-from listinglens.llm.tasks import prepare_workers
+from listinglens.llm.characters import ranges
+from listinglens.llm.tasks import prepare_workers, slices
 from listinglens.operators.joins import small_side
-from listinglens.sources.workspace import materialize, store
+from listinglens.sources.workspace import store
 
 SCALE = 1_000_000_000
 GROUPS_PER_BLOCK = 256
@@ -31,6 +33,8 @@ POSTINGS_PER_TILE = 100_000
 
 _GROUP = ["lang", "source"]
 _TILE = ["lang", "low_block", "high_block", "shard"]
+# What each byte of UTF-8 becomes: A-Z lower case, and a space for all that is in no term.
+_TERM_BYTES = re.sub(rb"[^a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 
 
 @dataclass(frozen=True)
@@ -121,7 +125,7 @@ def peer_divergences(shares: TermShares) -> DataFrame:
     postings = shares.postings.join(places, _GROUP)
     postings = _in_tiles(postings, F.pmod(F.xxhash64("term"), "shards"), "term", "share")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    groups = _in_tiles(materialize(layout), every_shard, "block", "baseline", "vocabulary")
+    groups = _in_tiles(layout, every_shard, "block", "baseline", "vocabulary")
 
     tiles = groups.groupBy(*_TILE).cogroup(postings.groupBy(*_TILE))
     sums = tiles.applyInArrow(_tile_sums, "lang STRING, source STRING, peer STRING, value BIGINT")
@@ -154,7 +158,7 @@ class TermIndex:
         # Then the terms that both have are scattered, and replace what was assumed of them.
         starts = self._terms.searchsorted(terms)
         lengths = self._terms.searchsorted(terms, side="right") - starts
-        met = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+        met = ranges(starts, lengths)
         peer, p, q = self._peers[met], np.repeat(shares, lengths), self._shares[met]
         assumed = _chi_squared(p, self._baselines[peer]) + _chi_squared(baseline, q) - neither[peer]
         np.add.at(row, peer, _chi_squared(p, q) - assumed)
@@ -163,13 +167,38 @@ class TermIndex:
 
 def _term_counts(docs: DataFrame) -> DataFrame:
     """``lang, source, term, count, documents``, added up within each task before the shuffle."""
-    terms = F.regexp_extract_all(lower_ascii("text"), F.lit(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"), 0)
-    split = docs.select(*_GROUP, terms.alias("terms")).withColumn("length", F.size("terms"))
-    # A document's terms are followed by its distinct ones, so that one pass counts both.
-    both = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("place", "term")
-    occurs = F.col("place") < F.col("length")
-    grouped = split.select(*_GROUP, "length", both).groupBy(*_GROUP, "term")
-    return grouped.agg(F.count_if(occurs).alias("count"), F.count_if(~occurs).alias("documents"))
+    prepare_workers(docs.sparkSession)
+
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_tally(batch[some]) for batch in batches for some in slices(batch["text"]))
+
+    columns = "lang STRING, source STRING, term STRING, count BIGINT, documents BIGINT"
+    grouped = docs.mapInArrow(tallies, columns).groupBy(*_GROUP, "term")
+    return grouped.agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+
+
+def _tally(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """:func:`_term_counts` of a few documents, by one sort of all their terms."""
+    docs = docs.sort_by([(name, "ascending") for name in _GROUP])
+    names = docs.select(_GROUP)
+    is_new = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in names.columns))
+    group_of_row = np.cumsum([0, *is_new.to_pylist()])
+
+    texts = [raw.translate(_TERM_BYTES) for raw in docs["text"].cast(pa.binary()).to_pylist()]
+    split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+    coded = split.flatten().dictionary_encode()
+    keys = coded.indices.to_numpy().astype(np.int64) << 32 | split.value_parent_indices().to_numpy()
+    keys, counts = np.unique(keys, return_counts=True)
+
+    terms, rows = keys >> 32, keys & 0xFFFFFFFF
+    firsts = np.flatnonzero(np.diff(terms << 32 | group_of_row[rows], prepend=-1))
+    tally = (
+        names.take(rows[firsts])
+        .append_column("term", coded.dictionary.take(terms[firsts]))
+        .append_column("count", pa.array(np.add.reduceat(counts, firsts)))
+        .append_column("documents", pa.array(np.diff(firsts, append=len(keys))))
+    )
+    return tally.filter(pc.not_equal(tally["term"], ""))
 
 
 def _share(count: str, total: str) -> Column:
