@@ -77,7 +77,7 @@ class Pairing:
         """All pairs, in no order."""
         if not self.shops_fit_broadcast:
             return self._pairs_by_lane()
-        requests = self.requests
+        requests = self.requests.drop("pairs")
         if self.tasks == 1:
             requests = requests.coalesce(1)
         elif self.merges_ties or requests.rdd.getNumPartitions() < self.tasks:
