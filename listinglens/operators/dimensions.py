@@ -25,6 +25,28 @@ REGION_COLUMNS = (
 # The shops of one district and category compete for the same requests.
 SEGMENT = ("district_cd", "category_cd")
 
+_REGION_TREE = f"""
+    WITH code AS (SELECT *, count(*) AS copies FROM {{codes}} GROUP BY ALL),
+    neighborhood AS (
+        SELECT det_cd AS neighborhood_cd, cd_nm AS neighborhood_nm,
+            use_yn = 'Y' AS neighborhood_active, copies AS neighborhood_copies,
+            ref_1 AS province_cd, ref_2 AS district_cd
+        FROM code WHERE main_cd = '{vocabulary.NEIGHBORHOOD_LIST}'
+    ),
+    district AS (
+        SELECT det_cd AS district_cd, cd_nm AS district_nm,
+            use_yn = 'Y' AS district_active, copies AS district_copies, ref_1 AS district_parent
+        FROM code WHERE main_cd = '{vocabulary.DISTRICT_LIST}'
+    ),
+    province AS (
+        SELECT det_cd AS province_cd, cd_nm AS province_nm, use_yn = 'Y' AS province_active,
+            copies AS province_copies, ref_9 = 'Y' AS province_visible
+        FROM code WHERE main_cd = '{vocabulary.PROVINCE_LIST}'
+    )
+    SELECT * FROM neighborhood
+    LEFT JOIN district USING (district_cd) LEFT JOIN province USING (province_cd)
+"""
+
 
 class RegionRule(Enum):
     """What a report demands of an active neighborhood's parents, as SQL over the region tree."""
@@ -61,22 +83,7 @@ def categories(codes: DataFrame, either_flag: bool = False) -> DataFrame:
 
 def region_tree(codes: DataFrame) -> DataFrame:
     """Every neighborhood with what is known of its district and its province."""
-
-    def level(list_id: str, name: str, *others: str) -> DataFrame:
-        return code_list(codes, list_id).selectExpr(
-            f"det_cd AS {name}_cd",
-            f"cd_nm AS {name}_nm",
-            f"use_yn = 'Y' AS {name}_active",
-            f"copies AS {name}_copies",
-            *others,
-        )
-
-    parents = ("ref_1 AS province_cd", "ref_2 AS district_cd")
-    neighborhoods = level(vocabulary.NEIGHBORHOOD_LIST, "neighborhood", *parents)
-    districts = level(vocabulary.DISTRICT_LIST, "district", "ref_1 AS district_parent")
-    provinces = level(vocabulary.PROVINCE_LIST, "province", "ref_9 = 'Y' AS province_visible")
-    in_districts = neighborhoods.join(districts, "district_cd", "left")
-    return in_districts.join(provinces, "province_cd", "left")
+    return codes.sparkSession.sql(_REGION_TREE, codes=codes)
 
 
 def regions(codes: DataFrame, rule: RegionRule) -> DataFrame:

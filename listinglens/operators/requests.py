@@ -25,7 +25,8 @@ def with_struct_fields(rows: DataFrame, struct: Column) -> DataFrame:
     Spark copies the expression behind an ordinary column into every filter and join condition
     that uses it. It does not look into a generator.
     """
-    return rows.withColumn("fields", struct).select("*", F.inline(F.array("fields"))).drop("fields")
+    packed = rows.withColumn("fields", struct)
+    return packed.selectExpr("* EXCEPT (fields)", "inline(array(fields))")
 
 
 def with_json_fields(rows: DataFrame, document: Document, column: str, *fields: str) -> DataFrame:

@@ -13,8 +13,9 @@ _COMMON_SETTINGS = {
     # Split a hot join key even where that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows down building a plan.
+    # Recording the call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.dataFrameQueryContext.enabled": "false",
 }
 
 _LOCAL_SETTINGS = {
@@ -25,6 +26,10 @@ _LOCAL_SETTINGS = {
         " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, the tasks would compile all generated code a second time.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A plan is described anew after each of its stages, also when there is no page to show it on.
+    "spark.sql.ui.explainMode": "simple",
     # Every sort and aggregation of every task clears at least one page, by default of 64 MB.
     "spark.buffer.pageSize": "2m",
     "spark.ui.showConsoleProgress": "false",
