@@ -108,7 +108,9 @@ def test_insults_without_spaces_and_very_long_ones_are_learned(spark):
 
 
 def test_scores_equal_a_walk_of_the_trees_and_pooled_violators(spark, model):
-    unseen = frame(spark, map(example, range(5_000, 5_500)), "text STRING, label INT")
+    # Two thirds of the slurs count as harmless here, so the highest raw scores are violators.
+    marked = ((example(n)[0], example(n)[1] * (n % 15 not in (0, 5))) for n in range(5_000, 5_500))
+    unseen = frame(spark, marked, "text STRING, label INT")
     calibration = toxicity._calibrate(score_toxicity(unseen, model))
     rows = score_toxicity(unseen, replace(model, calibration=calibration)).collect()
     probability, outcomes = plain_probability(model.trees), defaultdict(list)
