@@ -63,8 +63,8 @@ def drop_near_copies(
     texts = _keyed(docs).withColumn("is_present", F.lit(True))
     if former_texts is not None:
         texts = texts.unionByName(former_texts.withColumn("is_present", F.lit(False)))
-    grouped = _grouped(texts, shingle_words, max_distance)
-    fates = grouped.groupBy("document").agg(
+    copies = _grouped(texts, shingle_words, max_distance).where(F.col("component_size") > 1)
+    fates = copies.groupBy("document").agg(
         F.bool_and(F.col("document") == F.col("first_document")).alias("stays"),
         F.count_if("is_present").alias("rows"),
     )
@@ -127,7 +127,9 @@ def _grouped(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFra
             F.count("*").alias("rows"),
         )
     )
-    links = link_fingerprints(distinct.select("fingerprint"), max_distance)
+    # In one stage, the two steps would take two Python workers per core. Those outlive the job, and
+    # each then gets its own copy of whatever later jobs keep in a worker, such as a tokenizer.
+    links = materialize(link_fingerprints(distinct.select("fingerprint"), max_distance))
     linked = connected_components(links).toDF("fingerprint", "root")
     rooted = distinct.join(linked, "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
