@@ -6,6 +6,9 @@ input tables. All but the last return documents, with the columns they were give
 Cutting repeated lines out of a near copy, or out of a leaked test item, would hide what is left of
 it. So the two stages after the cut also judge each document by the text that it had in the table
 ``documents``. No stage makes rows out of none.
+
+Executors keep what each stage made them allocate, so the stages together need more memory than any
+one. A session that has no limit of its own on Arrow batches is given that of ``build_session``.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from listinglens.llm.lookups import with_lookup
 from listinglens.llm.packing import pack
 from listinglens.llm.simhash import drop_near_copies
 from listinglens.llm.tables import is_held_out, read_table
+from listinglens.session import limit_arrow_batches
 from listinglens.sources import filesystem
 from listinglens.sources.workspace import job_dir
 
@@ -39,6 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     needs no ``lang`` or id to stay, and repeated rows fare alike. If no language can be learned,
     none is rejected: all rows stay.
     """
+    limit_arrow_batches(spark)
     filters = fit_language_filters(docs.where(~is_held_out()))
     if not filters.languages:
         logger.warning("No document has a language to learn from, so none is filtered out")
