@@ -21,6 +21,9 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _STATISTICS_SHARE = 0.4
 # A suffix's share of blocked URLs is shrunk towards the overall one, as if by this many examples.
 _PRIOR_EXAMPLES = 5
+# The model is asked about just the sites and sections that no label covers. So this share of the
+# trees' examples passes for unknown from some suffix on, and they learn to do with coarser ones.
+_UNKNOWN_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees, and ``suffix, examples, blocked`` with at most four rows per training example."""
+    """Trees, and ``suffix, examples, blocked`` with at most five rows per training example."""
 
     trees: BoostedTrees
     suffixes: DataFrame
@@ -85,7 +88,9 @@ def fit_url_model(labelled: DataFrame, *, max_examples: int = 50_000) -> UrlMode
         .groupBy("suffix")
         .agg(F.count("*").alias("examples"), F.sum("label").alias("blocked"))
     )
-    examples = _with_features(sample.where(~for_statistics), suffixes, blocked_share, "features")
+    known = F.floor(lot("url", seed=2) / _UNKNOWN_SHARE * len(_suffixes()))
+    others = sample.where(~for_statistics)
+    examples = _with_features(others, suffixes, blocked_share, "features", known)
     return UrlModel(fit_boosted_trees(examples), suffixes, blocked_share)
 
 
@@ -141,19 +146,24 @@ def entropy(text: Column) -> Column:
 
 
 def _suffixes() -> list[Column]:
-    """Hashes of the host's last one, two and three labels, and of two with the first folder."""
-    endings = [F.substring_index("host", ".", -labels) for labels in (1, 2, 3)]
-    section = F.concat(endings[1], F.substring_index("path", "/", 2))
-    return [F.xxhash64(F.lit(kind), suffix) for kind, suffix in enumerate([*endings, section])]
+    """Hashes, coarse to fine: the first folder, the host's last labels, and both together."""
+    one, two, three = (F.substring_index("host", ".", -labels) for labels in (1, 2, 3))
+    folder = F.substring_index("path", "/", 2)
+    suffixes = [folder, one, two, F.concat(two, folder), three]
+    return [F.xxhash64(F.lit(kind), suffix) for kind, suffix in enumerate(suffixes)]
 
 
-def _with_features(rows: DataFrame, suffixes: DataFrame, prior: float, name: str) -> DataFrame:
+def _with_features(
+    rows: DataFrame, suffixes: DataFrame, prior: float, name: str, visible: Column | None = None
+) -> DataFrame:
+    """Add the array ``name``, in which only the first ``visible`` suffixes, or all, are known."""
     features, joined = list(lexical_features().values()), []
-    for suffix in _suffixes():
+    for kind, suffix in enumerate(_suffixes()):
         joined.append(unused_name(rows, "statistics"))
         known = F.col(joined[-1])
         table = F.broadcast(suffixes.select(F.struct("*").alias(joined[-1])))
-        rows = rows.join(table, suffix == known.suffix, "left")
+        key = suffix if visible is None else F.when(visible > kind, suffix)
+        rows = rows.join(table, key == known.suffix, "left")
         examples, blocked = F.zeroifnull(known.examples), F.zeroifnull(known.blocked)
         features += [examples, (blocked + _PRIOR_EXAMPLES * prior) / (examples + _PRIOR_EXAMPLES)]
     return rows.withColumn(name, F.array(*features).cast("array<double>")).drop(*joined)

@@ -134,8 +134,9 @@ def plain_features(url):
 
 def plain_suffixes(url):
     _, host, path, _, _ = urlsplit(url)
-    endings = [tuple(host.split(".")[-labels:]) for labels in (1, 2, 3)]
-    return list(enumerate([*endings, (endings[1], path.split("/")[1])]))
+    one, two, three = (tuple(host.split(".")[-labels:]) for labels in (1, 2, 3))
+    folder = path.split("/")[1]
+    return list(enumerate([folder, one, two, (two, folder), three]))
 
 
 def test_probabilities_equal_a_walk_of_the_trees_over_plain_features(spark):
@@ -172,3 +173,11 @@ def test_where_no_rule_fits_the_query_follows_the_trees(spark, tmp_path):
     pages = enumerate([*unruled, *blocked, *allowed])
     judged = queries.url_verdicts(spark, write_tables(tmp_path, pages=pages)).where("rule IS NULL")
     assert dict(judged.select("page_id", "verdict").collect()) == {0: BLOCK, 1: ALLOW}
+
+
+def test_an_unknown_site_is_judged_by_what_is_known_of_its_folder(spark, tmp_path):
+    sections = ["com/en", "com/de", "net/es", "org/en", "org/de"]
+    pages = [(n, f"http://{prose(n, 1)}.example.{sections[n % 5]}/{n}") for n in range(2_000)]
+    judged = queries.url_verdicts(spark, write_tables(tmp_path, pages=pages)).where("rule IS NULL")
+    verdicts = counted(judged.selectExpr("left(path, 3)", "verdict"))
+    assert verdicts == {("/en", BLOCK): 400, ("/de", ALLOW): 400}
