@@ -19,6 +19,7 @@ from listinglens.llm.tables import is_held_out, read_table
 from listinglens.llm.token_counts import length_histogram
 from listinglens.llm.toxicity import fit_toxicity_model, score_toxicity
 from listinglens.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_rules, fit_url_model, judge_urls
+from listinglens.session import limit_arrow_batches
 
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
@@ -122,7 +123,11 @@ def spelling_groups(spark: SparkSession, data_dir: str, min_length: int = 7) ->
 
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and digest of every document's SentencePiece ids, and the digest of their text."""
+    """The number and digest of every document's SentencePiece ids, and the digest of their text.
+
+    Each task holds a batch in two Python workers, so a session without a limit on them gets one.
+    """
+    limit_arrow_batches(spark)
     model = PieceModel.load()
     docs = read_table(spark, data_dir, "documents")
     return decode_pieces(encode_pieces(docs, model), model).select(
