@@ -69,7 +69,7 @@ def is_yes(flag: str) -> Column:
 def code_list(codes: DataFrame, list_id: str) -> DataFrame:
     """One row per code of a list. ``copies`` says how often the table repeats that row."""
     rows = codes.where(F.col("main_cd") == list_id)
-    return rows.groupBy(*codes.columns).agg(F.count("*").alias("copies"))
+    return rows.sparkSession.sql("SELECT *, count(*) AS copies FROM {rows} GROUP BY ALL", rows=rows)
 
 
 def categories(codes: DataFrame, either_flag: bool = False) -> DataFrame:

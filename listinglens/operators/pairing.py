@@ -113,11 +113,19 @@ class Pairing:
         """What ``rule`` makes of the pairs, by shop, user's ``regions``, ``local_ts`` and ``keys``.
 
         ``shop_keys`` are texts that identify a shop. The pairs are shuffled once, without lists. If
-        shops and regions fit a broadcast, two numbers stand in for all their codes and names.
+        they are too many for one task, and shops and regions fit a broadcast, two numbers stand in
+        for all their codes and names.
         """
+        within_shop = (*regions, "local_ts", *keys)
         if self.tasks == 1:
-            order = (*shop_keys, *regions, "local_ts", *keys)
-            return _sorted(rule(self.pairs()).coalesce(1), order)
+            return _sorted(rule(self.pairs()).coalesce(1), (*shop_keys, *within_shop))
+        no_shop_is_split = self.request_count * self.tasks <= self.pair_count
+        if self.shops_fit_broadcast and no_shop_is_split and self.pair_count <= MAX_PAIRS_PER_TASK:
+            # A pass that measures the regions would cost more than it could save.
+            shops = self._shops_in_order(shop_keys, _counted(self.requests, self.shared))
+            pairs = rule(replace(self, shops=shops).pairs())
+            placed = self._by_place(pairs.withColumnRenamed("shop_start", "place"))
+            return _sorted(placed, ("place", *within_shop))
 
         # The window runs over a segment's neighborhoods, whose number the code table bounds.
         cell = list(dict.fromkeys([*regions, *self.shared]))
@@ -125,7 +133,8 @@ class Pairing:
         cells = _cells(self.requests, [*cell, *region_names], F.lit(1)).withColumn("start", start)
         cells, size = materialize_summing(cells, joins.row_bytes(cells))
         both_fit = self.shops_fit_broadcast and size <= joins.MAX_BROADCAST_BYTES
-        shops = self._shops_in_order(shop_keys, cells, both_fit)
+        demand = _counted(cells.coalesce(1) if both_fit else cells, self.shared, "pairs")
+        shops = self._shops_in_order(shop_keys, demand)
 
         cells = F.broadcast(cells) if size <= joins.MAX_BROADCAST_BYTES else cells
         requests = _with_place(self.requests, cells.drop(*region_names), cell)
@@ -140,16 +149,15 @@ class Pairing:
         # The place agrees with the order, and as a number settles most comparisons cheaply.
         return _sorted(rows, ("place", "shop_start", "start", "local_ts", *keys))
 
-    def _shops_in_order(self, keys: Sequence[str], cells: DataFrame, both_fit: bool) -> DataFrame:
+    def _shops_in_order(self, keys: Sequence[str], demand: DataFrame) -> DataFrame:
         """The shops that have pairs, with the pairs of all shops before them as ``shop_start``."""
         nulls_last = F.struct(*(part for key in keys for part in (F.isnull(key), key)))
-        if both_fit:
-            # What fits a broadcast also fits one task.
-            demand = F.broadcast(_counted(cells.coalesce(1), self.shared, "pairs"))
-            shops = self.shops.coalesce(1).join(demand, self.shared)
+        if self.shops_fit_broadcast:
+            # Then so do their segments, and what fits a broadcast also fits one task.
+            shops = self.shops.coalesce(1).join(F.broadcast(demand), self.shared)
             shops = shops.withColumn("start", _pairs_before(Window.orderBy(nulls_last)))
         else:
-            shops = self.shops.join(_counted(cells, self.shared, "pairs"), self.shared)
+            shops = self.shops.join(demand, self.shared)
             shops = _with_start(shops, nulls_last, _leading_bytes(F.col(keys[0])))
         return shops.select(*self.shops.columns, F.col("start").alias("shop_start"))
 

@@ -38,7 +38,8 @@ def any_region_audit(
     rows = with_body(form.requests(log, MARKET_FRANCHISE_LISTING), "neighborhood_cd", *_BODY)
     located = locate(rows, codes, RegionRule.LOOSE_CHAIN)
     located = located.where(form.accepts("neighborhood_cd", "neighborhood_nm"))
-    requests = with_details(with_shop_ids(located)).select(
+    listed = with_shop_ids(located)
+    requests = (with_details(listed) if "details" in extra else listed).select(
         "local_ts", *REGION_COLUMNS, *_BODY, "shop_ids", *extra, *form.list_column
     )
     chosen = form.chosen_shops(active_shops(shops)).select(

@@ -42,7 +42,8 @@ def district_audit(
     located = located.where(form.accepts("neighborhood_cd", "neighborhood_nm", "category_cd"))
     if form.narrows_shops:
         located = matching(located, chosen, SEGMENT)
-    requests = with_details(with_shop_ids(located)).select(
+    listed = with_shop_ids(located)
+    requests = (with_details(listed) if "details" in extra else listed).select(
         "local_ts",
         "category_cd",
         *REGION_COLUMNS,

@@ -96,7 +96,8 @@ def test_tied_requests_merge_alike_in_any_layout(spark, monkeypatch, max_ties):
     assert tuples(by_shop, *columns) == sorted(expected, key=lambda row: row[1])
 
 
-def test_names_are_attached_after_the_pairs_are_shuffled(spark):
+def test_names_are_attached_after_the_pairs_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(pairing, "MAX_PAIRS_PER_TASK", 100_000)
     long_name = F.concat(*(F.sha2(F.concat("id", F.lit(f":{part}")), 512) for part in range(4)))
     time = F.lit(at("10 12:00:00").isoformat()).cast("timestamp_ntz")
     side = spark.range(400).select("id", long_name, F.col("id") % 1, time)
