@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from listinglens.llm import encoding, queries
+from listinglens.llm import encoding, queries, tasks
 from listinglens.llm.encoding import ID_TYPE, Encoder
 from listinglens.llm.token_counts import length_histogram, length_quantiles, truncation_losses
 from tests.llm.corpus import counted, docs_of, odd_rows, prose, sql_rows, with_clashing_columns
@@ -43,7 +43,7 @@ def test_ids_are_those_of_the_library(name, texts):
 
 
 def test_small_chunks_and_a_full_memory_change_no_id(monkeypatch):
-    monkeypatch.setattr(encoding, "_CHUNK_BYTES", 1_000)
+    monkeypatch.setattr(tasks, "_SLICE_BYTES", 1_000)
     monkeypatch.setattr(encoding, "_MAX_REMEMBERED_BYTES", 300)
     assert_encodes_like_the_library("word_bpe_49k.json", [prose(n, 30 * n) for n in range(20)])
 
