@@ -112,20 +112,16 @@ class Pairing:
     ) -> DataFrame:
         """What ``rule`` makes of the pairs, by shop, user's ``regions``, ``local_ts`` and ``keys``.
 
-        ``shop_keys`` are texts that identify a shop. The pairs are shuffled once, without lists. If
-        they are too many for one task, and shops and regions fit a broadcast, two numbers stand in
-        for all their codes and names.
+        ``shop_keys`` are texts that identify a shop, and ``keys`` are columns of the requests. The
+        pairs are shuffled once, without lists. If they are too many for one task, and shops and
+        regions fit a broadcast, two numbers stand in for all their codes and names.
         """
         within_shop = (*regions, "local_ts", *keys)
         if self.tasks == 1:
             return _sorted(rule(self.pairs()).coalesce(1), (*shop_keys, *within_shop))
-        no_shop_is_split = self.request_count * self.tasks <= self.pair_count
-        if self.shops_fit_broadcast and no_shop_is_split and self.pair_count <= MAX_PAIRS_PER_TASK:
-            # A pass that measures the regions would cost more than it could save.
-            shops = self._shops_in_order(shop_keys, _counted(self.requests, self.shared))
-            pairs = rule(replace(self, shops=shops).pairs())
-            placed = self._by_place(pairs.withColumnRenamed("shop_start", "place"))
-            return _sorted(placed, ("place", *within_shop))
+        is_modest = self.request_count * self.tasks <= self.pair_count <= MAX_PAIRS_PER_TASK
+        if self.shops_fit_broadcast and is_modest:
+            return self._in_exact_places(rule, shop_keys, within_shop)
 
         # The window runs over a segment's neighborhoods, whose number the code table bounds.
         cell = list(dict.fromkeys([*regions, *self.shared]))
@@ -149,6 +145,22 @@ class Pairing:
         # The place agrees with the order, and as a number settles most comparisons cheaply.
         return _sorted(rows, ("place", "shop_start", "start", "local_ts", *keys))
 
+    def _in_exact_places(
+        self, rule: Rule, shop_keys: Sequence[str], within_shop: Sequence[str]
+    ) -> DataFrame:
+        """Shop order where one task could hold any segment, so that no region need be measured.
+
+        All shops of a segment meet its requests in the same order. So only the requests are sorted
+        by their texts, and the pairs by a single number, which takes no comparisons.
+        """
+        shops = self._shops_in_order(shop_keys, _counted(self.requests, self.shared))
+        in_segment = Window.partitionBy(*self.shared).orderBy(*map(F.asc_nulls_last, within_shop))
+        requests = self._merged(self.requests.repartition(self.tasks, *self.shared))
+        requests = requests.withColumn("place", F.row_number().over(in_segment) - 1)
+        pairs = rule(requests.join(F.broadcast(shops), self.shared))
+        pairs = pairs.withColumn("place", F.col("shop_start") + F.col("place"))
+        return _sorted(self._by_place(pairs), ["place"])
+
     def _shops_in_order(self, keys: Sequence[str], demand: DataFrame) -> DataFrame:
         """The shops that have pairs, with the pairs of all shops before them as ``shop_start``."""
         nulls_last = F.struct(*(part for key in keys for part in (F.isnull(key), key)))

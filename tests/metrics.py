@@ -1,12 +1,19 @@
-"""What Spark's tasks really read, wrote and shuffled, whatever a plan's text suggests."""
+"""A plan's text, and what Spark's tasks really read, wrote and shuffled."""
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
 
 
 @dataclass

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -14,7 +15,7 @@ from listinglens.operators import joins, ordering, pairing, verdicts
 from listinglens.operators.audit import Audit
 from listinglens.operators.pairing import Pairing
 from tests.builders import at, tuples
-from tests.metrics import measuring
+from tests.metrics import measuring, plan_of
 
 NAMES = [None, "", "A", "Aa", "Aaaab", "Aaaaa", "식당", "😀", "\uffff"]
 
@@ -51,6 +52,23 @@ def test_both_orders_hold_across_tasks(spark, monkeypatch, configure, is_large,
     assert tuples(by_time, "local_ts", "region", "shop_no") == expected
 
 
+def test_a_modest_audit_sorts_its_pairs_by_one_number(spark, monkeypatch):
+    monkeypatch.setattr(pairing, "MIN_PAIRS_PER_TASK", 10)
+    rng, shops = random.Random(5), [(number % 2, f"{number:02d}") for number in range(40)]
+    times, offsets = [at("10 12:00:00"), at("10 12:00:01")], [None, 0, 25]
+    requests = [tuple(map(rng.choice, ([0, 0, 1], NAMES[1:], times, offsets))) for _ in range(300)]
+    columns = "segment INT, region STRING, local_ts TIMESTAMP_NTZ, page_offset INT"
+    rows = Pairing.of(
+        spark.createDataFrame(requests, columns),
+        spark.createDataFrame(shops, "segment INT, shop_no STRING"),
+        ["segment"],
+    ).in_shop_order(lambda pairs: pairs, ["shop_no"], ["region"], "page_offset")
+    pairs = [(shop[1], *row[1:]) for row in requests for shop in shops if row[0] == shop[0]]
+    expected = sorted(pairs, key=nulls_last)
+    assert tuples(rows, "shop_no", "region", "local_ts", "page_offset") == expected
+    assert re.search(r"Sort \[place#\w+ ASC NULLS LAST\]", plan_of(rows))
+
+
 def test_ten_billion_pairs_are_counted_without_forming_them(spark):
     numbers = spark.range(100_000).withColumn("neighborhood_cd", F.floor(F.col("id") / 100_000))
     shop_no = F.col("id").cast("string")
