@@ -169,8 +169,9 @@ class Pairing:
             shops = self.shops.coalesce(1).join(F.broadcast(demand), self.shared)
             shops = shops.withColumn("start", _pairs_before(Window.orderBy(nulls_last)))
         else:
-            shops = self.shops.join(demand, self.shared)
-            shops = _with_start(shops, nulls_last, _leading_bytes(F.col(keys[0])))
+            shops = self.shops.join(demand, self.shared).repartitionByRange(nulls_last)
+            shops = shops.withColumn("key_range", F.spark_partition_id())
+            shops = _with_start(shops, nulls_last, F.col("key_range"))
         return shops.select(*self.shops.columns, F.col("start").alias("shop_start"))
 
     def _merged(self, requests: DataFrame) -> DataFrame:
@@ -234,11 +235,5 @@ def _with_start(rows: DataFrame, order: Column, block: Column) -> DataFrame:
     return ended.select(*rows.columns, (F.col("end") - F.col("pairs")).alias("start"))
 
 
-def _leading_bytes(text: Column) -> Column:
-    """A number that never decreases as texts ascend, with null last."""
-    leading = F.conv(F.hex(F.rpad(text.cast("binary"), 7, F.lit(b"\0"))), 16, 10)
-    return F.coalesce(leading.cast("long"), F.lit(2**56))
-
-
 def _sorted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.sortWithinPartitions(*map(F.asc_nulls_last, keys))

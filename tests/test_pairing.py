@@ -69,6 +69,25 @@ def test_a_modest_audit_sorts_its_pairs_by_one_number(spark, monkeypatch):
     assert re.search(r"Sort \[place#\w+ ASC NULLS LAST\]", plan_of(rows))
 
 
+def test_shops_whose_keys_begin_alike_are_ordered_in_several_tasks(spark, monkeypatch):
+    def with_running(rows, keys, order, block, **columns):
+        block_sizes.extend(row["count"] for row in rows.groupBy(block).count().collect())
+        return ordering.with_running(rows, keys, order, block, **columns)
+
+    monkeypatch.setattr(pairing, "with_running", with_running)
+    monkeypatch.setattr(pairing, "MIN_PAIRS_PER_TASK", 10)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_WINDOW", 1)
+    block_sizes, names = [], [f"Golden Kitchen branch {number}" for number in range(4_000)]
+    rows = Pairing.of(
+        spark.createDataFrame([(0, at("10 12:00:00"))], "segment INT, local_ts TIMESTAMP_NTZ"),
+        spark.createDataFrame([(0, name) for name in names], "segment INT, shop_nm STRING"),
+        ["segment"],
+    ).in_shop_order(lambda pairs: pairs, ["shop_nm"], [])
+    assert tuples(rows, "shop_nm") == [(name,) for name in sorted(names)]
+    assert max(block_sizes) < len(names) / 3
+
+
 def test_ten_billion_pairs_are_counted_without_forming_them(spark):
     numbers = spark.range(100_000).withColumn("neighborhood_cd", F.floor(F.col("id") / 100_000))
     shop_no = F.col("id").cast("string")
