@@ -25,26 +25,29 @@ REGION_COLUMNS = (
 # The shops of one district and category compete for the same requests.
 SEGMENT = ("district_cd", "category_cd")
 
-_REGION_TREE = f"""
-    WITH code AS (SELECT *, count(*) AS copies FROM {{codes}} GROUP BY ALL),
-    neighborhood AS (
+_LEVELS = f"""
+    WITH neighborhood AS (
         SELECT det_cd AS neighborhood_cd, cd_nm AS neighborhood_nm,
-            use_yn = 'Y' AS neighborhood_active, copies AS neighborhood_copies,
+            use_yn = 'Y' AS neighborhood_active, count(*) AS neighborhood_copies,
             ref_1 AS province_cd, ref_2 AS district_cd
-        FROM code WHERE main_cd = '{vocabulary.NEIGHBORHOOD_LIST}'
+        FROM {{codes}} WHERE main_cd = '{vocabulary.NEIGHBORHOOD_LIST}' GROUP BY ALL
     ),
     district AS (
         SELECT det_cd AS district_cd, cd_nm AS district_nm,
-            use_yn = 'Y' AS district_active, copies AS district_copies, ref_1 AS district_parent
-        FROM code WHERE main_cd = '{vocabulary.DISTRICT_LIST}'
+            use_yn = 'Y' AS district_active, count(*) AS district_copies, ref_1 AS district_parent
+        FROM {{codes}} WHERE main_cd = '{vocabulary.DISTRICT_LIST}' GROUP BY ALL
     ),
     province AS (
         SELECT det_cd AS province_cd, cd_nm AS province_nm, use_yn = 'Y' AS province_active,
-            copies AS province_copies, ref_9 = 'Y' AS province_visible
-        FROM code WHERE main_cd = '{vocabulary.PROVINCE_LIST}'
+            count(*) AS province_copies, ref_9 = 'Y' AS province_visible
+        FROM {{codes}} WHERE main_cd = '{vocabulary.PROVINCE_LIST}' GROUP BY ALL
     )
-    SELECT * FROM neighborhood
-    LEFT JOIN district USING (district_cd) LEFT JOIN province USING (province_cd)
+"""
+_PARENTS = "LEFT JOIN district USING (district_cd) LEFT JOIN province USING (province_cd)"
+_REGION_TREE = f"{_LEVELS} SELECT * FROM neighborhood {_PARENTS}"
+_REQUESTS_IN_TREE = f"""
+    {_LEVELS} SELECT /*+ BROADCAST(neighborhood, district, province) */ *
+    FROM {{requests}} JOIN neighborhood USING (neighborhood_cd) {_PARENTS}
 """
 
 
@@ -60,6 +63,15 @@ class RegionRule(Enum):
         """Whether a row of :func:`region_tree` passes; null where a parent is missing."""
         return F.expr(f"neighborhood_active AND {self.value}")
 
+    def copies(self) -> Column:
+        """``region_copies``: the product of the copies at each level that the rule looks at."""
+        copies = F.col("neighborhood_copies")
+        if self is not RegionRule.BY_PROVINCE:
+            copies *= F.col("district_copies")
+        if self is not RegionRule.BY_DISTRICT:
+            copies *= F.col("province_copies")
+        return copies.alias("region_copies")
+
 
 def is_yes(flag: str) -> Column:
     """Whether a flag column is exactly Y; never null."""
@@ -92,13 +104,7 @@ def regions(codes: DataFrame, rule: RegionRule) -> DataFrame:
     ``region_copies`` is the number of rows that a plain join of the rule's code lists would give,
     for the reports in which repeated code rows multiply.
     """
-    copies = F.col("neighborhood_copies")
-    if rule is not RegionRule.BY_PROVINCE:
-        copies *= F.col("district_copies")
-    if rule is not RegionRule.BY_DISTRICT:
-        copies *= F.col("province_copies")
-    accepted = region_tree(codes).where(rule.accepts())
-    return accepted.select(*REGION_COLUMNS, copies.alias("region_copies"))
+    return region_tree(codes).where(rule.accepts()).select(*REGION_COLUMNS, rule.copies())
 
 
 def locate(
@@ -110,15 +116,18 @@ def locate(
     """Attach the user's regions to log rows that have a ``neighborhood_cd``.
 
     Spark overestimates the joined region tree and would shuffle the log by neighborhood. The tree
-    has at most one row per code, so if the code table is small, one task builds it for a broadcast.
-    Beyond that it is an ordinary join, in which adaptive execution splits busy neighborhoods.
+    has at most one row per code, so if the code table is small, it is broadcast: for an inner join
+    level by level, as then no broadcast waits for another. Beyond that it is an ordinary join, in
+    which adaptive execution splits busy neighborhoods.
     """
     in_one_task = codes.coalesce(1)
-    if in_one_task.limit(MAX_BROADCAST_CODES + 1).count() <= MAX_BROADCAST_CODES:
-        accepted = F.broadcast(regions(in_one_task, rule))
-    else:
-        accepted = regions(codes, rule)
-    return requests.join(accepted, "neighborhood_cd", how)
+    if in_one_task.limit(MAX_BROADCAST_CODES + 1).count() > MAX_BROADCAST_CODES:
+        return requests.join(regions(codes, rule), "neighborhood_cd", how)
+    if how != "inner":
+        return requests.join(F.broadcast(regions(in_one_task, rule)), "neighborhood_cd", how)
+    rows = requests.sparkSession.sql(_REQUESTS_IN_TREE, requests=requests, codes=in_one_task)
+    columns = dict.fromkeys(["neighborhood_cd", *requests.columns, *REGION_COLUMNS])
+    return rows.where(rule.accepts()).select(*columns, rule.copies())
 
 
 def with_segment(log: DataFrame, codes: DataFrame, *fields: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import random
 import re
 import string
@@ -29,13 +27,7 @@ from listinglens.sources.stored import PartitionedTable
 from listinglens.sources.tables import read_log, read_table, read_tables
 from listinglens.vocabulary import MARKET_LISTING
 from tests.builders import DataFolder, at, body, data_files, jan, line, request, shop
-from tests.metrics import measuring
-
-
-def plan_of(rows, mode="simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+from tests.metrics import measuring, plan_of
 
 
 @pytest.fixture
@@ -80,7 +72,7 @@ def test_filters_on_parsed_fields_do_not_parse_again(spark, sample_dir):
     assert plan.count("from_json(") == 2
 
 
-@pytest.mark.parametrize(("limit", "broadcasts"), [(1_000_000, 1), (10, 0)])
+@pytest.mark.parametrize(("limit", "broadcasts"), [(1_000_000, 3), (10, 0)])
 def test_regions_are_broadcast_only_from_a_small_code_table(
     spark, sample_dir, monkeypatch, configure, limit, broadcasts
 ):
@@ -88,7 +80,21 @@ def test_regions_are_broadcast_only_from_a_small_code_table(
     monkeypatch.setattr(dimensions, "MAX_BROADCAST_CODES", limit)
     codes = read_table(spark, sample_dir, "codes")
     located = dimensions.with_segment(read_log(spark, sample_dir), codes)
-    assert plan_of(located).count("BroadcastHashJoin") == broadcasts
+    plan = plan_of(located)
+    assert plan.count("BroadcastHashJoin") == broadcasts
+    assert ("hashpartitioning" in plan) == (broadcasts == 0)
+
+
+@pytest.mark.parametrize("rule", dimensions.RegionRule)
+def test_joining_regions_level_by_level_equals_joining_their_tree(spark, sample_dir, rule):
+    codes = read_table(spark, sample_dir, "codes")
+    requests = codes.select(F.col("main_cd").alias("list"), codes.det_cd.alias("neighborhood_cd"))
+    located = dimensions.locate(requests, codes, rule)
+    expected = requests.join(dimensions.regions(codes, rule), "neighborhood_cd")
+    order = [(name, "ascending") for name in expected.columns]
+    rows, wanted = (side.toArrow().sort_by(order).to_pydict() for side in (located, expected))
+    assert located.columns == expected.columns and rows == wanted
+    assert max(rows["region_copies"]) > 1
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
