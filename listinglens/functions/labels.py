@@ -68,9 +68,10 @@ def region_by_name() -> Column:
         for higher in higher_names:
             usable &= ~name.eqNullSafe(higher)
         entry = F.struct(name.alias("name"), F.col(f"{level}_cd").alias("code"))
-        entries.append(F.when(usable, entry))
+        entries.append(F.array_repeat(entry, usable.cast("int")))
         higher_names.append(name)
-    return F.map_from_entries(F.array_compact(F.array(*entries)))
+    # Filtering one array of all entries would take a lambda, which Spark does not compile.
+    return F.map_from_entries(F.concat(*entries))
 
 
 def _family_by_suffix(logtype: Column) -> Column:
