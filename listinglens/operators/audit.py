@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from listinglens.functions.documents import lists_only
 from listinglens.operators.counts import count_requests, sum_requests
-from listinglens.operators.pairing import Pairing
+from listinglens.operators.pairing import Pairing, Supply
 from listinglens.operators.verdicts import merged, uncrowded, verdicts
+from listinglens.session import meanwhile
 from listinglens.sources.workspace import materialize, materialize_summing
 from listinglens.vocabulary import NO_RANK, NOT_SHOWN
 
@@ -22,18 +23,23 @@ class Audit:
 
     Requests have ``local_ts``, ``neighborhood_cd``, ``shop_ids`` and whatever else keeps them from
     merging. Shops have a unique ``shop_no``. Only :meth:`pairing` leads to requests times shops.
+
+    The requests are given as a function, so that the shops can be stored while they are planned.
     """
 
-    requests: DataFrame
+    plan_requests: Callable[[], DataFrame]
     shops: DataFrame
     shared: Sequence[str]
 
     def pairing(self) -> Pairing:
-        return Pairing.of(self.requests, self.shops, self.shared).merging_ties()
+        spark = self.shops.sparkSession
+        with meanwhile(spark, lambda: Supply.of(self.shops, self.shared)) as supply:
+            requests = self.plan_requests()
+        return supply.result().paired_with(requests).merging_ties()
 
     def sizes(self, *by: str) -> DataFrame:
         """Each shop's distinct ``requests``, before any merge, ``by`` some of their columns."""
-        return self._requests_per_shop(self.requests.distinct(), *by)
+        return self._requests_per_shop(self.plan_requests().distinct(), *by)
 
     def verdict_counts(self, *by: str) -> DataFrame:
         """Each shop's merged ``requests`` by ``shown``, and ``by`` rank, detail or ``alone``.
@@ -41,7 +47,7 @@ class Audit:
         ``alone`` says that the list held nothing but the shop. Only the shops that a list names are
         counted for it; a shop's misses are what remains of its segment's requests.
         """
-        requests = merged(uncrowded(*materialize_summing(self.requests, F.lit(1))))
+        requests = merged(uncrowded(*materialize_summing(self.plan_requests(), F.lit(1))))
         shop = ["shop_no", *self.shared]
         listed = requests.withColumn("shop_no", F.explode(F.array_distinct("shop_ids")))
         listed = listed.withColumn("alone", lists_only(F.col("shop_ids"), F.col("shop_no")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from listinglens import vocabulary
 from listinglens.operators.requests import with_body
+from listinglens.session import meanwhile
 
 # The code table is counted before anything made from it is broadcast.
 MAX_BROADCAST_CODES = 500_000
@@ -121,11 +122,19 @@ def locate(
     which adaptive execution splits busy neighborhoods.
     """
     in_one_task = codes.coalesce(1)
-    if in_one_task.limit(MAX_BROADCAST_CODES + 1).count() > MAX_BROADCAST_CODES:
-        return requests.join(regions(codes, rule), "neighborhood_cd", how)
+    with meanwhile(codes.sparkSession, in_one_task.limit(MAX_BROADCAST_CODES + 1).count) as count:
+        if_small = _locate_by_broadcast(requests, in_one_task, rule, how)
+    if count.result() <= MAX_BROADCAST_CODES:
+        return if_small
+    return requests.join(regions(codes, rule), "neighborhood_cd", how)
+
+
+def _locate_by_broadcast(
+    requests: DataFrame, codes: DataFrame, rule: RegionRule, how: str
+) -> DataFrame:
     if how != "inner":
-        return requests.join(F.broadcast(regions(in_one_task, rule)), "neighborhood_cd", how)
-    rows = requests.sparkSession.sql(_REQUESTS_IN_TREE, requests=requests, codes=in_one_task)
+        return requests.join(F.broadcast(regions(codes, rule)), "neighborhood_cd", how)
+    rows = requests.sparkSession.sql(_REQUESTS_IN_TREE, requests=requests, codes=codes)
     columns = dict.fromkeys(["neighborhood_cd", *requests.columns, *REGION_COLUMNS])
     return rows.where(rule.accepts()).select(*columns, rule.copies())
 

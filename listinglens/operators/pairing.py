@@ -30,6 +30,33 @@ _MINUTES_PER_BLOCK = 1_440
 Rule = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Supply:
+    """Stored shops, and in ``pairs_by_key`` how many have each value of the ``shared`` columns."""
+
+    shops: DataFrame
+    shared: list[str]
+    pairs_by_key: DataFrame
+    fits_broadcast: bool
+
+    @classmethod
+    def of(cls, shops: DataFrame, shared: Sequence[str]) -> Supply:
+        shops, size = materialize_summing(shops, joins.row_bytes(shops))
+        fit = size <= joins.MAX_BROADCAST_BYTES
+        counts = _counted(shops.coalesce(1) if fit else shops, shared)
+        counts = F.broadcast(counts) if fit else joins.small_side(counts)
+        return cls(shops, list(shared), counts, fit)
+
+    def paired_with(self, requests: DataFrame, is_stored: bool = False) -> Pairing:
+        """Count the pairs, and store the requests that have any, unless ``is_stored``."""
+        requests = requests.join(self.pairs_by_key, self.shared)
+        if is_stored:
+            counts = requests.agg(F.count("*"), F.zeroifnull(F.sum("pairs"))).first()
+        else:
+            requests, *counts = materialize_summing(requests, F.lit(1), "pairs")
+        return Pairing(requests, self.shops, self.shared, *counts, self.fits_broadcast)
+
+
 @dataclass(frozen=True)
 class Pairing:
     """Requests, which have a ``local_ts``, and the shops that agree in the ``shared`` columns.
@@ -51,16 +78,7 @@ class Pairing:
         cls, requests: DataFrame, shops: DataFrame, shared: Sequence[str], is_stored: bool = False
     ) -> Pairing:
         """Store and measure the shops, and the requests that have any, unless ``is_stored``."""
-        shops, size = materialize_summing(shops, joins.row_bytes(shops))
-        fit = size <= joins.MAX_BROADCAST_BYTES
-        supply = _counted(shops.coalesce(1) if fit else shops, shared)
-        supply = F.broadcast(supply) if fit else joins.small_side(supply)
-        requests = requests.join(supply, list(shared))
-        if is_stored:
-            counts = requests.agg(F.count("*"), F.zeroifnull(F.sum("pairs"))).first()
-        else:
-            requests, *counts = materialize_summing(requests, F.lit(1), "pairs")
-        return cls(requests, shops, list(shared), *counts, fit)
+        return Supply.of(shops, shared).paired_with(requests, is_stored)
 
     def merging_ties(self) -> Pairing:
         """The pairing in which requests are :func:`merged` before they meet their shops."""
@@ -166,7 +184,7 @@ class Pairing:
         nulls_last = F.struct(*(part for key in keys for part in (F.isnull(key), key)))
         if self.shops_fit_broadcast:
             # Then so do their segments, and what fits a broadcast also fits one task.
-            shops = self.shops.coalesce(1).join(F.broadcast(demand), self.shared)
+            shops = demand.coalesce(1).join(F.broadcast(self.shops), self.shared)
             shops = shops.withColumn("start", _pairs_before(Window.orderBy(nulls_last)))
         else:
             shops = self.shops.join(demand, self.shared).repartitionByRange(nulls_last)

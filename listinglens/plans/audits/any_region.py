@@ -35,19 +35,20 @@ def any_region_audit(
         raise ValueError("An audit over all regions needs an owner_no or a shop_no")
     if form.category_cd or form.category_nm:
         raise ValueError("An audit over all regions has no category filter")
-    rows = with_body(form.requests(log, MARKET_FRANCHISE_LISTING), "neighborhood_cd", *_BODY)
-    located = locate(rows, codes, RegionRule.LOOSE_CHAIN)
-    located = located.where(form.accepts("neighborhood_cd", "neighborhood_nm"))
-    listed = with_shop_ids(located)
-    requests = (with_details(listed) if "details" in extra else listed).select(
-        "local_ts", *REGION_COLUMNS, *_BODY, "shop_ids", *extra, *form.list_column
-    )
+    rows = form.requests(log, MARKET_FRANCHISE_LISTING)
+    columns = ("local_ts", *REGION_COLUMNS, *_BODY, "shop_ids", *extra, *form.list_column)
+    # All regions together are one segment, which is split like any other that has many pairs.
+    everywhere = F.lit(0).alias("segment")
+
+    def requests() -> DataFrame:
+        located = locate(with_body(rows, "neighborhood_cd", *_BODY), codes, RegionRule.LOOSE_CHAIN)
+        listed = with_shop_ids(located.where(form.accepts("neighborhood_cd", "neighborhood_nm")))
+        return (with_details(listed) if "details" in extra else listed).select(*columns, everywhere)
+
     chosen = form.chosen_shops(active_shops(shops)).select(
-        "shop_no", "shop_nm", F.col("ct_cd").alias("shop_category_cd"), *_SHOP_REGION
+        "shop_no", "shop_nm", F.col("ct_cd").alias("shop_category_cd"), *_SHOP_REGION, everywhere
     )
-    # All regions together are one segment, which is split like any other that has many pairs.
-    everywhere = {"segment": F.lit(0)}
-    return Audit(requests.withColumns(everywhere), chosen.withColumns(everywhere), list(everywhere))
+    return Audit(requests, chosen, ["segment"])
 
 
 def any_region_exposure(

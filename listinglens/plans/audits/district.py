@@ -18,6 +18,7 @@ from listinglens.sources.tables import read_tables
 from listinglens.vocabulary import MARKET_LISTING
 
 _INPUTS = ("request_log", "shops", "codes")
+_BODY = ("page", "page_offset")
 _SHOP = ("shop_no", "shop_nm")
 _PLACE = (
     "category_cd",
@@ -38,21 +39,18 @@ def district_audit(
     """The requests of the form, keeping the ``extra`` columns, against their eligible shops."""
     chosen = form.chosen_shops(eligible_shops(shops, codes))
     chosen = chosen.where(form.accepts("category_cd", "category_nm"))
-    located = with_segment(form.requests(log, MARKET_LISTING), codes, "page", "page_offset")
-    located = located.where(form.accepts("neighborhood_cd", "neighborhood_nm", "category_cd"))
-    if form.narrows_shops:
-        located = matching(located, chosen, SEGMENT)
-    listed = with_shop_ids(located)
-    requests = (with_details(listed) if "details" in extra else listed).select(
-        "local_ts",
-        "category_cd",
-        *REGION_COLUMNS,
-        "page",
-        "page_offset",
-        "shop_ids",
-        *extra,
-        *form.list_column,
-    )
+    rows = form.requests(log, MARKET_LISTING)
+    columns = ("local_ts", "category_cd", *REGION_COLUMNS, *_BODY, "shop_ids", *extra)
+
+    def requests() -> DataFrame:
+        located = with_segment(rows, codes, *_BODY)
+        located = located.where(form.accepts("neighborhood_cd", "neighborhood_nm", "category_cd"))
+        if form.narrows_shops:
+            located = matching(located, chosen, SEGMENT)
+        listed = with_shop_ids(located)
+        listed = with_details(listed) if "details" in extra else listed
+        return listed.select(*columns, *form.list_column)
+
     return Audit(requests, chosen.select(*_SHOP, *SEGMENT, "category_nm"), SEGMENT)
 
 

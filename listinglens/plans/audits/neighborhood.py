@@ -40,13 +40,16 @@ def neighborhood_audit(
     )
     chosen = place_patterns.apply(shop_patterns.apply(homes)).select(*_SHOP, *_REGION, *_CATEGORY)
 
-    rows = timed(traffic(legacy_log, *_LOGTYPES)).where(has_results())
-    requests = with_scanned_body(rows, *_PLACE, "page").select(
-        *_PLACE, "logtype", "local_ts", "page", F.col("resultshops").alias("results")
-    )
-    if (shop_patterns, place_patterns) != (ShopPatterns(), PlacePatterns()):
-        requests = matching(requests, chosen, _PLACE)
-    return Audit(requests.withColumn("shop_ids", F.col("results")), chosen, _PLACE)
+    def requests() -> DataFrame:
+        rows = timed(traffic(legacy_log, *_LOGTYPES)).where(has_results())
+        rows = with_scanned_body(rows, *_PLACE, "page").select(
+            *_PLACE, "logtype", "local_ts", "page", F.col("resultshops").alias("results")
+        )
+        if (shop_patterns, place_patterns) != (ShopPatterns(), PlacePatterns()):
+            rows = matching(rows, chosen, _PLACE)
+        return rows.withColumn("shop_ids", F.col("results"))
+
+    return Audit(requests, chosen, _PLACE)
 
 
 def neighborhood_exposure(audit: Audit) -> DataFrame:

@@ -1,10 +1,15 @@
-"""The Spark session that the command line and the tests run jobs in.
+"""The Spark session that the command line and the tests run jobs in, and ways to keep it busy.
 
 Jobs give the same results in any session. These settings only affect speed and housekeeping.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _COMMON_SETTINGS = {
@@ -26,6 +31,8 @@ _LOCAL_SETTINGS = {
         " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal steps then share their compiled code, wherever in a plan they stand.
+    "spark.sql.codegen.useIdInClassName": "false",
     # With a class loader per session, the tasks would compile all generated code a second time.
     "spark.sql.artifact.isolation.enabled": "false",
     # A plan is described anew after each of its stages, also when there is no page to show it on.
@@ -61,3 +68,17 @@ def limit_arrow_batches(spark: SparkSession) -> None:
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, 4_000_000)
+
+
+@contextmanager
+def meanwhile[T](spark: SparkSession, action: Callable[[], T]) -> Iterator[Future[T]]:
+    """Run a small action during the block, which would otherwise leave the cluster idle to plan.
+
+    Its jobs have the caller's group, tags and pool, so they are cancelled with the caller's own.
+    The block does not end before the action, whose failure is raised where its result is read.
+    """
+    as_caller = inheritable_thread_target(spark)
+    # Where threads are not pinned to the JVM's there is nothing to inherit, and no decorator.
+    target = as_caller(action) if callable(as_caller) else action
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield pool.submit(target)

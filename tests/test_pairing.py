@@ -92,7 +92,8 @@ def test_ten_billion_pairs_are_counted_without_forming_them(spark):
     numbers = spark.range(100_000).withColumn("neighborhood_cd", F.floor(F.col("id") / 100_000))
     shop_no = F.col("id").cast("string")
     requests = numbers.withColumns({"local_ts": F.col("id"), "shop_ids": F.array(shop_no)})
-    audit = Audit(requests, numbers.withColumn("shop_no", shop_no).drop("id"), ["neighborhood_cd"])
+    shops = numbers.withColumn("shop_no", shop_no).drop("id")
+    audit = Audit(lambda: requests, shops, ["neighborhood_cd"])
     counts = Counter(tuples(audit.verdict_counts("rank"), "shown", "rank", "requests"))
     assert counts == {("O", 1, 1): 100_000, ("X", -99, 99_999): 100_000}
     assert tuples(audit.sizes().agg(F.sum("requests"))) == [(10**10,)]
@@ -118,8 +119,9 @@ def test_tied_requests_merge_alike_in_any_layout(spark, monkeypatch, max_ties):
     ]
 
     lists = "shop_ids ARRAY<STRING>, details ARRAY<STRING>"
+    schema = f"local_ts TIMESTAMP_NTZ, neighborhood_cd STRING, {lists}"
     paired = Audit(
-        spark.createDataFrame(requests, f"local_ts TIMESTAMP_NTZ, neighborhood_cd STRING, {lists}"),
+        lambda: spark.createDataFrame(requests, schema),
         spark.createDataFrame([(no, "1101") for no in shops], ["shop_no", "neighborhood_cd"]),
         ["neighborhood_cd"],
     ).pairing()
