@@ -102,4 +102,4 @@ def append_new_records(log: PartitionedTable, lines: DataFrame, misfiled: bool =
         else:
             nearby = log.read_beside(lines)
         lines = without_logged(lines, nearby)
-    log.append(distinct_by_hour(lines, F.min("line_id").alias("line_id")), regroup=False)
+    log.append(distinct_by_hour(lines, least=["line_id"]), regroup=False)

@@ -2,28 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglens.operators.joins import small_side
 from listinglens.sources.schemas import LOG
+from listinglens.sources.workspace import materialize
 
 FILING = ("log_dt", "log_hour")
 ROWS_PER_LANE = 250_000
 
 
-def distinct_by_hour(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each distinct log row, with ``aggregates`` over its copies. Write it without regrouping.
+def distinct_by_hour(rows: DataFrame, least: Sequence[str] = ()) -> DataFrame:
+    """Each distinct log row, with the ``least`` of its copies in those further columns.
 
     Rows are dealt by day, hour and a hash of the row into as many lanes as the hour needs. Copies
-    thus meet, and a task holds whole lanes, so that it writes few files. Sizing the lanes reads
-    only the day and hour of ``rows``.
+    thus meet, and a task holds whole lanes, so write the result without regrouping. Sizing the
+    lanes reads only the day, hour and time of ``rows``, unless one instant would fill a lane.
+
+    A *flood* is a row with more copies than a lane takes, as from a collector that is stuck
+    resending. Each task reduces its own share of those, so they never gather in one.
     """
+    rows = rows.select(*LOG.names, *least)
     # As a struct, a null hour is a key like any other.
-    hour = F.struct(*FILING)
+    hour, row_hash = F.struct(*FILING), F.xxhash64(*LOG.names)
+    hours = _crowds(rows, hour)
+    if hours.isEmpty():
+        return _once(rows.repartition(*FILING), least)
+
+    instant = F.struct(*FILING, "log_date")
+    instants = _crowds(rows, instant)
+    if not instants.isEmpty():
+        floods = _crowds(_joined(rows, instant, instants, "left_semi"), row_hash)
+        reduced = materialize(_once(_joined(rows, row_hash, floods, "left_semi"), least))
+        rows = _joined(rows, row_hash, floods, "left_anti").unionByName(reduced)
+        hours = _crowds(rows, hour)
+
+    lane = F.when(F.col("lanes").isNotNull(), F.pmod(row_hash, "lanes"))
+    dealt = _joined(rows, hour, hours, "left").withColumn("lane", lane)
+    return _once(dealt.repartition(*FILING, "lane"), least, "lane")
+
+
+def _crowds(rows: DataFrame, key: Column) -> DataFrame:
+    """``crowd, lanes`` for each value of ``key`` whose rows need several lanes."""
     lanes = F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes")
-    crowded = small_side(rows.groupBy(hour.alias("hour")).agg(lanes).where(F.col("lanes") > 1))
-    lane = F.when(F.col("lanes").isNotNull(), F.pmod(F.xxhash64(*LOG.names), "lanes"))
-    dealt = rows.join(crowded, hour == F.col("hour"), "left").withColumn("lane", lane)
-    copies = dealt.repartition(*FILING, "lane").groupBy(*LOG.names, "lane")
-    return copies.agg(F.count("*").alias("copies"), *aggregates).drop("lane", "copies")
+    return small_side(rows.groupBy(key.alias("crowd")).agg(lanes).where(F.col("lanes") > 1))
+
+
+def _joined(rows: DataFrame, key: Column, crowds: DataFrame, how: str) -> DataFrame:
+    return rows.join(crowds, key == F.col("crowd"), how)
+
+
+def _once(rows: DataFrame, least: Sequence[str], *layout: str) -> DataFrame:
+    """Grouping by the columns of the rows' ``layout`` too lets Spark keep that layout."""
+    copies = rows.groupBy(*LOG.names, *layout)
+    reduced = copies.agg(F.count("*"), *(F.min(name).alias(name) for name in least))
+    return reduced.select(*LOG.names, *least)
