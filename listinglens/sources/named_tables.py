@@ -23,9 +23,12 @@ class Database:
     def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` all that the table holds, and return them as read back by name.
 
-        The new table is built under another name, and the old files stay. Only then do two renames
-        switch the names. If the second fails the first is undone; if the process dies between them,
-        the old table is whole under ``<table>__old`` and the next run puts it back first.
+        The rows go into a new folder, and the old files stay. A table without partitions that keeps
+        its columns, as reports do, is then pointed there in one step, so readers never miss it.
+
+        Any other is built under another name, and two renames switch the names. If the second fails
+        the first is undone; if the process dies between them, the old table is whole under
+        ``<table>__old`` and the next run puts it back first.
 
         A managed table or a view is not replaced, since dropping it would destroy it.
         """
@@ -41,6 +44,10 @@ class Database:
         sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_text(self.path)}")
         for leftover in (new, old):
             sql(f"DROP TABLE IF EXISTS {leftover}")
+        if not partition_by and self._is_flat_table_of(name, rows):
+            sql(f"ALTER TABLE {name} SET LOCATION {_text(folder)}")
+            return self.spark.table(name)
+
         columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         sql(f"CREATE TABLE {new} ({columns}) USING parquet {layout} LOCATION {_text(folder)}")
@@ -62,6 +69,16 @@ class Database:
                 raise ValueError(f"The name {part!r} may only have letters, digits and underscores")
         return f"`{self.name}`.`{table}`"
 
+    def _is_flat_table_of(self, name: str, rows: DataFrame) -> bool:
+        """Whether the table is plain Parquet with the columns of ``rows``, all in one folder."""
+        catalog = self.spark.catalog
+        if not catalog.tableExists(name) or self.spark.table(name).dtypes != rows.dtypes:
+            return False
+        if any(column.isPartition or column.isBucket for column in catalog.listColumns(name)):
+            return False
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        return any(line[:2] == ("Provider", "parquet") for line in details)
+
     def _restore(self, name: str, old: str) -> None:
         if not self.spark.catalog.tableExists(name) and self.spark.catalog.tableExists(old):
             self._rename(old, name)

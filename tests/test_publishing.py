@@ -140,3 +140,36 @@ def test_a_stopped_publish_leaves_the_old_table(spark, names, out_dir, monkeypat
     assert spark.table(database.qualified("report")).count() == 3
     assert database.publish("report", new, ["day"]).count() == 5
     assert [table.name for table in spark.catalog.listTables(names.database)] == ["report"]
+
+
+def test_a_report_is_readable_at_every_step_of_its_replacement(spark, names, out_dir, monkeypatch):
+    database, run_sql, sizes = Database(spark, names.database, out_dir), spark.sql, []
+    database.publish("report", spark.range(3))
+
+    def watched(text):
+        result = run_sql(text)
+        sizes.append(spark.table(database.qualified("report")).count())
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", watched)
+        assert database.publish("report", spark.range(5)).count() == 5
+    assert set(sizes[:-1]) == {3} and sizes[-1] == 5
+
+
+@pytest.mark.parametrize(
+    "definition",
+    [
+        "(id BIGINT, day BIGINT) USING csv",
+        "(id BIGINT, day STRING) USING parquet",
+        "(id BIGINT, day BIGINT) USING parquet PARTITIONED BY (day)",
+        "(id BIGINT, day BIGINT) USING parquet CLUSTERED BY (id) INTO 2 BUCKETS",
+    ],
+)
+def test_a_table_of_another_make_is_defined_anew(spark, names, out_dir, tmp_path, definition):
+    database = Database(spark, names.database, out_dir)
+    database.publish("other", spark.range(1))
+    (earlier := tmp_path / "earlier").mkdir()
+    spark.sql(f"CREATE TABLE {database.qualified('report')} {definition} LOCATION '{earlier}'")
+    published = database.publish("report", spark.range(3).selectExpr("id", "id % 2 AS day"))
+    assert sorted(tuples(published.distinct())) == [(0, 0), (1, 1), (2, 0)]
