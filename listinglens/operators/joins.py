@@ -31,6 +31,15 @@ def small_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
+def large_side(rows: DataFrame) -> DataFrame:
+    """Rows that their next join must not broadcast, however few Spark takes them to be.
+
+    Spark sizes exploded rows like the rows they came from, and so would gather any number of them
+    in one process. The join is shuffled instead, unless its other side is a :func:`small_side`.
+    """
+    return rows.hint("merge")
+
+
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``wanted``: a cheap way to shed rows before costly work."""
     return rows.join(small_side(wanted.select(*keys).distinct()), list(keys), "left_semi")

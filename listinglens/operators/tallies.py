@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from listinglens.functions.documents import has_results, last_position
 from listinglens.operators.dimensions import SEGMENT, with_segment
+from listinglens.operators.joins import large_side
 from listinglens.operators.requests import requests_and_shops
 from listinglens.operators.scans import listings
 
@@ -42,12 +43,16 @@ def shop_days(tallies: DataFrame, shops: DataFrame) -> DataFrame:
     """Each shop on each day its segment had requests: ``eligible_requests``, ``shown_requests``.
 
     ``tallies`` is read twice and should be materialized. If ``shops`` has a ``log_dt``, each of its
-    rows stands for the shop on that day alone.
+    rows stands for the shop on that day alone. No table of shops by day is broadcast.
     """
     is_total = F.col("shop_no").isNull()
     demand = tallies.where(is_total).select(
         "log_dt", *SEGMENT, F.col("requests").alias("eligible_requests")
     )
     shown = tallies.where(~is_total).withColumnRenamed("requests", "shown_requests")
-    days = shops.join(demand, [name for name in ("log_dt", *SEGMENT) if name in shops.columns])
-    return days.join(shown, ["shop_no", "log_dt", *SEGMENT], "left").fillna({"shown_requests": 0})
+    if "log_dt" in shops.columns:
+        days = large_side(shops).join(demand, ["log_dt", *SEGMENT])
+    else:
+        days = shops.join(demand, list(SEGMENT))
+    days = days.join(large_side(shown), ["shop_no", "log_dt", *SEGMENT], "left")
+    return days.fillna({"shown_requests": 0})

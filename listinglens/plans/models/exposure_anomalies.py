@@ -19,7 +19,7 @@ from listinglens.functions.documents import CLOSURE_FIELDS, closures, covers
 from listinglens.functions.json_text import as_number
 from listinglens.functions.times import HOUR, day_literal, interval, to_local
 from listinglens.operators.dimensions import SEGMENT, categories, is_yes, with_segment
-from listinglens.operators.joins import small_side
+from listinglens.operators.joins import large_side, small_side
 from listinglens.operators.requests import appearances
 from listinglens.operators.scans import day_span, listings
 from listinglens.operators.shop_changes import versions
@@ -53,7 +53,8 @@ def shop_day_facts(
     days = shop_days(tallies, states.join(categories(codes), "category_cd", "left_semi"))
 
     served = F.last("served", ignorenulls=True).over(_earlier_days("shop_no"))
-    days = days.join(_served(log), ["shop_no", "log_dt"], "left").withColumn("served", served)
+    days = days.join(large_side(_served(log)), ["shop_no", "log_dt"], "left")
+    days = days.withColumn("served", served)
     closed = F.exists("served.closures", lambda period: covers(period, F.col("log_dt")))
     days = days.select(
         "shop_no",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import timedelta
 
 import numpy as np
@@ -11,10 +12,12 @@ import pytest
 from listinglens import presets
 from listinglens.plans.models.ad_upgrades import OBSTACLES, ad_upgrade_effect
 from listinglens.plans.models.demand_clusters import neighborhood_demand_clusters
-from listinglens.plans.models.exposure_anomalies import exposure_anomaly_model
+from listinglens.plans.models.exposure_anomalies import exposure_anomaly_model, shop_day_facts
 from listinglens.plans.models.load_forecast import load_forecast
 from listinglens.plans.models.top_slot import top_slot_model
+from listinglens.sources.tables import read_tables
 from tests.builders import at, body, element, jan, request, shop, tuples, update
+from tests.metrics import plan_of
 from tests.odd_tables import odd_tables
 from tests.sql_checks import fetch
 
@@ -257,3 +260,17 @@ def test_a_climb_between_later_pages_is_a_gain_and_no_upgrade_is_lost(spark, dat
     assert (effect.rank_before, effect.rank_gain) == (51, 25)
     assert (effect.upgrades, effect.estimated) == (5, 1)
     assert [effect[obstacle] for obstacle in OBSTACLES] == [1, 1, 1, 1]
+
+
+def test_the_days_of_shops_are_never_broadcast(spark, data, monkeypatch):
+    data.add("shops", [shop(1), shop(2)])
+    data.add("request_log", [request(f"{day} 12:00:00", [1]) for day in (10, 11, 12)])
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(
+        frame_type, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows)
+    )
+    tables = read_tables(spark, data.path, "request_log", "shops", "shop_updates", "codes")
+    assert shop_day_facts(*tables).count() == 6
+    by_day = re.findall(r"(\w+Join) \[[^]]*log_dt", "".join(plans))
+    assert by_day == ["SortMergeJoin"] * 3
