@@ -5,6 +5,8 @@ Jobs give the same results in any session. These settings only affect speed and
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -45,6 +47,10 @@ _LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_unsorted_writes: Counter[SparkSession] = Counter()
+_counting_writes = threading.Lock()
+
 
 def build_session(app_name: str = "listinglens", local_cores: int | None = None) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or on ``local_cores`` local cores."""
@@ -70,6 +76,29 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, 4_000_000)
 
 
+@contextmanager
+def keeping_files_open(spark: SparkSession, files: int) -> Iterator[None]:
+    """Within the block, a task writes so many partitions side by side rather than sort its rows.
+
+    Spark offers this only as a setting of the session. A session's own value is respected, and
+    ours is taken back when the last such block ends.
+    """
+    with _counting_writes:
+        is_ours = spark in _unsorted_writes or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(_OPEN_FILES_SETTING, files)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _counting_writes:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 @contextmanager
 def meanwhile[T](spark: SparkSession, action: Callable[[], T]) -> Iterator[Future[T]]:
     """Run a small action during the block, which would otherwise leave the cluster idle to plan.

@@ -6,15 +6,20 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listinglens.functions.json_text import json_literal
 from listinglens.periods import ALL_DAYS, DayRange
+from listinglens.session import keeping_files_open
 from listinglens.sources import filesystem
 from listinglens.sources.workspace import materialize
 
+# A writing task buffers one row group for each file that it has open.
+MAX_OPEN_FILES = 40
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -78,7 +83,7 @@ class PartitionedTable:
         return self.read(only=found.values()).where(partition.isin(list(found)))
 
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
-        self._writer(rows, regroup).mode("append").parquet(self.path)
+        self._write(rows, regroup, "append")
 
     def replace(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the partitions that ``rows`` fall in, and leave all others as they are.
@@ -86,16 +91,25 @@ class PartitionedTable:
         Regrouping gives a small partition one file and splits a large one over many tasks. Rows
         that come unshuffled from a table with the same partitions can do without that shuffle.
         """
-        writer = self._writer(rows, regroup).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(rows, regroup, "overwrite", partitionOverwriteMode="dynamic")
+
+    def _write(self, rows: DataFrame, regroup: bool, mode: str, **options: str) -> None:
+        """Rows that need no order stream straight into the files of their partitions.
 
-    def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
+        Spark would first sort all rows of a task by partition, unpacked to many times their stored
+        size. It now does so only with what a task has left once it has ``MAX_OPEN_FILES`` open.
+        """
         rows = rows.select(*self.schema.names)
         if regroup:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows.write.partitionBy(*self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by).mode(mode).options(**options)
+        if self.sort_by:
+            writer.parquet(self.path)
+            return
+        with keeping_files_open(rows.sparkSession, MAX_OPEN_FILES):
+            writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(self.path)
 
 
 class ReportTable(PartitionedTable):

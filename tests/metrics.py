@@ -23,6 +23,7 @@ class Work:
     rows_written: int = 0
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
+    bytes_held_to_write: int = 0
 
 
 @contextmanager
@@ -43,3 +44,5 @@ def measuring(spark: SparkSession) -> Iterator[Work]:
         work.rows_written += stage.outputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.bytes_shuffled += stage.shuffleWriteBytes()
+        if stage.outputRecords():
+            work.bytes_held_to_write += stage.peakExecutionMemory()
