@@ -67,8 +67,8 @@ def check_accounted_for(feed: DataFrame, outcomes: DataFrame) -> None:
 def merge(feed: DataFrame, initial_log: DataFrame, folder: str) -> DataFrame:
     """Merge a feed into the stored ``log``, and count its rows per day and hour before and after.
 
-    The first run copies ``initial_log``. After that files are only added, and only to the days
-    that get new rows.
+    The first run streams ``initial_log`` into its days, without a shuffle. After that files are
+    only added, and only to the days that get new rows.
     """
     spark = feed.sparkSession
     log = PartitionedTable(spark, join(folder, "log"), LOG, ["log_dt"])

@@ -7,10 +7,10 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from listinglens.plans.ingest import rewrites
+from listinglens.plans.ingest import landing, rewrites
 from listinglens.session import keeping_files_open
 from listinglens.sources.stored import MAX_OPEN_FILES, write_by_day
-from tests.builders import at, data_files, element, jan, request, tuples
+from tests.builders import at, data_files, element, jan, line, request, tuples
 from tests.metrics import measuring
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -34,6 +34,15 @@ def test_unnested_elements_are_written_without_being_held(spark, long_lists, out
     assert len(data_files(out_dir)) == 5
 
 
+def test_a_merge_copies_the_log_without_holding_it(spark, long_lists, out_dir):
+    long_lists.add("log_feed", [line(1, request("10 13:00:00", [7]))])
+    with measuring(spark) as work:
+        counts = landing.merge_feed_into_log(spark, long_lists.path, out_dir)
+    assert work.bytes_held_to_write < 200_000 * len(element(1)) / 3
+    totals = counts.agg(*map(F.sum, ("rows_before", "inserted", "elements_after")))
+    assert tuples(totals) == [(2_000, 1, 200_001)]
+
+
 def test_a_task_may_have_more_days_than_open_files(spark, out_dir):
     days = MAX_OPEN_FILES + 5
     day = F.date_add(F.lit(jan(1)), (F.col("id") % days).cast("int"))
