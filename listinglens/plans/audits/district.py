@@ -61,7 +61,12 @@ def district_exposure(
     form = form.held_to(MENUS["exposure_district"])
     pairing = district_audit(log, shops, codes, form, "request", "details").pairing()
     rows = pairing.in_shop_order(
-        verdicts, ["shop_no"], _REGION_ORDER, "page_offset", region_names=_REGION_NAMES
+        verdicts,
+        ["shop_no"],
+        _REGION_ORDER,
+        "page_offset",
+        region_names=_REGION_NAMES,
+        unused=["request"],
     )
     return rows.select(
         *_SHOP, "shown", "rank", *_PLACE, "local_ts", "page", "detail", *form.list_column

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listinglens import presets
-from listinglens.operators import joins, ordering, pairing, verdicts
+from listinglens.operators import batches, joins, ordering, pairing, verdicts
 from listinglens.operators.audit import Audit
 from listinglens.operators.pairing import Pairing
 from tests.builders import at, tuples
@@ -150,6 +150,43 @@ def test_names_are_attached_after_the_pairs_are_shuffled(spark, monkeypatch):
     assert work.rows_shuffled >= 160_000 and work.bytes_shuffled < 160_000 * 25
 
 
+def test_the_pairs_of_busy_regions_are_not_shuffled_singly(spark, monkeypatch):
+    monkeypatch.setattr(pairing, "MAX_PAIRS_PER_TASK", 100_000)
+    number, time = F.col("id"), F.lit(at("10 12:00:00").isoformat()).cast("timestamp_ntz")
+    requests = spark.range(2_000).select(
+        F.lit(0).alias("segment"),
+        (number % 4).alias("region"),
+        F.timestamp_add("SECOND", number, time).alias("local_ts"),
+        F.array((number % 100).cast("string")).alias("shop_ids"),
+    )
+    shops = spark.range(100).select(F.lit(0), number.cast("string")).toDF("segment", "shop_no")
+    paired = Pairing.of(requests, shops, ["segment"])
+    rows = paired.in_shop_order(verdicts.verdicts, ["shop_no"], ["region"])
+    with measuring(spark) as work:
+        shown = Counter(rows.select("shown").toArrow()["shown"].to_pylist())
+    assert shown == {"O": 2_000, "X": 198_000}
+    assert work.rows_shuffled < 20_000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("job", [presets.exposure_district, presets.exposure_neighborhood])
+def test_batched_and_single_pairs_give_the_same_audit(
+    spark, sample_dir, monkeypatch, job, broadcast_bytes
+):
+    def audit(min_requests):
+        monkeypatch.setattr(pairing, "MIN_REQUESTS_TO_BATCH", min_requests)
+        rows = job(spark, sample_dir).toArrow()
+        in_order = rows.select(["shop_no", "neighborhood_cd", "local_ts"]).to_pydict()
+        return in_order, Counter(map(str, rows.to_pylist()))
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(batches, "REQUESTS_PER_BATCH", 3)
+    monkeypatch.setattr(pairing, "MAX_PAIRS_PER_TASK", 1)
+    monkeypatch.setattr(Pairing, "tasks", 5)
+    singly = audit(min_requests=10**9)
+    assert singly[1] and audit(min_requests=0) == singly
+
+
 @pytest.mark.parametrize(
     ("job", "most_jobs"),
     [
