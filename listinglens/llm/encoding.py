@@ -7,9 +7,9 @@ cheaply than arrays and which a training job reads with ``numpy.frombuffer``.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Buffer, Callable, Iterator
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,17 +17,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from listinglens.llm.tasks import prepare_workers, slices
 
 ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_BYTES = 24 << 20
-_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_MAX_REMEMBERED_CHUNKS = 32
+_WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _WORDS_PER_CALL = 1_000
 _PROBE = " It's 12 o'clock,\tsaid\n\nÉmile:  \x0b\x0c(twice) -\r\n- ok \u0301a "
 
+_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Latin, Greek and Cyrillic letters that NFC leaves alone and that are one letter in lower case too.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]+$"
+_LETTER, _MARK, _SPACE = 1, 2, 4
+
 
 def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -50,7 +56,9 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A tokenizer that drops white space encodes a word alike wherever it stands. For such a one,
-    recognized by a probe, some 24 MB of words and their ids are remembered and reused.
+    recognized by a probe, some 24 MB of words and their ids are remembered and reused. If it also
+    encodes each run of letters on its own, words are remembered without the punctuation around
+    them, and plain ones go straight to its model.
     """
 
     def __init__(self, definition: str) -> None:
@@ -59,8 +67,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered = pa.record_batch([[], []], _WORD_IDS)
-        self.by_word = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
+        self._remembered = _WORD_IDS.empty_table()
+        self._reuses = np.zeros(0, np.uint32)
+        self._plain = _PlainWords(self._tokenizer) if _PlainWords.suit(self._tokenizer) else None
+        self._byte_kinds = _byte_kinds(self._plain.marks if self._plain else "")
+        apart = np.concatenate([_ids(self._tokenizer, word) for word in _PROBE.split()])
+        self.by_word = np.array_equal(_ids(self._tokenizer, _PROBE), apart)
         if self.by_word:
             # No word holds a space, so a token for it can mark where the words of one call end.
             self._tokenizer.add_tokens([AddedToken(" ", normalized=False)])
@@ -73,35 +85,143 @@ class Encoder:
             if self.by_word:
                 yield self._encode_by_word(chunk)
             else:
-                yield pa.array([self._ids(text.as_py()) for text in chunk], pa.large_binary())
-
-    def _ids(self, text: str) -> bytes:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, dtype=ID_TYPE).tobytes()
+                ids = [_ids(self._tokenizer, text.as_py()).tobytes() for text in chunk]
+                yield pa.array(ids, pa.large_binary())
 
     def _encode_by_word(self, texts: pa.Array) -> pa.LargeBinaryArray:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().cast(pa.string()).dictionary_encode()
+        words, firsts = _words(texts, self._byte_kinds)
+        coded = words.dictionary_encode()
         ids = self._look_up(coded.dictionary).cast(pa.large_binary()).take(coded.indices)
-        ids_by_word = pa.ListArray.from_arrays(words.offsets, ids)
-        return pc.binary_join(ids_by_word, pa.scalar(b"", pa.large_binary()))
+        # The ids of a text's words already lie side by side, so joining them takes no copy.
+        _, offsets, content = ids.buffers()
+        return _between(np.frombuffer(offsets, np.int64)[firsts], content)
 
-    def _look_up(self, words: pa.StringArray) -> pa.BinaryArray:
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each of some distinct words."""
-        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
-        unseen = words.filter(pc.invert(pc.is_in(words, known["word"])))
-        calls = (unseen[i : i + _WORDS_PER_CALL] for i in range(0, len(unseen), _WORDS_PER_CALL))
-        new = [self._encode_each(some) for some in calls]
-
-        # The words met last are the likeliest to be rare, so they are the ones to forget.
+        places = pc.index_in(self._remembered["word"], words).fill_null(-1).to_numpy()
+        is_reused = places >= 0
+        known = self._remembered["ids"].filter(is_reused)
+        order = np.full(len(words), -1)
+        order[places[is_reused]] = np.arange(len(known))
+
+        unseen = np.flatnonzero(order < 0)
+        order[unseen] = len(known) + np.arange(len(unseen))
+        new_words = words.take(unseen)
+        new_ids = self._encode_unseen(pc.ascii_ltrim_whitespace(new_words.cast(pa.string())))
+        self._reuses += is_reused
+        self._remember(pa.table([new_words, new_ids], schema=_WORD_IDS))
+        return pa.concat_arrays([*known.chunks, new_ids]).take(order)
+
+    def _remember(self, new: pa.Table) -> None:
+        """Add words and their ids, having made room by forgetting those that were reused least."""
         while self._remembered.nbytes > _MAX_REMEMBERED_BYTES:
-            self._remembered = self._remembered[: len(self._remembered) * 3 // 4]
-        self._remembered = pa.concat_batches([self._remembered, *new])
-        found = pa.concat_batches([known, *new])
-        return found["ids"].take(pc.index_in(words, found["word"]))
-
-    def _encode_each(self, words: pa.StringArray) -> pa.RecordBatch:
-        ids, width = self._ids(" ".join(words.tolist())), ID_TYPE.itemsize
-        cuts = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._separator) * width
-        parts = [ids[cut + width : end] for cut, end in pairwise([-width, *cuts.tolist(), None])]
-        return pa.record_batch([words, parts], _WORD_IDS)
+            most_reused = np.argsort(~self._reuses, kind="stable")[: len(self._reuses) * 3 // 4]
+            self._remembered = self._remembered.take(most_reused)
+            # Counts fade, so that the memory follows a corpus from one language to the next.
+            self._reuses = self._reuses[most_reused] // 2
+        self._remembered = pa.concat_tables([self._remembered, new])
+        self._reuses = np.pad(self._reuses, (0, len(new)))
+        if self._remembered["word"].num_chunks > _MAX_REMEMBERED_CHUNKS:
+            self._remembered = self._remembered.combine_chunks()
+
+    def _encode_unseen(self, words: pa.StringArray) -> pa.BinaryArray:
+        if self._plain is None:
+            return _in_calls(self._encode_each, words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = _in_calls(self._plain.encode_each, words.filter(is_plain))
+        others = _in_calls(self._encode_each, words.filter(~is_plain))
+        order = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(order)
+
+    def _encode_each(self, words: pa.StringArray) -> pa.BinaryArray:
+        ids = _ids(self._tokenizer, " ".join(words.tolist()) + " ")
+        is_separator = ids == self._separator
+        return _per_word(ids[~is_separator], np.flatnonzero(is_separator) - np.arange(len(words)))
+
+
+class _PlainWords:
+    """Encodes words of plain letters by a tokenizer's model alone, in about half the time.
+
+    They need no normalizing but lower case, no splitting, and no separator: ids mark their ends.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        model = tokenizer.model
+        self._tokenizer = Tokenizer(model)
+        self._tokenizer.pre_tokenizer = _as_bytes(pre_tokenizers.WhitespaceSplit())
+        vocabulary, suffix = self._tokenizer.get_vocab(), model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        # What may be cut off from a letter: nothing that can be part of "'s" or of an added token.
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(set(string.punctuation + string.digits) - set("'" + added))
+
+    @staticmethod
+    def suit(tokenizer: Tokenizer) -> bool:
+        """Whether its settings make each run of letters one word, whose last id marks its end."""
+        spaces = normalizers.Replace(Regex(r"\s+"), " ")
+        lowering = normalizers.Sequence([normalizers.NFC(), spaces, normalizers.Lowercase()])
+        splitting = _as_bytes(pre_tokenizers.Split(Regex(_RUNS), "removed", invert=True))
+        model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+        if not isinstance(model, models.BPE) or not model.end_of_word_suffix:
+            return False
+        ends = [byte + model.end_of_word_suffix for byte in pre_tokenizers.ByteLevel.alphabet()]
+        return (
+            repr([tokenizer.normalizer, tokenizer.pre_tokenizer]) == repr([lowering, splitting])
+            and not (model.ignore_merges or model.continuing_subword_prefix)
+            and None not in map(model.token_to_id, ends)
+            and not any(t.normalized or t.single_word or t.content.isalpha() for t in added)
+        )
+
+    def encode_each(self, words: pa.StringArray) -> pa.BinaryArray:
+        ids = _ids(self._tokenizer, " ".join(pc.utf8_lower(words).to_numpy(zero_copy_only=False)))
+        return _per_word(ids, np.flatnonzero(self._ends_word[ids]) + 1)
+
+
+def _as_bytes(split: pre_tokenizers.PreTokenizer) -> pre_tokenizers.PreTokenizer:
+    to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return pre_tokenizers.Sequence([split, to_bytes])
+
+
+def _byte_kinds(marks: str) -> bytes:
+    """A table for ``bytes.translate``: the kind of each byte, or 0 if it has none."""
+    kinds = np.zeros(256, np.uint8)
+    kinds[list(string.ascii_letters.encode())] = _LETTER
+    kinds[list(marks.encode())] = _MARK
+    kinds[list(string.whitespace.encode())] = _SPACE
+    return kinds.tobytes()
+
+
+def _words(texts: pa.Array, byte_kinds: bytes) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words of all texts in one array, and the offsets of the texts in it.
+
+    A word begins with each white space character, and wherever a letter and a mark meet.
+    """
+    contents = texts.cast(pa.large_binary()).tolist()
+    content, bounds = b"".join(contents), np.cumsum([0, *map(len, contents)])
+    kinds = np.frombuffer(content.translate(byte_kinds), np.uint8)
+    is_cut = np.append(kinds == _SPACE, True)
+    is_cut[1:-1] |= (kinds[:-1] | kinds[1:]) == (_LETTER | _MARK)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return _between(cuts, content).cast(pa.binary()), np.searchsorted(cuts, bounds)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, dtype=ID_TYPE)
+
+
+def _in_calls(encode_each: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.BinaryArray:
+    calls = (words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL))
+    return pa.chunked_array(map(encode_each, calls), pa.binary()).combine_chunks()
+
+
+def _per_word(ids: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    return _between(np.append(0, ends) * ID_TYPE.itemsize, ids).cast(pa.binary())
+
+
+def _between(offsets: np.ndarray, content: Buffer) -> pa.LargeBinaryArray:
+    """The bytes from each of some 64-bit offsets to the next."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
