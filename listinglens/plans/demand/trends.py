@@ -31,6 +31,8 @@ TWO_WEEKS = 14
 ONE_WEEK = 7
 SAME_DAY = 0
 
+_TRAFFIC = ("log_dt", "env", "servicetype", "logtype")
+
 
 def demand_counts(log: DataFrame, *fields: str, parse_json: bool = False) -> DataFrame:
     """Production requests per day, service, logtype and the given codes of the request body.
@@ -41,7 +43,7 @@ def demand_counts(log: DataFrame, *fields: str, parse_json: bool = False) -> Dat
     rows = traffic(log)
     if fields:
         rows = with_body(rows, *fields) if parse_json else with_scanned_body(rows, *fields)
-    return count_requests(rows, "log_dt", "env", "servicetype", "logtype", *fields)
+    return count_requests(rows, *_TRAFFIC, *fields)
 
 
 def market_types(counts: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -86,9 +88,7 @@ def district_trend(
     counts: DataFrame, codes: DataFrame, as_of: date | None = None, days_back: int = TWO_WEEKS
 ) -> DataFrame:
     """Courier listing demand per day and district. A nameless district is listed with 0."""
-    recent = _recent(counts, as_of, days_back)
-    rows = traffic(recent, vocabulary.COURIER_LISTING, service=vocabulary.COURIER)
-    rows = _in_regions(rows, codes, RegionRule.BY_DISTRICT)
+    rows = _in_regions(_courier_demand(counts, as_of, days_back), codes, RegionRule.BY_DISTRICT)
     return sum_requests(rows, ["log_dt", "district_nm"], counting="district_nm")
 
 
@@ -105,20 +105,29 @@ def demand_reports(
     province_cd: str = "",
     parse_json: bool = False,
 ) -> dict[str, tuple[DataFrame, str]]:
-    """All eight reports by name, each with the name of its label column, from one scan."""
+    """All eight reports by name, each with the name of its label column, from one scan.
+
+    The three reports by province share one join to the regions, and so do the two by district.
+    """
     recent = _recent(log, as_of, TWO_WEEKS)
     counts = demand_counts(recent, "neighborhood_cd", "category_cd", parse_json=parse_json)
     counts = materialize(counts)
-    in_province = province_category_trend(counts, codes, province_nm, province_cd, as_of)
+
+    market = _in_regions(_market_demand(counts, as_of, ONE_WEEK), codes, RegionRule.BY_PROVINCE)
+    provinces = _stored_totals(market, "province_cd", "province_nm", "category_cd")
+    courier = _in_regions(_courier_demand(counts, as_of, TWO_WEEKS), codes, RegionRule.BY_DISTRICT)
+    districts = _stored_totals(courier, "district_nm")
+
+    in_province = province_category_trend(provinces, codes, province_nm, province_cd, as_of)
     return {
         "trend_type_market": (market_types(counts, as_of), "label"),
         "trend_type_courier": (courier_types(counts, as_of), "label"),
         "trend_category": (category_trend(counts, codes, as_of), "category_nm"),
-        "trend_province": (province_trend(counts, codes, as_of), "province_nm"),
-        "snapshot_province": (province_snapshot(counts, codes, as_of), "province_nm"),
+        "trend_province": (province_trend(provinces, codes, as_of), "province_nm"),
+        "snapshot_province": (province_snapshot(provinces, codes, as_of), "province_nm"),
         "trend_category_in_province": (in_province, "category_nm"),
-        "trend_district": (district_trend(counts, codes, as_of), "district_nm"),
-        "snapshot_district": (district_snapshot(counts, codes, as_of), "district_nm"),
+        "trend_district": (district_trend(districts, codes, as_of), "district_nm"),
+        "snapshot_district": (district_snapshot(districts, codes, as_of), "district_nm"),
     }
 
 
@@ -156,7 +165,19 @@ def _market_demand(counts: DataFrame, as_of: date | None, days_back: int) -> Dat
     return traffic(recent, service=vocabulary.MARKET, without=vocabulary.MARKET_SEARCH)
 
 
+def _courier_demand(counts: DataFrame, as_of: date | None, days_back: int) -> DataFrame:
+    recent = _recent(counts, as_of, days_back)
+    return traffic(recent, vocabulary.COURIER_LISTING, service=vocabulary.COURIER)
+
+
+def _stored_totals(located: DataFrame, *keys: str) -> DataFrame:
+    return materialize(sum_requests(located, [*_TRAFFIC, *keys]))
+
+
 def _in_regions(counts: DataFrame, codes: DataFrame, rule: RegionRule) -> DataFrame:
+    """Attach regions to counts per neighborhood. Totals of larger regions have theirs already."""
+    if "neighborhood_cd" not in counts.columns:
+        return counts
     located = counts.join(regions(codes, rule), "neighborhood_cd")
     return located.withColumn("requests", F.col("requests") * F.col("region_copies"))
 

@@ -17,7 +17,7 @@ from listinglens.sources.csv_files import read_cells, write_csv
 from listinglens.sources.filesystem import join
 from listinglens.sources.stored import Versions
 from listinglens.sources.tables import read_tables
-from listinglens.sources.workspace import job_dir
+from listinglens.sources.workspace import job_dir, materialize
 from listinglens.vocabulary import SHEET_HEADINGS
 
 
@@ -46,8 +46,11 @@ def support_sheets_export(
     order. Each row returned maps the headings in those files to the texts under them.
     """
     log, shops, codes = read_tables(spark, data_dir, "request_log", "shops", "codes")
+    # Seven of the reports look up regions or categories, each list in a pass of its own.
+    codes = materialize(codes)
     reports = {"exposure_detail": appearance_details(log, shops, codes, form)}
     demand = demand_reports(log, codes, as_of or local_today(), province_nm, province_cd)
-    reports |= {name: by_volume(rows, label) for name, (rows, label) in demand.items()}
+    # These have a row per day and name. Sorting them across tasks would sum each of them twice.
+    reports |= {name: by_volume(rows.coalesce(1), label) for name, (rows, label) in demand.items()}
     exports = Versions(spark, job_dir(spark, out_dir, "support_sheets"))
     return export_sheets(reports, exports.next_path())

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, time, timedelta
 
 from listinglens.periods import local_today
 from listinglens.plans.demand import trends
-from tests.builders import CODES, body, jan, request, tuples
+from listinglens.sources.tables import read_tables
+from listinglens.vocabulary import COURIER, COURIER_LISTING
+from tests.builders import CODES, body, code, jan, request, tuples
+from tests.metrics import measuring
 
 
 def test_a_trend_ends_today_and_covers_fifteen_dates(spark, data):
@@ -38,6 +42,31 @@ def test_scanning_misses_quoted_codes_and_parsing_misses_cut_off_bodies(spark, d
     assert tuples(parsed, "category_nm") == [("Noodles",)]
 
 
+def test_regional_reports_share_their_joins_also_with_nameless_and_repeated_codes(spark, data):
+    nameless = [
+        code("B0006", "20", None, ref_9="Y"),
+        code("B0007", "210", None, ref_1="20"),
+        code("B0008", "2101", None, ref_1="20", ref_2="210"),
+    ]
+    data.add("codes", [*nameless, CODES[0], CODES[3]])
+    data.add(
+        "request_log",
+        [
+            request(f"{day} 12:00:00", request=text, **kind)
+            for day in ("05", "06", "12", "13", "20", "20")
+            for text in (body(), body(1201), body(2101), body(9999), body(category=None), None)
+            for kind in ({}, {"servicetype": COURIER, "logtype": COURIER_LISTING})
+        ],
+    )
+    log, codes = read_tables(spark, data.path, "request_log", "codes")
+    reports = trends.demand_reports(log, codes, jan(20))
+    for name in ("trend_province", "snapshot_province", "trend_district", "snapshot_district"):
+        with measuring(spark) as work:
+            shared = Counter(tuples(reports[name][0]))
+        assert shared == Counter(tuples(getattr(trends, name)(spark, data.path, jan(20))))
+        assert any(None in row for row in shared) and work.rows_read == 0
+
+
 def test_a_dashboard_rerun_replaces_its_day_even_where_a_report_became_empty(spark, data, out_dir):
     data.add("request_log", [request("19 12:00:00"), request("20 12:00:00")])
 

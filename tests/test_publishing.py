@@ -18,7 +18,7 @@ from listinglens.plans.publishing.sheets import support_sheets_export
 from listinglens.sources.named_tables import Database
 from listinglens.sources.tables import read_log
 from listinglens.vocabulary import SHEET_HEADINGS
-from tests.builders import data_files, jan, request, shop, tuples
+from tests.builders import CODES, body, data_files, jan, request, shop, tuples
 from tests.metrics import measuring
 from tests.odd_tables import odd_tables
 from tests.sql_checks import connect
@@ -74,6 +74,28 @@ def test_sheets_keep_their_order_and_awkward_names(spark, data, out_dir):
     assert list(sheet_files(out_dir, "trend_type_courier")) == headings_alone
 
 
+def test_an_export_reads_the_codes_once(spark, data, out_dir):
+    data.add("codes", [{**CODES[3], "det_cd": str(number)} for number in range(2_000, 3_000)])
+    data.add("shops", [shop(1)])
+    data.add("request_log", [request("10 12:00:00", [1])])
+    with measuring(spark) as work:
+        support_sheets_export(spark, data.path, FORM, jan(10), "Avrelia", out_dir=out_dir)
+    assert 1_000 < work.rows_read < 1_100
+
+
+def test_a_demand_sheet_is_one_file_in_its_order(spark, data, out_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pizza = request("10 12:00:00", request=body(category=2))
+    data.add("request_log", [request("10 12:00:00"), pizza, pizza, request("09 12:00:00")])
+    support_sheets_export(spark, data.path, FORM, jan(10), out_dir=out_dir)
+    [[_, *lines]] = sheet_files(out_dir, "trend_category")
+    assert lines == [
+        ["2024-01-09", "Noodles", "1"],
+        ["2024-01-10", "Pizza", "2"],
+        ["2024-01-10", "Noodles", "1"],
+    ]
+
+
 def test_named_tables_keep_every_row_and_a_rerun_doubles_none(spark, data, names, out_dir):
     data.add("shops", [shop(7)])
     data.add("request_log", [request("10 12:00:00", [7], log_hour=hour) for hour in (12, -1, None)])
