@@ -210,7 +210,8 @@ def trend_category(
     """Market demand per day and food category in the two weeks up to as-of (default: today)."""
     log, codes = read_tables(spark, data_dir, "request_log", "codes")
     counts = demand_counts(log, "category_cd", parse_json=parse_json)
-    return by_volume(category_trend(counts, codes, as_of), "category_nm")
+    # There is a row per day and category. Sorting them across tasks would sum them twice.
+    return by_volume(category_trend(counts, codes, as_of).coalesce(1), "category_nm")
 
 
 def trend_province(

@@ -60,7 +60,9 @@ def both_peaks(seconds: DataFrame, days: DataFrame) -> DataFrame:
 def local_day_peaks(log: DataFrame, seconds: int, days: DayRange = ALL_DAYS) -> DataFrame:
     """The most requests in one bucket per local day and title, titles ascending."""
     series = local_day_series(local_day_counts(log, days, seconds))
-    return ordered(highest(series, report_days(log, days), peak="requests"), "day", "title")
+    peaks = highest(series, report_days(log, days), peak="requests")
+    # A row per day and title is too little to be worth the sampling pass of a sort across tasks.
+    return ordered(peaks.coalesce(1), "day", "title")
 
 
 def utc_day_peaks(log: DataFrame, seconds: int, days: DayRange = ALL_DAYS) -> DataFrame:

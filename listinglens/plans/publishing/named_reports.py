@@ -25,7 +25,7 @@ from listinglens.sources.tables import (
     read_log,
     read_tables,
 )
-from listinglens.sources.workspace import job_dir
+from listinglens.sources.workspace import job_dir, materialize
 from listinglens.vocabulary import SHOWN
 
 
@@ -75,6 +75,22 @@ def _by_day(source: str, rows: DataFrame, day: str, amount: Column) -> DataFrame
     )
 
 
+def _minute_peaks(spark: SparkSession, tables: str, days: DayRange, by_day: DataFrame) -> DataFrame:
+    """:func:`peak_rpm`, which for an open range would scan the log once more to list its days.
+
+    The log's summary ``by_day`` has them already, unless it holds a day that no range can name.
+    """
+    if days.is_bounded:
+        return peak_rpm(spark, tables, days)
+    day = F.col("day").cast("date")
+    nameable = F.when(DayRange(date.min, date.max).contains(day), day)
+    present = [value for (value,) in by_day.select(nameable).collect()]
+    if not present or None in present:
+        return peak_rpm(spark, tables, days)
+    peaks = peak_rpm(spark, tables, DayRange(min(present), max(present)))
+    return peaks.where(day.cast("string").isin([value.isoformat() for value in present]))
+
+
 def catalog_report_run(
     spark: SparkSession,
     data_dir: str,
@@ -94,15 +110,16 @@ def catalog_report_run(
     folder = absolute(spark, join(job_dir(spark, out_dir, "named_tables"), names.database))
     database = Database(spark, names.database, folder)
     tables = data_dir if is_catalog(data_dir) else store_inputs(database, data_dir, names)
+    log = read_log(spark, tables, days)
+    by_day = materialize(_by_day("request_log", log, "log_dt", list_length(F.col("resultshops"))))
     reports = {
-        names.peaks_table: peak_rpm(spark, tables, days),
+        names.peaks_table: _minute_peaks(spark, tables, days, by_day),
         names.trend_table: trend_category(spark, tables, as_of),
         names.exposure_table: exposure_district(spark, tables, form),
     }
     peaks, trend, exposure = (database.publish(table, rows) for table, rows in reports.items())
-    log = read_log(spark, tables, days)
     summaries = (
-        _by_day("request_log", log, "log_dt", list_length(F.col("resultshops"))),
+        by_day,
         _by_day("peak_rpm", peaks, "day", F.col("peak")),
         _by_day("trend_category", trend, "log_dt", F.col("requests")),
         _by_day("exposure_district", exposure, "local_ts", F.col("shown") == SHOWN),

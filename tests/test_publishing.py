@@ -124,6 +124,34 @@ def test_a_report_reads_only_its_own_text_days(spark, data, names, tmp_path):
     assert 0 < work.rows_read < 20
 
 
+def test_the_log_is_not_read_only_to_list_its_days(spark, data, names, out_dir):
+    data.add("request_log", [request("11 12:00:00")] * 1_000)
+    with measuring(spark) as work:
+        catalog_report_run(spark, data.path, names, FORM, jan(10), out_dir=out_dir).collect()
+    # Once each to store it, to sum it up and for the peaks. The other reports end a day earlier.
+    assert 3_000 <= work.rows_read < 3_500
+
+
+@pytest.mark.parametrize(
+    ("filed", "days"),
+    [
+        ([jan(13), jan(10)], DayRange()),
+        ([jan(13), jan(10), jan(2)], DayRange(first=jan(8))),
+        ([jan(10)], DayRange(jan(9), jan(11))),
+        ([None, jan(10)], DayRange()),
+        ([], DayRange()),
+    ],
+    ids=["gap", "open end", "bounded", "null day", "empty"],
+)
+def test_published_peaks_keep_their_days_and_order(spark, data, names, out_dir, filed, days):
+    rows = [request("10 12:00:00", log_dt=day) for day in filed]
+    no_production = [{**row, "log_dt": jan(20), "env": None} for row in rows]
+    data.add("request_log", [*rows, *rows, *no_production])
+    catalog_report_run(spark, data.path, names, FORM, jan(10), days, out_dir)
+    peaks = spark.table(f"{names.database}.peaks")
+    assert tuples(peaks) == tuples(peak_rpm(spark, data.path, days))
+
+
 def test_a_missing_table_or_column_is_named(spark, data, names, out_dir):
     source = f"catalog:{names.database}"
     with pytest.raises(ValueError, match=f"no table {names.database}.request_log"):
