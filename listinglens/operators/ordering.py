Sum up the list entries of miss_causes before shuffling them

Symptom: miss_causes sent one row per request and listed shop through five shuffles, so it moved far more data than it read.
Evidence: On the 0.11 GB input it wrote and read 388 MB of shuffle, 3.65 times its input. Its largest task held 134 MB, and its disk projected to 4.35 times the input against a limit of 4.
Fix: Order the pages with their lists whole, and sum up what they show per shop and state before the next shuffle. with_running takes a row weight, so a busy segment is cut into hours by its list entries.
Effect: at 1 GB of input CPU 1230 -> 953 s, shuffle 4.99 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 612 -> 487 MB; at 6 GB of input CPU 5219 -> 3037 s, shuffle 36.94 -> 13.48 GB, spill 0.71 -> 0.00 GB, read 7.39 -> 7.39 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 1174 -> 503 MB; with hot keys, at 1 GB of input CPU 1288 -> 886 s, shuffle 4.99 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 612 -> 487 MB.

@@ -87,20 +87,25 @@ class Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    weight: Column | int = 1,
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates per key, for keys that may hold a large share of all rows.
 
     A window over a key sorts all its rows in one task. So keys are counted first, and those with
     too many rows are cut into blocks, such as hours, that are sorted apart. Only one summary row
     per block is carried across such a key. ``block`` must not decrease along ``order``. Keys and
-    blocks must not be null.
+    blocks must not be null. A wide row, such as one with a list, can count as ``weight`` rows.
     """
-    rows, row_count = materialize_summing(rows, F.lit(1))
+    rows, row_count = materialize_summing(rows, F.lit(weight))
     if row_count <= MAX_ROWS_PER_WINDOW:
         return rows.withColumns({name: each.over(keys, order) for name, each in columns.items()})
 
-    sizes = rows.groupBy(*keys).agg((F.count("*") > MAX_ROWS_PER_WINDOW).alias("hot"))
+    sizes = rows.groupBy(*keys).agg((F.sum(F.lit(weight)) > MAX_ROWS_PER_WINDOW).alias("hot"))
     marked = rows.join(small_side(sizes.where("hot")), list(keys), "left")
     blocked = marked.withColumn("block", F.when(F.col("hot"), block).otherwise(0))
 

@@ -1,21 +1,24 @@
 """Why shops were missing from first pages, without pairing requests with shops.
 
 The first pages of one segment and day that are alike, in being empty, full or neither, form a
-*series* with a running count. A shop has an event in a series only where it is shown, where its
-state changes, and at both ends. Every request between two of its events is a miss of one cause, so
-their number is a difference of two counts. The work follows the log, not requests times shops.
+*series* with a running count. The part of a series that a shop spends in one state is a *stay*. Its
+misses are its requests, a difference of two counts, less those that showed the shop. The first miss
+is the stay's first request or, if that showed the shop, the first to drop it; the last likewise.
+
+Pages are put in order with their lists whole. What they say about each shop is summed up before it
+is shuffled, so the shuffles follow the pages and the stays rather than the list entries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.functions.documents import as_offset, list_length
 from listinglens.functions.times import to_local
 from listinglens.operators.counts import count_requests, sum_requests
 from listinglens.operators.dimensions import SEGMENT, eligible_shops, with_segment
-from listinglens.operators.joins import matching, spread_join
+from listinglens.operators.joins import large_side, matching, spread_join
 from listinglens.operators.ordering import Running, with_running
 from listinglens.operators.requests import requests_and_shops
 from listinglens.operators.scans import listings, on_days, report_days, timed
@@ -27,6 +30,17 @@ from listinglens.sources.workspace import job_dir, materialize
 
 _SERIES = [*SEGMENT, "log_dt", "page_cause"]
 _MOMENT = [*_SERIES, "local_ts"]
+_STAY = [*_SERIES, "shop_no", "start"]
+
+# What is known of a stay, and how two parts of one combine. Positions count a series' requests.
+_TALLIES = {
+    "shown": F.sum,
+    "shown_from": F.min,
+    "shown_to": F.max,
+    "first_dropped": F.min,
+    "last_lacking": F.max,
+}
+_BOUNDS = ("asked_from", "asked_to", "first_asked", "last_asked")
 
 
 def explained_misses(
@@ -39,17 +53,23 @@ def explained_misses(
     asked for: ``page_full``. Else the miss is ``unexplained``.
     """
     eligible = eligible_shops(shops, codes).select("shop_no", *SEGMENT)
-    listed = requests_and_shops(_first_pages(log, codes))
-    counts = materialize(count_requests(listed, *_MOMENT, "shop_no"))
-    asked = counts.where(F.col("shop_no").isNull())
-    shown = matching(counts, eligible, eligible.columns)
-    marks = materialize(_state_marks(asked, _state_spans(shops, updates, eligible)))
-
-    events = shown.unionByName(marks, allowMissingColumns=True).groupBy(*_MOMENT, "shop_no")
-    events = events.agg(F.sum("requests").alias("shown"), F.max("state").alias("state"))
-    timeline = _timeline(asked.unionByName(marks.drop("state")))
-    stretches = _misses_from_each(events.join(timeline, _MOMENT))
-    return stretches.groupBy("shop_no", "log_dt", "cause").agg(
+    filed = _first_pages(log, codes).where(F.col("log_dt").isNotNull())
+    asked = requests_and_shops(filed).where(F.col("shop_no").isNull())
+    listed = F.array_distinct(F.array_compact(F.coalesce("shop_ids", F.array())))
+    pages = materialize(count_requests(asked.withColumn("listed", listed), *_MOMENT, "listed"))
+    stays = materialize(_state_marks(pages, _state_spans(shops, updates, eligible)))
+
+    cuts = _cuts(stays)
+    moments = pages.unionByName(sum_requests(cuts, _MOMENT), allowMissingColumns=True)
+    timeline = materialize(_timeline(moments))
+    early = _sightings(timeline.where(F.col("cut").isNull())).withColumn("start", F.col("first"))
+    late = _tallied(_sightings(timeline.where(F.col("cut").isNotNull())))
+    late = _in_stays(matching(late, eligible, eligible.columns), cuts)
+
+    parts = early.unionByName(late).unionByName(_bounds(cuts, timeline), allowMissingColumns=True)
+    tallies = parts.groupBy(*_STAY).agg(*_totals(), *(F.max(name).alias(name) for name in _BOUNDS))
+    misses = _misses_from_each(stays.join(large_side(tallies), _STAY, "left"))
+    return misses.groupBy("shop_no", "log_dt", "cause").agg(
         F.sum("misses").alias("misses"),
         F.min("first_missed").alias("first_missed"),
         F.max("last_missed").alias("last_missed"),
@@ -83,57 +103,114 @@ def _state_spans(shops: DataFrame, updates: DataFrame, eligible: DataFrame) -> D
     return with_running(steps, ["shop_no"], ["since"], hour_block(since), until=until)
 
 
-def _state_marks(asked: DataFrame, spans: DataFrame) -> DataFrame:
-    """Events without requests: where a shop's ``state`` begins in a series, and where that ends."""
+def _state_marks(pages: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each stay's ``start``, its ``stop`` if the series outlasts it, and the series' extent."""
     first, last, since, until = map(F.col, ("first", "last", "since", "until"))
-    series = asked.groupBy(*_SERIES).agg(
-        F.min("local_ts").alias("first"), F.max("local_ts").alias("last")
+    series = pages.groupBy(*_SERIES).agg(
+        F.min("local_ts").alias("first"),
+        F.max("local_ts").alias("last"),
+        F.sum("requests").alias("requests"),
     )
     overlaps = (since.isNull() | (since <= last)) & (until.isNull() | (until > first))
-    begins = F.greatest(since, first).alias("local_ts")
-    opening = F.struct(begins, F.struct(begins, "cause").alias("state"))
-    closing = F.struct(last.alias("local_ts"), F.lit(None).alias("state"))
     met = spread_join(materialize(spans), series, SEGMENT).where(overlaps)
-    none = F.lit(0).alias("requests")
-    return met.select(*_SERIES, "shop_no", none, F.inline(F.array(opening, closing)))
+    ends = {"start": F.greatest(since, first), "stop": F.when(until <= last, until)}
+    return met.withColumns(ends).drop("since", "until")
+
+
+def _cuts(stays: DataFrame) -> DataFrame:
+    """Moments without requests: the ends of stays that lie inside their series."""
+    ends = stays.withColumn("local_ts", F.explode(F.array("start", "stop")))
+    inside = ends.where(F.col("local_ts") > F.col("first"))
+    return inside.select(*_STAY, "local_ts", F.lit(0).alias("requests"))
 
 
 def _timeline(moments: DataFrame) -> DataFrame:
-    """Each moment's ``requests``, their count ``so_far``, and the request times next to it."""
+    """Pages and cuts with the count ``so_far``, the pages next to them and the latest ``cut``.
+
+    A cut has no list, so it sorts before the pages of its instant, which see the new state.
+    """
     time, requests = F.col("local_ts"), F.col("requests")
     return with_running(
-        sum_requests(moments, _MOMENT),
+        moments,
         _SERIES,
-        ["local_ts"],
+        ["local_ts", "listed"],
         hour_block(time),
-        so_far=Running.total(requests),
-        time_before=Running.greatest_before(F.when(requests > 0, time)),
+        weight=1 + list_length(F.col("listed")),
         time_after=Running.least_after(F.when(requests > 0, time)),
+        so_far=Running.total(requests),
+        first=Running(time, F.min, F.least, including_own=True),
+        cut=Running.greatest_before(F.when(requests == 0, time)),
+        before=Running.greatest_before(F.when(requests > 0, F.struct(time, "listed"))),
     )
 
 
-def _misses_from_each(events: DataFrame) -> DataFrame:
-    """The misses at each event's own moment and after it, up to the shop's following event."""
-    time, following = F.col("local_ts"), F.col("following")
-    count_before = (F.col("so_far") - F.col("requests")).alias("count_before")
-    linked = with_running(
-        events,
+def _sightings(timeline: DataFrame) -> DataFrame:
+    """The tallies of a single page, for each shop on it or on the page before."""
+    listed, before = F.col("listed"), F.coalesce("before.listed", F.array())
+    pages = timeline.where(F.col("requests") > 0).withColumn("new", F.array_except(listed, before))
+    shops = F.concat("new", F.array_intersect(listed, before), F.array_except(before, listed))
+    rows = pages.select("*", F.posexplode(shops).alias("index", "shop_no"))
+    is_new, is_shown = F.col("index") < F.size("new"), F.col("index") < F.size(listed)
+    tallies = {
+        "shown": F.when(is_shown, F.col("requests")).otherwise(0),
+        "shown_from": F.when(is_shown, F.col("so_far") - F.col("requests")),
+        "shown_to": F.when(is_shown, F.col("so_far")),
+        "first_dropped": F.when(~is_shown, F.col("local_ts")),
+        "last_lacking": F.when(is_new, F.col("before.local_ts")),
+    }
+    return rows.withColumns(tallies).select(*_SERIES, "shop_no", "first", "cut", *tallies)
+
+
+def _totals() -> list[Column]:
+    return [combine(name).alias(name) for name, combine in _TALLIES.items()]
+
+
+def _tallied(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_SERIES, "shop_no", "first", "cut").agg(*_totals())
+
+
+def _in_stays(tallies: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add the ``start`` of their shop's stay to tallies that follow a ``cut`` by any shop."""
+    start, cut = F.col("start"), F.col("cut")
+    starts = cuts.where(F.col("local_ts") == start).select(*_STAY, start.alias("cut"))
+    # A start has no ``shown``, so it sorts before the tally of its own cut.
+    rows = with_running(
+        tallies.unionByName(starts, allowMissingColumns=True),
         ["shop_no", "log_dt", "page_cause"],
-        ["local_ts"],
-        hour_block(time),
-        state_before=Running.greatest_before(F.col("state")),
-        following=Running.least_after(F.struct(time, count_before, "time_before")),
+        ["cut", "shown"],
+        hour_block(cut),
+        own_start=Running.greatest_before(start),
     )
-    here = F.col("requests") - F.col("shown")
-    between = F.zeroifnull(following.count_before - F.col("so_far"))
-    return linked.where(here + between > 0).withColumns(
+    own_start = F.coalesce("own_start", "first").alias("start")
+    return rows.where(start.isNull()).select(*tallies.columns, own_start)
+
+
+def _bounds(cuts: DataFrame, timeline: DataFrame) -> DataFrame:
+    """The position and the nearest request of a stay at each end that lies inside its series."""
+    placed = large_side(cuts).join(timeline.where(F.col("requests") == 0), _MOMENT)
+    opens = F.col("local_ts") == F.col("start")
+    return placed.select(
+        *_STAY,
+        F.when(opens, F.col("so_far")).alias("asked_from"),
+        F.when(~opens, F.col("so_far")).alias("asked_to"),
+        F.when(opens, F.col("time_after")).alias("first_asked"),
+        F.when(~opens, F.col("before.local_ts")).alias("last_asked"),
+    )
+
+
+def _misses_from_each(stays: DataFrame) -> DataFrame:
+    """The misses of each tallied stay that has any. Its bounds default to those of its series."""
+    asked_from, asked_to = F.zeroifnull("asked_from"), F.coalesce("asked_to", "requests")
+    first, last = F.coalesce("first_asked", "first"), F.coalesce("last_asked", "last")
+    opens_shown, ends_shown = F.col("shown_from") == asked_from, F.col("shown_to") == asked_to
+    return stays.withColumns(
         {
-            "cause": F.coalesce(F.greatest("state", "state_before").cause, "page_cause"),
-            "misses": here + between,
-            "first_missed": F.when(here > 0, time).otherwise(F.col("time_after")),
-            "last_missed": F.when(between > 0, following.time_before).otherwise(time),
+            "cause": F.coalesce("cause", "page_cause"),
+            "misses": asked_to - asked_from - F.zeroifnull("shown"),
+            "first_missed": F.when(opens_shown, F.col("first_dropped")).otherwise(first),
+            "last_missed": F.when(ends_shown, F.col("last_lacking")).otherwise(last),
         }
-    )
+    ).where(F.col("misses") > 0)
 
 
 def miss_causes(

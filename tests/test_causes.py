@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+import random
 from datetime import timedelta
 
+import pytest
+
+from listinglens.operators import ordering
 from listinglens.periods import DayRange
 from listinglens.plans.exposure.causes import miss_causes
 from tests.builders import at, body, data_files, jan, request, shop, tuples, update
 from tests.metrics import measuring
+from tests.sql_checks import assert_matches_definition
 
 
 def test_each_cause_by_hand(spark, data):
@@ -69,3 +74,46 @@ def test_ten_million_misses_are_explained_without_forming_them(spark, data):
     with measuring(spark) as work:
         misses = tuples(miss_causes(spark, data.path), "misses")
     assert misses == [(5_000,)] * 1_999 and work.rows_shuffled < 200_000
+
+
+def test_a_request_filed_under_no_day_is_no_miss(spark, data):
+    data.add("shops", [shop(1)])
+    data.add("request_log", [request("10 12:00:00", [2], log_dt=day) for day in (jan(10), None)])
+    assert tuples(miss_causes(spark, data.path), "log_dt", "misses") == [(jan(10), 1)]
+
+
+def test_list_entries_are_not_shuffled_one_by_one(spark, data):
+    rng = random.Random(1)
+    data.add("shops", map(shop, range(1, 41)))
+    data.add("shop_updates", [update(1, "10 12:10:00", 1, "D")])
+    times = (at("10 12:00:00") + timedelta(seconds=number) for number in range(2_000))
+    data.add("request_log", [request(time, rng.sample(range(1, 41), 20)) for time in times])
+    with measuring(spark) as work:
+        misses = tuples(miss_causes(spark, data.path), "misses")
+    assert sum(count for (count,) in misses) == 40_000 and work.rows_shuffled < 10_000
+
+
+@pytest.mark.parametrize("limit", [ordering.MAX_ROWS_PER_WINDOW, 3], ids=["whole", "in blocks"])
+def test_ties_repeats_nulls_and_changes_between_requests(spark, data, monkeypatch, limit):
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_WINDOW", limit)
+    rng = random.Random(2)
+    times = [f"{day} {hour}:{tens}0:00" for day in (10, 11) for hour in (11, 12) for tens in "0135"]
+    data.add("shops", [*map(shop, range(1, 6)), shop(6, ct_cd="2"), shop(7, rgn2_cd=None)])
+    states = [{}, {}, {"kind": "D"}, {"use_yn": None}, {"ct_cd": "2"}]
+    updates = [
+        update(number, rng.choice(times), rng.randint(2, 8), **rng.choice(states))
+        for number in range(40)
+    ]
+    data.add("shop_updates", [*updates, *updates[:5]])
+    # The broken element is made up for this test.
+    elements = [*range(1, 9), None, "{broken"]
+    lists = [None, *(rng.choices(elements, k=rng.choice([0, 3, 12, 25])) for _ in range(60))]
+    bodies = [body(), body(), body(category=2), None]
+    log = [
+        request(rng.choice(times[1:-1]), rng.choice(lists), request=rng.choice(bodies))
+        for _ in range(200)
+    ]
+    data.add("request_log", [*log, *log[:40], request(times[0], [1], log_date=None)])
+    for unused in ("legacy_log", "log_feed", "audit_tickets"):
+        data.add(unused, [])
+    assert_matches_definition(miss_causes(spark, data.path).toArrow(), "miss_causes", data.path)

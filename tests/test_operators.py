@@ -48,6 +48,17 @@ def test_running_aggregates_carry_across_blocks(spark, monkeypatch, limit):
     assert actual == [expected(*row) for row in rows]
 
 
+def test_a_key_with_few_but_wide_rows_is_cut_into_blocks(spark, configure, monkeypatch):
+    configure(MANY_PARTITIONS)
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_WINDOW", 100)
+    rows, time = spark.range(50).selectExpr("id DIV 50 AS key", "id AS time"), F.col("time")
+    total = Running.total(F.lit(1))
+    result = with_running(rows, ["key"], ["time"], F.floor(time / 5), weight=time, total=total)
+    placed = tuples(result.select("time", "total", F.spark_partition_id()))
+    assert sorted(row[:2] for row in placed) == [(number, number + 1) for number in range(50)]
+    assert len({task for *_, task in placed}) > 2
+
+
 def test_numbering_spreads_a_large_group_of_equal_rows(spark, configure):
     configure(MANY_PARTITIONS)
     keys = ["m"] * 600 + [None] * 20 + [f"{letter}{n}" for letter in "az" for n in range(150)]
